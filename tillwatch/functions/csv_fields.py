@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = '(?:"[^"]*+"|[^",]*+)'
 
-WHOLE_NUMBER = "-?[0-9]{1,18}"
+WHOLE_NUMBER = "-?+[0-9]{1,18}+"
 FRACTION = r"\.[0-9]++"
+VALUE_KINDS = ("empty", "whole", "decimal", "other")
 
 
 def split_fields(line: Column) -> Column:
@@ -30,8 +31,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def empty_to_null(field: Column) -> Column:
+    """The field, or null if it has no characters."""
+    return F.when(F.octet_length(field) > 0, field)
+
+
 def value_kind(field: Column) -> Column:
-    """``empty``, ``whole``, ``decimal`` or ``other``."""
+    """Which of the ``VALUE_KINDS`` a field is. Nothing is trimmed first."""
     return (
         F.when(field == "", "empty")
         .when(matches(field, WHOLE_NUMBER), "whole")

@@ -9,7 +9,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MONTH = "(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])"
-_DAY = "(?:0[1-9]|[12][0-9]|3[01])"
+
+
+def is_date(text: Column) -> Column:
+    """Whether the text is exactly eight ASCII digits naming a calendar day; may be null if not.
+
+    This runs on every sales row, so it uses arithmetic, which is several times faster than a date
+    parser or a pattern. The costlier alternatives are reached only by rare dates.
+    """
+    number = _as_number(text)
+    day = number % 100
+    # A cast tolerates signs and outer spaces, but then leaves fewer than eight digits.
+    all_digits = (number >= 10_000_000) | text.rlike(rf"\A{_MONTH}[0-9][0-9]\z")
+    in_month = day.between(1, 28) | (F.dayofmonth(unchecked_date(text)) == day)
+    return all_digits & (number % 10_000).between(101, 1231) & in_month
+
+
+def unchecked_date(text: Column) -> Column:
+    """The day that the text names if it passes :func:`is_date`; otherwise anything, but no error."""
+    number = _as_number(text)
+    months = (F.floor(number / 10_000) - 1) * 12 + F.floor(number % 10_000 / 100) - 1
+    return F.date_add(F.add_months(F.expr("DATE '0001-01-01'"), months.cast("int")), number % 100 - 1)
 
 
 def parse_date(text: Column, strict: bool = False) -> Column:
@@ -18,12 +38,10 @@ def parse_date(text: Column, strict: bool = False) -> Column:
     Anything else gives null, or with ``strict`` fails the query. Null always stays null.
     """
     text = text.cast("string")
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    day = F.when(text.rlike(rf"\A{_MONTH}{_DAY}\z"), iso.try_cast("date"))
+    day = F.when(is_date(text), unchecked_date(text))
     if not strict:
         return day
-    failure = F.raise_error(F.concat(F.lit("not a real yyyyMMdd date: "), text))
-    return F.when(text.isNotNull() & day.isNull(), failure).otherwise(day)
+    return day.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a real yyyyMMdd date: "), text)))
 
 
 def format_date(day: Column) -> Column:
@@ -55,3 +73,7 @@ def month_number(day: Column) -> Column:
 def days_spanned(first: Column, last: Column) -> Column:
     """Days from ``first`` to ``last``, counting both; zero or negative if they are reversed."""
     return F.datediff(last, first) + 1
+
+
+def _as_number(text: Column) -> Column:
+    return F.when(F.octet_length(text) == 8, text).try_cast("int")

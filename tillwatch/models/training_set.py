@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.encoding import FeatureEncoder
 from tillwatch.operators import splits
+from tillwatch.operators.columns import drop_columns
 from tillwatch.operators.features import CATEGORY, FEATURES
 from tillwatch.session import checkpoint
 
@@ -87,7 +88,7 @@ class TrainingSet:
         if not counts:
             raise ValueError("there are no labelled profiles with a category to train on")
         encoder = FeatureEncoder(FEATURES, tuple(sorted({row[CATEGORY] for row in counts})))
-        encoded = marked.withColumn("features", encoder.values()).drop(*FEATURES)
+        encoded = drop_columns(marked.withColumn("features", encoder.values()), FEATURES)
         size = sum(row["count"] for row in counts)
         rows = repeatable_layout(encoded, ["reg_no", "label", "features"], size)
         vectors = rows.withColumn("features", array_to_vector("features"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_or_null
@@ -29,6 +29,15 @@ def columns_matching(rows: DataFrame, pattern: str) -> list[str]:
     return [name for name in rows.columns if re.search(pattern, name)]
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row.
+
+    The optimizer copies a plain column's expression into every later condition on it. It cannot
+    do so with the result of an explode.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def nonfinite_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null in every floating-point column."""
     floating = [name for name, kind in rows.dtypes if kind in ("double", "float")]

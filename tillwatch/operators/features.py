@@ -7,12 +7,13 @@ same in each. Month 0 of a profile is its latest month and month 5 its oldest.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import days_spanned, parse_date
-from tillwatch.functions.numbers import growth, ratio, row_sum
+from tillwatch.functions.numbers import growth, ratio
 from tillwatch.functions.risk import churn_label
 from tillwatch.operators.columns import fill_missing, keep_columns, nonfinite_to_null
 from tillwatch.sources.schemas import PROFILE, REAL, WHOLE, profile_columns
@@ -69,17 +70,21 @@ def with_mean_growth(profiles: DataFrame) -> DataFrame:
     """Add the mean of the five growth rates; an undefined rate counts as 0, not as absent."""
     means = {}
     for mean, unit in zip(MEAN_GROWTHS, UNITS):
-        rates = [F.col(name) for name in GROWTHS if f"_{unit}_" in name]
-        means[mean] = row_sum(rates) / len(rates)
+        rates = [growth(*months) for months in pairwise(month_totals(unit))]
+        # `aggregate` also has Spark compile the wide feature projection on its own, in pieces.
+        # Fused with the scan it is one method too large for the JIT, and three times slower.
+        means[mean] = F.aggregate(F.array(*rates), F.lit(0.0), lambda a, b: a + b) / len(rates)
     return profiles.withColumns(means)
 
 
+def operating_days() -> Column:
+    """The days from a profile's first to its last sale, both included; null for a bad date."""
+    return days_spanned(parse_date(F.col("min_xmit_date")), parse_date(F.col("mx_xmit_date")))
+
+
 def with_sales_day_ratio(profiles: DataFrame) -> DataFrame:
-    """Add ``norm_wrk_day``, the days from first to last sale, and the share of them with sales."""
-    first, last = (parse_date(F.col(name)) for name in ("min_xmit_date", "mx_xmit_date"))
-    return profiles.withColumn("norm_wrk_day", days_spanned(first, last)).withColumn(
-        "amt_day_rto", ratio("amt_day_cnt", "norm_wrk_day")
-    )
+    """Add the share of the operating days that had sales."""
+    return profiles.withColumn("amt_day_rto", ratio("amt_day_cnt", operating_days()))
 
 
 def with_known_category(profiles: DataFrame, entries: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def churn_features(
         .transform(with_sales_day_ratio)
         .select("reg_no", *carry, *FEATURES)
     )
-    return rows.fillna(0, subset=list(MEASURES)) if fill_measures else rows
+    return fill_missing(rows) if fill_measures else rows
 
 
 def training_features(profiles: DataFrame, entries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillwatch.functions.csv_fields import matches
 from tillwatch.functions.dates import parse_date
 from tillwatch.functions.numbers import finite_or_null, or_zero, row_sum
 from tillwatch.functions.risk import churn_label
+from tillwatch.operators.columns import with_column_once
 from tillwatch.operators.features import CATEGORY, UNITS, month_totals
 from tillwatch.operators.skew import lookup_join
 from tillwatch.sources.schemas import KEY_LENGTH, REAL, profile_columns
@@ -54,8 +55,9 @@ def failing_profiles(profiles: DataFrame, register: DataFrame, rules: Mapping[st
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
     return (
         lookup_join(profiles, suspect_keys, ["reg_no"])
-        .where(reduce(operator.or_, rules.values()))
-        .select(broken.alias("rules"), *profiles.columns)
+        .transform(with_column_once, "rules", broken)
+        .where(F.size("rules") > 0)
+        .select("rules", *profiles.columns)
     )
 
 

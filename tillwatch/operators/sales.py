@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import month_of, month_start, parse_date
+from tillwatch.functions.dates import is_date, month_of, month_start, parse_date, unchecked_date
 from tillwatch.functions.numbers import or_zero
 from tillwatch.periods import check_month, month_range
 from tillwatch.sources.schemas import CHANNEL_PREFIXES
@@ -113,7 +113,8 @@ def with_sale_date(sales: DataFrame) -> DataFrame:
 
 def on_real_days(sales: DataFrame) -> DataFrame:
     """The rows whose date is a real day, with ``sale_date``."""
-    return with_sale_date(sales).where(F.col("sale_date").isNotNull())
+    text = F.col("xmit_date")
+    return sales.where(is_date(text)).withColumn("sale_date", unchecked_date(text))
 
 
 def totals(missing_as_zero: bool = False) -> list[Column]:

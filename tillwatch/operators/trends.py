@@ -22,18 +22,16 @@ def monthly_growth(monthly: DataFrame, months: Sequence[str]) -> DataFrame:
 
     With each come its growth over the month before and its share of the trailing six months.
     """
-    by_step = F.struct(_month_step(months), F.struct("app_cnt", "app_amt"))
-    sold = F.try_element_at("by_step", F.col("step"))
+    history = Window.partitionBy("reg_no").orderBy("step")
+    # Each month with sales brings along the silent months that follow it.
+    up_to_next = F.sequence("step", F.col("next_step") - 1)
+    sold = [or_zero(F.when(F.col("later") == 0, F.col(n))).alias(n) for n in ("app_cnt", "app_amt")]
     every_month = (
-        monthly.groupBy("reg_no")
-        .agg(F.map_from_entries(F.collect_list(by_step)).alias("by_step"))
-        .withColumn(
-            "step",
-            F.explode(F.sequence(F.array_min(F.map_keys("by_step")), F.lit(len(months) - 1))),
-        )
-        .select("reg_no", "step", *(or_zero(sold[n]).alias(n) for n in ("app_cnt", "app_amt")))
+        monthly.withColumn("step", _month_step(months))
+        .withColumn("next_step", F.lead("step", default=len(months)).over(history))
+        .select("reg_no", "app_cnt", "app_amt", F.posexplode(up_to_next).alias("later", "step"))
+        .select("reg_no", "step", *sold)
     )
-    history = Window.partitionBy("reg_no").orderBy("step")
     trailing = history.rowsBetween(1 - PROFILE_MONTHS, Window.currentRow)
     return every_month.select(
         "reg_no",
@@ -52,11 +50,8 @@ def two_week_change(dated_sales: DataFrame, first_end: date, last_end: date) ->
     Weeks end on ``first_end`` and on every seventh day after it, up to ``last_end``.
     """
     days_to_week_end = F.pmod(F.datediff(F.lit(first_end), "sale_date"), F.lit(7))
-    weekly = (
-        dated_sales.where(F.col("sale_date").between(first_end - timedelta(days=27), last_end))
-        .groupBy("reg_no", F.date_add("sale_date", days_to_week_end).alias("sales_week"))
-        .agg(*totals(missing_as_zero=True))
-    )
+    sales_week = F.date_add("sale_date", days_to_week_end).alias("sales_week")
+    weekly = dated_sales.groupBy("reg_no", sales_week).agg(*totals(missing_as_zero=True))
 
     def recent(name: str) -> Column:
         return F.sum(F.when(F.col("weeks_ago") < 2, F.col(name)).otherwise(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def two_week_sales_change(
     A merchant that falls silent stays in the report until its last sale is four weeks old.
     """
     first, last = parse_day(first_week_end), parse_day(last_week_end)
-    return trends.two_week_change(Inputs(spark, source).dated_sales(), first, last)
+    needed = F.col("xmit_date").between(f"{first - timedelta(days=27):%Y%m%d}", last_week_end)
+    return trends.two_week_change(Inputs(spark, source).dated_sales().where(needed), first, last)
 
 
 def sales_gaps(

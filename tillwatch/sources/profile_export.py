@@ -10,12 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillwatch.functions.csv_fields import FRACTION, WHOLE_NUMBER, matches, split_fields, value_kind
+from tillwatch.functions.csv_fields import (
+    FRACTION,
+    VALUE_KINDS,
+    WHOLE_NUMBER,
+    empty_to_null,
+    matches,
+    split_fields,
+    value_kind,
+)
 from tillwatch.functions.numbers import or_zero
+from tillwatch.operators.columns import with_column_once
 from tillwatch.operators.skew import lookup_join
 from tillwatch.session import checkpoint
-from tillwatch.sources.schemas import PROFILE, REAL, WHOLE
+from tillwatch.sources.schemas import PROFILE, REAL, TEXT, WHOLE, profile_columns
 
+# A record's values are lined up by type, so that those of one type can be checked together.
+_VALUE_ORDER = [name for kind in (WHOLE, REAL, TEXT) for name in profile_columns(kind)]
 _NUMBER_PATTERNS = {WHOLE: WHOLE_NUMBER, REAL: f"{WHOLE_NUMBER}(?:{FRACTION})?"}
 
 
@@ -47,7 +58,7 @@ def check_records(lines: DataFrame) -> DataFrame:
 
     Pass the result to :func:`accepted_profiles` and :func:`rejected_lines`.
     """
-    names, wanted = F.col("names"), F.lit(PROFILE.names)
+    names, wanted = F.col("names"), F.lit(_VALUE_ORDER)
     each_once = F.forall(wanted, lambda name: F.size(F.filter(names, lambda n: n == name)) == 1)
     places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
     layouts = _headers(lines).select(
@@ -60,16 +71,19 @@ def check_records(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(~(_well_formed(WHOLE) & _well_formed(REAL)), "bad_number")
     )
-    return _split_records(lines, layouts.withColumn("has_header", F.lit(True))).withColumn(
-        "reason", reason
+    values = F.transform("places", lambda place: empty_to_null(F.get("fields", place)))
+    return (
+        _split_records(lines, layouts.withColumn("has_header", F.lit(True)))
+        .withColumn("values", values)
+        .transform(with_column_once, "reason", reason)
     )
 
 
 def accepted_profiles(records: DataFrame) -> DataFrame:
     """The typed profile columns of the good records; empty fields are null, others are dropped."""
     typed = [
-        F.nullif(_field(index), F.lit("")).try_cast(column.dataType).alias(column.name)
-        for index, column in enumerate(PROFILE)
+        F.get("values", _VALUE_ORDER.index(field.name)).try_cast(field.dataType).alias(field.name)
+        for field in PROFILE
     ]
     return records.where(F.col("reason").isNull()).select("file_name", "line_no", *typed)
 
@@ -84,33 +98,36 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     ``zero_led_values`` counts the whole numbers that a numeric type would strip of leading zeros.
     """
+    fits = F.array_size("fields") == F.array_size("names")
     values = (
         _split_records(lines, _headers(lines))
-        .where(F.array_size("fields") == F.array_size("names"))
-        .select(F.inline(F.arrays_zip("names", "fields")))
+        .select(F.inline(F.when(fits, F.arrays_zip("names", "fields"))))
         .toDF("column_name", "value")
     )
-    kind, value = F.col("kind"), F.col("value")
-    zero_led = (kind == "whole") & value.startswith("0") & (F.length(value) > 1)
-    counts = (
-        values.withColumn("kind", value_kind(value))
-        .groupBy("column_name")
-        .agg(
-            *(F.count_if(kind == k).alias(f"{k}_values") for k in ("empty", "whole", "decimal", "other")),
-            F.count_if(zero_led).alias("zero_led_values"),
-        )
+    value = F.col("value")
+    zero_led = value.startswith("0") & (value != "0")
+    kinds = values.groupBy("column_name", value_kind(value).alias("kind")).agg(
+        F.count("*").alias("n"), F.count_if(zero_led).alias("zero_led")
     )
+
+    def total(kind: str, count: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("kind") == kind, F.col(count))))
+
     inferred = (
-        F.when(F.col("other_values") > 0, "string")
-        .when(F.col("decimal_values") > 0, "double")
-        .when(F.col("whole_values") > 0, "bigint")
+        F.when(total("other", "n") > 0, "string")
+        .when(total("decimal", "n") > 0, "double")
+        .when(total("whole", "n") > 0, "bigint")
         .otherwise("string")
     )
     names = _headers(lines).select(F.explode("names").alias("column_name")).distinct()
     return (
-        names.join(counts, "column_name", "left")
-        .fillna(0)
-        .select("column_name", inferred.alias("inferred_type"), *counts.columns[1:])
+        names.join(kinds, "column_name", "left")
+        .groupBy("column_name")
+        .agg(
+            inferred.alias("inferred_type"),
+            *(total(kind, "n").alias(f"{kind}_values") for kind in VALUE_KINDS),
+            total("whole", "zero_led").alias("zero_led_values"),
+        )
     )
 
 
@@ -122,19 +139,12 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _split_records(lines: DataFrame, per_file: DataFrame) -> DataFrame:
     records = lookup_join(lines.where(F.col("line_no") != 1), per_file, ["file_name"])
-    # Exploding a list of one has each line split once. As a plain column, the optimizer would
-    # copy the split into every later condition on a field.
-    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
-
-
-def _field(index: int) -> Column:
-    """The text of the profile column with this index."""
-    return F.get("fields", F.col("places")[index])
+    return records.withColumn("fields", split_fields(F.col("line")))
 
 
 def _well_formed(kind: DataType) -> Column:
-    """Whether all fields of one numeric type are numbers or empty, tested in a single match."""
-    fields = [_field(index) for index, column in enumerate(PROFILE) if column.dataType == kind]
-    number = f"(?:{_NUMBER_PATTERNS[kind]})?+"
-    # No field contains a quote, which makes it a safe separator.
-    return matches(F.concat_ws('"', *fields), f'{number}(?:"{number})*+')
+    """Whether all non-null values of one numeric type are numbers, tested in a single match."""
+    names, number = profile_columns(kind), _NUMBER_PATTERNS[kind]
+    values = F.slice("values", _VALUE_ORDER.index(names[0]) + 1, len(names))
+    # No value contains a quote, which makes it a safe separator.
+    return matches(F.concat_ws('"', values, F.lit("")), f'(?:{number}")*+')
