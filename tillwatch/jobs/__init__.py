@@ -3,3 +3,63 @@
 Where ``output_dir`` is optional and left out, the run gets a new folder in the shared folder. Beside
 a module, ``<module>_sql`` states its results as plain SQL, which the tests compare them with.
 """
+
+from tillwatch.jobs.evaluation import (
+    boosted_challenger,
+    dated_metrics_export,
+    holdout_baseline,
+    out_of_time_backtest,
+    split_stability_check,
+)
+from tillwatch.jobs.merchants import active_merchants_from_csv, merchant_master_upsert
+from tillwatch.jobs.profiles import profile_export_load, profile_validation
+from tillwatch.jobs.rehearsals import (
+    publish_successive_reports,
+    save_and_reload_model,
+    stop_and_resume_backfill,
+    train_and_grade_export,
+    train_and_score_merchants,
+    train_and_score_month,
+)
+from tillwatch.jobs.sales import (
+    backfill_reports,
+    clean_channel_sales,
+    late_sales_upsert,
+    monthly_sales_report,
+    publish_report_to_database,
+    sales_exclusion_audit,
+)
+from tillwatch.jobs.scoring import grade_distribution_job, monthly_scoring_job, score_merchants
+from tillwatch.jobs.selection import model_selection_job
+from tillwatch.jobs.training import refit_model, training_features, training_job
+
+__all__ = [
+    "active_merchants_from_csv",
+    "backfill_reports",
+    "boosted_challenger",
+    "clean_channel_sales",
+    "dated_metrics_export",
+    "grade_distribution_job",
+    "holdout_baseline",
+    "late_sales_upsert",
+    "merchant_master_upsert",
+    "model_selection_job",
+    "monthly_sales_report",
+    "monthly_scoring_job",
+    "out_of_time_backtest",
+    "profile_export_load",
+    "profile_validation",
+    "publish_report_to_database",
+    "publish_successive_reports",
+    "refit_model",
+    "sales_exclusion_audit",
+    "save_and_reload_model",
+    "score_merchants",
+    "split_stability_check",
+    "stop_and_resume_backfill",
+    "train_and_grade_export",
+    "train_and_score_merchants",
+    "train_and_score_month",
+    "training_features",
+    "training_job",
+]

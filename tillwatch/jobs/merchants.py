@@ -13,7 +13,7 @@ from tillwatch.session import new_run_folder
 from tillwatch.sources.csv_files import read_csv_as_text
 from tillwatch.sources.stored_table import Delivery, StoredTable, publish
 
-_LOAD_MONTHS = "month of arrival"
+_CLOSED_MONTHS = "closed months of arrival"
 
 
 def active_merchants_from_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +41,7 @@ def merchant_master_upsert(
     entries = (
         register.withColumn("load_month", format_date(F.col("load_dtm")).substr(1, 6))
         .where(F.col("reg_no").isNotNull())
-        .where(F.col("load_month") >= f"{master.position(_LOAD_MONTHS) or 0:06d}")
+        .where(F.col("load_month") > f"{master.position(_CLOSED_MONTHS) or 0:06d}")
         .transform(merchants.with_category, inputs.current_categories())
         .transform(merchants.with_district, inputs.table("districts"))
         .select(*merchants.MASTER_COLUMNS, "load_month")
@@ -50,7 +50,8 @@ def merchant_master_upsert(
     # Sorted into months in one pass, so that the register is not scanned again for each of them.
     arrivals = StoredTable(spark, new_run_folder(spark, "arrivals"), partition_by="load_month")
     arrivals.replace(entries)
-    for month in sorted(arrivals.partitions()):
-        month_entries = arrivals.read([month]).drop("load_month")
-        master.merge(month_entries, merchants.latest_entries, Delivery(_LOAD_MONTHS, int(month)))
+    months = sorted(arrivals.partitions())
+    for month in months:
+        closed = Delivery(_CLOSED_MONTHS, int(month)) if month < months[-1] else None
+        master.merge(arrivals.read([month]).drop("load_month"), merchants.latest_entries, closed)
     return master.read()

@@ -3,3 +3,121 @@
 A source is a folder of Parquet tables or any :class:`tillwatch.sources.tables.Tables`. Beside each
 module, ``<module>_sql`` states the same results as plain SQL, which the tests compare them with.
 """
+
+from tillwatch.plans.evaluation import (
+    confusion_matrix,
+    cutoff_sweep,
+    metric_confidence_intervals,
+    model_leaderboard,
+    monthly_metrics,
+    ranking_auc,
+    score_calibration,
+    score_decile_lift,
+)
+from tillwatch.plans.features import (
+    active_scoring_features,
+    feature_correlation,
+    feature_summary_by_label,
+    feature_vectors,
+    scoring_features,
+)
+from tillwatch.plans.merchants import category_encoding, distinct_category_count, merchant_directory
+from tillwatch.plans.profiles import (
+    category_join_audit,
+    churn_labels,
+    churn_rate_by_segment,
+    derived_profiles,
+    holdout_split,
+    profile_daily_measures,
+    profile_drift,
+    profile_export_schema,
+    profile_monthly_measures,
+    profile_preview,
+    profiles_from_database,
+    stratified_shuffle_splits,
+)
+from tillwatch.plans.sales import (
+    approx_active_merchants,
+    approx_frequent_amounts,
+    approx_sales_quantiles,
+    cohort_retention,
+    district_category_sales,
+    linked_merchants,
+    monthly_sales,
+    monthly_sales_growth,
+    sales_gaps,
+    two_week_sales_change,
+)
+from tillwatch.plans.scores import (
+    agency_risk_exposure,
+    grade_backtest,
+    grade_migration,
+    grade_shares,
+    retention_watchlist,
+    risk_grades,
+    sales_at_risk,
+    score_histogram,
+)
+from tillwatch.plans.studies import (
+    feature_elimination,
+    feature_importance,
+    forest_cutoff_selection,
+    logistic_baseline,
+    sales_pattern_segments,
+    score_reasons,
+)
+
+__all__ = [
+    "active_scoring_features",
+    "agency_risk_exposure",
+    "approx_active_merchants",
+    "approx_frequent_amounts",
+    "approx_sales_quantiles",
+    "category_encoding",
+    "category_join_audit",
+    "churn_labels",
+    "churn_rate_by_segment",
+    "cohort_retention",
+    "confusion_matrix",
+    "cutoff_sweep",
+    "derived_profiles",
+    "distinct_category_count",
+    "district_category_sales",
+    "feature_correlation",
+    "feature_elimination",
+    "feature_importance",
+    "feature_summary_by_label",
+    "feature_vectors",
+    "forest_cutoff_selection",
+    "grade_backtest",
+    "grade_migration",
+    "grade_shares",
+    "holdout_split",
+    "linked_merchants",
+    "logistic_baseline",
+    "merchant_directory",
+    "metric_confidence_intervals",
+    "model_leaderboard",
+    "monthly_metrics",
+    "monthly_sales",
+    "monthly_sales_growth",
+    "profile_daily_measures",
+    "profile_drift",
+    "profile_export_schema",
+    "profile_monthly_measures",
+    "profile_preview",
+    "profiles_from_database",
+    "ranking_auc",
+    "retention_watchlist",
+    "risk_grades",
+    "sales_at_risk",
+    "sales_gaps",
+    "sales_pattern_segments",
+    "score_calibration",
+    "score_decile_lift",
+    "score_histogram",
+    "score_reasons",
+    "scoring_features",
+    "stratified_shuffle_splits",
+    "two_week_sales_change",
+]

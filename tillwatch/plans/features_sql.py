@@ -37,6 +37,7 @@ def _select_list(missing: str) -> str:
 
 
 _VECTOR = ", ".join(_features("0")).replace("cd_lv2_nm", "category_code")
+_VARIABLES = [name.replace("cd_lv2_nm", "label") for name in _features("0")]
 
 FEATURES = f"""{DIRECTORY},
 training AS (
@@ -85,10 +86,14 @@ WITH {FEATURES},
 numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, * EXCLUDE (reg_no, cd_lv2_nm) FROM training
 ),
-cells AS (SELECT * FROM numbered UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (row_no)))))
-SELECT a.name AS feature_a, b.name AS feature_b,
-       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
-            THEN corr(a.value, b.value) END AS correlation
-FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.name < b.name
-GROUP BY a.name, b.name
+cells AS (SELECT * FROM numbered UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (row_no))))),
+measured AS (
+    SELECT a.name AS feature_a, b.name AS feature_b, corr(a.value, b.value) AS correlation
+    FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.name < b.name
+    GROUP BY a.name, b.name
+    HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+),
+names AS (SELECT unnest({_VARIABLES}) AS name),
+pairs AS (SELECT a.name AS feature_a, b.name AS feature_b FROM names a JOIN names b ON a.name < b.name)
+SELECT * FROM pairs LEFT JOIN measured USING (feature_a, feature_b)
 """

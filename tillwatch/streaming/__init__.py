@@ -4,3 +4,31 @@ Sales come up to months late and must still count, so no stream has a watermark.
 function returns the running query. By default it takes in what has arrived and then ends; with
 ``every="10 minutes"`` it keeps running. Started again, it carries on where it stopped.
 """
+
+from tillwatch.streaming.risk import (
+    read_profile_scores,
+    read_risk_register,
+    start_profile_scoring,
+    start_risk_register,
+)
+from tillwatch.streaming.sales import (
+    read_distinct_sales,
+    read_merchant_activity,
+    start_distinct_sales,
+    start_district_daily_sales,
+    start_merchant_activity,
+    start_monthly_totals,
+)
+
+__all__ = [
+    "read_distinct_sales",
+    "read_merchant_activity",
+    "read_profile_scores",
+    "read_risk_register",
+    "start_distinct_sales",
+    "start_district_daily_sales",
+    "start_merchant_activity",
+    "start_monthly_totals",
+    "start_profile_scoring",
+    "start_risk_register",
+]
