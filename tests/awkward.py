@@ -128,7 +128,7 @@ def _profile(rng: random.Random) -> dict:
 
 
 def _score(rng: random.Random, score_id: int) -> dict:
-    model = rng.choices(["prod", "trial", "Trial", "prod ", "flat", "hopeless"], [12, 3, 1, 1, 1, 1])[0]
+    model = rng.choices(["prod", "trial", "", "prod ", "flat", "hopeless"], [12, 3, 1, 1, 1, 1])[0]
     result = rng.choice([rng.choice(RESULTS)] * 6 + [rng.random()] * 3 + [rng.choice(BAD_RESULTS)])
     return {
         "score_id": score_id,

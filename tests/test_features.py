@@ -79,10 +79,10 @@ def test_names_are_recoded_once_and_null_codes_match_nothing(spark):
     names = {"1": "a", "2": "b", "3": "z", None: "a"}
     listed = [dict(map_cd=k, map_gubun="V", cd_lv2_nm=v, load_dtm=LOADED) for k, v in names.items()]
     recodes = small_table(spark, [("a", "b"), ("b", "c")], "from_nm string, to_nm string")
-    categories = merchants.recode_categories(table(spark, "category_codes", listed), recodes)
     register = table(spark, "merchants", [{"dbr_new_svr_code": code} for code in names])
-    found = merchants.with_category(register, categories).select("dbr_new_svr_code", "cd_lv2_nm")
-    assert dict(found.collect()) == {"1": "b", "2": "c", "3": "z", None: None}
+    found = merchants.with_category(register, table(spark, "category_codes", listed), recodes)
+    by_code = dict(found.select("dbr_new_svr_code", "cd_lv2_nm").collect())
+    assert by_code == {"1": "b", "2": "c", "3": "z", None: None}
 
 
 def test_columns_are_chosen_and_filled_by_pattern(spark):

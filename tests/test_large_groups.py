@@ -11,7 +11,7 @@ from tests.builders import column
 from tests.comparison import assert_same_rows
 from tillwatch.operators import ordering
 from tillwatch.operators.linkage import connected_components
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.skew import fan_out_join, lookup_join
 from tillwatch.session import small_table
 
 
@@ -69,6 +69,18 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, as_if_large,
     assert largest_partition(joined) < 9600 / 8
 
 
+@pytest.mark.parametrize("hot_key", [5, None])
+def test_a_left_join_spreads_a_hot_key_of_its_right_side(spark, as_if_large, configure, hot_key):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    details = spark.range(0, 9600, numPartitions=24).withColumn("key", key)
+    rows = spark.range(9000).select(F.nullif("id", F.lit(1)).alias("key"))
+
+    joined = fan_out_join(rows, details, ["key"])
+    assert_same_rows(joined.collect(), rows.join(details, "key", "left").collect())
+    assert largest_partition(joined) < 9600 / 8
+
+
 @pytest.mark.parametrize(("threshold", "broadcast"), [("1mb", True), ("10k", False)])
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, configure, capsys, threshold, broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})

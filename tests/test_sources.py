@@ -60,9 +60,9 @@ def test_inference_types_numbers_at_the_cost_of_leading_zeros(spark, tmp_path):
 @pytest.mark.parametrize("name", ["profile_train", "merchants", "cash_daily"])
 def test_csv_tables_give_the_same_rows_as_parquet(spark, awkward, tmp_path, name):
     original = ParquetTables(awkward).read(spark, name)
-    extracts = csv_files.CsvTables(str(tmp_path), csv_files.CsvFormat(null_text="\\N"))
+    extracts = csv_files.CsvTables(str(tmp_path), csv_files.EXACT_CSV)
     exported = original.select(F.lit(1).alias("레코드 수"), *sorted(original.columns))
-    csv_files.write_csv(exported, f"{tmp_path}/{name}.csv", extracts.csv_format)
+    csv_files.write_csv(exported, f"{tmp_path}/{name}.csv")
 
     assert extracts.read(spark, name).dtypes == original.dtypes
     assert_same_rows(extracts.read(spark, name).collect(), original.collect())

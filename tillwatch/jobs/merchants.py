@@ -42,7 +42,7 @@ def merchant_master_upsert(
         register.withColumn("load_month", format_date(F.col("load_dtm")).substr(1, 6))
         .where(F.col("reg_no").isNotNull())
         .where(F.col("load_month") > f"{master.position(_CLOSED_MONTHS) or 0:06d}")
-        .transform(merchants.with_category, inputs.current_categories())
+        .transform(inputs.with_current_category)
         .transform(merchants.with_district, inputs.table("districts"))
         .select(*merchants.MASTER_COLUMNS, "load_month")
     )

@@ -70,6 +70,9 @@ class ChurnModel:
     def score(self, features: DataFrame, column: str = "result") -> DataFrame:
         """Add the churn probability to feature rows, of a table or a stream."""
         require_columns(features.columns, self.encoder.features, "the input to be scored")
+        if not features.isStreaming:
+            # A row costs far more to score than to move, and a join may have left rows bunched.
+            features = features.hint("rebalance")
         vectors = features.withColumn("features", array_to_vector(self.encoder.values()))
         return with_probability(vectors, self.forest, column).drop("features")
 

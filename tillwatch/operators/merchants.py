@@ -3,7 +3,8 @@
 The register keeps every entry a merchant ever had. :func:`directory` describes all entries, so
 joining it multiplies repeated merchants; :func:`current_merchants` has one row for each.
 
-The code tables carry no join hints: Spark broadcasts them after checking their size.
+The code tables carry no join hints. They are joined one at a time, so that Spark knows the size of
+each and broadcasts it if it is small.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ ACTIVE_STATUS = "1"
 DISTRICT_LENGTH = 5
 
 PLACE_COLUMNS = ("district_code", "sido_nm", "gungu_nm")
+DIRECTORY_COLUMNS = ("change_id", "reg_no", "dbr_cflag", "map_cd", "cd_lv2_nm", *PLACE_COLUMNS)
 MASTER_COLUMNS = ("reg_no", "change_id", "dbr_cflag", "cd_lv2_nm", *PLACE_COLUMNS)
 NO_CATEGORY_CODE = -1
 
@@ -43,10 +45,11 @@ def recode_categories(rows: DataFrame, recodes: DataFrame) -> DataFrame:
     )
 
 
-def with_category(entries: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``map_cd`` and ``cd_lv2_nm``: one row per matching code row, or one with nulls."""
-    names = categories.select("map_cd", "cd_lv2_nm")
-    return entries.join(names, F.col("dbr_new_svr_code") == F.col("map_cd"), "left")
+def with_category(entries: DataFrame, codes: DataFrame, recodes: DataFrame) -> DataFrame:
+    """Add ``map_cd`` and the recoded ``cd_lv2_nm``: a row per matching code, or one with nulls."""
+    names = codes.select("map_cd", "cd_lv2_nm")
+    listed = entries.join(names, F.col("dbr_new_svr_code") == F.col("map_cd"), "left")
+    return recode_categories(listed, recodes)
 
 
 def with_district_code(entries: DataFrame) -> DataFrame:
@@ -59,12 +62,12 @@ def with_district(entries: DataFrame, districts: DataFrame) -> DataFrame:
     return with_district_code(entries).join(districts, "district_code", "left")
 
 
-def directory(register: DataFrame, categories: DataFrame, districts: DataFrame) -> DataFrame:
+def directory(
+    register: DataFrame, codes: DataFrame, recodes: DataFrame, districts: DataFrame
+) -> DataFrame:
     """Every register entry with its category and district. Nothing is deduplicated."""
-    described = with_district(with_category(register, categories), districts)
-    return described.select(
-        "change_id", "reg_no", "dbr_cflag", "map_cd", "cd_lv2_nm", *PLACE_COLUMNS
-    )
+    described = with_district(with_category(register, codes, recodes), districts)
+    return described.select(*DIRECTORY_COLUMNS)
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -89,10 +92,13 @@ def latest_code_names(codes: DataFrame) -> DataFrame:
     )
 
 
-def current_merchants(register: DataFrame, names: DataFrame, districts: DataFrame) -> DataFrame:
-    """One row per merchant, from its latest entry. ``names`` must hold each code only once."""
+def current_merchants(
+    register: DataFrame, codes: DataFrame, recodes: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """One row per merchant, from its latest entry and the latest name of that entry's code."""
     entries = register.select("reg_no", "change_id", "dbr_cflag", "dbr_new_svr_code", "h_code")
-    return directory(latest_entries(entries), names, districts).select(*MASTER_COLUMNS)
+    described = directory(latest_entries(entries), latest_code_names(codes), recodes, districts)
+    return described.select(*MASTER_COLUMNS)
 
 
 def current_districts(register: DataFrame) -> DataFrame:

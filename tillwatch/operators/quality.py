@@ -23,7 +23,7 @@ def profile_rules(has_label: bool) -> dict[str, Column]:
     """Each rule's name and the condition under which a profile row breaks it."""
     key = F.col("reg_no")
     first, last = (parse_date(F.col(name)) for name in ("min_xmit_date", "mx_xmit_date"))
-    floating = map(F.col, profile_columns(REAL))
+    floating = F.array(*profile_columns(REAL))
     rules = {
         "bad_key": key.isNull() | ~matches(key, f"[0-9]{{{KEY_LENGTH}}}"),
         "repeated_key": F.col("rows_with_key") > 1,
@@ -31,9 +31,7 @@ def profile_rules(has_label: bool) -> dict[str, Column]:
         "bad_date": first.isNull() | last.isNull(),
         "reversed_dates": first > last,
         "total_mismatch": reduce(operator.or_, map(_total_differs, UNITS)),
-        "nonfinite": reduce(
-            operator.or_, (value.isNotNull() & finite_or_null(value).isNull() for value in floating)
-        ),
+        "nonfinite": F.exists(floating, lambda x: x.isNotNull() & finite_or_null(x).isNull()),
     }
     if has_label:
         rules["bad_label"] = churn_label(F.col("churn_yn")).isNull()
@@ -52,12 +50,12 @@ def failing_profiles(profiles: DataFrame, register: DataFrame, rules: Mapping[st
         .agg(F.count_if(is_profile).alias("rows_with_key"), F.max(~is_profile).alias("registered"))
         .where((rows_with_key > 1) | ~F.col("registered"))
     )
-    broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
+    broken = F.concat_ws(" ", *(F.when(breaks, name) for name, breaks in rules.items()))
     return (
         lookup_join(profiles, suspect_keys, ["reg_no"])
         .transform(with_column_once, "rules", broken)
-        .where(F.size("rules") > 0)
-        .select("rules", *profiles.columns)
+        .where(F.col("rules") != "")
+        .select(F.split("rules", " ").alias("rules"), *profiles.columns)
     )
 
 

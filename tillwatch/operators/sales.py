@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import is_date, month_of, month_start, parse_date, unchecked_date
 from tillwatch.functions.numbers import or_zero
+from tillwatch.operators.skew import fan_out_join
 from tillwatch.periods import check_month, month_range
 from tillwatch.sources.schemas import CHANNEL_PREFIXES
 
@@ -133,7 +134,8 @@ def sales_report(sales: DataFrame, directory: DataFrame) -> DataFrame:
 
     Totalling comes first, so the join sees one row per merchant and month, however large a chain.
     """
-    return monthly_totals(sales).join(directory, "reg_no", "left").select(*REPORT_COLUMNS)
+    details = directory.select(*(name for name in REPORT_COLUMNS if name in directory.columns))
+    return fan_out_join(monthly_totals(sales), details, ["reg_no"]).select(*REPORT_COLUMNS)
 
 
 def with_outcome(sales: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Joining facts to a lookup table when a few keys may hold much of the data.
+"""Joins in which a few keys may hold much of one side.
 
-Adaptive execution splits a skewed join only if both sides are shuffled for it. A lookup that was
-just aggregated by the join key is not, so the rows of its hottest key would meet in one task.
+Adaptive execution splits most skewed joins by itself, but not these two kinds: a join to a table
+that was just aggregated by the join key, and a left join whose hot key is on the right.
+
+Here the right side is computed once and measured. It is broadcast if it fits the session's
+``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join is salted, for the hot keys only.
 """
 
 from __future__ import annotations
@@ -24,25 +27,40 @@ _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A left or inner equi-join that gives no task all the rows of a hot key.
-
-    The lookup is computed once and measured. It is broadcast if it fits the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join is salted, for hot keys only.
-    """
+    """A left or inner join of many rows per key to a lookup that has one row per key."""
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(_is_hot(facts, keys), ways).otherwise(1)
-    # Salting by input partition also spreads rows that are exact copies of each other.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % spread)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+    salted, copied = _salt(facts, lookup, _is_hot(facts, keys))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def fan_out_join(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of a few rows per key to details of which a key may have any number."""
+    details = checkpoint(details.dropna(subset=list(keys)))
+    if _fits_broadcast(details):
+        return rows.join(F.broadcast(details), list(keys), "left")
+    is_hot = _is_hot(details, keys)
+    salted, copied = _salt(details.withColumn("_matched", F.lit(True)), rows, is_hot)
+    # A hot key has details under some salt, so its copies that found none are surplus.
+    joined = copied.join(salted, [*keys, _SALT], "left").where(F.col("_matched") | ~is_hot)
+    return joined.drop(_SALT, "_matched")
+
+
+def _salt(many: DataFrame, few: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``many`` one of the salts, and copy those of ``few`` to all of them."""
+    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A retried task computes the same salts. The partition tells exact copies of a row apart.
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), salts).cast("int")
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    return (
+        many.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0)),
+        few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+    )
+
+
 def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every key above ``HOT_KEY_SHARE``, null included, and for at most 100 keys."""
+    """True for every key above ``HOT_KEY_SHARE``, and for at most 100 keys, all of which occur."""
     key_hash = F.xxhash64(*keys)
     frequent = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE)
     return key_hash.isin(frequent.first()[0])

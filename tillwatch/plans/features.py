@@ -9,7 +9,6 @@ from tillwatch.models.encoding import FeatureEncoder
 from tillwatch.operators import merchants, statistics
 from tillwatch.operators.features import FEATURES, NUMERIC_FEATURES
 from tillwatch.plans.inputs import Inputs, Source
-from tillwatch.session import checkpoint
 
 
 def scoring_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,14 +42,10 @@ def feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_summary_by_label(spark: SparkSession, source: Source) -> DataFrame:
     """Each numeric feature's mean, deviation, extremes and median for churned and retained rows."""
-    return statistics.summary_by_label(_numeric_features(spark, source), NUMERIC_FEATURES)
+    return statistics.summary_by_label(Inputs(spark, source).numeric_features(), NUMERIC_FEATURES)
 
 
 def feature_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Correlations among the numeric features and the label, to spot redundancy and leakage."""
-    rows = _numeric_features(spark, source)
+    rows = Inputs(spark, source).numeric_features()
     return statistics.pairwise_correlation(rows, rows.columns)
-
-
-def _numeric_features(spark: SparkSession, source: Source) -> DataFrame:
-    return checkpoint(Inputs(spark, source).training_features().select("label", *NUMERIC_FEATURES))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import features, merchants, sales
+from tillwatch.session import checkpoint, over_all_cores
 from tillwatch.sources.profile_export import read_lines
 from tillwatch.sources.tables import ParquetTables, Tables
 
@@ -14,7 +15,7 @@ Source = str | os.PathLike | Tables
 
 
 class Inputs:
-    """Opens each table of a source once, when it is first needed. No rows are kept."""
+    """Opens each table of a source once, when it is first needed."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
@@ -48,34 +49,28 @@ class Inputs:
         """The business category codes with their names as listed."""
         return merchants.business_codes(self.table("category_codes"))
 
-    def categories(self) -> DataFrame:
-        """The business category codes with recoded names; a code may be listed twice."""
-        return merchants.recode_categories(self.business_codes(), self.table("category_recodes"))
-
-    def current_categories(self) -> DataFrame:
-        """Each business category code once, with its latest name, recoded."""
-        names = merchants.latest_code_names(self.business_codes())
-        return merchants.recode_categories(names, self.table("category_recodes"))
-
     def categorised_entries(self) -> DataFrame:
         """Every register entry with its recoded category."""
-        return merchants.with_category(self.table("merchants"), self.categories())
+        return merchants.with_category(*self._register_and_codes())
+
+    def with_current_category(self, entries: DataFrame) -> DataFrame:
+        """Register entries with the latest name of their category code; none is multiplied."""
+        names = merchants.latest_code_names(self.business_codes())
+        return merchants.with_category(entries, names, self.table("category_recodes"))
 
     def directory(self) -> DataFrame:
         """Every register entry with its recoded category and its district."""
-        return merchants.directory(
-            self.table("merchants"), self.categories(), self.table("districts")
-        )
+        return merchants.directory(*self._register_and_codes(), self.table("districts"))
 
     def current_merchants(self) -> DataFrame:
         """One row per merchant with the category and district of its latest entry."""
-        return merchants.current_merchants(
-            self.table("merchants"), self.current_categories(), self.table("districts")
-        )
+        return merchants.current_merchants(*self._register_and_codes(), self.table("districts"))
 
     def export_lines(self, files: str | None = None) -> DataFrame:
         """The raw lines of the profile export: from its table, or from CSV ``files`` if given."""
-        return read_lines(self.spark, files) if files else self.table("profile_export")
+        if files:
+            return read_lines(self.spark, files)
+        return over_all_cores(self.table("profile_export"))
 
     def training_features(self) -> DataFrame:
         """``reg_no``, ``label`` and the features of the labelled profiles."""
@@ -89,3 +84,11 @@ class Inputs:
         """The features of active merchants only, with missing raw measures left missing."""
         active = self.categorised_entries().where(merchants.is_active())
         return features.churn_features(profiles, active, fill_measures=False)
+
+    def numeric_features(self) -> DataFrame:
+        """``label`` and the numeric training features, stored in even parts for repeated passes."""
+        rows = self.training_features().select("label", *features.NUMERIC_FEATURES)
+        return checkpoint(rows.hint("rebalance"))
+
+    def _register_and_codes(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.table("merchants"), self.business_codes(), self.table("category_recodes")

@@ -121,7 +121,7 @@ def approx_sales_quantiles(
     """Typical and extreme daily amounts per channel and category, to measure a merchant against."""
     inputs = Inputs(spark, source)
     entries = inputs.table("merchants").select("reg_no", "change_id", "dbr_new_svr_code")
-    current = merchants.with_category(merchants.latest_entries(entries), inputs.current_categories())
+    current = inputs.with_current_category(merchants.latest_entries(entries))
     amounts = inputs.valid_sales().select("channel", "reg_no", "app_amt").dropna(subset="app_amt")
     described = lookup_join(amounts, current.select("reg_no", "cd_lv2_nm"), ["reg_no"])
     return sketches.amount_quantiles(described, ["channel", "cd_lv2_nm"], percents)

@@ -66,6 +66,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread an input that is too small to occupy every core, ahead of costly work on each row.
+
+    A large input has enough partitions already and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Run independent steps a few at a time and return their results in order.
 

@@ -13,6 +13,7 @@ from tillwatch.models.forest import ChurnModel
 from tillwatch.operators import scores
 from tillwatch.operators.features import churn_features
 from tillwatch.plans.inputs import Inputs, Source
+from tillwatch.session import checkpoint
 from tillwatch.sources.stored_table import StoredTable, read_published
 from tillwatch.streaming.feeds import Landing, start, start_merging
 
@@ -25,9 +26,12 @@ def start_profile_scoring(
     model_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Score profiles with the saved model as they arrive, exactly as the monthly batch would."""
+    """Score profiles with the saved model as they arrive, exactly as the monthly batch would.
+
+    The model and the categories are those at the start; restart the stream to pick up new ones.
+    """
     model = ChurnModel.load(spark, model_dir)
-    entries = Inputs(spark, source).categorised_entries()
+    entries = checkpoint(Inputs(spark, source).categorised_entries().select("reg_no", "cd_lv2_nm"))
     features = churn_features(landing.stream(spark, "profile_score"), entries)
     scored = scores.with_grade(model.score(features).select("reg_no", "cd_lv2_nm", "result"))
     return start(scored.writeStream.format("parquet").option("path", table_dir), table_dir, every)

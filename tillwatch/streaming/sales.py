@@ -76,14 +76,15 @@ def start_distinct_sales(
     it has rows for instead.
     """
     table = StoredTable(spark, table_dir, partition_by="xmit_month")
-    rows = landing.sales(spark).select(*_SAME_SALE)
-    table.create_if_missing(sales.with_month(rows).schema)
+    rows = sales.with_month(landing.sales(spark).select(*_SAME_SALE))
+    table.create_if_missing(rows.schema)
 
     def append_new(batch: DataFrame, delivery: Delivery) -> None:
-        arrived = checkpoint(sales.with_month(batch.distinct()))
-        stored = table.read(table.partitions_of(arrived))
-        same = [arrived[name].eqNullSafe(stored[name]) for name in _SAME_SALE]
-        table.append(arrived.join(stored, same, "left_anti"), delivery)
+        try:
+            stored = table.read(table.partitions_of(batch.persist()))
+            table.append(_not_yet_in(stored, batch), delivery)
+        finally:
+            batch.unpersist()
 
     return start(for_each_delivery(rows, table, append_new), table_dir, every)
 
@@ -141,6 +142,13 @@ def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
+def _not_yet_in(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``arrived.subtract(stored)`` as one aggregation, which merges copies before the shuffle."""
+    both = stored.withColumn("seen", F.lit(True)).union(arrived.withColumn("seen", F.lit(False)))
+    sightings = both.groupBy(*arrived.columns).agg(F.max("seen").alias("seen"))
+    return sightings.where(~F.col("seen")).drop("seen")
+
+
 def _widest_activity(rows: DataFrame) -> DataFrame:
     """A merchant's days only ever grow, so of two versions the wider one is the newer."""
     return rows.groupBy("reg_no").agg(
