@@ -116,7 +116,9 @@ def _code(rng: random.Random) -> dict:
 
 def _profile(rng: random.Random) -> dict:
     whole = [None, 0, 0, -3, 10, 20, 23, 24, rng.randrange(10**9)]
-    real = [None, math.nan, math.inf, -math.inf, 0.0, 2.5, *(rng.uniform(-9, 99) for _ in range(30))]
+    real = [
+        None, math.nan, math.inf, -math.inf, 0.0, 2.5, *(rng.uniform(-9, 99) for _ in range(30))
+    ]
     row = {name: rng.choice(whole) for name in profile_columns(WHOLE)}
     row |= {name: rng.choice(real) for name in profile_columns(REAL)}
     row |= {name: _date_text(rng, _day(rng)) for name in profile_columns(TEXT)}
@@ -165,7 +167,8 @@ def _export(rng: random.Random) -> list[dict]:
 
 def _record(rng: random.Random, width: int) -> str:
     fields = rng.choices(["", "0", "007", "-12", "20201031", '""', '"5"', "9" * 18], k=width)
-    damage = ['"1,234"', "#ERR", "1.5", "-0.25", "1.", " 1", "1e3", "9" * 19, 'a"b', '"a""b"', "1,2", "１", "1\n"]
+    damage = ["#ERR", "1.5", "-0.25", "1.", " 1", "1e3", "9" * 19, "１", "1\n"]
+    damage += ['"1,234"', 'a"b', '"a""b"', "1,2"]
     if rng.random() < 0.7:
         fields[rng.randrange(width)] = rng.choice(damage)
     return ",".join(fields)

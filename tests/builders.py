@@ -15,7 +15,9 @@ from tillwatch.sources.schemas import CHANNEL_PREFIXES, SCHEMAS
 LOADED = datetime(2020, 12, 1)
 
 
-def sale(day="20201105", key="0000000001", amount=100, count=1, agency="A01", terminal=1, loaded=LOADED):
+def sale(
+    day="20201105", key="0000000001", amount=100, count=1, agency="A01", terminal=1, loaded=LOADED
+):
     """A row that fits either daily table."""
     values = {
         "xmit_date": day,
@@ -26,7 +28,8 @@ def sale(day="20201105", key="0000000001", amount=100, count=1, agency="A01", te
         "comm_amt": amount,
     }
     prefixes = CHANNEL_PREFIXES.values()
-    return {p + name: value for p in prefixes for name, value in values.items()} | {"load_dtm": loaded}
+    row = {prefix + name: value for prefix in prefixes for name, value in values.items()}
+    return row | {"load_dtm": loaded}
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

@@ -19,18 +19,23 @@ def test_the_exclusion_rules_on_hand_worked_rows(spark, tmp_path):
     ]
     cash = [sale(amount=100), sale(amount=1004), sale(amount=999111999), sale(amount=None)]
     source = write_tables(tmp_path, online_daily=online, cash_daily=cash)
-    assert plans.monthly_sales(spark, source, "202011").collect() == [("202011", "0000000001", 3, 1204)]
+    assert plans.monthly_sales(spark, source, "202011").collect() == [
+        ("202011", "0000000001", 3, 1204)
+    ]
 
 
 def test_a_new_report_replaces_last_months(spark, awkward, tmp_path):
     jobs.monthly_sales_report(spark, awkward, "202012", tmp_path)
-    assert set(column(jobs.monthly_sales_report(spark, awkward, "201912", tmp_path), "xmit_month")) == {"201912"}
+    replaced = jobs.monthly_sales_report(spark, awkward, "201912", tmp_path)
+    assert set(column(replaced, "xmit_month")) == {"201912"}
     with pytest.raises(ValueError, match="yyyyMM"):
         jobs.monthly_sales_report(spark, awkward, "2020-1", tmp_path)
 
 
 def test_clean_sales_are_stored_by_month(spark, tmp_path):
-    source = write_tables(tmp_path / "in", cash_daily=[sale("20201131"), sale("20200105"), sale("")])
+    source = write_tables(
+        tmp_path / "in", cash_daily=[sale("20201131"), sale("20200105"), sale("")]
+    )
     assert jobs.clean_channel_sales(spark, source, tmp_path).count() == 3
     table = StoredTable(spark, f"{tmp_path}/clean_sales")
     assert table.partitions() == {"202001", "202011"}
@@ -40,7 +45,8 @@ def test_clean_sales_are_stored_by_month(spark, tmp_path):
 def test_the_sales_quarantine_holds_what_the_audit_counts_as_dropped(spark, awkward, tmp_path):
     audit = jobs.sales_exclusion_audit(spark, awkward, tmp_path).where("outcome <> 'kept'")
     quarantined = Counter(column(read_published(spark, f"{tmp_path}/quarantined_sales"), "reason"))
-    assert len(quarantined) == 5 and quarantined == dict(audit.groupBy("outcome").sum("n").collect())
+    assert len(quarantined) == 5
+    assert quarantined == dict(audit.groupBy("outcome").sum("n").collect())
 
 
 def test_a_quarantined_profile_lists_every_rule_it_breaks(spark, tmp_path):
@@ -62,7 +68,8 @@ def test_a_backfill_resumes_after_a_failure_and_redoes_only_what_is_asked(spark,
     overflowing = [sale("20200101", amount=1), *[sale("20200401", amount=2**62)] * 2]
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
         run("broken", overflowing)
-    assert StoredTable(spark, f"{tmp_path}/{HISTORY_TABLE}").partitions() == {"202001", "202002", "202003"}
+    stopped = StoredTable(spark, f"{tmp_path}/{HISTORY_TABLE}")
+    assert stopped.partitions() == {"202001", "202002", "202003"}
 
     twos, threes = ([sale("20200101", amount=n), sale("20200401", amount=n)] for n in (2, 3))
     assert run("mended", twos) == [("202001", 1), ("202004", 2)]
@@ -80,9 +87,13 @@ def test_late_rows_are_merged_once_however_often_the_job_runs(spark, tmp_path):
         sale("20201102", None, loaded=datetime(2020, 12, 2)),
         sale("20201103", "new", loaded=datetime(2020, 12, 3)),
     ]
-    settled = [("202010", None, 1, 100, 100, 0, "unchanged"), ("202011", None, 2, 200, 100, 1, "updated")]
+    settled = [
+        ("202010", None, 1, 100, 100, 0, "unchanged"), ("202011", None, 2, 200, 100, 1, "updated")
+    ]
     for attempt in ("first", "again"):
-        assert_same_rows(run(attempt, rows), [*settled, ("202011", "new", 1, 100, None, 1, "inserted")])
+        assert_same_rows(
+            run(attempt, rows), [*settled, ("202011", "new", 1, 100, None, 1, "inserted")]
+        )
 
     rows.append(sale("20201104", "new", loaded=datetime(2020, 12, 9)))
     assert_same_rows(run("later", rows), [*settled, ("202011", "new", 2, 200, None, 2, "inserted")])

@@ -17,7 +17,8 @@ def source(spark, tmp_path):
 
 
 def test_a_job_runs_and_its_table_can_be_shown(source, tmp_path, capsys):
-    cli.main(["monthly-sales-report", "--tables", source, "--month", "202010", "--output-dir", str(tmp_path)])
+    options = ["--month", "202010", "--output-dir", str(tmp_path)]
+    cli.main(["monthly-sales-report", "--tables", source, *options])
     capsys.readouterr()
     cli.main(["show", "--path", f"{tmp_path}/monthly_sales_report"])
     assert "4321" in capsys.readouterr().out
@@ -39,8 +40,9 @@ def test_database_settings_come_from_a_file(spark, source, tmp_path):
 
 @pytest.mark.parametrize("month", [[], ["--month", "202013"]])
 def test_a_missing_or_unreal_month_is_refused(month, capsys):
+    folders = ["--tables", "t", "--model-dir", "m", "--output-dir", "o"]
     with pytest.raises(SystemExit):
-        cli.main(["monthly-scoring-job", "--tables", "t", "--model-dir", "m", "--output-dir", "o", *month])
+        cli.main(["monthly-scoring-job", *folders, *month])
     assert "--month" in capsys.readouterr().err.splitlines()[-1]
 
 

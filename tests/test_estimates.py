@@ -150,7 +150,9 @@ def test_a_single_merchant_leaves_nothing_to_resample(spark):
 
 def test_calibration_is_the_max_min_formula_of_isotonic_regression(spark, source, as_if_large):
     points = grouped(
-        source, "SELECT model_id, result, count(*), sum(label) FROM outcomes GROUP BY ALL ORDER BY 2", 1
+        source,
+        "SELECT model_id, result, count(*), sum(label) FROM outcomes GROUP BY ALL ORDER BY result",
+        keys=1,
     )
     expected = []
     for (model,), rows in points.items():

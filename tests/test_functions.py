@@ -57,7 +57,8 @@ def test_dates_are_parsed_exactly_as_the_calendar_has_them(spark, configure, ans
     rows = values(spark, "string", texts)
     assert column(rows, dates.parse_date(rows.x)) == [day_or_none(text) for text in texts]
     real = [text for text in texts if day_or_none(text)]
-    assert column(rows.where(dates.is_date(rows.x)), dates.format_date(dates.unchecked_date(rows.x))) == real
+    written = dates.format_date(dates.unchecked_date(rows.x))
+    assert column(rows.where(dates.is_date(rows.x)), written) == real
 
 
 def test_strict_parsing_takes_numbers_and_fails_on_a_bad_date(spark):
@@ -92,7 +93,9 @@ def test_nonfinite_values_become_null(spark):
 
 
 def test_row_deviation_keeps_its_precision_for_large_amounts(spark):
-    rows = small_table(spark, [(10**15, None, 10**15 + 2), (5, None, None)], "a long, b long, c long")
+    rows = small_table(
+        spark, [(10**15, None, 10**15 + 2), (5, None, None)], "a long, b long, c long"
+    )
     deviation = numbers.row_stddev([F.col(name) for name in "abc"])
     assert column(rows, deviation) == [pytest.approx(math.sqrt(2)), None]
 

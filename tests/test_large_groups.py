@@ -21,7 +21,9 @@ def largest_partition(rows):
 
 def test_running_totals_cross_slice_boundaries(spark, as_if_large):
     rng = random.Random(1)
-    rows = [(rng.choice(["big"] * 6 + [None, None, "a", "z"]), i, rng.randrange(9)) for i in range(900)]
+    rows = [
+        (rng.choice(["big"] * 6 + [None, None, "a", "z"]), i, rng.randrange(9)) for i in range(900)
+    ]
     expected = []
     for group in {row[0] for row in rows}:
         members = [row for row in reversed(rows) if row[0] == group]
@@ -49,16 +51,22 @@ def test_quantiles_are_exact_beyond_the_accuracy_of_the_sketch(spark, as_if_larg
     for name, values in groups.items():
         ordered, n = sorted(values), len(values)
         for cut in range(1, parts):
-            expected.append((name, cut, ordered[-(-cut * n // parts) - 1], ordered[cut * n // parts]))
+            expected.append(
+                (name, cut, ordered[-(-cut * n // parts) - 1], ordered[cut * n // parts])
+            )
 
     rows = [(name, value) for name, values in groups.items() for value in values]
-    found = ordering.exact_quantiles(small_table(spark, rows, "g string, value double"), ["g"], parts)
+    found = ordering.exact_quantiles(
+        small_table(spark, rows, "g string, value double"), ["g"], parts
+    )
     assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("hot_key", [5, None])
-def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, as_if_large, configure, how, hot_key):
+def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(
+    spark, as_if_large, configure, how, hot_key
+):
     configure({"spark.sql.shuffle.partitions": "32"})
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
     facts = spark.range(0, 9600, numPartitions=32).select(key.alias("key"))

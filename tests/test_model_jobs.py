@@ -55,7 +55,9 @@ def assert_holdout(rows, labelled):
     test_keys = {row.reg_no for row in tested}
     assert sorted(row[:2] for row in rows) == sorted(labelled)
     assert len(test_keys) == math.ceil(3 * len(dict(labelled)) / 10)
-    assert all(row.reg_no not in test_keys and set(row[3:]) == {None} for row in rows if not row.is_test)
+    assert all(
+        row.reg_no not in test_keys and set(row[3:]) == {None} for row in rows if not row.is_test
+    )
     return tested
 
 
@@ -81,18 +83,29 @@ def test_training_is_refused_without_both_labels(spark, tmp_path):
     assert not (tmp_path / "model").exists()
 
 
-def test_scores_are_higher_for_merchants_whose_last_month_collapsed(spark, sample, model_dir, tmp_path):
-    scored = ChurnModel.load(spark, model_dir).score(plans.scoring_features(spark, sample)).collect()
-    fading, others = ([r.result for r in scored if (r.m1_amt_rto < 0.08) == k] for k in (True, False))
+def test_scores_are_higher_for_merchants_whose_last_month_collapsed(
+    spark, sample, model_dir, tmp_path
+):
+    model = ChurnModel.load(spark, model_dir)
+    scored = model.score(plans.scoring_features(spark, sample)).collect()
+    fading, others = (
+        [r.result for r in scored if (r.m1_amt_rto < 0.08) == k] for k in (True, False)
+    )
     assert fmean(fading) >= 2 * fmean(others)
 
-    expected = [(r.reg_no, r.cd_lv2_nm, r.result, int(r.result >= 0.35), grade_of(r.result)) for r in scored]
+    expected = [
+        (r.reg_no, r.cd_lv2_nm, r.result, int(r.result >= 0.35), grade_of(r.result)) for r in scored
+    ]
     assert_same_rows(jobs.score_merchants(spark, sample, model_dir, tmp_path).collect(), expected)
     assert_same_rows(jobs.train_and_score_merchants(spark, sample).collect(), expected)
 
 
-def test_the_monthly_batch_adds_risk_to_the_report_and_can_be_repeated(spark, sample, model_dir, tmp_path):
-    unlabelled = shutil.copytree(sample, tmp_path / "tables", ignore=lambda *_: ["profile_train.parquet"])
+def test_the_monthly_batch_adds_risk_to_the_report_and_can_be_repeated(
+    spark, sample, model_dir, tmp_path
+):
+    unlabelled = shutil.copytree(
+        sample, tmp_path / "tables", ignore=lambda *_: ["profile_train.parquet"]
+    )
     first = jobs.monthly_scoring_job(spark, unlabelled, "202011", model_dir, tmp_path)
     assert_matches_sql(first.drop("result", "grade"), MONTHLY_SALES_REPORT, sample)
 
@@ -105,7 +118,9 @@ def test_the_monthly_batch_adds_risk_to_the_report_and_can_be_repeated(spark, sa
     database = Database.embedded(spark)
     again = jobs.monthly_scoring_job(spark, unlabelled, "202011", model_dir, tmp_path, database)
     assert_same_rows(again.collect(), rows)
-    assert_same_rows(database.read_table(spark, "monthly_churn_report", again.schema).collect(), rows)
+    assert_same_rows(
+        database.read_table(spark, "monthly_churn_report", again.schema).collect(), rows
+    )
 
 
 @pytest.mark.parametrize("job", [jobs.monthly_scoring_job, jobs.grade_distribution_job])
@@ -116,7 +131,9 @@ def test_a_bad_month_is_refused_before_anything_is_read_or_written(spark, tmp_pa
 
 
 def test_the_export_is_graded_row_for_row(spark, sample, model_dir, tmp_path):
-    grades = sorted(jobs.grade_distribution_job(spark, sample, "202010", model_dir, tmp_path).collect())
+    grades = sorted(
+        jobs.grade_distribution_job(spark, sample, "202010", model_dir, tmp_path).collect()
+    )
     active = features_sql.ACTIVE_SCORING_FEATURES.replace("profile_score", f"({ACCEPTED_PROFILES})")
     total = len(open_tables(sample).sql(active).fetchall())
 
@@ -136,14 +153,17 @@ def test_a_reloaded_model_gives_the_same_scores_on_awkward_rows(spark, awkward):
 def test_model_selection_ranks_the_whole_grid_and_saves_the_winner(spark, sample, tmp_path):
     rows = sorted(jobs.model_selection_job(spark, sample, f"{tmp_path}/model", tmp_path).collect())
     grid = [(depth, rule, 100) for depth in range(6, 15) for rule in ("auto", "sqrt", "log2")]
-    assert [row[:4] for row in rows] == [(number, *settings) for number, settings in enumerate(grid)]
+    assert [row[:4] for row in rows] == [
+        (number, *settings) for number, settings in enumerate(grid)
+    ]
     assert [row[4:8] for row in rows[0::3]] == [row[4:8] for row in rows[1::3]]
     for rank, mean in [("accuracy_rank", "mean_accuracy"), ("f1_rank", "mean_f1_score")]:
         best_first = sorted(rows, key=lambda row: -row[mean])
         assert [row[rank] for row in best_first] == list(range(1, 28))
 
     assert best_first[0].mean_f1_score > 0.3
-    assert ChurnModel.load(spark, f"{tmp_path}/model").forest.getMaxDepth() == best_first[0].max_depth
+    saved = ChurnModel.load(spark, f"{tmp_path}/model")
+    assert saved.forest.getMaxDepth() == best_first[0].max_depth
     sizes = {
         "baseline_metrics": 1,
         "baseline_confusion": 4,
@@ -159,10 +179,14 @@ def test_the_untuned_baseline_ranks_held_out_merchants(spark, sample, labelled,
     tested = assert_holdout(jobs.holdout_baseline(spark, sample, tmp_path).collect(), labelled)
     assert roc_area(tested) > 0.7 and all(row.predicted == (row.result > 0.5) for row in tested)
     confusion = read_published(spark, f"{tmp_path}/baseline_confusion").collect()
-    assert Counter({r[:2]: r.n for r in confusion}) == Counter((r.label, r.predicted) for r in tested)
+    assert Counter({r[:2]: r.n for r in confusion}) == Counter(
+        (r.label, r.predicted) for r in tested
+    )
 
 
-def test_forest_and_boosted_trees_are_compared_on_the_same_merchants(spark, sample, labelled, tmp_path):
+def test_forest_and_boosted_trees_are_compared_on_the_same_merchants(
+    spark, sample, labelled, tmp_path
+):
     tested = assert_holdout(jobs.boosted_challenger(spark, sample, tmp_path).collect(), labelled)
     areas = {name: roc_area(tested, f"{name}_result") for name in ("forest", "boosted")}
     stored = read_published(spark, f"{tmp_path}/challenger_metrics").select("model", "roc_auc")
@@ -194,7 +218,9 @@ def test_the_last_months_share_is_among_the_most_important_features(spark, sampl
 
 
 def test_every_high_risk_merchant_has_three_reasons(spark, sample, model_dir, tmp_path):
-    risky = column(jobs.score_merchants(spark, sample, model_dir, tmp_path).where("grade >= 3"), "reg_no")
+    risky = column(
+        jobs.score_merchants(spark, sample, model_dir, tmp_path).where("grade >= 3"), "reg_no"
+    )
     contributions = defaultdict(list)
     for row in plans.score_reasons(spark, sample, model_dir).orderBy("place").collect():
         contributions[row.reg_no].append(row.contribution)

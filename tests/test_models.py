@@ -26,7 +26,9 @@ def planted(spark):
     falls = NUMERIC_FEATURES.index(SIGNAL)
     rows = [(str(i), int(row[falls] < 0), "가나다"[i % 3], *row) for i, row in enumerate(values)]
     measures = ", ".join(f"{name} double" for name in NUMERIC_FEATURES)
-    return checkpoint(small_table(spark, rows, f"reg_no string, label int, cd_lv2_nm string, {measures}"))
+    return checkpoint(
+        small_table(spark, rows, f"reg_no string, label int, cd_lv2_nm string, {measures}")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def scores(model, rows):
 
 
 def test_features_per_node_are_rounded_down():
-    counts = [ForestSettings(max_features=r).features_per_node(56) for r in ("auto", "sqrt", "log2")]
+    counts = [
+        ForestSettings(max_features=r).features_per_node(56) for r in ("auto", "sqrt", "log2")
+    ]
     assert counts == [7, 7, 5]
     with pytest.raises(ValueError, match="max_features"):
         ForestSettings(max_features="half")
@@ -124,7 +128,9 @@ def test_contributions_add_up_to_the_probability(spark, planted, model):
 def test_each_high_risk_merchant_gets_the_planted_signal_as_its_first_reason(planted, model):
     rows = reasons.top_reasons(planted.union(planted), model, count=3).collect()
     risky = {key for key, result in scores(model, planted).items() if result >= 0.35}
-    assert sorted((r.reg_no, r.place) for r in rows) == sorted((k, p) for k in risky for p in (1, 2, 3))
+    assert sorted((r.reg_no, r.place) for r in rows) == sorted(
+        (k, p) for k in risky for p in (1, 2, 3)
+    )
 
     # MLlib splits only between bins, so the signal cannot tell apart merchants in the bin around 0.
     fallen = dict(planted.where(F.col(SIGNAL) < -0.1).select("reg_no", SIGNAL).collect())
@@ -135,7 +141,9 @@ def test_each_high_risk_merchant_gets_the_planted_signal_as_its_first_reason(pla
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_logistic_weights_are_those_of_newtons_method(spark, request, tables):
     source = request.getfixturevalue(tables)
-    rows = np.array(Inputs(spark, source).training_features().select("label", *NUMERIC_FEATURES).collect())
+    rows = np.array(
+        Inputs(spark, source).training_features().select("label", *NUMERIC_FEATURES).collect()
+    )
     y, raw = rows[:, 0], rows[:, 1:]
     spread = np.where(raw.std(axis=0) > 0, raw.std(axis=0), 1)
     x = np.column_stack([np.ones(len(y)), (raw - raw.mean(axis=0)) / spread])
@@ -169,5 +177,9 @@ def test_segments_are_a_converged_and_repeatable_k_means(spark, sample):
 def test_few_distinct_shapes_are_each_a_segment(spark, tmp_path):
     amounts = [(1, None), (50, 0), (1, 1), (5, -1), (0, 0)]
     profiles = [dict(zip(month_totals("amt"), months)) for months in amounts]
-    rows = plans.sales_pattern_segments(spark, write_tables(tmp_path, profile_score=profiles)).collect()
-    assert [(row.segment, row.centre[:2]) for row in rows] == [(0, [1, 0]), (0, [1, 0]), (1, [0.5, 0.5])]
+    rows = plans.sales_pattern_segments(
+        spark, write_tables(tmp_path, profile_score=profiles)
+    ).collect()
+    assert [(row.segment, row.centre[:2]) for row in rows] == [
+        (0, [1, 0]), (0, [1, 0]), (1, [0.5, 0.5])
+    ]

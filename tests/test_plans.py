@@ -47,11 +47,15 @@ def test_the_month_and_the_exclusions_are_pushed_into_both_scans(spark, tiny_sam
         (plans.scoring_features, 6),
     ],
 )
-def test_reports_stay_in_the_jvm_within_their_shuffles(spark, tiny_sample, plan_of, report, shuffles):
+def test_reports_stay_in_the_jvm_within_their_shuffles(
+    spark, tiny_sample, plan_of, report, shuffles
+):
     plan = plan_of(report(spark, tiny_sample))
     assert plan.count("Exchange hashpartitioning") <= shuffles
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
 def test_the_watchlist_is_cut_down_before_it_is_shuffled(spark, tiny_sample, plan_of):
-    assert re.search("WindowGroupLimit.*20, Partial", plan_of(plans.retention_watchlist(spark, tiny_sample)))
+    assert re.search(
+        "WindowGroupLimit.*20, Partial", plan_of(plans.retention_watchlist(spark, tiny_sample))
+    )

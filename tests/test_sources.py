@@ -4,6 +4,7 @@ The odd shop names and damaged lines are made up for the tests.
 """
 
 import random
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, column
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillwatch import jobs, plans
+from tillwatch.jobs.sales_sql import MONTHLY_SALES_REPORT
 from tillwatch.operators.columns import nonfinite_to_null
 from tillwatch.session import small_table
 from tillwatch.sources import csv_files, profile_export
@@ -54,7 +56,9 @@ def test_any_text_survives_csv(spark, tmp_path):
 def test_inference_types_numbers_at_the_cost_of_leading_zeros(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text("reg_no,평균,name\n0012,1.5,a\n0034,,b\n", encoding="utf-8")
-    assert csv_files.read_csv_inferred(spark, str(path)).collect() == [(12, 1.5, "a"), (34, None, "b")]
+    assert csv_files.read_csv_inferred(spark, str(path)).collect() == [
+        (12, 1.5, "a"), (34, None, "b")
+    ]
 
 
 @pytest.mark.parametrize("name", ["profile_train", "merchants", "cash_daily"])
@@ -70,7 +74,9 @@ def test_csv_tables_give_the_same_rows_as_parquet(spark, awkward, tmp_path, name
 
 def test_a_metrics_export_replaces_only_its_own_date(spark, tmp_path):
     for run_date, value in [("20201101", 0.1), ("20201201", 0.2), ("20201201", 1 / 3)]:
-        filed = csv_files.export_metrics(small_table(spark, [(value,)], "f1 double"), tmp_path, run_date)
+        filed = csv_files.export_metrics(
+            small_table(spark, [(value,)], "f1 double"), tmp_path, run_date
+        )
         assert column(filed, "f1") == [value]
     (november,) = (tmp_path / "model_result_20201101").glob("*.csv")
     assert november.read_text().replace('"', "") == "f1\n0.1\n"
@@ -104,7 +110,9 @@ def test_exports_load_from_files(spark, awkward, tmp_path):
     export = tmp_path / "export.csv"
     lines = [["레코드 수", *PROFILE.names], ["1", '"0012"', "007", "1.50", *[""] * 38], ["cut"]]
     export.write_text("\n".join(map(",".join, lines)), encoding="utf-8-sig")
-    (row,) = jobs.profile_export_load(spark, awkward, f"{tmp_path}/out", files=str(export)).collect()
+    (row,) = jobs.profile_export_load(
+        spark, awkward, f"{tmp_path}/out", files=str(export)
+    ).collect()
     assert row[1:6] == (2, "0012", 7, 1.5, None)
 
 
@@ -145,7 +153,8 @@ def test_the_database_joins_categories_by_exact_text(spark, awkward):
     database.execute(
         spark,
         "CREATE TABLE merchants (reg_no VARCHAR(20), dbr_new_svr_code VARCHAR(9))",
-        "CREATE TABLE category_codes (map_cd VARCHAR(9), map_gubun VARCHAR(2), cd_lv2_nm VARCHAR(9))",
+        "CREATE TABLE category_codes"
+        " (map_cd VARCHAR(9), map_gubun VARCHAR(2), cd_lv2_nm VARCHAR(9))",
         "INSERT INTO merchants VALUES ('7', '01'), ('7', '01 '), ('', NULL), (NULL, '01')",
         "INSERT INTO category_codes VALUES ('01', 'V', '가'), ('01', 'V ', '나'), (NULL, 'V', '다')",
     )
@@ -159,3 +168,17 @@ def test_the_database_joins_categories_by_exact_text(spark, awkward):
     assert_same_rows(found.collect(), matched + [(*row, None, None) for row in rows])
     with pytest.raises(SchemaError, match="change_id"):
         database.read(spark, "merchants")
+
+
+def test_the_monthly_report_runs_on_a_database(spark, awkward):
+    names = ["online_daily", "cash_daily", "merchants", "category_codes", "category_recodes"]
+    database = replace(Database.embedded(spark), table_names={"districts": "area_codes"})
+    for name in [*names, "districts"]:
+        rows, table = ParquetTables(awkward).read(spark, name), database.table_names.get(name, name)
+        kinds = {"string": "VARCHAR(4000)", "bigint": "BIGINT", "timestamp_ntz": "TIMESTAMP"}
+        columns = ", ".join(f"{column} {kinds[kind]}" for column, kind in rows.dtypes)
+        database.replace_table(rows, "loaded")
+        database.execute(
+            spark, f"CREATE TABLE {table} ({columns})", f"INSERT INTO {table} SELECT * FROM loaded"
+        )
+    assert_matches_sql(jobs.monthly_sales_report(spark, database), MONTHLY_SALES_REPORT, awkward)

@@ -77,4 +77,6 @@ def test_the_split_reports_have_each_labelled_merchant(spark, tmp_path):
 
     drawn = plans.stratified_shuffle_splits(spark, source).collect()
     assert len(drawn) == 15
-    assert sorted((row.idx, row.label) for row in drawn if row.is_test) == [(i, 0) for i in range(5)]
+    assert sorted((row.idx, row.label) for row in drawn if row.is_test) == [
+        (i, 0) for i in range(5)
+    ]

@@ -27,7 +27,9 @@ class Feed:
 
     def deliver(self, **tables):
         for name, rows in tables.items():
-            pq.write_table(arrow_table(name, rows), self.folder / name / f"{next(self._numbers)}.parquet")
+            pq.write_table(
+                arrow_table(name, rows), self.folder / name / f"{next(self._numbers)}.parquet"
+            )
 
     def run(self, start, **arguments):
         landing = Landing(str(self.folder), files_per_batch=1)
@@ -82,7 +84,9 @@ def test_district_totals_use_each_merchants_latest_entry(feed, crash_and_restart
     )
     feed.deliver(online_daily=[sale(key="a"), sale(key=None), sale("20201131", "a")])
     feed.run(streaming.start_district_daily_sales, source=source)
-    feed.deliver(cash_daily=[sale(key="a", amount=7)], online_daily=[sale(key="unknown", count=None)])
+    feed.deliver(
+        cash_daily=[sale(key="a", amount=7)], online_daily=[sale(key="unknown", count=None)]
+    )
     crash_and_restart(streaming.start_district_daily_sales, source=source)
 
     day = date(2020, 11, 5)
@@ -125,7 +129,12 @@ def test_a_late_score_never_replaces_a_newer_months(feed, crash_and_restart):
     feed.run(streaming.start_risk_register)
     assert [row.alert for row in sorted(feed.rows(streaming.read_risk_register))] == [False, True]
 
-    deliver((9, "a", "202005", 0.1), (4, "a", "202008", 0.0), (7, "b", "202008", 0.2), (8, "b", "202013", 1.0))
+    deliver(
+        (9, "a", "202005", 0.1),
+        (4, "a", "202008", 0.0),
+        (7, "b", "202008", 0.2),
+        (8, "b", "202013", 1.0),
+    )
     crash_and_restart(streaming.start_risk_register)
     assert sorted(feed.rows(streaming.read_risk_register)) == [
         ("a", "202008", 0.6, 4, 1, True),

@@ -95,4 +95,6 @@ def database_file(path: str) -> Database:
         raise argparse.ArgumentTypeError(error) from error
 
 
-_OPTION_TYPES = {"str": str, "int": int, "float": float, "Database": database_file, "Landing": Landing}
+_OPTION_TYPES = {
+    "str": str, "int": int, "float": float, "Database": database_file, "Landing": Landing
+}

@@ -26,10 +26,11 @@ def is_date(text: Column) -> Column:
 
 
 def unchecked_date(text: Column) -> Column:
-    """The day that the text names if it passes :func:`is_date`; otherwise anything, but no error."""
+    """The day that the text names if it passes :func:`is_date`; else any value, but no error."""
     number = _as_number(text)
     months = (F.floor(number / 10_000) - 1) * 12 + F.floor(number % 10_000 / 100) - 1
-    return F.date_add(F.add_months(F.expr("DATE '0001-01-01'"), months.cast("int")), number % 100 - 1)
+    first_of_month = F.add_months(F.expr("DATE '0001-01-01'"), months.cast("int"))
+    return F.date_add(first_of_month, number % 100 - 1)
 
 
 def parse_date(text: Column, strict: bool = False) -> Column:
@@ -41,7 +42,8 @@ def parse_date(text: Column, strict: bool = False) -> Column:
     day = F.when(is_date(text), unchecked_date(text))
     if not strict:
         return day
-    return day.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a real yyyyMMdd date: "), text)))
+    message = F.concat(F.lit("not a real yyyyMMdd date: "), text)
+    return day.when(text.isNotNull(), F.raise_error(message))
 
 
 def format_date(day: Column) -> Column:

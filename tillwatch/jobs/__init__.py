@@ -1,7 +1,7 @@
-"""Batch jobs. Each reads a source of tables, writes under ``output_dir`` and returns its main table.
+"""Batch jobs. Each reads a source, writes under ``output_dir`` and returns its main table.
 
-Where ``output_dir`` is optional and left out, the run gets a new folder in the shared folder. Beside
-a module, ``<module>_sql`` states its results as plain SQL, which the tests compare them with.
+Where ``output_dir`` is optional and left out, the run gets a new folder in the shared folder.
+Beside a module, ``<module>_sql`` states its results as SQL, which the tests compare them with.
 """
 
 from tillwatch.jobs.evaluation import (

@@ -38,8 +38,9 @@ def profile_validation(
     """
     inputs = Inputs(spark, source)
     output_dir = output_dir or new_run_folder(spark, "profile_validation")
+    register = inputs.table("merchants")
     checks = [
-        partial(_validate, name, inputs.table(f"profile_{name}"), inputs.table("merchants"), output_dir)
+        partial(_validate, name, inputs.table(f"profile_{name}"), register, output_dir)
         for name in ("train", "score")
     ]
     return reduce(DataFrame.unionByName, side_by_side(spark, checks))
@@ -51,7 +52,9 @@ def _validate(dataset: str, profiles: DataFrame, register: DataFrame, output_dir
         quality.failing_profiles(profiles, register, rules),
         f"{output_dir}/quarantined_profile_{dataset}",
     )
-    counts = failing.agg(*(F.count_if(F.array_contains("rules", rule)).alias(rule) for rule in rules))
+    counts = failing.agg(
+        *(F.count_if(F.array_contains("rules", rule)).alias(rule) for rule in rules)
+    )
     checked = F.lit(profiles.count()).cast("bigint")
     return counts.unpivot([], list(rules), "rule", "failed").select(
         F.lit(dataset).alias("dataset"), "rule", checked.alias("checked"), "failed"

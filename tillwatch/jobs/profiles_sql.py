@@ -3,6 +3,8 @@
 from tillwatch.plans.inputs_sql import real_date
 from tillwatch.sources.schemas import REAL, profile_columns
 
+_NONFINITE = " OR ".join(f"NOT isfinite({name})" for name in profile_columns(REAL))
+
 
 def _months(unit: str) -> str:
     return " + ".join(f"coalesce(m_0{i}_app_{unit}, 0)::HUGEINT" for i in range(6))
@@ -22,15 +24,15 @@ examined AS (
 ),
 counts AS (
     SELECT dataset, count(present) AS checked,
-           count(present) FILTER (NOT regexp_full_match(coalesce(reg_no, ''), '[0-9]{{10}}')) AS bad_key,
+           count(present) FILTER (NOT regexp_full_match(coalesce(reg_no, ''), '[0-9]{{10}}'))
+               AS bad_key,
            count(present) FILTER (rows_with_key > 1) AS repeated_key,
            count(reg_no) FILTER (NOT registered) AS unknown_merchant,
            count(present) FILTER (first_sale IS NULL OR last_sale IS NULL) AS bad_date,
            count(present) FILTER (first_sale > last_sale) AS reversed_dates,
            count(present) FILTER (sum_amt IS DISTINCT FROM {_months("amt")}
                                   OR sum_cnt IS DISTINCT FROM {_months("cnt")}) AS total_mismatch,
-           count(present) FILTER ({" OR ".join(f"NOT isfinite({c})" for c in profile_columns(REAL))})
-               AS nonfinite,
+           count(present) FILTER ({_NONFINITE}) AS nonfinite,
            count(present) FILTER (coalesce(churn_yn, '') NOT IN ('Y', 'N')) AS bad_label
     FROM (VALUES ('train'), ('score')) AS datasets(dataset) LEFT JOIN examined USING (dataset)
     GROUP BY dataset

@@ -19,7 +19,9 @@ SCORES_TABLE = "merchant_scores"
 CHURN_REPORT_TABLE = "monthly_churn_report"
 
 
-def score_merchants(spark: SparkSession, source: Source, model_dir: str, output_dir: str) -> DataFrame:
+def score_merchants(
+    spark: SparkSession, source: Source, model_dir: str, output_dir: str
+) -> DataFrame:
     """Store the churn probability, decision and risk grade of every profile with a category."""
     features = Inputs(spark, source).scoring_features()
     return _publish_scores(features, model_dir, f"{output_dir}/{SCORES_TABLE}")
@@ -73,8 +75,8 @@ def grade_distribution_job(
 
     bins = scores.histogram(scored.withColumn("xmit_month", F.lit(month)), ["xmit_month"])
     publish(bins, f"{output_dir}/score_histogram")
-    spread = scores.grade_spread(scored).select("grade", "merchants", "scored_rows", "total_rows", "share")
-    return publish(spread, f"{output_dir}/grade_distribution")
+    columns = ["grade", "merchants", "scored_rows", "total_rows", "share"]
+    return publish(scores.grade_spread(scored).select(columns), f"{output_dir}/grade_distribution")
 
 
 def _publish_scores(features: DataFrame, model_dir: str, path: str) -> DataFrame:

@@ -50,7 +50,8 @@ def training_job(
     parse_day(run_date)
     output_dir = output_dir or new_run_folder(spark, "training")
     features = training_features(spark, source, output_dir)
-    training = TrainingSet.with_splits(features, forest.seed, STRATIFIED_SPLITS).require_both_labels()
+    training = TrainingSet.with_splits(features, forest.seed, STRATIFIED_SPLITS)
+    training.require_both_labels()
 
     trial = Trial("production", forest, CHURN_CUTOFF, STRATIFIED_SPLITS)
     metrics, model = side_by_side(
@@ -65,5 +66,6 @@ def refit_model(
     spark: SparkSession, source: Source, model_dir: str, forest: ForestSettings = PRODUCTION_FOREST
 ) -> None:
     """Save the same model as :func:`training_job` does, without evaluating it first."""
-    training = TrainingSet.whole(Inputs(spark, source).training_features()).require_both_labels()
+    training = TrainingSet.whole(Inputs(spark, source).training_features())
+    training.require_both_labels()
     forest.fit(training).save(spark, model_dir)

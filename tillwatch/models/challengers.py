@@ -39,7 +39,9 @@ def logistic_weights(rows: DataFrame, columns: Sequence[str], penalty: float) ->
         return weights
 
     # MLlib's penalty is half its parameter times the sum of squares.
-    estimator = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-9)
+    estimator = LogisticRegression(
+        regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-9
+    )
     vectors = rows.select("label", array_to_vector(F.array(*varying.values())).alias("features"))
     model = estimator.fit(vectors)
     fitted = zip(varying, model.coefficients.toArray().tolist())

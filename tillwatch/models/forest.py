@@ -102,7 +102,9 @@ class ChurnModel:
         return cls(encoder, RandomForestClassificationModel.load(f"{path}/{folder}"))
 
 
-def with_probability(vectors: DataFrame, classifier: Transformer, column: str = "result") -> DataFrame:
+def with_probability(
+    vectors: DataFrame, classifier: Transformer, column: str = "result"
+) -> DataFrame:
     """Add a fitted classifier's probability of churn to rows that have a ``features`` vector."""
     churn = vector_to_array("probability")[1].alias(column)
     return classifier.transform(vectors).select(*vectors.columns, churn)

@@ -31,7 +31,8 @@ def top_reasons(features: DataFrame, model: ChurnModel, count: int) -> DataFrame
         .agg(F.max(F.struct("result", "grade", CATEGORY, "value")).alias("row"))
         .select("reg_no", "row.*")
     )
-    contributions = ForestNodes.of(features.sparkSession, model.forest).contributions(F.col("value"))
+    nodes = ForestNodes.of(features.sparkSession, model.forest)
+    contributions = nodes.contributions(F.col("value"))
     names = F.lit(list(model.encoder.features))
     reasons = F.arrays_zip(contributions.alias("contribution"), names.alias("feature"), "value")
     largest = F.slice(F.sort_array(reasons, asc=False), 1, count)

@@ -23,7 +23,7 @@ Centres = Sequence[Sequence[float]]
 
 
 def sales_shapes(profiles: DataFrame) -> DataFrame:
-    """``reg_no`` and each month's share of the amount, for profiles with sales and no refund month."""
+    """``reg_no`` and each month's share of the amount, where there are sales and none negative."""
     amounts = [or_zero(name).cast("double") for name in month_totals("amt")]
     return (
         profiles.withColumn("total", row_sum(amounts))
@@ -33,7 +33,7 @@ def sales_shapes(profiles: DataFrame) -> DataFrame:
 
 
 def with_segments(shapes: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add each row's k-means ``segment``, numbered from the largest, and that segment's ``centre``."""
+    """Add each row's k-means ``segment``, numbered from the largest, and its ``centre``."""
     # Equal shapes are fitted as one weighted point: all merchants of a single month have the same.
     distinct = checkpoint(shapes.groupBy("shares").agg(F.count("*").alias("weight")))
     centres = _centres_by_size(distinct, count, seed)

@@ -75,11 +75,10 @@ class TrainingSet:
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
         return self.rows.select(label, "features")
 
-    def require_both_labels(self) -> TrainingSet:
-        """This set, if it has both churned and retained merchants; otherwise raise."""
+    def require_both_labels(self) -> None:
+        """Raise unless there are both churned and retained merchants."""
         if self.labels != {0, 1}:
             raise ValueError("training needs both churned and retained merchants")
-        return self
 
     @classmethod
     def _encode(cls, features: DataFrame, marked: DataFrame) -> TrainingSet:

@@ -97,7 +97,7 @@ class ForestNodes:
     def _descend(
         self, rows: np.ndarray, places: np.ndarray, splits: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Move each row's ``places`` down while the node ``splits``, yielding each level's moves."""
+        """Move each row's ``places`` down while the node ``splits``; yields the moves."""
         row, tree = np.nonzero(splits[places])
         while len(row):
             parent = places[row, tree]

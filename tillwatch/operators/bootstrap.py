@@ -26,7 +26,7 @@ _SUMMED = ["merchants", *CELLS]
 def metric_intervals(
     decisions: DataFrame, group: str, seed: int, level: float = 0.95, resamples: int = 4000
 ) -> DataFrame:
-    """Per value of the text column ``group`` and basic metric: its ``estimate``, ``lo`` and ``hi``."""
+    """Per value of the text column ``group`` and basic metric: ``estimate``, ``lo`` and ``hi``."""
     patterns = (
         count_cells(decisions, [group, "reg_no"])
         .groupBy(F.col(group).alias("name"), *CELLS)

@@ -20,7 +20,7 @@ from tillwatch.operators.ordering import SLICE, in_slices
 
 
 def isotonic_calibration(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per non-null group and distinct ``result``: ``n``, ``churners`` and the ``calibrated`` rate."""
+    """Per non-null group and distinct ``result``: ``n``, ``churners`` and ``calibrated``."""
     counts = outcomes.groupBy(*groups, "result").agg(
         F.count("*").alias("n"), F.sum("label").alias("churners")
     )

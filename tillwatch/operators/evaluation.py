@@ -31,11 +31,8 @@ def classification_metrics(decisions: DataFrame, groups: Sequence[str] = ()) ->
 
 def confusion_rows(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each row of four counts into four rows of ``actual``, ``predicted`` and ``n``."""
-    rows = [
-        F.struct(F.lit(actual).alias("actual"), F.lit(guess).alias("predicted"), F.col(c).alias("n"))
-        for c, (actual, guess) in CELLS.items()
-    ]
-    return cells.select(*keep, F.inline(F.array(*rows)))
+    rows = [F.struct(*map(F.lit, pair), F.col(cell).alias("n")) for cell, pair in CELLS.items()]
+    return cells.select(*keep, F.inline(F.array(*rows)).alias("actual", "predicted", "n"))
 
 
 def sweep_cutoffs(
@@ -79,7 +76,9 @@ def mean_metrics(evaluations: DataFrame, keys: Sequence[str], metrics: Sequence[
 
 
 def best_by(
-    means: DataFrame, metrics: Sequence[str], tie_break: str, count: int, decimals: int | None = None
+    means: DataFrame, metrics: Sequence[
+        str
+    ], tie_break: str, count: int, decimals: int | None = None
 ) -> DataFrame:
     """For each metric in turn, named in ``ranked_by``, the best rows with their ``place``.
 

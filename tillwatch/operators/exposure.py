@@ -82,7 +82,7 @@ def exposure_by_agency(sales: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def churn_by_segment(labelled: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The observed churn rate, and its lift over all merchants, by category, province and tenure."""
+    """The observed churn rate and its lift over all merchants by category, province and tenure."""
     segments = F.create_map(
         *(F.lit("category"), F.col("cd_lv2_nm")),
         *(F.lit("province"), F.col("sido_nm")),

@@ -18,6 +18,7 @@ from tillwatch.functions.dates import format_date, month_number
 from tillwatch.functions.numbers import or_zero, row_count, row_mean, row_stddev, row_sum
 from tillwatch.operators.features import PROFILE_MONTHS, UNITS, month_total, month_totals
 from tillwatch.operators.sales import totals
+from tillwatch.operators.skew import lookup_join
 from tillwatch.session import checkpoint
 from tillwatch.sources.schemas import PROFILE
 
@@ -52,37 +53,66 @@ def build_profiles(dated_sales: DataFrame, month: str) -> DataFrame:
     return _with_month_statistics(summary, month).select(*PROFILE.names)
 
 
-def label_churn(
-    dated_sales: DataFrame, months: Sequence[str], horizon: int = CHURN_HORIZON_MONTHS
+def label_churn(dated_sales: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Per month, whether each merchant of its window sold nothing in the three months after it."""
+    return (
+        _sales_around(dated_sales, months)
+        .where(F.col("last_sale_date").isNotNull())
+        .withColumn("churn_yn", _churn_flag("next_sale_date"))
+    )
+
+
+def label_group_churn(
+    dated_sales: DataFrame, groups: DataFrame, months: Sequence[str]
 ) -> DataFrame:
-    """Per month, whether each merchant of its window sold nothing in the ``horizon`` after it."""
+    """The same labels beside ``group_churn_yn``, which also counts the sales of linked keys.
+
+    ``groups`` has one row per ``reg_no`` with its ``group_key``.
+    """
+    keyed = _sales_around(dated_sales, months).join(groups.select("reg_no", "group_key"), "reg_no")
+    keyed, group = checkpoint(keyed), ["xmit_month", "group_key"]
+    resumed = keyed.groupBy(*group).agg(F.min("next_sale_date").alias("group_next_sale_date"))
+    return lookup_join(keyed.where(F.col("last_sale_date").isNotNull()), resumed, group).select(
+        "xmit_month",
+        "reg_no",
+        "group_key",
+        _churn_flag("next_sale_date").alias("churn_yn"),
+        _churn_flag("group_next_sale_date").alias("group_churn_yn"),
+    )
+
+
+def labelled_profiles(dated_sales: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Whole profiles for each of ``months``, as ``xmit_month``, with their ``churn_yn``."""
+    days = checkpoint(daily_totals(dated_sales))
+    windows = [
+        build_profiles(days, month).withColumn("xmit_month", F.lit(month)) for month in months
+    ]
+    flags = label_churn(days, months).select("xmit_month", "reg_no", "churn_yn")
+    return reduce(DataFrame.unionByName, windows).join(flags, ["xmit_month", "reg_no"])
+
+
+def _sales_around(dated_sales: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Per merchant and month, the last sale in the window and the first in the horizon after it."""
     day = F.col("sale_date")
 
     def around(month: str) -> Column:
-        before = _sold_between(window_start(month), month)
-        after = _sold_between(periods.add_months(month, 1), periods.add_months(month, horizon))
+        horizon = (periods.add_months(month, ahead) for ahead in (1, CHURN_HORIZON_MONTHS))
         return F.struct(
             F.lit(month).alias("xmit_month"),
-            F.max(F.when(before, day)).alias("last_sale_date"),
-            F.min(F.when(after, day)).alias("next_sale_date"),
+            F.max(F.when(_sold_between(window_start(month), month), day)).alias("last_sale_date"),
+            F.min(F.when(_sold_between(*horizon), day)).alias("next_sale_date"),
         )
 
-    flag = F.when(F.col("next_sale_date").isNull(), "Y").otherwise("N")
     return (
         dated_sales.groupBy("reg_no")
         .agg(F.array(*map(around, months)).alias("months"))
         .select("reg_no", F.inline("months"))
-        .where(F.col("last_sale_date").isNotNull())
-        .select("xmit_month", "reg_no", "last_sale_date", "next_sale_date", flag.alias("churn_yn"))
+        .select("xmit_month", "reg_no", "last_sale_date", "next_sale_date")
     )
 
 
-def labelled_profiles(dated_sales: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Whole profiles for each of ``months``, as ``xmit_month``, with their ``churn_yn``."""
-    days = checkpoint(daily_totals(dated_sales))
-    windows = [build_profiles(days, month).withColumn("xmit_month", F.lit(month)) for month in months]
-    flags = label_churn(days, months).select("xmit_month", "reg_no", "churn_yn")
-    return reduce(DataFrame.unionByName, windows).join(flags, ["xmit_month", "reg_no"])
+def _churn_flag(next_sale: str) -> Column:
+    return F.when(F.col(next_sale).isNull(), "Y").otherwise("N")
 
 
 def _sold_between(first: str, last: str) -> Column:
@@ -158,7 +188,8 @@ def _with_month_statistics(sums: DataFrame, month: str) -> DataFrame:
 
     # The amounts are listed latest first, so the first match settles a tie for the later month.
     amounts = [F.col(name) for name in month_totals("amt")]
-    best, worst = (F.array_position(F.array(*amounts), F.col(n)) for n in ("mx_mm_amt", "min_mm_amt"))
+    best = F.array_position(F.array(*amounts), F.col("mx_mm_amt"))
+    worst = F.array_position(F.array(*amounts), F.col("min_mm_amt"))
     names = F.lit(_window_months(month))
     return sums.withColumns(statistics).withColumns(
         {

@@ -16,7 +16,7 @@ from tillwatch.functions.risk import churn_label
 from tillwatch.operators.columns import with_column_once
 from tillwatch.operators.features import CATEGORY, UNITS, month_totals
 from tillwatch.operators.skew import lookup_join
-from tillwatch.sources.schemas import KEY_LENGTH, REAL, profile_columns
+from tillwatch.sources.schemas import KEY_LENGTH, REAL, WHOLE, profile_columns
 
 
 def profile_rules(has_label: bool) -> dict[str, Column]:
@@ -38,7 +38,9 @@ def profile_rules(has_label: bool) -> dict[str, Column]:
     return rules
 
 
-def failing_profiles(profiles: DataFrame, register: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def failing_profiles(
+    profiles: DataFrame, register: DataFrame, rules: Mapping[str, Column]
+) -> DataFrame:
     """The profile rows that break any rule, with the names of all they break as ``rules``."""
     sightings = profiles.select("reg_no", F.lit(True).alias("is_profile")).unionByName(
         register.select("reg_no", F.lit(False).alias("is_profile"))
@@ -91,6 +93,33 @@ def lookup_outcomes(profile_keys: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def measure_gaps(delivered: DataFrame, derived: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per numeric measure, how delivered rows compare with the one derived row of their merchant.
+
+    A gap is the difference over the larger of the two magnitudes. ``compared`` counts the rows
+    where both have a finite value, ``agreeing`` those within the tolerance, and ``one_sided``
+    those where only one has.
+    """
+    measures = profile_columns(WHOLE, REAL)
+    values = F.array(*measures).cast("array<double>")
+    pairs = lookup_join(
+        delivered.select("reg_no", values.alias("theirs")),
+        derived.select("reg_no", values.alias("ours")),
+        ["reg_no"],
+        "inner",
+    ).select(F.inline(F.arrays_zip(F.lit(measures).alias("measure"), "theirs", "ours")))
+
+    theirs, ours = finite_or_null(F.col("theirs")), F.col("ours")
+    larger = F.greatest(F.abs(theirs), F.abs(ours))
+    gap = F.when(theirs == ours, 0.0).otherwise(F.try_divide(F.abs(theirs - ours), larger))
+    return pairs.groupBy("measure").agg(
+        F.count(gap).alias("compared"),
+        F.count_if(gap <= tolerance).alias("agreeing"),
+        F.count_if(theirs.isNull() != ours.isNull()).alias("one_sided"),
+        F.avg(gap).alias("mean_gap"),
+    )
+
+
 def _total_differs(unit: str) -> Column:
     # Added as decimals, so that absurd amounts fail the rule instead of overflowing.
     months = row_sum(or_zero(name).cast("decimal(20)") for name in month_totals(unit))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import month_start
 from tillwatch.functions.numbers import or_zero, row_sum
 from tillwatch.functions.risk import (
     CHURN_CUTOFF,
@@ -123,7 +124,9 @@ def grade_outcomes(current: DataFrame) -> DataFrame:
 
 def grade_moves(current: DataFrame, months: Sequence[str]) -> DataFrame:
     """Merchants by their grade in each of ``months`` and in the month before; 0 without a score."""
-    following = F.create_map(*(F.lit(m) for month in months for m in (add_months(month, -1), month)))
+    following = F.create_map(
+        *(F.lit(m) for month in months for m in (add_months(month, -1), month))
+    )
     # A score is the end of its own month's move and the start of the next month's.
     seen_from = F.array(F.col("xmit_month"), F.try_element_at(following, F.col("xmit_month")))
 
@@ -142,3 +145,22 @@ def grade_moves(current: DataFrame, months: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("merchants"))
         .withColumn("share", F.col("merchants") / F.sum("merchants").over(same_start))
     )
+
+
+def lead_times(current: DataFrame, departures: DataFrame) -> DataFrame:
+    """Departed merchants by how many months before ``last_sale_month`` they were first flagged.
+
+    ``months_ahead`` is null for those that were scored up to that month but never flagged.
+    """
+    ahead = F.months_between(*(month_start(F.col(m)) for m in ("last_sale_month", "xmit_month")))
+    warned = F.when(F.col("result") >= CHURN_CUTOFF, ahead.cast("int"))
+    same_month = Window.partitionBy("last_sale_month")
+    return (
+        current.join(departures, "reg_no")
+        .where(ahead >= 0)
+        .groupBy("reg_no", "last_sale_month")
+        .agg(F.max(warned).alias("months_ahead"))
+        .groupBy("last_sale_month", "months_ahead")
+        .agg(F.count("*").alias("merchants"))
+        .withColumn("share", F.col("merchants") / F.sum("merchants").over(same_month))
+    )

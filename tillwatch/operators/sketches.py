@@ -78,5 +78,7 @@ def frequent_amounts(sales: DataFrame, min_share: float) -> DataFrame:
         )
         .select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("channel_rows"))
-        .select("channel", F.col("item").alias("app_amt"), F.col("count").alias("n"), "channel_rows")
+        .select(
+            "channel", F.col("item").alias("app_amt"), F.col("count").alias("n"), "channel_rows"
+        )
     )

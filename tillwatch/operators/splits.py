@@ -60,7 +60,9 @@ def with_holdout(rows: DataFrame, seed: int, test_share: float = HOLDOUT_SHARE)
     return rows.withColumn("is_test", holdout_rule(merchants, seed, test_share))
 
 
-def with_stratified_splits(rows: DataFrame, seed: int, splits: int = STRATIFIED_SPLITS) -> DataFrame:
+def with_stratified_splits(
+    rows: DataFrame, seed: int, splits: int = STRATIFIED_SPLITS
+) -> DataFrame:
     """Add ``held_out``, one flag per split, to rows of which a merchant may have several."""
     merchants = checkpoint(merchant_labels(rows).withColumnRenamed("label", "merchant_label"))
     rules = stratified_rules(merchants, F.col("merchant_label"), seed, splits)
@@ -110,7 +112,8 @@ def _rules(
 def _last_picks(lots: DataFrame, test_share: float) -> list[Row]:
     """The merchant that takes the last test place, for each split and stratum that has any."""
     buckets: dict[tuple[int, int], Counter] = defaultdict(Counter)
-    for split, stratum, bucket, count in lots.groupBy("split", "stratum", "bucket").count().collect():
+    histogram = lots.groupBy("split", "stratum", "bucket").count()
+    for split, stratum, bucket, count in histogram.collect():
         buckets[split, stratum][bucket] = count
     quotas = share_places({key[1]: counts.total() for key, counts in buckets.items()}, test_share)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
@@ -108,7 +108,7 @@ def population_stability(train: DataFrame, score: DataFrame, columns: Sequence[s
     )
     every_bin = small_table(
         train.sparkSession,
-        ((position, number) for position in range(len(columns)) for number in range(DRIFT_BINS + 1)),
+        product(range(len(columns)), range(DRIFT_BINS + 1)),
         "position int, bin int",
     )
     bins = every_bin.join(counts, ["position", "bin"], "left").fillna(0)

@@ -1,7 +1,7 @@
 """How merchants' sales develop: growth, weekly change, gaps, cohorts and regional roll-ups.
 
-Each operator first totals per merchant and period. Windows and per-merchant lists then hold one
-entry per period, however many terminals a chain has.
+Each operator first totals per period. A window then holds one row per period, however many
+terminals a chain has.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import month_start
 from tillwatch.functions.numbers import growth, or_zero, ratio
 from tillwatch.operators.features import PROFILE_MONTHS
 from tillwatch.operators.sales import totals
@@ -76,7 +77,7 @@ def two_week_change(dated_sales: DataFrame, first_end: date, last_end: date) ->
 
 
 def silent_stretches(dated_sales: DataFrame, as_of: date, min_days: int) -> DataFrame:
-    """Every run of at least ``min_days`` days without a sale that follows a sale, up to ``as_of``."""
+    """Every run of at least ``min_days`` silent days that follows a sale, up to ``as_of``."""
     # No such run fits between two days of one block, so only each block's ends are needed.
     block = F.floor(F.unix_date("sale_date") / (min_days + 1))
     in_order = Window.partitionBy("reg_no").orderBy("block")
@@ -146,6 +147,28 @@ def regional_rollup(monthly: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
+def arrival_curve(sales: DataFrame) -> DataFrame:
+    """Per channel and month, what arrived on each day after its end; day 0 is the month itself.
+
+    The shares are those of all rows and of the whole amount that had arrived by that day.
+    """
+    month = ("channel", "xmit_month")
+    per_load_day = sales.groupBy(*month, F.col("load_dtm").cast("date").alias("load_day")).agg(
+        F.count("*").alias("n"), F.sum("app_amt").alias("app_amt")
+    )
+    days_after = F.datediff("load_day", F.last_day(month_start(F.col("xmit_month"))))
+    whole = Window.partitionBy(*month)
+
+    def share_so_far(name: str) -> Column:
+        return F.try_divide(F.sum(name).over(whole.orderBy("days_after")), F.sum(name).over(whole))
+
+    return (
+        per_load_day.groupBy(*month, F.greatest(days_after, F.lit(0)).alias("days_after"))
+        .agg(F.sum("n").alias("n"), or_zero(F.sum("app_amt")).alias("app_amt"))
+        .withColumns({"row_share": share_so_far("n"), "amt_share": share_so_far("app_amt")})
+    )
+
+
 def _month_step(months: Sequence[str]) -> Column:
     """The position of ``xmit_month`` in ``months``, from 0."""
     return (F.array_position(F.lit(list(months)), F.col("xmit_month")) - 1).cast("int")

@@ -6,11 +6,14 @@ import calendar
 import re
 from datetime import date
 
-# The batch that jobs and reports describe when the caller names no period.
+# The periods that jobs and reports cover when a Python caller names none. The command line, which
+# scheduled runs use, always asks for them.
 BATCH_MONTH = "202011"
 RUN_DATE = "20201201"
 FIRST_SALES_MONTH = "201912"
-LAST_SCORED_MONTH = "202010"
+FIRST_WEEK_END, LAST_WEEK_END = "20191229", "20201213"
+FIRST_RESCORED_MONTH, LAST_SCORED_MONTH = "202004", "202010"
+FIRST_LABELLED_MONTH, LAST_LABELLED_MONTH = "202005", "202008"
 
 
 def check_month(month: str) -> str:

@@ -28,11 +28,13 @@ from tillwatch.plans.profiles import (
     churn_rate_by_segment,
     derived_profiles,
     holdout_split,
+    linked_churn_labels,
     profile_daily_measures,
     profile_drift,
     profile_export_schema,
     profile_monthly_measures,
     profile_preview,
+    profile_reconciliation,
     profiles_from_database,
     stratified_shuffle_splits,
 )
@@ -45,6 +47,7 @@ from tillwatch.plans.sales import (
     linked_merchants,
     monthly_sales,
     monthly_sales_growth,
+    sales_arrival_completeness,
     sales_gaps,
     two_week_sales_change,
 )
@@ -57,6 +60,7 @@ from tillwatch.plans.scores import (
     risk_grades,
     sales_at_risk,
     score_histogram,
+    warning_lead_time,
 )
 from tillwatch.plans.studies import (
     feature_elimination,
@@ -93,6 +97,7 @@ __all__ = [
     "grade_migration",
     "grade_shares",
     "holdout_split",
+    "linked_churn_labels",
     "linked_merchants",
     "logistic_baseline",
     "merchant_directory",
@@ -106,10 +111,12 @@ __all__ = [
     "profile_export_schema",
     "profile_monthly_measures",
     "profile_preview",
+    "profile_reconciliation",
     "profiles_from_database",
     "ranking_auc",
     "retention_watchlist",
     "risk_grades",
+    "sales_arrival_completeness",
     "sales_at_risk",
     "sales_gaps",
     "sales_pattern_segments",
@@ -120,4 +127,5 @@ __all__ = [
     "scoring_features",
     "stratified_shuffle_splits",
     "two_week_sales_change",
+    "warning_lead_time",
 ]

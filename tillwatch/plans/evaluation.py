@@ -18,8 +18,10 @@ def monthly_metrics(spark: SparkSession, source: Source, cutoff: float = CHURN_C
     return evaluation.classification_metrics(decisions, ["model_id", "xmit_month"])
 
 
-def confusion_matrix(spark: SparkSession, source: Source, cutoff: float = CHURN_CUTOFF) -> DataFrame:
-    """Each model's predictions at the cutoff by actual and predicted class, empty cells included."""
+def confusion_matrix(
+    spark: SparkSession, source: Source, cutoff: float = CHURN_CUTOFF
+) -> DataFrame:
+    """Each model's predictions at the cutoff by actual and predicted class, with empty cells."""
     decisions = scores.with_decision(_outcomes(spark, source), cutoff)
     return evaluation.confusion_rows(evaluation.count_cells(decisions, ["model_id"]), ["model_id"])
 
@@ -46,7 +48,7 @@ def ranking_auc(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def score_decile_lift(spark: SparkSession, source: Source) -> DataFrame:
-    """The churners that a campaign reaches by working down a month's merchants in tenths of risk."""
+    """The churners a campaign reaches by working down a month's merchants in tenths of risk."""
     current = scores.current_scores(Inputs(spark, source).table("score_log"))
     return evaluation.lift_by_decile(current.where(F.col("label").isNotNull()), ["xmit_month"])
 

@@ -26,7 +26,9 @@ SELECT *, {_METRICS} FROM cells
 
 CONFUSION_MATRIX = f"""
 WITH {SCORES},
-candidates AS (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM outcomes)
+candidates AS (
+    SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM outcomes
+)
 SELECT model_id, actual, predicted,
        count(*) FILTER (label = actual AND (grade >= 3)::INT = predicted) AS n
 FROM candidates
@@ -70,7 +72,8 @@ WITH {SCORES},
 ranked AS (
     SELECT *,
            (rank() OVER rising + count(*) OVER rising) / 2 AS middle_rank,
-           avg(label) OVER (PARTITION BY model_id, xmit_month ORDER BY result DESC) AS precision_here
+           avg(label) OVER (PARTITION BY model_id, xmit_month ORDER BY result DESC)
+               AS precision_here
     FROM outcomes
     WINDOW rising AS (PARTITION BY model_id, xmit_month ORDER BY result)
 )

@@ -19,14 +19,17 @@ def _growth(i: int, x: str) -> str:
 def _features(missing: str) -> dict[str, str]:
     days = f"({real_date('mx_xmit_date')}) - ({real_date('min_xmit_date')}) + 1"
     return {
-        **{c: f"CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE ELSE {missing} END" for c in _COPIED},
+        **{c: f"if(isfinite({c}::DOUBLE), {c}::DOUBLE, {missing})" for c in _COPIED},
         **{
             f"m{i + 1}_{x}_rto": f"coalesce(m_0{i}_app_{x} / nullif(sum_{x}, 0), 0)"
             for i in range(6)
             for x in _UNITS
         },
         **{f"m0{i}_{x}_updn_rto": _growth(i, x) for i in range(5) for x in _UNITS},
-        **{f"avg_{x}_updn_rto": f"({' + '.join(_growth(i, x) for i in range(5))}) / 5" for x in _UNITS},
+        **{
+            f"avg_{x}_updn_rto": f"({' + '.join(_growth(i, x) for i in range(5))}) / 5"
+            for x in _UNITS
+        },
         "cd_lv2_nm": "cd_lv2_nm",
         "amt_day_rto": f"coalesce(amt_day_cnt / nullif({days}, 0), 0)",
     }
@@ -94,6 +97,6 @@ measured AS (
     HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
 ),
 names AS (SELECT unnest({_VARIABLES}) AS name),
-pairs AS (SELECT a.name AS feature_a, b.name AS feature_b FROM names a JOIN names b ON a.name < b.name)
+pairs AS (SELECT * FROM names a(feature_a) JOIN names b(feature_b) ON feature_a < feature_b)
 SELECT * FROM pairs LEFT JOIN measured USING (feature_a, feature_b)
 """

@@ -53,13 +53,15 @@ dated_sales AS (
 
 YEAR_MONTHS = """
 year_months AS (
-    SELECT step::INT AS step, strftime(DATE '2019-12-01' + to_months(step::INT), '%Y%m') AS xmit_month
+    SELECT step::INT AS step,
+           strftime(DATE '2019-12-01' + to_months(step::INT), '%Y%m') AS xmit_month
     FROM range(12) AS steps(step)
 )"""
 
 DIRECTORY = """
 directory AS (
-    SELECT m.change_id, m.reg_no, m.dbr_cflag, c.map_cd, coalesce(r.to_nm, c.cd_lv2_nm) AS cd_lv2_nm,
+    SELECT m.change_id, m.reg_no, m.dbr_cflag, c.map_cd,
+           coalesce(r.to_nm, c.cd_lv2_nm) AS cd_lv2_nm,
            m.h_code[1:5] AS district_code, d.sido_nm, d.gungu_nm
     FROM merchants m
     LEFT JOIN category_codes c ON c.map_gubun = 'V' AND c.map_cd = m.dbr_new_svr_code

@@ -1,6 +1,7 @@
 """The reports on merchant profiles as SQL for DuckDB."""
 
 from tillwatch.plans.inputs_sql import CURRENT_MERCHANTS, DIRECTORY, SALES
+from tillwatch.plans.sales_sql import LINKED_MERCHANTS
 from tillwatch.sources.schemas import PROFILE, REAL, WHOLE, profile_columns
 
 _MEASURES = profile_columns(WHOLE, REAL)
@@ -10,6 +11,12 @@ _MONTH_TOTALS = ", ".join(
     for x in ("amt", "cnt")
 )
 
+
+def _finite_measures(table: str) -> str:
+    values = (f"{table}.{name}::DOUBLE" for name in _MEASURES)
+    return "[" + ", ".join(f"if(isfinite({value}), {value}, NULL)" for value in values) + "]"
+
+
 PROFILE_PREVIEW = f"""
 SELECT (row_number() OVER (ORDER BY {", ".join(f"{c} NULLS LAST" for c in PROFILE.names)}))::INT
            AS row_no,
@@ -26,8 +33,7 @@ WITH both_sets AS (
 ),
 cells AS (
     SELECT is_train, unnest({_MEASURES}) AS measure,
-           unnest([{", ".join(f"if(isfinite({c}::DOUBLE), {c}::DOUBLE, NULL)" for c in _MEASURES)}])
-               AS value
+           unnest({_finite_measures("both_sets")}) AS value
     FROM both_sets
 ),
 sorted AS (
@@ -35,14 +41,17 @@ sorted AS (
     WHERE is_train AND value IS NOT NULL
     GROUP BY measure
 ),
-edges AS (SELECT measure, [known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM sorted),
+edges AS (
+    SELECT measure, [known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM sorted
+),
 binned AS (
     SELECT measure, is_train,
            if(value IS NULL, 10, coalesce(len([e FOR e IN edges IF e < value]), 0)) AS bin
     FROM cells LEFT JOIN edges USING (measure)
 ),
 counts AS (
-    SELECT measure, bin, count(*) FILTER (is_train) AS train, count(*) FILTER (NOT is_train) AS score,
+    SELECT measure, bin,
+           count(*) FILTER (is_train) AS train, count(*) FILTER (NOT is_train) AS score,
            (train + 0.5::DOUBLE) / ((SELECT count(*) FROM profile_train) + 5.5::DOUBLE) AS t,
            (score + 0.5::DOUBLE) / ((SELECT count(*) FROM profile_score) + 5.5::DOUBLE) AS s
     FROM (SELECT measure, unnest(range(11)) AS bin FROM unnest({_MEASURES}) AS names(measure))
@@ -67,7 +76,8 @@ looked_up AS (
            (SELECT count(cd_lv2_nm) FROM directory d WHERE d.reg_no = p.reg_no) AS matches,
            (SELECT count(DISTINCT cd_lv2_nm) FROM directory d WHERE d.reg_no = p.reg_no) AS names,
            EXISTS (FROM merchants m WHERE m.reg_no = p.reg_no) AS known,
-           length(p.reg_no) < 10 AND EXISTS (FROM merchants m WHERE m.reg_no = lpad(p.reg_no, 10, '0'))
+           length(p.reg_no) < 10
+               AND EXISTS (FROM merchants m WHERE m.reg_no = lpad(p.reg_no, 10, '0'))
                AS known_if_padded
     FROM profiles p
 )
@@ -95,7 +105,8 @@ segments AS (
     FROM labelled LEFT JOIN current_merchants USING (reg_no)
 )
 SELECT dimension, segment, count(*) AS merchants, sum(label)::BIGINT AS churners,
-       avg(label) AS churn_rate, avg(label) / nullif((SELECT avg(l.label) FROM labelled l), 0) AS lift
+       avg(label) AS churn_rate,
+       avg(label) / nullif((SELECT avg(l.label) FROM labelled l), 0) AS lift
 FROM segments
 GROUP BY dimension, segment
 """
@@ -159,10 +170,35 @@ relative AS (
     SELECT month, reg_no, sale_date, datediff('month', strptime(month, '%Y%m'), sale_date) AS ahead
     FROM (SELECT *, unnest(['202005', '202006', '202007', '202008']) AS month FROM dated_sales)
 )
-SELECT month AS xmit_month, reg_no, max(sale_date) FILTER (ahead BETWEEN -5 AND 0) AS last_sale_date,
+SELECT month AS xmit_month, reg_no,
+       max(sale_date) FILTER (ahead BETWEEN -5 AND 0) AS last_sale_date,
        min(sale_date) FILTER (ahead BETWEEN 1 AND 3) AS next_sale_date,
        if(next_sale_date IS NULL, 'Y', 'N') AS churn_yn
 FROM relative
 GROUP BY month, reg_no
 HAVING last_sale_date IS NOT NULL
 """
+
+LINKED_CHURN_LABELS = f"""
+WITH {SALES},
+linked AS ({LINKED_MERCHANTS}),
+group_days AS (SELECT DISTINCT group_key, sale_date FROM dated_sales JOIN linked USING (reg_no))
+SELECT xmit_month, reg_no, group_key, churn_yn,
+       if(EXISTS (FROM group_days d WHERE d.group_key = linked.group_key
+                  AND datediff('month', strptime(xmit_month, '%Y%m'), sale_date) BETWEEN 1 AND 3),
+          'N', 'Y') AS group_churn_yn
+FROM ({CHURN_LABELS}) JOIN linked USING (reg_no)
+"""
+
+PROFILE_RECONCILIATION = f"""
+WITH pairs AS (
+    SELECT unnest({_MEASURES}) AS measure, unnest({_finite_measures("p")}) AS a,
+           unnest({_finite_measures("d")}) AS b
+    FROM profile_score p JOIN ({DERIVED_PROFILES}) d USING (reg_no)
+),
+gaps AS (SELECT *, if(a = b, 0, abs(a - b) / greatest(abs(a), abs(b))) AS gap FROM pairs)
+SELECT measure, count(gap) AS compared, count(*) FILTER (gap <= 0.01) AS agreeing,
+       count(*) FILTER ((a IS NULL) <> (b IS NULL)) AS one_sided, avg(gap) AS mean_gap
+FROM gaps
+GROUP BY measure
+"""

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import linkage, merchants, sales, sketches, trends
 from tillwatch.operators.skew import lookup_join
-from tillwatch.periods import BATCH_MONTH, FIRST_SALES_MONTH, last_day, month_range, parse_day
+from tillwatch.periods import (
+    BATCH_MONTH,
+    FIRST_SALES_MONTH,
+    FIRST_WEEK_END,
+    LAST_WEEK_END,
+    last_day,
+    month_range,
+    parse_day,
+)
 from tillwatch.plans.inputs import Inputs, Source
 
 
@@ -37,8 +45,8 @@ def monthly_sales_growth(
 def two_week_sales_change(
     spark: SparkSession,
     source: Source,
-    first_week_end: str = "20191229",
-    last_week_end: str = "20201213",
+    first_week_end: str = FIRST_WEEK_END,
+    last_week_end: str = LAST_WEEK_END,
 ) -> DataFrame:
     """Week by week, a merchant's last 14 days against the 14 before: an early sign of churn.
 
@@ -84,6 +92,19 @@ def district_category_sales(
     return trends.regional_rollup(monthly, inputs.current_merchants())
 
 
+def sales_arrival_completeness(
+    spark: SparkSession,
+    source: Source,
+    first_month: str = FIRST_SALES_MONTH,
+    last_month: str = BATCH_MONTH,
+) -> DataFrame:
+    """How much of each month's sales had arrived so many days after its end.
+
+    This shows what the batch misses by running on the first day, and what waiting would gain.
+    """
+    return trends.arrival_curve(Inputs(spark, source).sales_in(first_month, last_month))
+
+
 def linked_merchants(spark: SparkSession, source: Source) -> DataFrame:
     """Merchant keys grouped through chains of shared terminals.
 

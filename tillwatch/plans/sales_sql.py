@@ -94,6 +94,22 @@ FROM year_sales LEFT JOIN current_merchants USING (reg_no)
 GROUP BY xmit_month, ROLLUP (sido_nm, district_code, cd_lv2_nm)
 """
 
+SALES_ARRIVAL_COMPLETENESS = f"""
+WITH {SALES},
+arrivals AS (
+    SELECT channel, xmit_month,
+           greatest(load_dtm::DATE - last_day(strptime(xmit_month, '%Y%m')), 0)::INT AS days_after,
+           count(*) AS n, coalesce(sum(app_amt), 0)::BIGINT AS app_amt
+    FROM year_sales
+    GROUP BY 1, 2, 3
+)
+SELECT *, sum(n) OVER so_far / sum(n) OVER whole AS row_share,
+       sum(app_amt) OVER so_far / nullif(sum(app_amt) OVER whole, 0) AS amt_share
+FROM arrivals
+WINDOW whole AS (PARTITION BY channel, xmit_month),
+       so_far AS (PARTITION BY channel, xmit_month ORDER BY days_after)
+"""
+
 LINKED_MERCHANTS = f"""
 WITH RECURSIVE {SALES},
 uses AS (SELECT DISTINCT reg_no, term_id FROM dated_sales),

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import exposure, merchants, scores
-from tillwatch.periods import LAST_SCORED_MONTH, add_months, month_range
+from tillwatch.operators.profiles import CHURN_HORIZON_MONTHS
+from tillwatch.periods import (
+    BATCH_MONTH,
+    FIRST_RESCORED_MONTH,
+    FIRST_SALES_MONTH,
+    LAST_SCORED_MONTH,
+    add_months,
+    month_range,
+)
 from tillwatch.plans.inputs import Inputs, Source
 
 
@@ -37,7 +45,7 @@ def grade_backtest(spark: SparkSession, source: Source) -> DataFrame:
 def grade_migration(
     spark: SparkSession,
     source: Source,
-    first_month: str = "202004",
+    first_month: str = FIRST_RESCORED_MONTH,
     last_month: str = LAST_SCORED_MONTH,
 ) -> DataFrame:
     """How merchants move between grades from month to month; grade 0 is entering or leaving."""
@@ -46,11 +54,35 @@ def grade_migration(
     return scores.grade_moves(current, months)
 
 
+def warning_lead_time(
+    spark: SparkSession,
+    source: Source,
+    first_month: str = FIRST_SALES_MONTH,
+    last_month: str = BATCH_MONTH,
+) -> DataFrame:
+    """How many months' warning the production scores gave of the merchants that stopped selling.
+
+    A merchant has stopped if at least three months up to ``last_month`` follow its last sale. A
+    warning in the month of that sale, ``months_ahead`` 0, comes too late for a retention call.
+    """
+    inputs = Inputs(spark, source)
+    departures = (
+        inputs.sales_in(first_month, last_month)
+        .groupBy("reg_no")
+        .agg(F.max(F.col("xmit_month").cast("int")).alias("latest"))
+        .select("reg_no", F.format_string("%06d", "latest").alias("last_sale_month"))
+        .where(F.col("last_sale_month") <= add_months(last_month, -CHURN_HORIZON_MONTHS))
+    )
+    return scores.lead_times(_scores_in(inputs, first_month, last_month), departures)
+
+
 def sales_at_risk(spark: SparkSession, source: Source, month: str = LAST_SCORED_MONTH) -> DataFrame:
     """A month's sales and expected loss in each risk grade, by province and category."""
     inputs = Inputs(spark, source)
     amounts = exposure.amounts_by_merchant(inputs.sales_in(month))
-    return exposure.exposure_by_grade(amounts, _scores_in(inputs, month), inputs.current_merchants())
+    return exposure.exposure_by_grade(
+        amounts, _scores_in(inputs, month), inputs.current_merchants()
+    )
 
 
 def retention_watchlist(

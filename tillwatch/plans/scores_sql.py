@@ -1,6 +1,6 @@
 """The reports on issued probabilities as SQL for DuckDB."""
 
-from tillwatch.plans.inputs_sql import CURRENT_MERCHANTS, SALES, SCORES, grade
+from tillwatch.plans.inputs_sql import CURRENT_MERCHANTS, SALES, SCORES, YEAR_MONTHS, grade
 
 RISK_GRADES = f"""
 WITH issued AS (SELECT score_id, reg_no, if(isnan(result), NULL, result) AS result FROM score_log)
@@ -46,8 +46,8 @@ GROUP BY xmit_month, grade
 
 GRADE_MIGRATION = f"""
 WITH {SCORES},
-months AS (SELECT m::TEXT AS month, (m - 1)::TEXT AS month_before FROM range(202004, 202011) AS t(m)),
-starts AS (SELECT month, reg_no, grade FROM current_scores JOIN months ON xmit_month = month_before),
+months AS (SELECT m::TEXT AS month, (m - 1)::TEXT AS earlier FROM range(202004, 202011) AS t(m)),
+starts AS (SELECT month, reg_no, grade FROM current_scores JOIN months ON xmit_month = earlier),
 ends AS (SELECT month, reg_no, grade FROM current_scores JOIN months ON xmit_month = month),
 moves AS (
     SELECT month AS xmit_month, coalesce(starts.grade, 0) AS from_grade,
@@ -113,3 +113,23 @@ SELECT agency_code, count(*) AS merchants, count(result) AS scored,
 FROM assigned LEFT JOIN current_scores USING (xmit_month, reg_no)
 GROUP BY agency_code
 """
+
+WARNING_LEAD_TIME = f"""
+WITH {SALES}, {SCORES}, {YEAR_MONTHS},
+departures AS (
+    SELECT reg_no, max(xmit_month) AS last_sale_month, max(step) AS last_step
+    FROM year_sales JOIN year_months USING (xmit_month)
+    GROUP BY reg_no
+    HAVING last_sale_month <= '202008'
+),
+warnings AS (
+    SELECT last_sale_month, last_step - min(step) FILTER (grade >= 3) AS months_ahead
+    FROM departures JOIN current_scores USING (reg_no) JOIN year_months USING (xmit_month)
+    WHERE step <= last_step
+    GROUP BY reg_no, last_sale_month, last_step
+)
+SELECT last_sale_month, months_ahead, count(*) AS merchants,
+       count(*) / sum(count(*)) OVER (PARTITION BY last_sale_month) AS share
+FROM warnings
+GROUP BY last_sale_month, months_ahead
+"""

@@ -90,7 +90,8 @@ def accepted_profiles(records: DataFrame) -> DataFrame:
 
 def rejected_lines(records: DataFrame) -> DataFrame:
     """The bad records as they were delivered, each with its reason."""
-    return records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    rejected = records.where(F.col("reason").isNotNull())
+    return rejected.select("file_name", "line_no", "reason", "line")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

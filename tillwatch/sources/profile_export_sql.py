@@ -26,8 +26,8 @@ kinds AS (
 )"""
 
 _TYPED = ", ".join(
-    f"TRY_CAST(max(value) FILTER (name = '{f.name}' AND value <> '') AS {f.dataType.simpleString()})"
-    f" AS {f.name}"
+    f"TRY_CAST(max(value) FILTER (name = '{f.name}' AND value <> '')"
+    f" AS {f.dataType.simpleString()}) AS {f.name}"
     for f in PROFILE
 )
 
