@@ -9,6 +9,8 @@ from tests.builders import column, sale, write_tables
 from tests.comparison import assert_same_rows
 from tillwatch import jobs, plans
 from tillwatch.jobs.sales import HISTORY_TABLE
+from tillwatch.operators import sales
+from tillwatch.plans.inputs import Inputs
 from tillwatch.sources.stored_table import StoredTable, read_published
 
 
@@ -24,6 +26,13 @@ def test_the_exclusion_rules_on_hand_worked_rows(spark, tmp_path):
     ]
 
 
+def test_the_excluded_prefix_and_amounts_can_be_changed(spark, tmp_path):
+    cash = [sale(agency="X01", amount=1004), sale(agency="T01"), sale(amount=7777)]
+    rows = Inputs(spark, write_tables(tmp_path, cash_daily=cash)).all_sales()
+    kept = sales.keep_valid(rows, sales.exclusion_rules(agency_prefix="T", dummy_amounts=[7777]))
+    assert column(kept, "app_amt") == [1004]
+
+
 def test_a_new_report_replaces_last_months(spark, awkward, tmp_path):
     jobs.monthly_sales_report(spark, awkward, "202012", tmp_path)
     replaced = jobs.monthly_sales_report(spark, awkward, "201912", tmp_path)

@@ -23,8 +23,7 @@ def plan_of(capsys, configure, as_if_large):
 def test_the_month_and_the_exclusions_are_pushed_into_both_scans(spark, tiny_sample, plan_of):
     plan = plan_of(report_for(Inputs(spark, tiny_sample), "202011"))
     for prefix in ("sos", "scs"):
-        assert f"GreaterThanOrEqual({prefix}_xmit_date,202011)" in plan
-        assert f"LessThan({prefix}_xmit_date,202012)" in plan
+        assert f"StringStartsWith({prefix}_xmit_date,202011)" in plan
         assert f"Not(StringStartsWith({prefix}_agency_code,X))" in plan
     assert "Not(In(scs_comm_amt" in plan and "Not(In(sos_comm_amt" not in plan
     assert not re.search("term_id|load_dtm|shop_nm", plan)

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, column
+from tests.builders import arrow_table, column, sale, table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tillwatch import jobs, plans
 from tillwatch.jobs.sales_sql import MONTHLY_SALES_REPORT
+from tillwatch.operators import sales
 from tillwatch.operators.columns import nonfinite_to_null
 from tillwatch.session import small_table
 from tillwatch.sources import csv_files, profile_export
@@ -40,6 +41,18 @@ def test_parquet_tables_ignore_extra_columns_but_need_the_declared_ones(spark, t
         tables.read(spark, "districts")
 
 
+def test_sales_partitioned_by_day_are_read_as_text_and_pruned(spark, tmp_path):
+    rows = table(spark, "cash_daily", [sale("20201105"), sale("20201205")])
+    with_zone = rows.withColumn("load_dtm", F.col("load_dtm").cast("timestamp"))
+    with_zone.write.partitionBy("scs_xmit_date").parquet(f"{tmp_path}/cash_daily.parquet")
+    found = ParquetTables(str(tmp_path)).read(spark, "cash_daily")
+    assert found.schema == rows.schema and sorted(found.collect()) == rows.collect()
+
+    for file in tmp_path.glob("*/scs_xmit_date=20201205/*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert sales.in_months(sales.align_channel(found, "cash"), ["202011"]).count() == 1
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     rng = random.Random(1)
     alphabet = [*'a0 ,"\\\n\r\t#;\'\x00\ufeff\u2028', "\r\n", '""', "가", "😀", "null"]
@@ -174,11 +187,11 @@ def test_the_monthly_report_runs_on_a_database(spark, awkward):
     names = ["online_daily", "cash_daily", "merchants", "category_codes", "category_recodes"]
     database = replace(Database.embedded(spark), table_names={"districts": "area_codes"})
     for name in [*names, "districts"]:
-        rows, table = ParquetTables(awkward).read(spark, name), database.table_names.get(name, name)
+        rows, own = ParquetTables(awkward).read(spark, name), database.table_names.get(name, name)
         kinds = {"string": "VARCHAR(4000)", "bigint": "BIGINT", "timestamp_ntz": "TIMESTAMP"}
         columns = ", ".join(f"{column} {kinds[kind]}" for column, kind in rows.dtypes)
         database.replace_table(rows, "loaded")
         database.execute(
-            spark, f"CREATE TABLE {table} ({columns})", f"INSERT INTO {table} SELECT * FROM loaded"
+            spark, f"CREATE TABLE {own} ({columns})", f"INSERT INTO {own} SELECT * FROM loaded"
         )
     assert_matches_sql(jobs.monthly_sales_report(spark, database), MONTHLY_SALES_REPORT, awkward)

@@ -7,11 +7,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.encoding import FeatureEncoder
+from tillwatch.models.lean_forest import LeanForestClassifier, LeanForestModel
 from tillwatch.models.training_set import TrainingSet
 from tillwatch.sources.files import CommitLog, Folder
 from tillwatch.sources.schemas import require_columns
@@ -44,7 +44,7 @@ class ForestSettings:
 
     def fit(self, training: TrainingSet) -> ChurnModel:
         """Fit a forest on all rows of the set."""
-        estimator = RandomForestClassifier(
+        estimator = LeanForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(self.features_per_node(len(training.encoder.features))),
@@ -65,7 +65,7 @@ class ChurnModel:
     """A fitted forest with the feature order and category codes that it was fitted with."""
 
     encoder: FeatureEncoder
-    forest: RandomForestClassificationModel
+    forest: LeanForestModel
 
     def score(self, features: DataFrame, column: str = "result") -> DataFrame:
         """Add the churn probability to feature rows, of a table or a stream."""
@@ -99,7 +99,7 @@ class ChurnModel:
         if not folder or not all(Folder(spark, path).exists(f"{folder}/{p}") for p in parts):
             raise FileNotFoundError(f"there is no complete churn model at {path}")
         encoder = FeatureEncoder(tuple(record["features"]), tuple(record["categories"]))
-        return cls(encoder, RandomForestClassificationModel.load(f"{path}/{folder}"))
+        return cls(encoder, LeanForestModel.load(f"{path}/{folder}"))
 
 
 def with_probability(

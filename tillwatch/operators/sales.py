@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import is_date, month_of, month_start, parse_date, unchecked_date
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.skew import fan_out_join
-from tillwatch.periods import check_month, month_range
+from tillwatch.periods import check_month
 from tillwatch.sources.schemas import CHANNEL_PREFIXES
 
 # Sales through agencies with this prefix are not counted, nor are cash rows with these amounts.
@@ -51,24 +55,29 @@ def union_channels(online: DataFrame, cash: DataFrame) -> DataFrame:
     return align_channel(online, "online").unionByName(align_channel(cash, "cash"))
 
 
-def is_dummy_amount() -> Column:
-    """Whether a row is a cash row with one of the known dummy amounts."""
-    return (F.col("channel") == "cash") & F.col("app_amt").isin(*DUMMY_CASH_AMOUNTS)
+def is_dummy_amount(amounts: Sequence[int] = DUMMY_CASH_AMOUNTS) -> Column:
+    """Whether a row is a cash row with one of the dummy amounts."""
+    return (F.col("channel") == "cash") & F.col("app_amt").isin(*amounts)
 
 
-def exclusion_rules() -> dict[str, Column]:
+def exclusion_rules(
+    agency_prefix: str = EXCLUDED_AGENCY_PREFIX, dummy_amounts: Sequence[int] = DUMMY_CASH_AMOUNTS
+) -> dict[str, Column]:
     """The reasons not to count a row, in the order in which they are applied."""
     return {
         "no_agency": F.col("agency_code").isNull(),
-        "excluded_agency": F.col("agency_code").startswith(EXCLUDED_AGENCY_PREFIX),
+        "excluded_agency": F.col("agency_code").startswith(agency_prefix),
         "no_amount": (F.col("channel") == "cash") & F.col("app_amt").isNull(),
-        "dummy_amount": is_dummy_amount(),
+        "dummy_amount": is_dummy_amount(dummy_amounts),
     }
 
 
-def keep_valid(sales: DataFrame) -> DataFrame:
-    """The rows that no exclusion rule applies to. The rules reach each channel's scan."""
-    for applies in exclusion_rules().values():
+def keep_valid(sales: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
+    """The rows that none of the rules, by default the usual ones, applies to.
+
+    Each rule is a filter of its own, so that it reaches the scan of each channel.
+    """
+    for applies in (exclusion_rules() if rules is None else rules).values():
         sales = sales.where(~applies)
     return sales
 
@@ -88,18 +97,15 @@ def through_month(sales: DataFrame, last: str) -> DataFrame:
     return sales.where(F.col("xmit_date") < f"{int(check_month(last)) + 1:06d}")
 
 
-def in_months(sales: DataFrame, first: str, last: str | None = None) -> DataFrame:
-    """The rows whose date starts with a month from ``first`` to ``last``, with ``xmit_month``.
+def in_months(sales: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The rows whose date, real or not, starts with one of the months, with ``xmit_month``.
 
-    The day need not be a real one. Without ``last``, only the month ``first`` is kept.
+    Parquet skips a row group if its dictionary has no such date. A range would rarely skip any,
+    because one malformed date is enough to stretch a group's minimum or maximum.
     """
-    months = month_range(first, last or first)
-    return (
-        through_month(sales, months[-1])
-        .where(F.col("xmit_date") >= first)
-        .withColumn("xmit_month", F.substring("xmit_date", 1, 6))
-        .where(F.col("xmit_month").isin(months))
-    )
+    starts = (F.col("xmit_date").startswith(check_month(month)) for month in months)
+    wanted = sales.where(reduce(operator.or_, starts))
+    return wanted.withColumn("xmit_month", F.substring("xmit_date", 1, 6))
 
 
 def with_merchant(sales: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import features, merchants, sales
+from tillwatch.periods import month_range
 from tillwatch.session import checkpoint, over_all_cores
 from tillwatch.sources.profile_export import read_lines
 from tillwatch.sources.tables import ParquetTables, Tables
@@ -39,11 +40,20 @@ class Inputs:
 
     def sales_in(self, first_month: str, last_month: str | None = None) -> DataFrame:
         """The valid sales of one month or a range of months, with ``xmit_month``."""
-        return sales.in_months(self.valid_sales(), first_month, last_month)
-
-    def dated_sales(self) -> DataFrame:
-        """The valid sales that name a merchant and a real day, with ``sale_date``."""
-        return sales.on_real_days(sales.with_merchant(self.valid_sales()))
+        months = month_range(first_month, last_month or first_month)
+        return sales.in_months(self.valid_sales(), months)
+
+    def dated_sales(
+        self, first_month: str | None = None, last_month: str | None = None
+    ) -> DataFrame:
+        """The valid sales that name a merchant and a real day, with ``sale_date``.
+
+        They can be limited to a range of months, or to all up to ``last_month``.
+        """
+        rows = self.sales_in(first_month, last_month) if first_month else self.valid_sales()
+        if last_month and not first_month:
+            rows = sales.through_month(rows, last_month)
+        return sales.on_real_days(sales.with_merchant(rows))
 
     def business_codes(self) -> DataFrame:
         """The business category codes with their names as listed."""

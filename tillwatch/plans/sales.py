@@ -61,7 +61,7 @@ def sales_gaps(
     spark: SparkSession, source: Source, month: str = BATCH_MONTH, min_days: int = 30
 ) -> DataFrame:
     """Every long stretch without a sale up to the end of ``month``, and when sales resumed."""
-    rows = sales.through_month(Inputs(spark, source).dated_sales(), month)
+    rows = Inputs(spark, source).dated_sales(last_month=month)
     return trends.silent_stretches(rows, last_day(month), min_days)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,16 @@ class Folder:
         entries = self._fs.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_data_file(self) -> str | None:
+        """The path of one file that Spark would read as data, found without listing the rest."""
+        root = self._fs.makeQualified(self._root).toString()
+        files = self._fs.listFiles(self._root, True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if not re.search("/[._]", path.removeprefix(root)):
+                return path
+        return None
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._child(name))

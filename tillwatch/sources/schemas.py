@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT, WHOLE, REAL, TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
@@ -113,7 +114,8 @@ def require_columns(found: Iterable[str], needed: Iterable[str], table: str) ->
 def require_schema(found: StructType, declared: StructType, table: str) -> None:
     """Raise unless every declared column is there with its declared type; others may follow."""
     require_columns(found.names, declared.names, table)
-    kinds = {field.name.lower(): field.dataType for field in found}
+    # Whether a timestamp counts as having a time zone depends on the session; either will do.
+    kinds = {f.name.lower(): TIME if f.dataType == TimestampType() else f.dataType for f in found}
     wrong = [
         f"{field.name} is {kinds[field.name].simpleString()}, not {field.dataType.simpleString()}"
         for field in declared

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillwatch.sources.files import Folder
 from tillwatch.sources.schemas import SCHEMAS, require_schema
 
 
@@ -19,13 +21,20 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTables:
-    """Tables kept as ``<folder>/<name>.parquet``, each one file or a folder of files."""
+    """Tables kept as ``<folder>/<name>.parquet``: a file, or a folder that may be partitioned."""
 
     folder: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The named table with exactly its declared columns; raises if one is missing."""
         path, declared = f"{self.folder}/{name}.parquet", SCHEMAS[name]
-        # Given only the declared schema, Spark would read an absent column as nulls.
-        require_schema(spark.read.parquet(path).schema, declared, name)
-        return spark.read.schema(declared).parquet(path)
+        check_parquet_columns(spark, path, name)
+        return spark.read.schema(declared).parquet(path).to(declared)
+
+
+def check_parquet_columns(spark: SparkSession, path: str, table: str) -> None:
+    """Raise unless the files have the table's declared columns; Spark would read nulls instead."""
+    example = Folder(spark, path).any_data_file()
+    if example:
+        in_file = [field for field in SCHEMAS[table] if f"/{field.name}=" not in example.lower()]
+        require_schema(spark.read.parquet(example).schema, StructType(in_file), table)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.operators.sales import union_channels
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.stored_table import Delivery, StoredTable
+from tillwatch.sources.tables import check_parquet_columns
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +25,7 @@ class Landing:
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows of one input table as they arrive, with its declared schema."""
+        check_parquet_columns(spark, f"{self.folder}/{table}", table)
         return (
             spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", self.files_per_batch)
