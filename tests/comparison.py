@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 
 from tillwatch.sources.schemas import SCHEMAS
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "DOUBLE[]": "array<double>",
+}
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:

@@ -14,6 +14,7 @@ from tests.builders import column, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
 from tillwatch import jobs, plans
 from tillwatch.jobs.sales_sql import MONTHLY_SALES_REPORT
+from tillwatch.jobs.training_sql import TRAINING_FEATURES
 from tillwatch.models.forest import ChurnModel
 from tillwatch.plans import features_sql
 from tillwatch.sources.database import Database
@@ -34,7 +35,7 @@ def grade_of(result):
 @pytest.fixture(scope="module")
 def labelled(sample):
     """The key and label of every training row."""
-    return [row[:2] for row in open_tables(sample).sql(features_sql.TRAINING_FEATURES).fetchall()]
+    return [row[:2] for row in open_tables(sample).sql(TRAINING_FEATURES).fetchall()]
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,7 @@ def test_the_month_and_the_exclusions_are_pushed_into_both_scans(spark, tiny_sam
         (plans.two_week_sales_change, 2),
         (plans.sales_gaps, 2),
         (plans.cutoff_sweep, 2),
-        (plans.scoring_features, 6),
+        (plans.scoring_features, 2),
     ],
 )
 def test_reports_stay_in_the_jvm_within_their_shuffles(

@@ -69,9 +69,10 @@ def test_any_text_survives_csv(spark, tmp_path):
 def test_inference_types_numbers_at_the_cost_of_leading_zeros(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text("reg_no,평균,name\n0012,1.5,a\n0034,,b\n", encoding="utf-8")
-    assert csv_files.read_csv_inferred(spark, str(path)).collect() == [
-        (12, 1.5, "a"), (34, None, "b")
-    ]
+    inferred = csv_files.read_csv_inferred(spark, str(path))
+    assert inferred.collect() == [(12, 1.5, "a"), (34, None, "b")]
+    protected = csv_files.read_csv_inferred(spark, str(path), as_text=["reg_no"])
+    assert protected.collect() == [("0012", 1.5, "a"), ("0034", None, "b")]
 
 
 @pytest.mark.parametrize("name", ["profile_train", "merchants", "cash_daily"])

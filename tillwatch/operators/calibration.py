@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tillwatch.operators.ordering import SLICE, in_slices
+from tillwatch.operators.ordering import SLICE, in_slices, one_task_per_slice
+from tillwatch.operators.skew import lookup_join
 
 
 def isotonic_calibration(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -24,7 +25,7 @@ def isotonic_calibration(outcomes: DataFrame, groups: Sequence[str]) -> DataFram
     counts = outcomes.groupBy(*groups, "result").agg(
         F.count("*").alias("n"), F.sum("label").alias("churners")
     )
-    points = in_slices(counts, [*groups, "result"])
+    points = one_task_per_slice(in_slices(counts, [*groups, "result"]))
     with_rate = StructType([*points.schema, StructField("calibrated", DoubleType())])
     pool_starts = (
         points.groupBy(*groups, SLICE)
@@ -35,9 +36,8 @@ def isotonic_calibration(outcomes: DataFrame, groups: Sequence[str]) -> DataFram
     )
     up_to_here = Window.partitionBy(*groups, SLICE).orderBy("result")
     rate = F.last("calibrated", ignorenulls=True).over(up_to_here)
-    return points.join(pool_starts, [*groups, "result"], "left").select(
-        *counts.columns, rate.alias("calibrated")
-    )
+    marked = lookup_join(points, pool_starts, [*groups, "result"])
+    return marked.select(*counts.columns, rate.alias("calibrated"))
 
 
 def _merge_into_pools(points: pd.DataFrame) -> pd.DataFrame:

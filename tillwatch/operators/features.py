@@ -16,6 +16,7 @@ from tillwatch.functions.dates import days_spanned, parse_date
 from tillwatch.functions.numbers import growth, ratio
 from tillwatch.functions.risk import churn_label
 from tillwatch.operators.columns import fill_missing, keep_columns, nonfinite_to_null
+from tillwatch.operators.skew import lookup_join
 from tillwatch.sources.schemas import PROFILE, REAL, WHOLE, profile_columns
 
 PROFILE_MONTHS = 6
@@ -90,7 +91,7 @@ def with_sales_day_ratio(profiles: DataFrame) -> DataFrame:
 def with_known_category(profiles: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per profile and register entry of its merchant that has a category."""
     known = entries.where(F.col(CATEGORY).isNotNull()).select("reg_no", CATEGORY)
-    return profiles.join(known, "reg_no")
+    return lookup_join(profiles, known, ["reg_no"], "inner")
 
 
 def with_label(profiles: DataFrame) -> DataFrame:

@@ -45,11 +45,15 @@ def recode_categories(rows: DataFrame, recodes: DataFrame) -> DataFrame:
     )
 
 
-def with_category(entries: DataFrame, codes: DataFrame, recodes: DataFrame) -> DataFrame:
-    """Add ``map_cd`` and the recoded ``cd_lv2_nm``: a row per matching code, or one with nulls."""
+def with_listed_category(entries: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``map_cd`` and ``cd_lv2_nm``: one row per matching code row, or one with nulls."""
     names = codes.select("map_cd", "cd_lv2_nm")
-    listed = entries.join(names, F.col("dbr_new_svr_code") == F.col("map_cd"), "left")
-    return recode_categories(listed, recodes)
+    return entries.join(names, F.col("dbr_new_svr_code") == F.col("map_cd"), "left")
+
+
+def with_category(entries: DataFrame, codes: DataFrame, recodes: DataFrame) -> DataFrame:
+    """The same with the names recoded, as reports and models use them."""
+    return recode_categories(with_listed_category(entries, codes), recodes)
 
 
 def with_district_code(entries: DataFrame) -> DataFrame:

@@ -27,10 +27,15 @@ _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A left or inner join of many rows per key to a lookup that has one row per key."""
+    """A left or inner join of many rows per key to a lookup that has one or a few.
+
+    A stream's hot keys cannot be known in advance, so those are left to adaptive execution.
+    """
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if facts.isStreaming:
+        return facts.join(lookup, list(keys), how)
     salted, copied = _salt(facts, lookup, _is_hot(facts, keys))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

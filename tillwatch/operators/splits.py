@@ -125,6 +125,7 @@ def _last_picks(lots: DataFrame, test_share: float) -> list[Row]:
                 last_places.append((split, stratum, bucket, left))
             left -= count
 
+    # One row per split and label.
     wanted = small_table(
         lots.sparkSession, last_places, "split int, stratum int, bucket bigint, place bigint"
     )

@@ -93,6 +93,7 @@ def population_stability(train: DataFrame, score: DataFrame, columns: Sequence[s
         .withColumn("value", finite_or_null(F.col("value")))
     )
     value, is_train = F.col("value"), F.col("is_train")
+    # One row of nine edges per column, so this is always small enough to broadcast.
     edges = (
         exact_quantiles(both.where(is_train & value.isNotNull()), ["position"], DRIFT_BINS)
         .groupBy("position")

@@ -45,7 +45,6 @@ from tillwatch.plans.sales import (
     cohort_retention,
     district_category_sales,
     linked_merchants,
-    monthly_sales,
     monthly_sales_growth,
     sales_arrival_completeness,
     sales_gaps,
@@ -62,6 +61,15 @@ from tillwatch.plans.scores import (
     score_histogram,
     warning_lead_time,
 )
+from tillwatch.plans.stages import (
+    counted_sales,
+    filled_profiles,
+    listed_categories,
+    monthly_sales,
+    operating_days,
+    profile_ratios,
+    profiles_with_category,
+)
 from tillwatch.plans.studies import (
     feature_elimination,
     feature_importance,
@@ -83,6 +91,7 @@ __all__ = [
     "churn_rate_by_segment",
     "cohort_retention",
     "confusion_matrix",
+    "counted_sales",
     "cutoff_sweep",
     "derived_profiles",
     "distinct_category_count",
@@ -92,6 +101,7 @@ __all__ = [
     "feature_importance",
     "feature_summary_by_label",
     "feature_vectors",
+    "filled_profiles",
     "forest_cutoff_selection",
     "grade_backtest",
     "grade_migration",
@@ -99,6 +109,7 @@ __all__ = [
     "holdout_split",
     "linked_churn_labels",
     "linked_merchants",
+    "listed_categories",
     "logistic_baseline",
     "merchant_directory",
     "metric_confidence_intervals",
@@ -106,13 +117,16 @@ __all__ = [
     "monthly_metrics",
     "monthly_sales",
     "monthly_sales_growth",
+    "operating_days",
     "profile_daily_measures",
     "profile_drift",
     "profile_export_schema",
     "profile_monthly_measures",
     "profile_preview",
+    "profile_ratios",
     "profile_reconciliation",
     "profiles_from_database",
+    "profiles_with_category",
     "ranking_auc",
     "retention_watchlist",
     "risk_grades",

@@ -16,7 +16,8 @@ def _growth(i: int, x: str) -> str:
     return f"coalesce(m_0{i}_app_{x} / nullif(m_0{i + 1}_app_{x}, 0) - 1, 0)"
 
 
-def _features(missing: str) -> dict[str, str]:
+def feature_expressions(missing: str) -> dict[str, str]:
+    """Each feature's SQL by name, with ``missing`` in place of a missing raw measure."""
     days = f"({real_date('mx_xmit_date')}) - ({real_date('min_xmit_date')}) + 1"
     return {
         **{c: f"if(isfinite({c}::DOUBLE), {c}::DOUBLE, {missing})" for c in _COPIED},
@@ -36,11 +37,11 @@ def _features(missing: str) -> dict[str, str]:
 
 
 def _select_list(missing: str) -> str:
-    return ", ".join(f"{sql} AS {name}" for name, sql in _features(missing).items())
+    return ", ".join(f"{sql} AS {name}" for name, sql in feature_expressions(missing).items())
 
 
-_VECTOR = ", ".join(_features("0")).replace("cd_lv2_nm", "category_code")
-_VARIABLES = [name.replace("cd_lv2_nm", "label") for name in _features("0")]
+_VECTOR = ", ".join(feature_expressions("0")).replace("cd_lv2_nm", "category_code")
+_VARIABLES = [name.replace("cd_lv2_nm", "label") for name in feature_expressions("0")]
 
 FEATURES = f"""{DIRECTORY},
 training AS (
@@ -54,8 +55,6 @@ scoring AS (
     WHERE cd_lv2_nm IS NOT NULL
 )"""
 
-TRAINING_FEATURES = f"WITH {FEATURES} SELECT * FROM training"
-
 SCORING_FEATURES = f"WITH {FEATURES} SELECT * FROM scoring"
 
 ACTIVE_SCORING_FEATURES = f"""

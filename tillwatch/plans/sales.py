@@ -22,11 +22,6 @@ from tillwatch.periods import (
 from tillwatch.plans.inputs import Inputs, Source
 
 
-def monthly_sales(spark: SparkSession, source: Source, month: str = BATCH_MONTH) -> DataFrame:
-    """One month's valid approvals and amount per merchant, over both channels."""
-    return sales.monthly_totals(Inputs(spark, source).sales_in(month))
-
-
 def monthly_sales_growth(
     spark: SparkSession,
     source: Source,

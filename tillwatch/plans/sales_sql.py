@@ -2,14 +2,6 @@
 
 from tillwatch.plans.inputs_sql import CURRENT_MERCHANTS, SALES, YEAR_MONTHS
 
-MONTHLY_SALES = f"""
-WITH {SALES}
-SELECT xmit_month, reg_no, sum(app_cnt)::BIGINT AS app_cnt, sum(app_amt)::BIGINT AS app_amt
-FROM sales
-WHERE xmit_month = '202011'
-GROUP BY xmit_month, reg_no
-"""
-
 MONTHLY_SALES_GROWTH = f"""
 WITH {SALES}, {YEAR_MONTHS},
 starts AS (

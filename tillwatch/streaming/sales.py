@@ -80,11 +80,9 @@ def start_distinct_sales(
     table.create_if_missing(rows.schema)
 
     def append_new(batch: DataFrame, delivery: Delivery) -> None:
-        try:
-            stored = table.read(table.partitions_of(batch.persist()))
-            table.append(_not_yet_in(stored, batch), delivery)
-        finally:
-            batch.unpersist()
+        # Reading the batch's files twice costs less than caching its rows.
+        stored = table.read(table.partitions_of(batch))
+        table.append(_not_yet_in(stored, batch), delivery)
 
     return start(for_each_delivery(rows, table, append_new), table_dir, every)
 
