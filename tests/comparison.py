@@ -29,12 +29,14 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names and types, and the same rows as often, up to floating-point noise."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> list:
+    """The same column names and types, and the same rows. Returns those rows."""
     expected = open_tables(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
+    rows = result.collect()
+    assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
 def assert_same_rows(found, expected) -> None:

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 
 from tests.awkward import write_awkward_tables
 from tillwatch.session import build_session
 
+# Spark shares the machine, so the time that an example takes says nothing about it.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():

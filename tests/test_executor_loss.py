@@ -10,13 +10,15 @@ from tillwatch import jobs, plans
 
 
 @contextmanager
-def losing_executor_data(spark, every_seconds=1.5):
+def losing_executor_data(spark):
     """Keeps discarding all shuffle output and cached blocks, as the loss of an executor does."""
     environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
     finished = threading.Event()
 
     def discard():
-        while not finished.wait(every_seconds):
+        # The pauses grow, so that the work can finish however slow the machine is.
+        pause = 0.5
+        while not finished.wait(pause := pause * 1.25):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             for rdd in list(spark.sparkContext._jsc.getPersistentRDDs()):
                 environment.blockManager().removeRdd(rdd)

@@ -28,6 +28,8 @@ from tillwatch.sources.tables import ParquetTables
 def test_parquet_tables_ignore_extra_columns_but_need_the_declared_ones(spark, tmp_path):
     path, tables = tmp_path / "districts.parquet", ParquetTables(str(tmp_path))
     districts = arrow_table("districts", [{"district_code": "01110"}])
+    with pytest.raises(FileNotFoundError, match="districts.parquet"):
+        tables.read(spark, "districts")
 
     pq.write_table(districts.add_column(0, "extra", pa.array([1])), path)
     assert tables.read(spark, "districts").collect() == [("01110", None, None)]
@@ -155,6 +157,19 @@ def test_the_old_database_table_stays_if_the_new_one_fails(spark, bad_value):
     assert [name for name, kind in tables.collect() if kind == "T"] == ["REPORT"]
 
 
+def test_a_load_with_doubled_rows_is_started_over(spark, monkeypatch):
+    database, count_rows = Database.embedded(spark), Database.count_rows
+
+    def count_after_a_repeated_task(self, spark, table):
+        monkeypatch.undo()
+        self.execute(spark, f"INSERT INTO {table} VALUES (2)")
+        return count_rows(self, spark, table)
+
+    monkeypatch.setattr(Database, "count_rows", count_after_a_repeated_task)
+    database.replace_table(spark.range(3), "report")
+    assert database.count_rows(spark, "report") == 3
+
+
 def test_table_names_cannot_carry_sql_and_settings_are_not_shown(spark):
     with pytest.raises(ValueError, match="table name"):
         Database.embedded(spark).replace_table(spark.range(1), "report; DROP TABLE merchants")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its arguments are checked before Spark is started."""
     arguments = vars(build_parser().parse_args(argv))
     command, save_to = COMMANDS[arguments.pop("command")], arguments.pop("save_to", None)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     result = command(SparkSession.getActiveSession() or build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.profiles import profile_export_load
-from tillwatch.jobs.sales import report_for
 from tillwatch.models.forest import ChurnModel
-from tillwatch.operators import scores
-from tillwatch.operators.sales import REPORT_COLUMNS
+from tillwatch.operators import sales, scores
 from tillwatch.periods import check_month
 from tillwatch.plans.inputs import Inputs, Source
 from tillwatch.sources.database import Database
@@ -23,8 +21,9 @@ def score_merchants(
     spark: SparkSession, source: Source, model_dir: str, output_dir: str
 ) -> DataFrame:
     """Store the churn probability, decision and risk grade of every profile with a category."""
+    model = ChurnModel.load(spark, model_dir)
     features = Inputs(spark, source).scoring_features()
-    return _publish_scores(features, model_dir, f"{output_dir}/{SCORES_TABLE}")
+    return _publish_scores(features, model, f"{output_dir}/{SCORES_TABLE}")
 
 
 def monthly_scoring_job(
@@ -43,13 +42,13 @@ def monthly_scoring_job(
     replaces ``table`` under ``output_dir``, and also in the ``database`` if one is given.
     """
     check_month(month)
-    inputs = Inputs(spark, source)
-    report, features = report_for(inputs, month), inputs.scoring_features()
+    inputs, model = Inputs(spark, source), ChurnModel.load(spark, model_dir)
+    totals, directory = sales.monthly_totals(inputs.sales_in(month)), inputs.directory()
 
-    scored = _publish_scores(features, model_dir, f"{output_dir}/{SCORES_TABLE}")
-    risk = scored.groupBy("reg_no").agg(F.max("result").alias("result"))
-    rows = scores.with_grade(report.join(risk, "reg_no", "left").select(*REPORT_COLUMNS, "result"))
-    published = publish(rows, f"{output_dir}/{table}")
+    scored = _publish_scores(inputs.scoring_features(), model, f"{output_dir}/{SCORES_TABLE}")
+    risk = scores.with_grade(scored.groupBy("reg_no").agg(F.max("result").alias("result")))
+    report = sales.sales_report(totals.join(risk, "reg_no", "left"), directory)
+    published = publish(report, f"{output_dir}/{table}")
     if database:
         database.replace_table(published, table)
     return published
@@ -69,9 +68,10 @@ def grade_distribution_job(
     the month that it describes; it labels the stored ``score_histogram`` and filters nothing.
     """
     check_month(month)
+    model = ChurnModel.load(spark, model_dir)
     profiles = profile_export_load(spark, source, output_dir, files)
     features = Inputs(spark, source).active_features(profiles)
-    scored = _publish_scores(features, model_dir, f"{output_dir}/export_scores")
+    scored = _publish_scores(features, model, f"{output_dir}/export_scores")
 
     bins = scores.histogram(scored.withColumn("xmit_month", F.lit(month)), ["xmit_month"])
     publish(bins, f"{output_dir}/score_histogram")
@@ -79,7 +79,6 @@ def grade_distribution_job(
     return publish(scores.grade_spread(scored).select(columns), f"{output_dir}/grade_distribution")
 
 
-def _publish_scores(features: DataFrame, model_dir: str, path: str) -> DataFrame:
-    model = ChurnModel.load(features.sparkSession, model_dir)
+def _publish_scores(features: DataFrame, model: ChurnModel, path: str) -> DataFrame:
     scored = model.score(features).select("reg_no", "cd_lv2_nm", "result")
     return publish(scores.with_grade(scores.with_decision(scored)), path)

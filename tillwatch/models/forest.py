@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ DEEPEST = 30
 # How many of n features a node may choose from. MLlib's rules of these names would round up.
 _FEATURES_PER_NODE = {"auto": math.isqrt, "sqrt": math.isqrt, "log2": lambda n: n.bit_length() - 1}
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -44,6 +47,7 @@ class ForestSettings:
 
     def fit(self, training: TrainingSet) -> ChurnModel:
         """Fit a forest on all rows of the set."""
+        _log.info("fitting %s", self)
         estimator = LeanForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -51,7 +55,6 @@ class ForestSettings:
             seed=self.seed,
             # Otherwise the trees grown so far are sent to every task at every level.
             cacheNodeIds=True,
-            maxMemoryInMB=128,
         )
         return ChurnModel(training.encoder, estimator.fit(training.examples()))
 
@@ -83,21 +86,23 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the model at ``path``. The earlier one stays current until this is complete."""
-        log = CommitLog(spark, path)
-        version, _ = log.latest()
+        commits = CommitLog(spark, path)
+        version, _ = commits.latest()
         folder = f"forest-{version + 1:06d}-{uuid.uuid4().hex}"
         self.forest.save(f"{path}/{folder}")
         encoding = {"features": self.encoder.features, "categories": self.encoder.categories}
-        log.add(version, {"forest": folder, **encoding})
+        commits.add(version, {"forest": folder, **encoding})
+        _log.info("saved version %d of the model at %s", version + 1, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
         """The model last saved at ``path``."""
-        _, record = CommitLog(spark, path).latest()
+        version, record = CommitLog(spark, path).latest()
         folder = (record or {}).get("forest")
         parts = ("metadata", "treesMetadata", "data")
         if not folder or not all(Folder(spark, path).exists(f"{folder}/{p}") for p in parts):
             raise FileNotFoundError(f"there is no complete churn model at {path}")
+        _log.info("loading version %d of the model at %s", version, path)
         encoder = FeatureEncoder(tuple(record["features"]), tuple(record["categories"]))
         return cls(encoder, LeanForestModel.load(f"{path}/{folder}"))
 

@@ -135,13 +135,14 @@ def monthly_totals(sales: DataFrame, missing_as_zero: bool = False) -> DataFrame
     return sales.groupBy("xmit_month", "reg_no").agg(*totals(missing_as_zero))
 
 
-def sales_report(sales: DataFrame, directory: DataFrame) -> DataFrame:
+def sales_report(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     """Monthly totals with category and district, once for each directory row of the merchant.
 
-    Totalling comes first, so the join sees one row per merchant and month, however large a chain.
+    Any further columns of ``monthly`` follow those of the report.
     """
     details = directory.select(*(name for name in REPORT_COLUMNS if name in directory.columns))
-    return fan_out_join(monthly_totals(sales), details, ["reg_no"]).select(*REPORT_COLUMNS)
+    further = [name for name in monthly.columns if name not in REPORT_COLUMNS]
+    return fan_out_join(monthly, details, ["reg_no"]).select(*REPORT_COLUMNS, *further)
 
 
 def with_outcome(sales: DataFrame) -> DataFrame:

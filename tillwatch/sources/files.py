@@ -30,6 +30,8 @@ class Folder:
 
     def any_data_file(self) -> str | None:
         """The path of one file that Spark would read as data, found without listing the rest."""
+        if not self._fs.exists(self._root):
+            raise FileNotFoundError(f"there is nothing at {self.path}")
         root = self._fs.makeQualified(self._root).toString()
         files = self._fs.listFiles(self._root, True)
         while files.hasNext():

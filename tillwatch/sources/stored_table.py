@@ -8,6 +8,7 @@ change entirely or not at all, and nothing is ever deleted. Each table has one w
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from tillwatch.sources.files import CommitLog, Folder
 # What Spark calls the folder of a null partition value. A table without partitions has only this.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 class Delivery(NamedTuple):
     """How far a feed has got, such as a stream's batch number. Positions only ever rise."""
@@ -47,8 +50,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by
         self._data = Folder(spark, f"{self.path}/data")
-        self._log = CommitLog(spark, self.path)
-        self._version, record = self._log.latest()
+        self._commits = CommitLog(spark, self.path)
+        self._version, record = self._commits.latest()
         self._contents = _Contents(**(record or {}))
 
     def exists(self) -> bool:
@@ -145,8 +148,9 @@ class StoredTable:
         return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
 
     def _commit(self, contents: _Contents) -> None:
-        self._log.add(self._version, asdict(contents))
+        self._commits.add(self._version, asdict(contents))
         self._version, self._contents = self._version + 1, contents
+        _log.info("committed version %d of %s", self._version, self.path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
