@@ -14,6 +14,12 @@ from tillwatch.sources.schemas import CHANNEL_PREFIXES, SCHEMAS
 
 LOADED = datetime(2020, 12, 1)
 
+# Plans as for big tables: nothing is small enough to broadcast or to fit one partition.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sale(
     day="20201105", key="0000000001", amount=100, count=1, agency="A01", terminal=1, loaded=LOADED

@@ -8,6 +8,7 @@ import hypothesis
 import pytest
 
 from tests.awkward import write_awkward_tables
+from tests.builders import LARGE_TABLE_SETTINGS, write_tables
 from tillwatch.session import build_session
 
 # Spark shares the machine, so the time that an example takes says nothing about it.
@@ -49,13 +50,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for big tables: nothing is small enough to broadcast or to fit one partition."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Has small tables planned as large ones."""
+    configure(LARGE_TABLE_SETTINGS)
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +70,9 @@ def tiny_sample() -> str:
 def awkward(tmp_path_factory) -> str:
     """Small tables that are dense with nulls, ties, repeats and malformed values."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """All tables, without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

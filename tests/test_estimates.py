@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import write_tables
 from tests.comparison import assert_same_rows, open_tables
 from tillwatch import plans
 from tillwatch.operators import sketches
@@ -177,5 +176,5 @@ def test_calibration_is_the_max_min_formula_of_isotonic_regression(spark, source
         plans.score_calibration,
     ],
 )
-def test_empty_tables_give_empty_reports(spark, tmp_path, report):
-    assert report(spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_empty_reports(spark, empty, report):
+    assert report(spark, empty).collect() == []
