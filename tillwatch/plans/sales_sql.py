@@ -104,19 +104,25 @@ WINDOW whole AS (PARTITION BY channel, xmit_month),
 
 LINKED_MERCHANTS = f"""
 WITH RECURSIVE {SALES},
-uses AS (SELECT DISTINCT reg_no, term_id FROM dated_sales),
 keys AS (SELECT reg_no, max(sale_date) AS last_sale_date FROM dated_sales GROUP BY reg_no),
-links AS (SELECT DISTINCT a.reg_no AS a, b.reg_no AS b FROM uses a JOIN uses b USING (term_id)),
-reached(reg_no, other) AS (
+spokes AS (
+    SELECT DISTINCT reg_no AS a, min(reg_no) OVER (PARTITION BY term_id) AS b
+    FROM dated_sales
+    WHERE term_id IS NOT NULL
+),
+links AS (SELECT unnest([a, b]) AS source, unnest([b, a]) AS target FROM spokes),
+labels(reg_no, group_key) USING KEY (reg_no) AS (
     SELECT reg_no, reg_no FROM keys
-    UNION
-    SELECT reg_no, b FROM reached JOIN links ON a = other
+    UNION ALL
+    SELECT target, min(changed.group_key)
+    FROM labels changed
+    JOIN links ON source = changed.reg_no
+    JOIN recurring.labels known ON known.reg_no = target AND changed.group_key < known.group_key
+    GROUP BY target
 )
-SELECT own.reg_no, min(r.other) AS group_key, count(*) AS group_size, own.last_sale_date,
-       max(partner.last_sale_date) AS group_last_sale_date,
-       max(partner.last_sale_date) > own.last_sale_date AS continued
-FROM keys own
-JOIN reached r ON r.reg_no = own.reg_no
-JOIN keys partner ON partner.reg_no = r.other
-GROUP BY own.reg_no, own.last_sale_date
+SELECT reg_no, group_key, count(*) OVER linked AS group_size, last_sale_date,
+       max(last_sale_date) OVER linked AS group_last_sale_date,
+       group_last_sale_date > last_sale_date AS continued
+FROM keys JOIN labels USING (reg_no)
+WINDOW linked AS (PARTITION BY group_key)
 """
