@@ -19,6 +19,10 @@ class Folder:
         self._root = self._hadoop.Path(self.path)
         self._fs = self._root.getFileSystem(settings)
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that relative name is there."""
         return self._fs.exists(self._child(name))
