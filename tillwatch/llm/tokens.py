@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,12 +20,13 @@ from tillwatch.llm.batches import (
     split_words,
 )
 
-# About 130 MB in each Python worker. Words beyond these limits are encoded whenever they occur.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_WORD_BYTES = 40
+# What a Python worker keeps of encoded words. Further words are encoded whenever they occur.
+REMEMBERED_BYTES = 48 << 20
 
-_CHUNK_BYTES = 4 << 20
-_WORDS_PER_CALL = 256
+_CHUNK_BYTES = 6 << 20
+_WORDS_PER_CALL = 512
+_MARKER = " \x01 "
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 class EncodedDocuments(NamedTuple):
@@ -61,11 +63,7 @@ class Encoder:
             yield EncodedDocuments(chunk["doc_id"], ended, bounds + np.arange(len(bounds)))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokenizer, _ = self._tokenizer_and_memory.value
-        encoded = [
-            np.array(tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
-            for text in texts.to_pylist()
-        ]
+        encoded = [self._ids(text) for text in texts.to_pylist()]
         return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,22 +71,35 @@ class Encoder:
         data, word_bounds = joined_bytes(self._ids_of_words(words.distinct).take(words.codes))
         return data.view(self.id_type), word_bounds[words.bounds] // self.id_type.itemsize
 
-    def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as binary values."""
         _, memory = self._tokenizer_and_memory.value
-        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        found = list(map(memory.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for block in blocks(len(missing), _WORDS_PER_CALL):
-            places = missing[block]
-            for place, ids in zip(places, self._encode_words([words[p].decode() for p in places])):
-                found[place] = ids
-                if len(memory) < REMEMBERED_WORDS and len(words[place]) <= REMEMBERED_WORD_BYTES:
-                    memory[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[str]) -> np.ndarray:
+        known = memory.setdefault("words", _WORD_IDS.empty_table())
+        found = pc.index_in(known["word"], words)
+        unseen = np.ones(len(words), bool)
+        unseen[found.drop_null().to_numpy()] = False
+
+        new_words = words.filter(unseen)
+        calls = blocks(len(new_words), _WORDS_PER_CALL)
+        encoded = [self._encode_words(new_words[call].to_pylist()) for call in calls]
+        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        if known.nbytes < REMEMBERED_BYTES:
+            learnt = {"word": new_words, "ids": new_ids}
+            memory["words"] = pa.concat_tables([known, pa.table(learnt)])
+
+        ids = pa.concat_arrays([*known["ids"].filter(found.is_valid()).chunks, new_ids])
+        places = np.concatenate([found.drop_null().to_numpy(), np.flatnonzero(unseen)])
+        return ids.cast(pa.large_binary()).take(np.argsort(places))
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """One call for all words, with a marker after each; one call each if that is ambiguous."""
+        marker = self._ids(_MARKER)
+        ids = self._ids(_MARKER.join([*words, ""]))
+        ends = np.flatnonzero(ids == marker) if len(marker) == 1 else []
+        if len(ends) != len(words):
+            return binary_values(*self._encode_whole(pa.array(words)))
+        return binary_values(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _ids(self, text: str) -> np.ndarray:
         tokenizer, _ = self._tokenizer_and_memory.value
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids = binary_values(np.array(encoding.ids, self.id_type), bounds_of(lengths))
-        return ids.to_numpy(zero_copy_only=False)
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
