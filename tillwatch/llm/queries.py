@@ -8,17 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.boilerplate import remove_boilerplate
+from tillwatch.llm.language_model import fit_language_model, score_texts
 from tillwatch.llm.mixing import Tempered, mix_to_targets, vocabulary_topic, word_count
+from tillwatch.llm.neighbours import build_index, search_index
 from tillwatch.llm.packing import pack_documents, pieces_of
 from tillwatch.llm.quality import fit_quality_model, score_quality
 from tillwatch.llm.secret_scan import PATTERNS, find_secrets
+from tillwatch.llm.text_duplicates import jaccard_classes
 from tillwatch.llm.token_files import read_token_files, write_token_files
 from tillwatch.llm.tokens import Encoder
+from tillwatch.llm.unigram import fit_unigrams, score_unigrams
+from tillwatch.llm.vector_duplicates import cosine_components
 from tillwatch.session import new_run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PACKING_END_ID, FILE_END_ID = 1, 2
 QUALITY_CUTOFF, QUALITY_FOLDS = 0.3, 5
+LANGUAGE_MODEL_FOLDS = 10
+QUERY_EVERY, NEIGHBOURS = 20, 20
 MIX_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.5)}
 
 
@@ -92,6 +99,18 @@ def with_quality_score(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return score_quality(documents, model)
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of largest inner product that the index finds."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search_index(build_index(embeddings), queries, NEIGHBOURS)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its component."""
+    return cosine_components(read_table(spark, folder, "embeddings"))
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
     path = new_run_folder(spark, "token-files")
@@ -115,6 +134,30 @@ def with_mix_decision(documents: DataFrame) -> DataFrame:
     return mix_to_targets(with_topic, word_count("text"), MIX_TARGETS)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 on five-word shingles, and its class."""
+    return jaccard_classes(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability by context mixing and by unigrams; a tenth is held out."""
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", "text", is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
+    )
+    training = documents.where(~F.col("held_out"))
+    unigrams = fit_unigrams(training)
+    return score_unigrams(score_texts(documents, fit_language_model(training)), unigrams).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that its site repeats; a document's site is its source."""
     return without_boilerplate(read_table(spark, folder, "documents"))

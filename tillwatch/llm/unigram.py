@@ -1,0 +1,123 @@
+"""An exact, additively smoothed unigram model, as the baseline for other language models.
+
+The vocabulary is a table of any size. Its most frequent words, a bounded number, are looked up
+inside the tasks. Only the other words are joined with the table, so no frequent word is a hot key.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.numbers import or_zero
+from tillwatch.llm.batches import bounds_of, document_chunks, text_chunks
+from tillwatch.llm.frames import stored, text_or_empty, unused_name
+from tillwatch.llm.language_model import model_words
+
+# The token that ends every text. No word is empty, so none can be mistaken for it.
+END = ""
+
+_LONGEST_FREQUENT_WORD = 32
+_CHUNK_BYTES = 8 << 20
+_LOOKED_UP = "struct<tokens: long, known: long, gain: double, rare: array<string>>"
+
+
+class UnigramModel(NamedTuple):
+    """The stored count ``n`` of every ``token``, their sum, and the number of distinct tokens."""
+
+    counts: DataFrame
+    tokens: int
+    distinct: int
+
+
+def fit_unigrams(training: DataFrame) -> UnigramModel:
+    """Count the words of every row's whole ``text``, and one end per row; null is empty."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in document_chunks(batches, _CHUNK_BYTES):
+            words = model_words(chunk["text"])
+            counts = np.bincount(words.codes, minlength=len(words.distinct))
+            yield pa.record_batch({"token": words.distinct, "n": counts})
+            yield pa.record_batch({"token": [END], "n": [len(chunk)]})
+
+    partial = training.select(text_or_empty()).mapInArrow(count, "token string, n long")
+    counts = stored(partial.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
+    return UnigramModel(counts, *counts.agg(or_zero(F.sum("n")), F.count("*")).first())
+
+
+def score_unigrams(
+    documents: DataFrame, model: UnigramModel, smoothing: float = 0.1, frequent: int = 500_000
+) -> DataFrame:
+    """The documents with ``n_tokens``, ``n_known`` and ``base_score`` in place of ``text``.
+
+    A token that was counted c times among N, of V distinct ones, adds
+    ``log10((c + smoothing) / (N + smoothing * (V + 1)))`` to the score, and is known if c > 0. The
+    result does not depend on the number of ``frequent`` words that are broadcast. Every row is
+    returned, whatever its id. A null or empty text has its end as its only token.
+    """
+    head = (
+        model.counts.where(F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
+        .where(F.col("n") >= _least_frequent_count(model.counts, frequent))
+        .toArrow()
+        .combine_chunks()
+    )
+    shared = documents.sparkSession.sparkContext.broadcast(head)
+
+    @F.arrow_udf(_LOOKED_UP)
+    def look_up(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks(texts, _CHUNK_BYTES)
+        return pa.concat_arrays([_look_up(texts[c], shared.value, smoothing) for c in chunks])
+
+    row, own, rest = (unused_name(documents, name) for name in ("row", "looked_up", "joined"))
+    marks = {row: F.monotonically_increasing_id(), own: look_up(text_or_empty())}
+    looked_up = stored(documents.withColumns(marks).drop("text"), "looked-up")
+    gain = F.sum(F.log10(1 + F.col("n") / smoothing))
+    joined = (
+        looked_up.select(row, F.explode(f"{own}.rare").alias("token"))
+        .join(model.counts, "token")
+        .groupBy(row)
+        .agg(F.struct(F.count("*").alias("known"), gain.alias("gain")).alias(rest))
+    )
+
+    unknown = math.log10(smoothing / (model.tokens + smoothing * (model.distinct + 1)))
+    tokens = F.col(f"{own}.tokens")
+    results = {
+        "n_tokens": tokens,
+        "n_known": F.col(f"{own}.known") + or_zero(f"{rest}.known"),
+        "base_score": tokens * unknown + F.col(f"{own}.gain") + or_zero(f"{rest}.gain"),
+    }
+    return looked_up.join(joined, row, "left").withColumns(results).drop(row, own, rest)
+
+
+def _least_frequent_count(counts: DataFrame, frequent: int) -> int:
+    """The smallest power of two that no more than ``frequent`` tokens reach."""
+    magnitudes = counts.groupBy(F.length(F.bin("n")).alias("digits")).count()
+    for digits, tokens in sorted(magnitudes.collect(), reverse=True):
+        if (frequent := frequent - tokens) < 0:
+            return 1 << digits
+    return 1
+
+
+def _look_up(texts: pa.Array, head: pa.Table, smoothing: float) -> pa.Array:
+    """Per text: its tokens, those in ``head`` and their gain over unknown ones, and the others."""
+    words = model_words(texts)
+    distinct = pa.concat_arrays([words.distinct, pa.array([END])])
+    codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
+    starts = words.bounds[:-1] + np.arange(len(texts))
+
+    counts = head["n"].take(pc.index_in(distinct, head["token"])).fill_null(0).to_numpy()
+    is_known = (counts > 0)[codes]
+    tokens = np.diff(words.bounds).astype(np.int64) + 1
+    known = np.add.reduceat(is_known, starts, dtype=np.int64)
+    gain = np.add.reduceat(np.log10(1 + counts / smoothing)[codes], starts)
+    rare = pa.ListArray.from_arrays(bounds_of(tokens - known), distinct.take(codes[~is_known]))
+    return pa.StructArray.from_arrays(
+        [tokens, known, gain, rare], ["tokens", "known", "gain", "rare"]
+    )
