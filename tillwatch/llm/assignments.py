@@ -27,7 +27,7 @@ _TERM = re.compile(
     rf"""
       (?P<prefix>[bfruBFRU]{{0,2}}) (?P<string>{_STRING})
     | \$\{{(?P<braced>[\w.]++)\}} | \$(?P<variable>[A-Za-z_]\w*+)
-    | (?P<bare>[^\s"'`,;()\[\]{{}}<>\#=][^\s"'`,;()\[\]{{}}<>]*+) (?![(\[])
+    | (?P<bare>[^\s"'`,;()\[\]{{}}<>\#=][^\s"'`,;()\[\]{{}}<>]*+) (?P<call>[(\[])?
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -95,6 +95,8 @@ def _add_expression(assignment: Assignment, text: str, position: int, latest: di
             start, end = term.span("string")
             quotes = 3 if end - start >= 6 and text.startswith(text[start] * 3, start) else 1
             _add_string(assignment, text, start + quotes, end - quotes, latest)
+        elif term["call"]:
+            return term.end()
         elif term["bare"] and _opens_assignment(text, term):
             return term.start()
         elif reference in latest:
