@@ -1,13 +1,12 @@
 """The operators that spread a large group over many tasks, against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import column
 from tests.comparison import assert_same_rows
 from tillwatch.operators import ordering
 from tillwatch.operators.linkage import connected_components
@@ -16,7 +15,8 @@ from tillwatch.session import small_table
 
 
 def largest_partition(rows):
-    return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
 
 
 def test_running_totals_cross_slice_boundaries(spark, as_if_large):
@@ -64,13 +64,19 @@ def test_quantiles_are_exact_beyond_the_accuracy_of_the_sketch(spark, as_if_larg
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("hot_key", [5, None])
-def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(
+def test_a_lookup_join_spreads_the_hot_key_and_loses_nothing(
     spark, as_if_large, configure, how, hot_key
 ):
-    configure({"spark.sql.shuffle.partitions": "32"})
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    facts = spark.range(0, 9600, numPartitions=32).select(key.alias("key"))
-    lookup = spark.range(9000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    facts = spark.range(0, 9600, numPartitions=16).select(key.alias("key"), F.xxhash64("id"))
+    lookup = spark.range(18_000).groupBy((F.col("id") % 9000).alias("key")).sum("id")
 
     joined = lookup_join(facts, lookup, ["key"], how)
     assert_same_rows(joined.collect(), facts.join(lookup, "key", how).collect())
@@ -84,11 +90,18 @@ def test_a_left_join_spreads_a_hot_key_of_its_right_side(spark, as_if_large, con
     details = spark.range(0, 9600, numPartitions=24).withColumn("key", key)
     rows = spark.range(9000).select(F.nullif("id", F.lit(1)).alias("key"))
 
-    joined = fan_out_join(rows, details, ["key"])
+    joined = fan_out_join(rows, details, ["key"], rows_per_task=100)
     assert_same_rows(joined.collect(), rows.join(details, "key", "left").collect())
     assert largest_partition(joined) < 9600 / 8
 
 
+def test_a_large_key_is_split_though_it_has_under_a_hundredth_of_the_rows(spark, as_if_large):
+    details = spark.range(200_000).withColumn("key", F.greatest("id", F.lit(1500)))
+    joined = fan_out_join(spark.range(2000).toDF("key"), details, ["key"], rows_per_task=100)
+    in_tasks = Counter(joined.select("key", F.spark_partition_id()).collect())
+    assert in_tasks.total() == 3500 and max(in_tasks.values()) < 600
+
+
 @pytest.mark.parametrize(("threshold", "broadcast"), [("1mb", True), ("10k", False)])
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, configure, capsys, threshold, broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})

@@ -43,7 +43,8 @@ def test_the_month_and_the_exclusions_are_pushed_into_both_scans(spark, tiny_sam
         (plans.two_week_sales_change, 2),
         (plans.sales_gaps, 2),
         (plans.cutoff_sweep, 2),
-        (plans.scoring_features, 2),
+        # Both sides of three joins: with the register, and of the register with two code tables.
+        (plans.scoring_features, 6),
     ],
 )
 def test_reports_stay_in_the_jvm_within_their_shuffles(
@@ -58,3 +59,9 @@ def test_the_watchlist_is_cut_down_before_it_is_shuffled(spark, tiny_sample, pla
     assert re.search(
         "WindowGroupLimit.*20, Partial", plan_of(plans.retention_watchlist(spark, tiny_sample))
     )
+
+
+def test_sales_are_sketched_before_they_are_shuffled(spark, tiny_sample, plan_of):
+    plan = plan_of(plans.approx_sales_quantiles(spark, tiny_sample))
+    above_the_sales = plan[: plan.index("Union")].rpartition("Exchange")[2]
+    assert "partial_kll_sketch_agg_bigint" in above_the_sales

@@ -13,8 +13,8 @@ from tillwatch.operators.features import PROFILE_MONTHS
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations out.
 _HLL_BITS = 14
-# A quantile's rank is off by at most a thousandth of the rows.
-_QUANTILE_ACCURACY = 1000
+# A quantile's rank has a standard error of under 0.08% of the rows, so 0.5% is six deviations out.
+_QUANTILE_SKETCH_SIZE = 1500
 # Frequency sketches are merged in two steps, first in this many bundles of input partitions.
 _SKETCH_BUNDLES = 256
 
@@ -43,15 +43,23 @@ def trading_merchant_estimates(activity: DataFrame, area: str) -> DataFrame:
     )
 
 
-def amount_quantiles(sales: DataFrame, groups: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group, the number of amounts ``n`` and one estimate ``p<percent>`` for each percent."""
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("app_amt", shares, _QUANTILE_ACCURACY)
-    return (
-        sales.groupBy(*groups)
-        .agg(F.count("app_amt").alias("n"), estimates.alias("at"))
-        .select(*groups, "n", *(F.col("at")[i].alias(f"p{p}") for i, p in enumerate(percents)))
-    )
+def amount_sketches(sales: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group that has amounts, their number ``n`` and a mergeable ``sketch`` of their spread."""
+    sketch = F.kll_sketch_agg_bigint("app_amt", _QUANTILE_SKETCH_SIZE)
+    amounts = sales.dropna(subset="app_amt")
+    return amounts.groupBy(*groups).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+
+
+def amount_quantiles(
+    sketched: DataFrame, groups: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Merge :func:`amount_sketches` into ``n`` and an estimate ``p<percent>`` for wider groups."""
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = [
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    ]
+    return sketched.groupBy(*groups).agg(F.sum("n").alias("n"), *estimates)
 
 
 def frequent_amounts(sales: DataFrame, min_share: float) -> DataFrame:

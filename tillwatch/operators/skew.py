@@ -1,10 +1,8 @@
 """Joins in which a few keys may hold much of one side.
 
-Adaptive execution splits most skewed joins by itself, but not these two kinds: a join to a table
-that was just aggregated by the join key, and a left join whose hot key is on the right.
-
-Here the right side is computed once and measured. It is broadcast if it fits the session's
-``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join is salted, for the hot keys only.
+Adaptive execution splits the hot keys of most joins by itself, so most joins are plain ones. It
+cannot split a join to a table that was just aggregated by the join key, which is what
+:func:`lookup_join` is for, nor the right side of a left join, which :func:`fan_out_join` does.
 """
 
 from __future__ import annotations
@@ -12,76 +10,74 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero, row_sum
 from tillwatch.session import checkpoint
 
-HOT_KEY_SHARE = 0.01
+# A key with more rows than this is hot, whatever share of its table they are.
+ROWS_PER_TASK = 500_000
 
-_SALT = "_salt"
 _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A left or inner join of many rows per key to a lookup that has one or a few.
+    """A left or inner join of many rows per key to a computed lookup that has one.
 
-    A stream's hot keys cannot be known in advance, so those are left to adaptive execution.
+    The lookup is stored and measured. It is broadcast if it fits the session's
+    ``spark.sql.autoBroadcastJoinThreshold``, so that the facts need no shuffle. Otherwise it is
+    shuffled afresh, which lets adaptive execution split the hot keys of the facts.
     """
     lookup = checkpoint(lookup)
-    if _fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming:
-        return facts.join(lookup, list(keys), how)
-    salted, copied = _salt(facts, lookup, _is_hot(facts, keys))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def fan_out_join(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join of a few rows per key to details of which a key may have any number."""
-    details = checkpoint(details.dropna(subset=list(keys)))
-    if _fits_broadcast(details):
-        return rows.join(F.broadcast(details), list(keys), "left")
-    is_hot = _is_hot(details, keys)
-    salted, copied = _salt(details.withColumn("_matched", F.lit(True)), rows, is_hot)
-    # A hot key has details under some salt, so its copies that found none are surplus.
-    joined = copied.join(salted, [*keys, _SALT], "left").where(F.col("_matched") | ~is_hot)
-    return joined.drop(_SALT, "_matched")
-
-
-def _salt(many: DataFrame, few: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of ``many`` one of the salts, and copy those of ``few`` to all of them."""
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A retried task computes the same salts. The partition tells exact copies of a row apart.
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), salts).cast("int")
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    return (
-        many.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0)),
-        few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    return facts.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(keys), how)
 
 
-def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every key above ``HOT_KEY_SHARE``, and for at most 100 keys, all of which occur."""
-    key_hash = F.xxhash64(*keys)
-    frequent = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE)
-    return key_hash.isin(frequent.first()[0])
+def fan_out_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """A left join to details of which a key may have any number.
+
+    A hot key's details are dealt into parts of about ``rows_per_task``, and its rows are copied to
+    each part. What is broadcast for this is one row per hot key, so at most one per task's worth of
+    details. Adaptive execution splits the keys that are hot among the ``rows``.
+    """
+    keys = list(keys)
+    details = details.dropna(subset=keys)
+    parts = F.ceil(F.count("*") / rows_per_task).cast("int").alias("_parts")
+    hot = F.broadcast(details.groupBy(*keys).agg(parts).where(F.col("_parts") > 1))
+
+    # A retried task deals alike. The partition tells exact copies of a row apart.
+    lot = F.xxhash64(F.spark_partition_id(), *details.columns)
+    dealt = details.join(hot, keys, "left").select(
+        *details.columns,
+        or_zero(F.pmod(lot, "_parts")).cast("int").alias("_part"),
+        F.lit(True).alias("_matched"),
+    )
+    every_part = F.sequence(F.lit(0), or_zero(F.col("_parts") - 1))
+    copied = rows.join(hot, keys, "left").withColumn("_part", F.explode(every_part))
+    # A hot key has details in some part, so its copies that found none are surplus.
+    return (
+        copied.join(dealt, [*keys, "_part"], "left")
+        .where(F.col("_matched") | F.col("_parts").isNull())
+        .drop("_part", "_parts", "_matched")
+    )
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = _broadcast_limit(lookup.sparkSession)
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a scan finds a stored table to be within the session's limit for broadcasts."""
+    limit = _broadcast_limit(stored.sparkSession)
     if limit < 0:
         return False
     lengths = [
         or_zero(F.octet_length(F.col(name).cast("string")))
-        for name, kind in lookup.dtypes
+        for name, kind in stored.dtypes
         if kind not in _FIXED_WIDTH
     ]
-    row_bytes = row_sum([F.lit(8 + 8 * len(lookup.columns)), *lengths])
-    return lookup.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
+    row_bytes = row_sum([F.lit(8 + 8 * len(stored.columns)), *lengths])
+    return stored.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import linkage, merchants, sales, sketches, trends
-from tillwatch.operators.skew import lookup_join
 from tillwatch.periods import (
     BATCH_MONTH,
     FIRST_SALES_MONTH,
@@ -138,8 +137,8 @@ def approx_sales_quantiles(
     inputs = Inputs(spark, source)
     entries = inputs.table("merchants").select("reg_no", "change_id", "dbr_new_svr_code")
     current = inputs.with_current_category(merchants.latest_entries(entries))
-    amounts = inputs.valid_sales().select("channel", "reg_no", "app_amt").dropna(subset="app_amt")
-    described = lookup_join(amounts, current.select("reg_no", "cd_lv2_nm"), ["reg_no"])
+    amounts = sketches.amount_sketches(inputs.valid_sales(), ["channel", "reg_no"])
+    described = amounts.join(current.select("reg_no", "cd_lv2_nm"), "reg_no", "left")
     return sketches.amount_quantiles(described, ["channel", "cd_lv2_nm"], percents)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import parse_date
 from tillwatch.operators import columns, features, merchants, sales
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.skew import fan_out_join
 from tillwatch.periods import BATCH_MONTH
 from tillwatch.plans.inputs import Inputs, Source
 
@@ -37,7 +37,7 @@ def profiles_with_category(spark: SparkSession, source: Source) -> DataFrame:
     """Every scoring profile with each of its register entries, with or without a category."""
     inputs = Inputs(spark, source)
     entries = inputs.categorised_entries().select("reg_no", "change_id", "dbr_cflag", "cd_lv2_nm")
-    return lookup_join(inputs.table("profile_score"), entries, ["reg_no"])
+    return fan_out_join(inputs.table("profile_score"), entries, ["reg_no"])
 
 
 def filled_profiles(spark: SparkSession, source: Source, pattern: str = "") -> DataFrame:
