@@ -2,7 +2,9 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import column, sale, write_tables
@@ -11,7 +13,7 @@ from tillwatch import jobs, plans
 from tillwatch.jobs.sales import HISTORY_TABLE
 from tillwatch.operators import sales
 from tillwatch.plans.inputs import Inputs
-from tillwatch.sources.stored_table import StoredTable, read_published
+from tillwatch.sources.stored_table import MonthlyTable, read_published
 
 
 def test_the_exclusion_rules_on_hand_worked_rows(spark, tmp_path):
@@ -46,9 +48,8 @@ def test_clean_sales_are_stored_by_month(spark, tmp_path):
         tmp_path / "in", cash_daily=[sale("20201131"), sale("20200105"), sale("")]
     )
     assert jobs.clean_channel_sales(spark, source, tmp_path).count() == 3
-    table = StoredTable(spark, f"{tmp_path}/clean_sales")
-    assert table.partitions() == {"202001", "202011"}
-    assert column(table.read([None]), "xmit_date") == [""]
+    months = sorted(folder.name[11:17] for folder in tmp_path.glob("clean_sales/xmit_month=*"))
+    assert months == ["202001", "202011", "__HIVE"]
 
 
 def test_the_sales_quarantine_holds_what_the_audit_counts_as_dropped(spark, awkward, tmp_path):
@@ -77,8 +78,8 @@ def test_a_backfill_resumes_after_a_failure_and_redoes_only_what_is_asked(spark,
     overflowing = [sale("20200101", amount=1), *[sale("20200401", amount=2**62)] * 2]
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
         run("broken", overflowing)
-    stopped = StoredTable(spark, f"{tmp_path}/{HISTORY_TABLE}")
-    assert stopped.partitions() == {"202001", "202002", "202003"}
+    stopped = MonthlyTable(spark, f"{tmp_path}/{HISTORY_TABLE}")
+    assert stopped.months() == {"202001", "202002", "202003"}
 
     twos, threes = ([sale("20200101", amount=n), sale("20200401", amount=n)] for n in (2, 3))
     assert run("mended", twos) == [("202001", 1), ("202004", 2)]
@@ -125,3 +126,45 @@ def test_the_master_takes_entries_that_arrive_between_runs(spark, tmp_path):
 
     entries += [(7, "a", None, datetime(2020, 2, 20)), (6, "b", "1", datetime(2020, 3, 1))]
     assert run("later", entries) == [("a", 7, None), ("b", 6, "1")]
+
+
+def rows_written(folder, run):
+    """How many rows a run writes to Parquet files under the folder."""
+    before = {file.name for file in Path(folder).rglob("*.parquet")}
+    run()
+    files = (file for file in Path(folder).rglob("*.parquet") if file.name not in before)
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize("stamp", [datetime(2020, 12, 5), datetime(2020, 12, 3), datetime(2020, 1, 1)])
+def test_a_delivery_with_an_equal_or_earlier_stamp_is_not_lost(spark, tmp_path, stamp):
+    online = [sale("20201005"), sale(), sale(loaded=datetime(2020, 12, 5))]
+    first = write_tables(tmp_path / "first", online_daily=online)
+    second = write_tables(tmp_path / "second", online_daily=online, cash_daily=[sale(loaded=stamp)])
+    out, october = tmp_path / "out", tmp_path / "out/monthly_totals/xmit_month=202010"
+    jobs.late_sales_upsert(spark, first, output_dir=out)
+
+    assert rows_written(october, lambda: jobs.late_sales_upsert(spark, second, output_dir=out)) == 0
+    assert rows_written(out, lambda: jobs.late_sales_upsert(spark, second, output_dir=out)) == 0
+    rerun = sorted(jobs.late_sales_upsert(spark, second, output_dir=out).collect())
+    assert rerun == sorted(jobs.late_sales_upsert(spark, second).collect())
+    assert [row.app_amt for row in rerun] == [100, 300]
+
+
+def test_the_master_takes_an_entry_of_an_old_month_and_a_renamed_code(spark, tmp_path):
+    def entry(number, month):
+        loaded = datetime(2020, month, 1)
+        return dict(change_id=number, reg_no=str(number), dbr_new_svr_code="01", load_dtm=loaded)
+
+    codes = [
+        dict(map_cd="01", map_gubun="V", cd_lv2_nm=name, load_dtm=datetime(year, 1, 1))
+        for name, year in (("old", 2019), ("new", 2020))
+    ]
+    entries, out = [entry(number, 5) for number in range(500)], tmp_path / "out"
+    first = write_tables(tmp_path / "a", merchants=entries, category_codes=codes[:1])
+    second = write_tables(tmp_path / "b", merchants=[*entries, entry(500, 2)], category_codes=codes)
+    jobs.merchant_master_upsert(spark, first, out)
+
+    written = [rows_written(out, lambda: jobs.merchant_master_upsert(spark, second, out)) for _ in "12"]
+    assert written == [1, 0]
+    assert column(jobs.merchant_master_upsert(spark, second, out), "cd_lv2_nm") == ["new"] * 501

@@ -3,6 +3,8 @@
 The odd shop names and damaged lines are made up for the tests.
 """
 
+import csv
+import json
 import random
 from dataclasses import replace
 
@@ -11,9 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, column, sale, table
+from tests.builders import arrow_table, column, sale, table, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tillwatch import jobs, plans
+from tillwatch import cli, jobs, plans
 from tillwatch.jobs.sales_sql import MONTHLY_SALES_REPORT
 from tillwatch.operators import sales
 from tillwatch.operators.columns import nonfinite_to_null
@@ -43,6 +45,41 @@ def test_parquet_tables_ignore_extra_columns_but_need_the_declared_ones(spark, t
         tables.read(spark, "districts")
 
 
+@pytest.mark.parametrize("bad_file", ["a first.parquet", "z last.parquet"])
+@pytest.mark.parametrize("fault", ["lacks the columns sos_agency_code", "sos_agency_code is bigint"])
+def test_one_bad_file_among_many_stops_a_job_before_it_writes(spark, tmp_path, bad_file, fault):
+    source, folder = write_tables(tmp_path / "in"), tmp_path / "in" / "online_daily.parquet"
+    folder.unlink()
+    folder.mkdir()
+    good = arrow_table("online_daily", [sale()])
+    for number in range(3):
+        pq.write_table(good, folder / f"part {number}.parquet")
+    assert column(jobs.monthly_sales_report(spark, source), "app_amt") == [300]
+
+    bad = good.drop_columns("sos_agency_code")
+    if "bigint" in fault:
+        bad = bad.append_column("sos_agency_code", pa.array([1]))
+    pq.write_table(bad, folder / bad_file)
+    with pytest.raises(SchemaError, match=f"{bad_file[2:]}.* {fault}"):
+        jobs.monthly_sales_report(spark, source, output_dir=tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_files_are_checked_on_a_store_that_only_spark_reaches(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.warehouse.link./in"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder, tables = tmp_path / "districts.parquet", ParquetTables("viewfs://warehouse/in")
+    folder.mkdir()
+    good = arrow_table("districts", [{"district_code": "01110"}])
+    for name in "ab":
+        pq.write_table(good, folder / f"{name}.parquet")
+    assert tables.read(spark, "districts").count() == 2
+
+    pq.write_table(good.drop_columns("sido_nm"), folder / "c.parquet")
+    with pytest.raises(Exception, match="c.parquet lacks the column sido_nm"):
+        tables.read(spark, "districts")
+
+
 def test_sales_partitioned_by_day_are_read_as_text_and_pruned(spark, tmp_path):
     rows = table(spark, "cash_daily", [sale("20201105"), sale("20201205")])
     with_zone = rows.withColumn("load_dtm", F.col("load_dtm").cast("timestamp"))
@@ -68,6 +105,45 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(found.collect(), [[text or None for text in row] for row in rows])
 
 
+def write_extract(path, rows, line_end="\n", encoding="utf-8", quoting=csv.QUOTE_MINIMAL):
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, lineterminator=line_end, quoting=quoting).writerows(rows)
+
+
+@pytest.mark.parametrize("names", [[" a ", '"b",\\', "c\r"], ["d\ne", "f\r\ng", "h\r", "\n"]])
+def test_line_ends_marks_and_column_order_may_differ_from_file_to_file(spark, tmp_path, names):
+    rows = [("reg_no", "shop_nm"), *(("007", name) for name in names)]
+    write_extract(tmp_path / "unix.csv", rows)
+    write_extract(tmp_path / "unix [marked].csv", rows, encoding="utf-8-sig")
+    write_extract(tmp_path / "windows 100%.txt", [row[::-1] for row in rows], "\r\n")
+    write_extract(tmp_path / "윈도우.csv", rows, "\r\n", "utf-8-sig", csv.QUOTE_ALL)
+    found = csv_files.read_csv_as_text(spark, str(tmp_path), columns=rows[0])
+    assert_same_rows(found.collect(), rows[1:] * 4)
+
+    write_extract(tmp_path / "short.csv", [row[:1] for row in rows])
+    with pytest.raises(SchemaError, match="short.csv lacks the columns shop_nm"):
+        csv_files.read_csv_as_text(spark, str(tmp_path))
+
+
+def test_one_large_extract_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
+    rows = [(f"{number:010d}", f"1,{number}") for number in range(3000)]
+    write_extract(tmp_path / "large.csv", [("reg_no", "sum_amt"), *rows], "\r\n", "utf-8-sig")
+    found = csv_files.read_csv_as_text(spark, f"{tmp_path}/large.csv")
+    assert found.rdd.getNumPartitions() > 5 and sorted(found.collect()) == rows
+
+
+def test_the_command_line_takes_windows_extracts_under_the_senders_names(spark, tmp_path):
+    extract = [["레코드 수", *PROFILE.names], [1, "0012", *[""] * 39, 4321]]
+    write_extract(tmp_path / "가맹점 profiles.txt", extract, "\r\n", "utf-8-sig")
+    files = {"folder": str(tmp_path), "table_names": {"profile_score": "가맹점 profiles.txt"}}
+    (tmp_path / "files.json").write_text(json.dumps(files))
+    options = ["--csv-files", f"{tmp_path}/files.json", "--save-to", f"{tmp_path}/preview"]
+    cli.main(["profile-preview", *options])
+    found = read_published(spark, f"{tmp_path}/preview").select("reg_no", "wk2_cnt_diff")
+    assert found.collect() == [("0012", 4321)]
+
+
 def test_inference_types_numbers_at_the_cost_of_leading_zeros(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text("reg_no,평균,name\n0012,1.5,a\n0034,,b\n", encoding="utf-8")
@@ -122,6 +198,19 @@ def test_every_export_line_is_a_header_accepted_or_quarantined(spark, awkward, t
     assert {row.reason for row in rejected} == reasons
 
 
+@pytest.mark.parametrize("job", [jobs.profile_export_load, jobs.sales_exclusion_audit])
+def test_jobs_with_two_outputs_do_not_read_their_input_for_each(spark, awkward, monkeypatch, job):
+    outputs = []
+
+    def keep(rows, path):
+        outputs.append(rows)
+        return rows
+
+    monkeypatch.setattr(f"{job.__module__}.publish", keep)
+    outputs.append(job(spark, awkward))
+    assert len(outputs) > 1 and not any(rows.inputFiles() for rows in outputs)
+
+
 def test_exports_load_from_files(spark, awkward, tmp_path):
     export = tmp_path / "export.csv"
     lines = [["레코드 수", *PROFILE.names], ["1", '"0012"', "007", "1.50", *[""] * 38], ["cut"]]
@@ -157,6 +246,39 @@ def test_the_old_database_table_stays_if_the_new_one_fails(spark, bad_value):
     assert [name for name, kind in tables.collect() if kind == "T"] == ["REPORT"]
 
 
+def test_the_old_table_survives_a_failed_rename_where_each_statement_commits(spark, monkeypatch):
+    database, execute = Database.embedded(spark), Database.execute
+    database.replace_table(spark.range(3), "report")
+
+    def commit_each(self, spark, *statements):
+        for sql in statements:
+            if sql.endswith(" TO report") and "_old" not in sql:
+                raise OSError("the connection was lost")
+            execute(self, spark, sql)
+
+    monkeypatch.setattr(Database, "execute", commit_each)
+    with pytest.raises(OSError, match="connection was lost"):
+        database.replace_table(spark.range(5), "report")
+    assert database.count_rows(spark, "report") == 3
+
+
+def test_a_table_that_cannot_be_queried_is_not_taken_for_missing(spark):
+    database = Database.embedded(spark)
+    assert not database.has_table(spark, "absent") and not database.has_table(spark, "far.away")
+    with pytest.raises(Exception, match="Syntax error"):
+        database.has_table(spark, "select")
+
+
+def test_the_database_filters_sales_by_date_but_not_by_agency(spark, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "999"})
+    database = Database.embedded(spark)
+    database.replace_table(table(spark, "cash_daily", []), "cash_daily")
+    rows = sales.align_channel(database.read(spark, "cash_daily"), "cash")
+    sales.in_months(sales.keep_valid(rows), ["202011"]).explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].partition("ReadSchema")[0]
+    assert "StartsWith(scs_xmit_date" in pushed and "StartsWith(scs_agency_code" not in pushed
+
+
 def test_a_load_with_doubled_rows_is_started_over(spark, monkeypatch):
     database, count_rows = Database.embedded(spark), Database.count_rows
 

@@ -1,14 +1,16 @@
-"""Stored tables change entirely or not at all, and take each delivery once."""
+"""Stored tables change entirely or not at all, and any Parquet reader can use a published one."""
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillwatch.session import small_table
-from tillwatch.sources.files import CommitLog
-from tillwatch.sources.stored_table import Delivery, StoredTable, publish, read_published
+from tillwatch.sources.files import CommitLog, Folder
+from tillwatch.sources.stored_table import MonthlyTable, publish, read_published
+from tillwatch.sources.upsert_table import UpsertTable
 
 
 @pytest.fixture
@@ -18,17 +20,17 @@ def path(tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *items: small_table(spark, items, "month string, key string, n long")
+    return lambda *items: small_table(spark, items, "xmit_month string, key string, n long")
 
 
 def add_up(rows):
-    return rows.groupBy("month", "key").agg(F.sum("n").alias("n"))
+    return rows.groupBy("xmit_month", "key").agg(F.sum("n").alias("n"))
 
 
 def test_publishing_replaces_all_rows_and_keeps_partition_values_as_text(spark, rows, path):
-    publish(rows(("000901", "a", 1)), path, partition_by="month")
+    publish(rows(("000901", "a", 1)), path, partition_by="xmit_month")
     latest = [("001001", "b", 2), ("001001", "b", 2), (None, None, 3)]
-    publish(rows(*latest), path, partition_by="month")
+    publish(rows(*latest), path, partition_by="xmit_month")
     assert_same_rows(read_published(spark, path).collect(), latest)
 
 
@@ -36,43 +38,61 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, path):
     publish(rows(("202001", "a", 1)), path)
     with pytest.raises(Exception, match="midway"):
         publish(spark.range(99).select(F.assert_true(F.col("id") < 90, "midway").cast("int")), path)
-    assert read_published(spark, path).collect() == [("202001", "a", 1)]
+    assert spark.read.parquet(path).collect() == [("202001", "a", 1)]
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(rows, path):
-    earlier = publish(rows(("202001", "a", 1)), path)
-    publish(rows(), path)
-    assert earlier.count() == 1
+@pytest.mark.parametrize("partition_by", [None, "xmit_month"])
+def test_other_readers_see_exactly_the_latest_version(spark, rows, path, partition_by):
+    for version in ([("202001", "a", 1)], [("202002", "b", 2)] * 2, []):
+        publish(rows(*version), path, partition_by)
+        expected = [row[1:] for row in version]
+        assert spark.read.parquet(path).select("key", "n").collect() == expected
+        assert duckdb.sql(f"SELECT key, n FROM '{path}/**/*.parquet'").fetchall() == expected
+    replaced = Path(path).with_name("_a table.work") / "replaced"
+    assert duckdb.sql(f"SELECT sum(n) FROM '{replaced}/**/*.parquet'").fetchall() == [(5,)]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_change(spark, rows, path):
-    table = StoredTable(spark, path, partition_by="month")
-    table.merge(rows(("202001", "a", 1), ("202002", None, 1), ("202002", "b", 1)), add_up)
-    january = table.live_folders(["202001"])
-    table.merge(rows(("202002", None, 5), ("202003", "c", 7)), add_up)
+def test_the_old_version_comes_back_if_the_new_one_cannot_be_moved_in(spark, rows, path, monkeypatch):
+    move = Folder.move
 
-    assert table.live_folders(["202001"]) == january
-    expected = [("202001", "a", 1), ("202002", None, 6), ("202002", "b", 1), ("202003", "c", 7)]
-    assert_same_rows(table.read().collect(), expected)
+    def failing_move(self, old, new):
+        if "staged" in old:
+            raise OSError("the store is busy")
+        move(self, old, new)
+
+    publish(rows(("202001", "a", 1)), path)
+    monkeypatch.setattr(Folder, "move", failing_move)
+    with pytest.raises(OSError, match="busy"):
+        publish(rows(), path)
+    assert spark.read.parquet(path).collect() == [("202001", "a", 1)]
 
 
-def test_a_delivery_is_taken_once_even_by_a_later_run(spark, rows, path):
-    for feed, position in [("a", 0), ("a", 0), ("a", 1), ("a", 0), ("b", 0)]:
-        StoredTable(spark, path).merge(rows(("202001", "k", 1)), add_up, Delivery(feed, position))
-    assert read_published(spark, path).collect() == [("202001", "k", 3)]
+def test_replacing_some_months_leaves_the_others_and_records_empty_ones(spark, rows, path):
+    table = MonthlyTable(spark, path)
+    table.replace(rows(("202001", "a", 1), ("202002", "b", 1)), {"202001": {}, "202002": {}})
+    january = sorted(Path(path, "xmit_month=202001").iterdir())
+    table.replace(rows(("202003", "c", 7)), {"202002": {"why": "empty"}, "202003": {}})
 
+    assert sorted(Path(path, "xmit_month=202001").iterdir()) == january
+    assert table.notes() == {"202001": {}, "202002": {"why": "empty"}, "202003": {}}
+    assert sorted(table.read().collect()) == [("202001", "a", 1), ("202003", "c", 7)]
+    assert spark.read.parquet(path).count() == 2
 
-def test_an_empty_partition_is_recorded_as_complete(spark, rows, path):
-    StoredTable(spark, path, "month").replace(rows(("202001", "a", 1)), ["202001", "202002"])
-    assert StoredTable(spark, path).partitions() == {"202001", "202002"}
 
+def test_upserts_are_compacted_without_loss_even_after_a_stop(spark, rows, path, monkeypatch):
+    monkeypatch.setattr("tillwatch.sources.upsert_table.FOLDERS_PER_COMPACTION", 3)
+    table = UpsertTable(spark, path, add_up)
+    for number in range(11):
+        batch = rows(("202001", None, 1), ("202001", str(number % 2), 10))
+        with monkeypatch.context() as patch:
+            if number == 2:
+                # As if stopped after the compaction, before its inputs are set aside.
+                patch.setattr("tillwatch.sources.stored_table.TableFolder.retire", lambda *_: None)
+            table.add(batch, {"number": number})
 
-def test_the_second_of_two_writers_fails(spark, rows, path):
-    first, second = StoredTable(spark, path), StoredTable(spark, path)
-    first.append(rows(("202001", "a", 1)))
-    with pytest.raises(FileExistsError):
-        second.append(rows(("202001", "b", 1)))
-    assert read_published(spark, path).collect() == [("202001", "a", 1)]
+    assert (table.batches(), table.notes()) == (11, {"number": 10})
+    assert dict(table.read().select("key", "n").collect()) == {None: 11, "0": 60, "1": 50}
+    assert table.changes().count() == 3 + 2 + 2
 
 
 def test_reading_a_table_that_was_never_stored_fails(spark, path):
@@ -80,12 +100,12 @@ def test_reading_a_table_that_was_never_stored_fails(spark, path):
         read_published(spark, path)
 
 
-def test_other_files_in_the_folder_are_left_alone(rows, path):
+def test_a_folder_that_is_not_a_table_is_refused_and_left_alone(rows, path):
     bystander = Path(path, "notes.txt")
     bystander.parent.mkdir()
     bystander.write_text("keep")
-    publish(rows(), path)
-    publish(rows(), path)
+    with pytest.raises(FileExistsError, match="not a published table"):
+        publish(rows(), path)
     assert bystander.read_text() == "keep"
 
 
@@ -94,3 +114,5 @@ def test_the_log_finds_its_last_record(spark, path):
     for number in range(10):
         log.add(number, {"name": f"기록 {number}"})
         assert log.latest() == (number + 1, {"name": f"기록 {number}"})
+    with pytest.raises(FileExistsError, match="another writer"):
+        log.add(9, {})

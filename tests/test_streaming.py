@@ -1,19 +1,22 @@
 """Streams lose and double nothing across batches, restarts and crashes."""
 
+import os
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table, sale, write_tables
 from tests.comparison import assert_same_rows
+from tests.test_batch_jobs import rows_written
 from tillwatch import jobs, streaming
 from tillwatch.models.forest import ForestSettings
-from tillwatch.sources.files import CommitLog
 from tillwatch.sources.schemas import SCHEMAS
-from tillwatch.sources.stored_table import read_published
+from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.feeds import Landing
+from tillwatch.streaming.sales import unseen_sales
 
 
 class Feed:
@@ -35,7 +38,7 @@ class Feed:
         landing = Landing(str(self.folder), files_per_batch=1)
         start(self.spark, landing, self.table_dir, **arguments).awaitTermination()
 
-    def rows(self, read=read_published):
+    def rows(self, read):
         return read(self.spark, self.table_dir).collect()
 
 
@@ -47,7 +50,7 @@ def feed(spark, tmp_path):
 @pytest.fixture(params=["before the table commits", "after the table commits"])
 def crash_and_restart(request, feed, monkeypatch):
     """Runs a stream whose next batch crashes before Spark can record it, then runs it again."""
-    add = CommitLog.add
+    add = UpsertTable.add
 
     def crashing_add(*arguments):
         if request.param.startswith("after"):
@@ -56,7 +59,7 @@ def crash_and_restart(request, feed, monkeypatch):
 
     def run(start, **arguments):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-            patch.setattr(CommitLog, "add", crashing_add)
+            patch.setattr(UpsertTable, "add", crashing_add)
             feed.run(start, **arguments)
         feed.run(start, **arguments)
 
@@ -65,7 +68,7 @@ def crash_and_restart(request, feed, monkeypatch):
 
 def test_a_table_can_be_read_before_anything_has_arrived(feed):
     feed.run(streaming.start_monthly_totals)
-    assert feed.rows() == []
+    assert feed.rows(streaming.read_monthly_totals) == []
 
 
 def test_monthly_totals_take_in_rows_that_are_a_year_late(feed, crash_and_restart):
@@ -73,7 +76,8 @@ def test_monthly_totals_take_in_rows_that_are_a_year_late(feed, crash_and_restar
     feed.run(streaming.start_monthly_totals)
     feed.deliver(cash_daily=[sale("20191206", "a"), sale("2020-11", "a"), sale(amount=1004)])
     crash_and_restart(streaming.start_monthly_totals)
-    assert_same_rows(feed.rows(), [("201912", "a", 2, 2, 200), ("202011", None, 1, 1, None)])
+    expected = [("201912", "a", 2, 2, 200), ("202011", None, 1, 1, None)]
+    assert_same_rows(feed.rows(streaming.read_monthly_totals), expected)
 
 
 def test_district_totals_use_each_merchants_latest_entry(feed, crash_and_restart, tmp_path):
@@ -91,7 +95,7 @@ def test_district_totals_use_each_merchants_latest_entry(feed, crash_and_restart
 
     day = date(2020, 11, 5)
     expected = [(day, "21110", "동쪽", "가구", 2, 100, 7), (day, None, None, None, 1, 200, 0)]
-    assert_same_rows(feed.rows(), expected)
+    assert_same_rows(feed.rows(streaming.read_district_daily_sales), expected)
 
 
 def test_repeats_are_recognised_after_a_restart(feed, crash_and_restart):
@@ -142,7 +146,10 @@ def test_a_late_score_never_replaces_a_newer_months(feed, crash_and_restart):
     ]
 
 
-def test_streamed_profiles_get_the_scores_of_the_batch(spark, feed, awkward, tmp_path):
+@pytest.mark.parametrize(
+    "unwritten", [["_progress/commits"], ["_progress/commits", "_spark_metadata"]], ids=len
+)
+def test_streamed_profiles_get_the_scores_of_the_batch(spark, feed, awkward, tmp_path, unwritten):
     model_dir = f"{tmp_path}/model"
     jobs.refit_model(spark, awkward, model_dir, ForestSettings(trees=10, max_depth=4))
     profiles = pq.read_table(f"{awkward}/profile_score.parquet").to_pylist()
@@ -151,5 +158,64 @@ def test_streamed_profiles_get_the_scores_of_the_batch(spark, feed, awkward, tmp
             feed.deliver(profile_score=rows)
         feed.run(streaming.start_profile_scoring, source=awkward, model_dir=model_dir)
 
+    # The last batch as a crash would leave it: its rows are written, but these records are not.
+    for log in unwritten:
+        for record in Path(feed.table_dir, log).glob("*2*"):
+            record.unlink()
+    feed.run(streaming.start_profile_scoring, source=awkward, model_dir=model_dir)
+
     batch = jobs.score_merchants(spark, awkward, model_dir, tmp_path).drop("predicted")
     assert sorted(feed.rows(streaming.read_profile_scores)) == sorted(batch.collect())
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        streaming.start_distinct_sales,
+        streaming.start_merchant_activity,
+        streaming.start_monthly_totals,
+        streaming.start_risk_register,
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row(feed, start):
+    def deliver(numbers, day):
+        score = {"model_id": "prod", "xmit_month": "202010", "result": 0.5}
+        feed.deliver(
+            online_daily=[sale(day, str(n)) for n in numbers],
+            score_log=[score | {"score_id": int(day) + n, "reg_no": str(n)} for n in numbers],
+        )
+        return rows_written(feed.table_dir, lambda: feed.run(start))
+
+    assert [deliver(range(2000), "20201105"), deliver([7], "20201106")] == [2000, 1]
+
+
+def test_only_the_stored_rows_that_a_small_batch_repeats_are_shuffled(spark, feed, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.maxMetadataStringLength": "999"})
+    feed.deliver(online_daily=[sale(f"202011{1 + n % 30:02d}", str(n)) for n in range(3000)])
+    feed.run(streaming.start_distinct_sales)
+    stored = UpsertTable(spark, feed.table_dir, None).changes()
+    batch = spark.createDataFrame(stored.where("reg_no = '4'").toArrow())
+
+    unseen = unseen_sales(stored, batch)
+    unseen.explain()
+    below_last_shuffle = capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in below_last_shuffle and "EqualTo(sale_date,2020-11-05)" in below_last_shuffle
+    assert unseen.collect() == []
+
+
+def test_a_later_file_without_a_column_fails_its_batch(feed):
+    feed.deliver(online_daily=[sale()])
+    feed.run(streaming.start_monthly_totals)
+    short = arrow_table("online_daily", [sale()]).drop_columns("sos_agency_code")
+    pq.write_table(short, feed.folder / "online_daily" / "short.parquet")
+    with pytest.raises(Exception, match="short.parquet lacks the column sos_agency_code"):
+        feed.run(streaming.start_monthly_totals)
+    assert [row.n for row in feed.rows(streaming.read_monthly_totals)] == [1]
+
+
+def test_no_file_is_too_old(feed):
+    for name, moment in (("0.parquet", None), ("1.parquet", (1, 1))):
+        feed.deliver(online_daily=[sale()])
+        os.utime(feed.folder / "online_daily" / name, moment)
+        feed.run(streaming.start_monthly_totals)
+    assert [row.n for row in feed.rows(streaming.read_monthly_totals)] == [2]

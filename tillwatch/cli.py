@@ -62,6 +62,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--tables", dest=name, metavar="DIR", help="folder of Parquet tables")
         source.add_argument("--csv", dest=name, metavar="DIR", type=CsvTables, help="or of CSV")
+        source.add_argument(
+            "--csv-files", dest=name, metavar="FILE", type=csv_file_list, help="or CSV by any names"
+        )
         source.add_argument(
             "--from-database", dest=name, metavar="FILE", type=database_file, help="or a database"
         )
@@ -92,8 +95,17 @@ def day(text: str) -> str:
 
 def database_file(path: str) -> Database:
     """Connection settings come from a JSON file, so that no password shows in a process list."""
+    return Database(**_settings(path))
+
+
+def csv_file_list(path: str) -> CsvTables:
+    """CSV tables by a JSON file with their ``folder`` and the sender's ``table_names``."""
+    return CsvTables(**_settings(path))
+
+
+def _settings(path: str) -> dict:
     try:
-        return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+        return json.loads(Path(path).read_text(encoding="utf-8"))
     except OSError as error:
         raise argparse.ArgumentTypeError(error) from error
 

@@ -57,3 +57,10 @@ def row_stddev(values: Sequence[Column]) -> Column:
         return F.sqrt(squares / (count - 1))
 
     return F.when(count > 1, F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x, deviation))
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """An aggregate that changes with any change to a group's rows, but not with their order."""
+    # The hash skips nulls. Its top 24 bits are added up, so that repeated rows do not cancel out.
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 40)))

@@ -12,8 +12,10 @@ from tillwatch.jobs.evaluation import (
     split_stability_check,
 )
 from tillwatch.jobs.merchants import active_merchants_from_csv, merchant_master_upsert
-from tillwatch.jobs.profiles import profile_export_load, profile_validation
+from tillwatch.jobs.profiles import csv_extract_intake, profile_export_load, profile_validation
+from tillwatch.jobs.promotion import model_promotion_job, restore_previous_model
 from tillwatch.jobs.rehearsals import (
+    challenge_earlier_model,
     publish_successive_reports,
     save_and_reload_model,
     stop_and_resume_backfill,
@@ -37,12 +39,15 @@ __all__ = [
     "active_merchants_from_csv",
     "backfill_reports",
     "boosted_challenger",
+    "challenge_earlier_model",
     "clean_channel_sales",
+    "csv_extract_intake",
     "dated_metrics_export",
     "grade_distribution_job",
     "holdout_baseline",
     "late_sales_upsert",
     "merchant_master_upsert",
+    "model_promotion_job",
     "model_selection_job",
     "monthly_sales_report",
     "monthly_scoring_job",
@@ -52,6 +57,7 @@ __all__ = [
     "publish_report_to_database",
     "publish_successive_reports",
     "refit_model",
+    "restore_previous_model",
     "sales_exclusion_audit",
     "save_and_reload_model",
     "score_merchants",

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import format_date
+from tillwatch.functions.numbers import fingerprint
 from tillwatch.operators import merchants
-from tillwatch.operators.columns import keep_columns
 from tillwatch.plans.inputs import Inputs, Source
 from tillwatch.session import new_run_folder
 from tillwatch.sources.csv_files import read_csv_as_text
-from tillwatch.sources.stored_table import Delivery, StoredTable, publish
-
-_CLOSED_MONTHS = "closed months of arrival"
+from tillwatch.sources.stored_table import publish
+from tillwatch.sources.upsert_table import UpsertTable
 
 
 def active_merchants_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The active entries of a register that was delivered as CSV, with every column as text."""
     columns = ["change_id", "reg_no", "dbr_new_svr_code", "h_code", "shop_nm"]
-    register = keep_columns(read_csv_as_text(spark, path), [*columns, "dbr_cflag"])
+    register = read_csv_as_text(spark, path, columns=[*columns, "dbr_cflag"])
     return register.where(merchants.is_active()).select(*columns)
 
 
@@ -29,29 +28,28 @@ def merchant_master_upsert(
     """Keep ``merchant_master`` at one current row per merchant, merging arrivals month by month.
 
     The entry with the greatest ``change_id`` wins whenever it arrives, so merging a month twice
-    changes nothing. A later run resumes with the last month merged, which may have grown since.
-    Entries without a key are stored as ``keyless_entries``.
+    changes nothing. A later run merges the months whose entries differ from those it has taken.
+    The table keeps codes, and their names are those of the day it is read. Entries without a key
+    are stored as ``keyless_entries``.
     """
     inputs = Inputs(spark, source)
     register = inputs.table("merchants")
     output_dir = output_dir or new_run_folder(spark, "merchant_master")
     publish(register.where(F.col("reg_no").isNull()), f"{output_dir}/keyless_entries")
 
-    master = StoredTable(spark, f"{output_dir}/merchant_master")
-    entries = (
-        register.withColumn("load_month", format_date(F.col("load_dtm")).substr(1, 6))
-        .where(F.col("reg_no").isNotNull())
-        .where(F.col("load_month") > f"{master.position(_CLOSED_MONTHS) or 0:06d}")
-        .transform(inputs.with_current_category)
-        .transform(merchants.with_district, inputs.table("districts"))
-        .select(*merchants.MASTER_COLUMNS, "load_month")
-    )
-    master.create_if_missing(entries.drop("load_month").schema)
-    # Sorted into months in one pass, so that the register is not scanned again for each of them.
-    arrivals = StoredTable(spark, new_run_folder(spark, "arrivals"), partition_by="load_month")
-    arrivals.replace(entries)
-    months = sorted(arrivals.partitions())
-    for month in months:
-        closed = Delivery(_CLOSED_MONTHS, int(month)) if month < months[-1] else None
-        master.merge(arrivals.read([month]).drop("load_month"), merchants.latest_entries, closed)
-    return master.read()
+    master = UpsertTable(spark, f"{output_dir}/merchant_master", merchants.latest_entries)
+    load_month = format_date(F.col("load_dtm")).substr(1, 6).alias("load_month")
+    entries = register.dropna(subset="reg_no").select(*merchants.ENTRY_COLUMNS, load_month)
+    master.declare(entries.drop("load_month").schema)
+
+    taken = master.notes()
+    arrived = entries.groupBy("load_month").agg(fingerprint(*merchants.ENTRY_COLUMNS)).collect()
+    if pending := {month: mark for month, mark in sorted(arrived) if taken.get(month) != mark}:
+        # Sorted into months in one pass, so that the register is not scanned again for each of them.
+        due = entries.where(F.col("load_month").isin(*pending))
+        by_month = publish(due, new_run_folder(spark, "arrivals"), partition_by="load_month")
+        for month, mark in pending.items():
+            arrivals = by_month.where(F.col("load_month") == month).drop("load_month")
+            taken[month] = mark
+            master.add(merchants.latest_entries(arrivals), taken)
+    return inputs.current_merchants(master.changes())

@@ -7,10 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import quality
+from tillwatch.operators import merchants, quality
+from tillwatch.operators.skew import fan_out_join
 from tillwatch.plans.inputs import Inputs, Source
-from tillwatch.session import new_run_folder, side_by_side
+from tillwatch.session import checkpoint, new_run_folder, side_by_side
 from tillwatch.sources import profile_export
+from tillwatch.sources.csv_files import read_csv_table
 from tillwatch.sources.stored_table import publish
 
 
@@ -22,12 +24,27 @@ def profile_export_load(
     Every line that is neither a header nor accepted goes to ``quarantined_lines`` with its reason.
     The lines come from the source's ``profile_export`` table, or from ``files`` if that is given.
     """
-    records = profile_export.check_records(Inputs(spark, source).export_lines(files))
+    records = checkpoint(profile_export.check_records(Inputs(spark, source).export_lines(files)))
     output_dir = output_dir or new_run_folder(spark, "profile_export")
     publish(profile_export.rejected_lines(records), f"{output_dir}/quarantined_lines")
     return publish(profile_export.accepted_profiles(records), f"{output_dir}/exported_profiles")
 
 
+def csv_extract_intake(spark: SparkSession, profiles: str, register: str, codes: str) -> DataFrame:
+    """Combine a sender's CSV extracts of the labelled profiles, the register and the code table.
+
+    Each argument is a file or folder of any name, with Unix or Windows line ends. A profile appears
+    once for each register entry of its merchant and each code row of that entry, or once with
+    nulls. Categories are not recoded, and columns that are not needed are dropped.
+    """
+    entry_columns = ["reg_no", "change_id", "shop_nm", "dbr_new_svr_code"]
+    entries = read_csv_table(spark, register, "merchants", entry_columns)
+    names = read_csv_table(spark, codes, "category_codes", ["map_cd", "map_gubun", "cd_lv2_nm"])
+    listed = merchants.with_listed_category(entries, merchants.business_codes(names))
+    labelled = read_csv_table(spark, profiles, "profile_train")
+    return fan_out_join(labelled, listed.drop("dbr_new_svr_code"), ["reg_no"])
+
+
 def profile_validation(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

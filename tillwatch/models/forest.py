@@ -84,14 +84,17 @@ class ChurnModel:
         shares = zip(self.encoder.features, self.forest.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda pair: (-pair[1], pair[0]))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the model at ``path``. The earlier one stays current until this is complete."""
+    def save(self, spark: SparkSession, path: str, run_date: str | None = None) -> None:
+        """Make this the model at ``path``. The earlier one stays current until this is complete.
+
+        ``run_date`` names the retraining run that has promoted it, if one has.
+        """
         commits = CommitLog(spark, path)
         version, _ = commits.latest()
         folder = f"forest-{version + 1:06d}-{uuid.uuid4().hex}"
         self.forest.save(f"{path}/{folder}")
         encoding = {"features": self.encoder.features, "categories": self.encoder.categories}
-        commits.add(version, {"forest": folder, **encoding})
+        commits.add(version, {"forest": folder, "run_date": run_date, **encoding})
         _log.info("saved version %d of the model at %s", version + 1, path)
 
     @classmethod

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import lookup_join
-
 # The code group of business categories, the status of active merchants, and how many leading
 # characters of an area code name the district.
 BUSINESS_GROUP = "V"
@@ -22,6 +20,7 @@ DISTRICT_LENGTH = 5
 
 PLACE_COLUMNS = ("district_code", "sido_nm", "gungu_nm")
 DIRECTORY_COLUMNS = ("change_id", "reg_no", "dbr_cflag", "map_cd", "cd_lv2_nm", *PLACE_COLUMNS)
+ENTRY_COLUMNS = ("reg_no", "change_id", "dbr_cflag", "dbr_new_svr_code", "h_code")
 MASTER_COLUMNS = ("reg_no", "change_id", "dbr_cflag", "cd_lv2_nm", *PLACE_COLUMNS)
 NO_CATEGORY_CODE = -1
 
@@ -100,9 +99,8 @@ def current_merchants(
     register: DataFrame, codes: DataFrame, recodes: DataFrame, districts: DataFrame
 ) -> DataFrame:
     """One row per merchant, from its latest entry and the latest name of that entry's code."""
-    entries = register.select("reg_no", "change_id", "dbr_cflag", "dbr_new_svr_code", "h_code")
-    described = directory(latest_entries(entries), latest_code_names(codes), recodes, districts)
-    return described.select(*MASTER_COLUMNS)
+    latest = latest_entries(register.select(*ENTRY_COLUMNS))
+    return directory(latest, latest_code_names(codes), recodes, districts).select(*MASTER_COLUMNS)
 
 
 def current_districts(register: DataFrame) -> DataFrame:
@@ -128,7 +126,8 @@ def number_categories(entries: DataFrame) -> DataFrame:
 def with_category_code(entries: DataFrame) -> DataFrame:
     """Add the ``category_code`` of :func:`number_categories`; -1 without a category."""
     code = F.coalesce("category_code", F.lit(NO_CATEGORY_CODE)).alias("category_code")
-    numbered = lookup_join(entries, number_categories(entries), ["cd_lv2_nm"])
+    # The code table bounds the number of categories.
+    numbered = entries.join(F.broadcast(number_categories(entries)), "cd_lv2_nm", "left")
     return numbered.select(*entries.columns, code)
 
 

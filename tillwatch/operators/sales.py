@@ -153,17 +153,28 @@ def with_outcome(sales: DataFrame) -> DataFrame:
     return with_month(sales).withColumn("outcome", outcome.otherwise(KEPT))
 
 
-def outcome_totals(outcomes: DataFrame) -> DataFrame:
+def tally_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The kept rows as totals per day of arrival, and each other row whole, as ``dropped``."""
+    dropped = F.when(F.col("outcome") != KEPT, F.struct(outcomes.columns)).alias("dropped")
+    load_day = F.col("load_dtm").cast("date").alias("load_day")
+    return outcomes.groupBy("channel", "xmit_month", "outcome", load_day, dropped).agg(
+        F.count("*").alias("n"), F.sum("app_amt").alias("app_amt")
+    )
+
+
+def dropped_rows(tally: DataFrame) -> DataFrame:
+    """The rows that :func:`tally_outcomes` has set aside, as often as they came, with ``reason``."""
+    copies = tally.dropna(subset="dropped").select("dropped", F.explode(F.sequence(F.lit(1), "n")))
+    return copies.select("dropped.*").withColumnRenamed("outcome", "reason")
+
+
+def outcome_totals(tally: DataFrame) -> DataFrame:
     """Rows and amount per channel, month and outcome, and how many rows missed their batch.
 
     A month's batch runs on the first day of the next month.
     """
     batch_day = F.add_months(month_start(F.col("xmit_month")), 1)
-    groups = ("channel", "xmit_month", "outcome")
-    per_load_day = outcomes.groupBy(*groups, F.col("load_dtm").cast("date").alias("load_day")).agg(
-        F.count("*").alias("n"), F.sum("app_amt").alias("app_amt")
-    )
-    return per_load_day.groupBy(*groups).agg(
+    return tally.groupBy("channel", "xmit_month", "outcome").agg(
         F.sum("n").alias("n"),
         F.sum("app_amt").alias("app_amt"),
         F.sum(F.when(F.col("load_day") > batch_day, F.col("n")).otherwise(0)).alias("late_rows"),

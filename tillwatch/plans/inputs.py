@@ -72,9 +72,14 @@ class Inputs:
         """Every register entry with its recoded category and its district."""
         return merchants.directory(*self._register_and_codes(), self.table("districts"))
 
-    def current_merchants(self) -> DataFrame:
-        """One row per merchant with the category and district of its latest entry."""
-        return merchants.current_merchants(*self._register_and_codes(), self.table("districts"))
+    def current_merchants(self, entries: DataFrame | None = None) -> DataFrame:
+        """One row per merchant with the category and district of its latest entry.
+
+        The entries are those of the register, unless others are given.
+        """
+        register, *codes = self._register_and_codes()
+        entries = register if entries is None else entries
+        return merchants.current_merchants(entries, *codes, self.table("districts"))
 
     def export_lines(self, files: str | None = None) -> DataFrame:
         """The raw lines of the profile export: from its table, or from CSV ``files`` if given."""

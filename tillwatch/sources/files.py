@@ -1,10 +1,11 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Folders and small metadata files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,57 +15,57 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._root = self._hadoop.Path(self.path)
-        self._fs = self._root.getFileSystem(settings)
+        self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        self._root = self._fs.makeQualified(self._hadoop_path(self.path))
 
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
-        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+        return self._root.toUri().toASCIIString()
 
-    def exists(self, name: str) -> bool:
+    def own_name(self) -> str:
+        """The last part of the folder's path."""
+        return self._root.getName()
+
+    def path_of(self, name: str) -> str:
+        """The full path for a relative name, which may start with ``..``."""
+        return self._child(name).toString()
+
+    def exists(self, name: str = ".") -> bool:
         """Whether a file or folder of that relative name is there."""
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names of the entries of a subfolder, sorted."""
-        entries = self._fs.listStatus(self._child(subfolder))
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names of the entries of a subfolder, sorted; none if it is not there."""
+        entries = self._fs.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def any_data_file(self) -> str | None:
-        """The path of one file that Spark would read as data, found without listing the rest."""
-        if not self._fs.exists(self._root):
-            raise FileNotFoundError(f"there is nothing at {self.path}")
-        root = self._fs.makeQualified(self._root).toString()
-        files = self._fs.listFiles(self._root, True)
-        while files.hasNext():
-            path = files.next().getPath().toString()
-            if not re.search("/[._]", path.removeprefix(root)):
-                return path
-        return None
-
-    def read_text(self, name: str) -> str:
-        """The content of a UTF-8 file."""
+    def move(self, old: str, new: str) -> None:
+        """Rename a file or folder; raises if the new name is taken."""
+        target = self._child(new)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
+            raise FileExistsError(f"another writer has created {target.toString()}")
+
+    def read_json(self, name: str):
+        """The content of a JSON file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all; raises if it exists already."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_json(self, name: str, content) -> None:
+        """Create a JSON file, and the folders above it; raises if it exists already."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"another writer has created {self.path}/{name}")
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._root, name)
+        return self._hadoop_path(self._root, name)
 
 
 class CommitLog:
@@ -73,24 +74,30 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, f"{path}/_commits")
 
+    def records(self) -> list[dict]:
+        """All records, oldest first."""
+        return [self._folder.read_json(name) for name in self._names()]
+
     def latest(self) -> tuple[int, dict | None]:
         """The number of the last record and its content; ``(0, None)`` before the first."""
-        # Records are numbered without gaps, so a search by halves replaces a long listing.
-        found, missing = 0, 1
-        while self._folder.exists(self._name(missing)):
-            found, missing = missing, missing * 2
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            if self._folder.exists(self._name(middle)):
-                found = middle
-            else:
-                missing = middle
-        return found, json.loads(self._folder.read_text(self._name(found))) if found else None
+        names = self._names()
+        return len(names), self._folder.read_json(names[-1]) if names else None
 
     def add(self, after: int, record: dict) -> None:
         """Add the record that follows number ``after``; raises if someone else already has."""
-        self._folder.create_text(self._name(after + 1), json.dumps(record, indent=1))
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._folder.write_json(draft, record)
+        self._folder.move(draft, f"{after + 1:010d}.json")
+
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".json")]
+
+
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:010d}.json"
+def path_from_uri(uri: str) -> str:
+    """The path by which to read a file that Spark has listed."""
+    return literal_path(unquote(uri))

@@ -56,7 +56,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def check_records(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with the ``reason`` to reject it or null.
 
-    Pass the result to :func:`accepted_profiles` and :func:`rejected_lines`.
+    An accepted record has its typed values, and a rejected one its ``line``. Store the result and
+    pass it to :func:`accepted_profiles` and :func:`rejected_lines`, so that it is parsed once.
     """
     names, wanted = F.col("names"), F.lit(_VALUE_ORDER)
     each_once = F.forall(wanted, lambda name: F.size(F.filter(names, lambda n: n == name)) == 1)
@@ -72,20 +73,22 @@ def check_records(lines: DataFrame) -> DataFrame:
         .when(~(_well_formed(WHOLE) & _well_formed(REAL)), "bad_number")
     )
     values = F.transform("places", lambda place: empty_to_null(F.get("fields", place)))
-    return (
+    records = (
         _split_records(lines, layouts.withColumn("has_header", F.lit(True)))
         .withColumn("values", values)
         .transform(with_column_once, "reason", reason)
     )
-
-
-def accepted_profiles(records: DataFrame) -> DataFrame:
-    """The typed profile columns of the good records; empty fields are null, others are dropped."""
     typed = [
         F.get("values", _VALUE_ORDER.index(field.name)).try_cast(field.dataType).alias(field.name)
         for field in PROFILE
     ]
-    return records.where(F.col("reason").isNull()).select("file_name", "line_no", *typed)
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return records.select("file_name", "line_no", "reason", line, *typed)
+
+
+def accepted_profiles(records: DataFrame) -> DataFrame:
+    """The typed profile columns of the good records; empty fields are null, others are dropped."""
+    return records.where(F.col("reason").isNull()).drop("reason", "line")
 
 
 def rejected_lines(records: DataFrame) -> DataFrame:

@@ -95,6 +95,9 @@ SCHEMAS = {
     "score_log": _schema(
         score_id=WHOLE, model_id=TEXT, xmit_month=TEXT, reg_no=TEXT, result=REAL, churn_yn=TEXT
     ),
+    "retention_contacts": _schema(
+        contact_id=WHOLE, reg_no=TEXT, contact_date=TEXT, offer=TEXT, cost=WHOLE, outcome=TEXT
+    ),
 }
 
 

@@ -1,165 +1,130 @@
-"""The tables that jobs publish and keep up to date.
+"""The tables that jobs publish: plain Parquet folders, which any reader can use.
 
-Overwriting a Parquet folder first empties it, so a job that stops midway would lose the table,
-and a merge could not read the table that it replaces. Here Spark writes every change into a new
-folder, and a small commit record then names the folders that make up the table. Readers see a
-change entirely or not at all, and nothing is ever deleted. Each table has one writer at a time.
+Overwriting a folder first empties it, so a job that stops midway would lose the table. Here Spark
+writes to ``_<table>.work`` beside the table, and the finished folder is then renamed into place.
+The folder that it replaces is kept under ``_<table>.work/replaced``; nothing is ever deleted. Each
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.session import checkpoint, small_table
-from tillwatch.sources.files import CommitLog, Folder
+from tillwatch.session import small_table
+from tillwatch.sources.files import Folder
 
-# What Spark calls the folder of a null partition value. A table without partitions has only this.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+SCHEMA_FILE, NOTES_FILE = "_schema.json", "_notes.json"
 
 _log = logging.getLogger(__name__)
 
 
-class Delivery(NamedTuple):
-    """How far a feed has got, such as a stream's batch number. Positions only ever rise."""
+class TableFolder(Folder):
+    """A table's folder, and the work folder beside it in which changes are prepared."""
 
-    feed: str
-    position: int
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.spark, self._work = spark, f"../_{self.own_name()}.work"
 
+    def schema(self) -> StructType:
+        """The table's columns, in their order and with partition values as text."""
+        if not self.exists(SCHEMA_FILE):
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return StructType.fromJson(self.read_json(SCHEMA_FILE))
+
+    def declare(self, schema: StructType, folder: str = ".") -> None:
+        """Record the columns unless that has been done, so that the table can be read as empty."""
+        if not self.exists(f"{folder}/{SCHEMA_FILE}"):
+            self.write_json(f"{folder}/{SCHEMA_FILE}", schema.toNullable().jsonValue())
+
+    def stage(self, writer: DataFrameWriter) -> str:
+        """Run the writer into a new folder that no reader sees, and return its relative name."""
+        staged = f"{self._work}/staged/{uuid.uuid4().hex}"
+        writer.save(self.path_of(staged))
+        return staged
+
+    def retire(self, name: str) -> str:
+        """Move a folder out of the table to the replaced ones, and return its new relative name."""
+        moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.move(name, retired := f"{self._work}/replaced/{moment}/{name}".removesuffix("/."))
+        return retired
+
+    def swap_in(self, staged: str, name: str) -> None:
+        """Put a staged folder in the place of another, which comes back if that fails."""
+        retired = self.retire(name) if self.exists(name) else None
+        try:
+            self.move(staged, name)
+        except BaseException:
+            if retired:
+                self.move(retired, name)
+            raise
+        _log.info("stored %s", self.path_of(name))
+
+    def replace_all(self, writer: DataFrameWriter, schema: StructType) -> None:
+        """Create or replace the whole table. A folder that holds anything else is refused."""
+        if not self.exists(SCHEMA_FILE) and self.names():
+            raise FileExistsError(f"{self.path} holds files that are not a published table")
+        staged = self.stage(writer)
+        if all(name.startswith("_") for name in self.names(staged)):
+            # Without rows, a partitioned write leaves no file for readers to take the columns from.
+            empty = small_table(self.spark, [], schema.toDDL())
+            empty.write.mode("append").parquet(self.path_of(staged))
+        self.declare(schema, staged)
+        self.swap_in(staged, ".")
+
+
+class MonthlyTable:
+    """A table with one folder per ``xmit_month``, whose months are replaced one by one.
+
+    A month's folder appears only when it is complete, together with the notes of its writer.
+    """
 
-@dataclass
-class _Contents:
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    positions: dict[str, int] = field(default_factory=dict)
+    _PREFIX = "xmit_month="
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.folder = TableFolder(spark, path)
 
-class StoredTable:
-    """A Parquet table as it stood when opened, plus the changes made through this object.
+    def months(self) -> set[str]:
+        """The months that are complete, with or without rows."""
+        names = self.folder.names()
+        return {name.removeprefix(self._PREFIX) for name in names if name.startswith(self._PREFIX)}
 
-    ``partition_by`` names a text column with few values, such as the month. Only writers need it.
-    """
+    def notes(self) -> dict[str, dict]:
+        """What the writer of each month has noted about it."""
+        return {m: self.folder.read_json(f"{self._PREFIX}{m}/{NOTES_FILE}") for m in self.months()}
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
-        self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by
-        self._data = Folder(spark, f"{self.path}/data")
-        self._commits = CommitLog(spark, self.path)
-        self._version, record = self._commits.latest()
-        self._contents = _Contents(**(record or {}))
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._version > 0
-
-    def partitions(self) -> set[str]:
-        """The non-null partition values that have been committed, with or without rows."""
-        return set(self._contents.folders) - {_NO_VALUE}
-
-    def position(self, feed: str) -> int | None:
-        """The position of the last delivery taken from a feed, if there was one."""
-        return self._contents.positions.get(feed)
-
-    def has_taken(self, delivery: Delivery | None) -> bool:
-        """Whether this delivery, or a later one of its feed, is in the table."""
-        reached = self.position(delivery.feed) if delivery else None
-        return reached is not None and delivery.position <= reached
-
-    def live_folders(self, partitions: Iterable[str | None] | None = None) -> list[str]:
-        """The folders that hold the current rows. Any other under ``data`` may be archived."""
-        folders = self._contents.folders
-        wanted = folders if partitions is None else {value or _NO_VALUE for value in partitions}
-        return [f"{self._data.path}/{name}" for key in wanted for name in folders.get(key, [])]
-
-    def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of the given partitions."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(self._contents.schema)
-        folders = self.live_folders(partitions)
-        if not folders:
-            return small_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*folders).select(*schema.names)
-
-    def create_if_missing(self, schema: StructType) -> None:
-        """Let the table be read, as empty, before its first rows arrive."""
-        if not self.exists():
-            self._commit(_Contents(schema.toNullable().jsonValue()))
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Replace the whole table, or only the given partitions, which ``rows`` must keep to."""
-        self._store(rows, self._contents.folders if partitions is None else partitions, None)
-
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows, unless their delivery has been taken before."""
-        if not self.has_taken(delivery):
-            self._store(rows, [], delivery)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        delivery: Delivery | None = None,
-    ) -> None:
-        """Upsert ``changes``, unless their delivery has been taken before.
-
-        ``combine`` gets stored rows and changes together and returns the rows to keep. Partitions
-        without a change are neither read nor rewritten.
-        """
-        if self.has_taken(delivery):
-            return
-        if not self.live_folders():
-            self._store(combine(changes), [], delivery)
-            return
-        touched = [None]
-        if self.partition_by:
-            changes = checkpoint(changes)
-            touched = self.partitions_of(changes)
-        self._store(combine(self.read(touched).unionByName(changes)), touched, delivery)
-
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partitions that the rows belong to."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def _store(
-        self, rows: DataFrame, replaced: Iterable[str | None], delivery: Delivery | None
-    ) -> None:
-        folders = self._contents.folders | {value or _NO_VALUE: [] for value in replaced}
-        for value, name in self._write(rows).items():
-            folders[value] = [*folders.get(value, []), name]
-        positions = self._contents.positions | dict([delivery] if delivery else [])
-        self._commit(_Contents(rows.schema.toNullable().jsonValue(), folders, positions))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"write={self._version + 1:06d}-{uuid.uuid4().hex}"
-        if not self.partition_by:
-            rows.write.parquet(f"{self._data.path}/{folder}")
-            return {_NO_VALUE: folder}
-        rows.write.partitionBy(self.partition_by).parquet(f"{self._data.path}/{folder}")
-        prefix = f"{self.partition_by}="
-        names = [name for name in self._data.names(folder) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
-
-    def _commit(self, contents: _Contents) -> None:
-        self._commits.add(self._version, asdict(contents))
-        self._version, self._contents = self._version + 1, contents
-        _log.info("committed version %d of %s", self._version, self.path)
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some months."""
+        rows = read_published(self.folder.spark, self.folder.path)
+        return rows if months is None else rows.where(F.col("xmit_month").isin(*months))
+
+    def replace(self, rows: DataFrame, notes: Mapping[str, dict]) -> None:
+        """Replace the months that ``notes`` names, which ``rows`` must keep to."""
+        staged = self.folder.stage(rows.write.format("parquet").partitionBy("xmit_month"))
+        self.folder.declare(rows.schema)
+        for month in sorted(notes):
+            self.complete(month, f"{staged}/{self._PREFIX}{month}", notes[month])
+
+    def complete(self, month: str, staged: str, notes: dict) -> None:
+        """Make a month's staged folder part of the table."""
+        self.folder.write_json(f"{staged}/{NOTES_FILE}", notes)
+        self.folder.swap_in(staged, f"{self._PREFIX}{month}")
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Create or replace the table at ``path`` in one step, and return it as read back."""
-    table = StoredTable(rows.sparkSession, path, partition_by)
-    table.replace(rows)
-    return table.read()
+    """Create or replace the table at ``path``, and return it as read back."""
+    writer = rows.write.format("parquet").partitionBy(partition_by or [])
+    TableFolder(rows.sparkSession, path).replace_all(writer, rows.schema)
+    return read_published(rows.sparkSession, path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job has stored."""
-    return StoredTable(spark, path).read()
+    """The rows of a table that a job has published."""
+    schema = TableFolder(spark, path).schema()
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

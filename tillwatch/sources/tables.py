@@ -1,15 +1,34 @@
-"""The input tables, wherever they are kept."""
+"""The input tables, wherever they are kept.
+
+Spark reads a column that a Parquet file lacks as nulls, which would quietly shorten every total.
+So every file of a table is checked, not only the one that Spark takes the schema from.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
+
+from tillwatch.session import small_table
+from tillwatch.sources.files import Folder, path_from_uri
+from tillwatch.sources.schemas import REAL, SCHEMAS, TEXT, TIME, WHOLE, require_schema
 
-from tillwatch.sources.files import Folder
-from tillwatch.sources.schemas import SCHEMAS, require_schema
+# Values that no table holds. Spark is told to fill them in for a column that a file lacks.
+_ABSENT = {
+    TEXT: "'￾ absent'",
+    WHOLE: "-9223372036854775801L",
+    REAL: "-1.797693134862301E308D",
+    TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+}
 
 
 class Tables(Protocol):
@@ -26,15 +45,61 @@ class ParquetTables:
     folder: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The named table with exactly its declared columns; raises if one is missing."""
+        """The named table with exactly its declared columns; raises if any file lacks one."""
         path, declared = f"{self.folder}/{name}.parquet", SCHEMAS[name]
-        check_parquet_columns(spark, path, name)
-        return spark.read.schema(declared).parquet(path).to(declared)
+        if not Folder(spark, path).exists():
+            raise FileNotFoundError(f"there is nothing at {path}")
+        rows = spark.read.schema(declared).parquet(path)
+        for layout, example in _one_file_per_layout(spark, rows.inputFiles()).items():
+            if layout is None:
+                read_guarded(spark.read, path, name).write.format("noop").mode("append").save()
+            in_file = [field for field in declared if f"/{field.name}=" not in example.lower()]
+            found = spark.read.parquet(path_from_uri(example)).schema
+            require_schema(found, StructType(in_file), example)
+        return rows.to(declared)
+
+
+def read_guarded(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
+    """Parquet rows whose scan fails at the first file that lacks or mistypes a declared column."""
+    declared = SCHEMAS[table]
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
+        for field in declared
+    ]
+    absent = F.coalesce(
+        *(F.when(F.col(f.name) == F.expr(_ABSENT[f.dataType]), f.name) for f in declared)
+    )
+    message = F.concat(F.col("_metadata.file_path"), F.lit(" lacks the column "), absent)
+    rows = reader.schema(StructType(marked)).parquet(path)
+    return rows.where(F.when(absent.isNull(), True).otherwise(F.raise_error(message))).select(
+        *(F.col(name).alias(name, metadata={}) for name in declared.names)
+    )
+
+
+def _one_file_per_layout(spark: SparkSession, files: list[str]) -> dict[str | None, str]:
+    """The first file with each set of columns, from footers that the executors read.
+
+    Files that PyArrow cannot open, as on a store that only Spark reaches, have the layout ``None``.
+    """
+    if len(files) < 2:
+        return dict(zip(files, files))
+
+    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = [_layout(uri) for uri in batch["uri"].to_pylist()]
+            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+
+    tasks = min(len(files), spark.sparkContext.defaultParallelism)
+    listed = small_table(spark, zip(files), "uri string").repartition(tasks)
+    footers = listed.mapInArrow(read_footers, "uri string, layout string")
+    return dict(footers.groupBy("layout").agg(F.min("uri")).collect())
 
 
-def check_parquet_columns(spark: SparkSession, path: str, table: str) -> None:
-    """Raise unless the files have the table's declared columns; Spark would read nulls instead."""
-    example = Folder(spark, path).any_data_file()
-    if example:
-        in_file = [field for field in SCHEMAS[table] if f"/{field.name}=" not in example.lower()]
-        require_schema(spark.read.parquet(example).schema, StructType(in_file), table)
+def _layout(uri: str) -> str | None:
+    try:
+        store, path = FileSystem.from_uri(uri)
+        schema = pq.read_schema(path, filesystem=store)
+    except (OSError, pa.ArrowException):
+        return None
+    in_path = [part.partition("=")[0] for part in path.split("/")[:-1] if "=" in part]
+    return repr([in_path, sorted(f"{field.name} {field.type}" for field in schema)])

@@ -13,7 +13,9 @@ from tillwatch.streaming.risk import (
 )
 from tillwatch.streaming.sales import (
     read_distinct_sales,
+    read_district_daily_sales,
     read_merchant_activity,
+    read_monthly_totals,
     start_distinct_sales,
     start_district_daily_sales,
     start_merchant_activity,
@@ -22,7 +24,9 @@ from tillwatch.streaming.sales import (
 
 __all__ = [
     "read_distinct_sales",
+    "read_district_daily_sales",
     "read_merchant_activity",
+    "read_monthly_totals",
     "read_profile_scores",
     "read_risk_register",
     "start_distinct_sales",

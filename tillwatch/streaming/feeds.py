@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.operators.sales import union_channels
-from tillwatch.sources.schemas import SCHEMAS
-from tillwatch.sources.stored_table import Delivery, StoredTable
-from tillwatch.sources.tables import check_parquet_columns
+from tillwatch.sources.tables import read_guarded
+from tillwatch.sources.upsert_table import UpsertTable
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,16 +23,12 @@ class Landing:
     files_per_batch: int = 1000
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        """The rows of one input table as they arrive, with its declared schema."""
-        check_parquet_columns(spark, f"{self.folder}/{table}", table)
-        return (
-            spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .option("recursiveFileLookup", True)
-            # By default a file is ignored if it was written a week before the newest one.
-            .option("maxFileAge", "3650d")
-            .parquet(f"{self.folder}/{table}")
+        """The rows of one input table as they arrive. A file that lacks a column fails its batch."""
+        # By default a file is ignored if it is a week older than the newest one; here none ever is.
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500000d"
         )
+        return read_guarded(reader, f"{self.folder}/{table}", table)
 
     def sales(self, spark: SparkSession) -> DataFrame:
         """The rows of both channels as they arrive, under shared column names."""
@@ -46,34 +41,27 @@ def start(writer: DataStreamWriter, table_dir: str, every: str | None) -> Stream
     return writer.option("checkpointLocation", f"{table_dir}/_progress").trigger(**trigger).start()
 
 
-def for_each_delivery(
-    rows: DataFrame, table: StoredTable, apply: Callable[[DataFrame, Delivery], None]
-) -> DataStreamWriter:
-    """A writer that hands over each micro-batch, unless the table shows that it has taken it.
+def start_upserting(
+    rows: DataFrame, table: UpsertTable, changes_of: Step, every: str | None
+) -> StreamingQuery:
+    """Add the changes of each micro-batch to a table, unless the table shows that it has them.
 
-    Spark repeats the last batch after a crash, possibly when the table has already committed it.
+    Spark repeats the last batch after a crash, possibly when the table has already taken it.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        delivery = Delivery("micro-batches", number)
-        if table.has_taken(delivery):
+        if number < table.batches():
             # The batch must still run, so that any state it updates is stored.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch, delivery)
+            table.add(changes_of(batch))
 
-    return rows.writeStream.foreachBatch(apply_once)
+    return start(rows.writeStream.outputMode("update").foreachBatch(apply_once), table.path, every)
 
 
 def start_merging(
-    rows: DataFrame, table: StoredTable, summarise: Step, combine: Step, every: str | None
+    rows: DataFrame, table: UpsertTable, summarise: Step, every: str | None
 ) -> StreamingQuery:
-    """Summarise each micro-batch and merge the summary into a table.
-
-    The table itself is the only state, so old months cost nothing until a late row touches them.
-    """
-    table.create_if_missing(summarise(rows).schema)
-    writer = for_each_delivery(
-        rows, table, lambda batch, delivery: table.merge(summarise(batch), combine, delivery)
-    )
-    return start(writer, table.path, every)
+    """Upsert a summary of each micro-batch. The table is the only state, and no batch reads it."""
+    table.declare(summarise(rows).schema)
+    return start_upserting(rows, table, summarise, every)

@@ -13,7 +13,8 @@ from tillwatch.models.forest import ChurnModel
 from tillwatch.operators import scores
 from tillwatch.operators.features import churn_features
 from tillwatch.plans.inputs import Inputs, Source
-from tillwatch.sources.stored_table import StoredTable, read_published
+from tillwatch.session import checkpoint
+from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.feeds import Landing, start, start_merging
 
 
@@ -30,7 +31,7 @@ def start_profile_scoring(
     The model and the categories are those at the start; restart the stream to pick up new ones.
     """
     model = ChurnModel.load(spark, model_dir)
-    entries = Inputs(spark, source).categorised_entries()
+    entries = checkpoint(Inputs(spark, source).categorised_entries().select("reg_no", "cd_lv2_nm"))
     features = churn_features(landing.stream(spark, "profile_score"), entries)
     scored = scores.with_grade(model.score(features).select("reg_no", "cd_lv2_nm", "result"))
     return start(scored.writeStream.format("parquet").option("path", table_dir), table_dir, every)
@@ -52,10 +53,11 @@ def start_risk_register(
 
     def summarise(batch: DataFrame) -> DataFrame:
         score = F.struct("xmit_month", "score_id", "result")
-        return scores.current_scores(batch).select("reg_no", F.array(score).alias("scores"))
+        current = scores.current_scores(batch)
+        return _two_latest_months(current.select("reg_no", F.array(score).alias("scores")))
 
     log = landing.stream(spark, "score_log").where(is_month(F.col("xmit_month")))
-    return start_merging(log, StoredTable(spark, table_dir), summarise, _two_latest_months, every)
+    return start_merging(log, UpsertTable(spark, table_dir, _two_latest_months), summarise, every)
 
 
 def read_risk_register(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def read_risk_register(spark: SparkSession, table_dir: str) -> DataFrame:
     latest, previous = F.get("scores", 0), F.get("scores", 1)
     was_high = or_zero("previous_grade") >= HIGH_RISK_GRADE
     return (
-        read_published(spark, table_dir)
+        UpsertTable(spark, table_dir, _two_latest_months)
+        .read()
         .select(
             "reg_no",
             latest["xmit_month"].alias("xmit_month"),
@@ -76,7 +79,7 @@ def read_risk_register(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _two_latest_months(rows: DataFrame) -> DataFrame:
-    """A merchant has at most one row per month here, and one that was stored."""
+    """A merchant has one row here per month of a batch, or per folder of the table."""
     newest_first = F.sort_array(F.flatten(F.collect_list("scores")), asc=False)
     latest = F.col("scores")[0]
     earlier = F.filter("scores", lambda score: score["xmit_month"] < latest["xmit_month"])

@@ -12,30 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.dates import days_spanned
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators import merchants, sales
+from tillwatch.operators.skew import fits_broadcast
 from tillwatch.plans.inputs import Inputs, Source
 from tillwatch.session import checkpoint
-from tillwatch.sources.stored_table import Delivery, StoredTable, read_published
-from tillwatch.streaming.feeds import Landing, for_each_delivery, start, start_merging
+from tillwatch.sources.upsert_table import UpsertTable
+from tillwatch.streaming.feeds import Landing, start_merging, start_upserting
 
 DORMANT_AFTER_DAYS = 30
 
 _SAME_SALE = ("channel", "xmit_date", "reg_no", "term_id", "agency_code", "app_cnt", "app_amt")
+_MERCHANT_MONTH = ("xmit_month", "reg_no")
+_DISTRICT_DAY = ("sale_date", *merchants.PLACE_COLUMNS)
 
 
 def start_monthly_totals(
     spark: SparkSession, landing: Landing, table_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each merchant's rows, approvals and amount per month current, late rows included."""
-    keys = ("xmit_month", "reg_no")
     return start_merging(
         sales.in_real_months(sales.keep_valid(landing.sales(spark))),
-        StoredTable(spark, table_dir, partition_by="xmit_month"),
-        lambda batch: batch.groupBy(*keys).agg(F.count("*").alias("n"), *sales.totals()),
-        partial(_add_up, keys=keys),
+        _totals_table(spark, table_dir, _MERCHANT_MONTH),
+        lambda batch: batch.groupBy(*_MERCHANT_MONTH).agg(F.count("*").alias("n"), *sales.totals()),
         every,
     )
 
 
+def read_monthly_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The totals that :func:`start_monthly_totals` keeps."""
+    return _totals_table(spark, table_dir, _MERCHANT_MONTH).read()
+
+
 def start_district_daily_sales(
     spark: SparkSession, landing: Landing, table_dir: str, source: Source, every: str | None = None
 ) -> StreamingQuery:
@@ -58,12 +64,16 @@ def start_district_daily_sales(
         placed = per_merchant.join(located, "reg_no", "left").drop("reg_no")
         days = sales.on_real_days(_add_up(placed, ["xmit_date", "district_code"]))
         return days.join(districts, "district_code", "left").select(
-            "sale_date", *merchants.PLACE_COLUMNS, "app_cnt", "online_amt", "cash_amt"
+            *_DISTRICT_DAY, "app_cnt", "online_amt", "cash_amt"
         )
 
-    combine = partial(_add_up, keys=["sale_date", *merchants.PLACE_COLUMNS])
     rows = sales.keep_valid(landing.sales(spark))
-    return start_merging(rows, StoredTable(spark, table_dir), summarise, combine, every)
+    return start_merging(rows, _totals_table(spark, table_dir, _DISTRICT_DAY), summarise, every)
+
+
+def read_district_daily_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The totals that :func:`start_district_daily_sales` keeps."""
+    return _totals_table(spark, table_dir, _DISTRICT_DAY).read()
 
 
 def start_distinct_sales(
@@ -72,24 +82,34 @@ def start_distinct_sales(
     """Append each sales row once, however often and however much later an agency sends it again.
 
     ``dropDuplicates`` without a watermark would hold every row ever seen in the state store. A
-    repeat has the same date as its original, so a batch is checked against the stored months that
-    it has rows for instead.
+    repeat has the same date as its original, so rows are stored in order of date instead, and a
+    batch reads only the days that it has rows for.
     """
-    table = StoredTable(spark, table_dir, partition_by="xmit_month")
-    rows = sales.with_month(landing.sales(spark).select(*_SAME_SALE))
-    table.create_if_missing(rows.schema)
+    table = UpsertTable(spark, table_dir, _in_date_order)
+    rows = sales.with_sale_date(landing.sales(spark).select(*_SAME_SALE))
+    table.declare(rows.schema)
+    return start_upserting(rows, table, lambda batch: unseen_sales(table.changes(), batch), every)
 
-    def append_new(batch: DataFrame, delivery: Delivery) -> None:
-        # Reading the batch's files twice costs less than caching its rows.
-        stored = table.read(table.partitions_of(batch))
-        table.append(_not_yet_in(stored, batch), delivery)
 
-    return start(for_each_delivery(rows, table, append_new), table_dir, every)
+def unseen_sales(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that are not among the stored ones, in order of date.
+
+    If the batch is small enough to broadcast, only the stored rows that it repeats are shuffled.
+    """
+    arrived, day = checkpoint(batch.distinct()), F.col("sale_date")
+    # The calendar bounds this list. Rows without a real date count as one more day.
+    days = {row.sale_date for row in arrived.select(day).distinct().collect()}
+    stored = stored.where(day.isin(*days - {None}) | (day.isNull() & F.lit(None in days)))
+    marks = arrived.select(F.xxhash64(*_SAME_SALE).alias("mark"))
+    if fits_broadcast(marks):
+        stored = stored.join(F.broadcast(marks), F.xxhash64(*_SAME_SALE) == F.col("mark"), "semi")
+    same_sale = [arrived[name].eqNullSafe(stored[name]) for name in _SAME_SALE]
+    return _in_date_order(arrived.join(stored, same_sale, "anti"))
 
 
 def read_distinct_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The rows that :func:`start_distinct_sales` has stored."""
-    return read_published(spark, table_dir).select(*_SAME_SALE)
+    return UpsertTable(spark, table_dir, _in_date_order).changes().select(*_SAME_SALE)
 
 
 def start_merchant_activity(
@@ -100,7 +120,7 @@ def start_merchant_activity(
     The state store remembers each merchant's days, which the calendar bounds, so that a day is
     counted once whatever channels and batches it comes in. Changed merchants are upserted.
     """
-    table = StoredTable(spark, table_dir)
+    table = UpsertTable(spark, table_dir, _widest_activity)
     activity = (
         sales.on_real_days(sales.with_merchant(sales.keep_valid(landing.sales(spark))))
         .groupBy("reg_no")
@@ -110,11 +130,7 @@ def start_merchant_activity(
             F.size(F.collect_set("sale_date")).alias("amt_day_cnt"),
         )
     )
-    table.create_if_missing(activity.schema)
-    writer = for_each_delivery(
-        activity, table, lambda changed, delivery: table.merge(changed, _widest_activity, delivery)
-    )
-    return start(writer.outputMode("update"), table_dir, every)
+    return start_merging(activity, table, lambda changed: changed, every)
 
 
 def read_merchant_activity(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -123,7 +139,7 @@ def read_merchant_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     Silence is measured up to the network's latest sale. That moves for all merchants at once, so
     it is worked out on reading.
     """
-    activity = read_published(spark, table_dir)
+    activity = UpsertTable(spark, table_dir, _widest_activity).read()
     first, last = F.col("first_sale_date"), F.col("last_sale_date")
     latest = F.lit(activity.agg(F.max(last)).first()[0]).cast("date")
     return activity.withColumns(
@@ -136,15 +152,17 @@ def read_merchant_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def _totals_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> UpsertTable:
+    return UpsertTable(spark, table_dir, partial(_add_up, keys=keys))
+
+
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
-def _not_yet_in(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``arrived.subtract(stored)`` as one aggregation, which merges copies before the shuffle."""
-    both = stored.withColumn("seen", F.lit(True)).union(arrived.withColumn("seen", F.lit(False)))
-    sightings = both.groupBy(*arrived.columns).agg(F.max("seen").alias("seen"))
-    return sightings.where(~F.col("seen")).drop("seen")
+def _in_date_order(rows: DataFrame) -> DataFrame:
+    """Lets a scan skip to a day by Parquet's statistics. The hash spreads a day over many tasks."""
+    return rows.orderBy("sale_date", F.xxhash64(*_SAME_SALE))
 
 
 def _widest_activity(rows: DataFrame) -> DataFrame:
