@@ -15,7 +15,8 @@ from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
 from tillwatch import jobs, plans
 from tillwatch.jobs.sales_sql import MONTHLY_SALES_REPORT
 from tillwatch.jobs.training_sql import TRAINING_FEATURES
-from tillwatch.models.forest import ChurnModel
+from tillwatch.models.forest import ChurnModel, ForestSettings
+from tillwatch.models.lean_forest import LeanForestClassifier
 from tillwatch.plans import features_sql
 from tillwatch.sources.database import Database
 from tillwatch.sources.profile_export_sql import ACCEPTED_PROFILES
@@ -151,8 +152,20 @@ def test_a_reloaded_model_gives_the_same_scores_on_awkward_rows(spark, awkward):
     assert all(0 <= row.result_before == row.result_after <= 1 for row in rows)
 
 
-def test_model_selection_ranks_the_whole_grid_and_saves_the_winner(spark, sample, tmp_path):
+def test_model_selection_fits_the_whole_grid_and_saves_the_winner(
+    spark, sample, tmp_path, monkeypatch
+):
+    fits, fit = [], LeanForestClassifier.fit
+
+    def counted_fit(forest, rows):
+        fits.append((forest.getMaxDepth(), forest.getFeatureSubsetStrategy(), forest.getNumTrees()))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(LeanForestClassifier, "fit", counted_fit)
     rows = sorted(jobs.model_selection_job(spark, sample, f"{tmp_path}/model", tmp_path).collect())
+    on_splits = Counter({(depth, tried, 100): 5 for depth in range(6, 15) for tried in "75"})
+    assert len(fits) == 90 + 2 and on_splits < Counter(fits)
+
     grid = [(depth, rule, 100) for depth in range(6, 15) for rule in ("auto", "sqrt", "log2")]
     assert [row[:4] for row in rows] == [
         (number, *settings) for number, settings in enumerate(grid)
@@ -257,3 +270,27 @@ def test_the_backtest_ranks_a_later_window_without_seeing_its_future(spark, samp
 def test_a_backtest_cannot_train_on_labels_from_its_test_future(spark, sample):
     with pytest.raises(ValueError, match="not yet known"):
         jobs.out_of_time_backtest(spark, sample, train_month="202006", test_month="202008")
+
+
+def test_a_model_is_promoted_only_if_it_is_better_and_only_once(spark, sample, tmp_path, monkeypatch):
+    model_dir = f"{tmp_path}/model"
+    stump, forest = ForestSettings(trees=1, max_depth=0), ForestSettings(trees=20, max_depth=6)
+    jobs.refit_model(spark, sample, model_dir, stump)
+
+    def run(run_date, settings):
+        rows = jobs.model_promotion_job(spark, sample, run_date, model_dir, settings).collect()
+        return sorted(rows), ChurnModel.load(spark, model_dir).forest.getMaxDepth()
+
+    (tied, incumbent), depth = run("20201101", stump)
+    assert tied.f1_score == incumbent.f1_score and (tied.in_service, depth) == (False, 0)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ChurnModel, "save", lambda *_: 1 / 0)
+        run("20201201", forest)
+    assert ChurnModel.load(spark, model_dir).forest.getMaxDepth() == 0
+    (candidate, incumbent), depth = run("20201201", forest)
+    assert (candidate.in_service, incumbent.in_service, depth) == (True, False, 6)
+    assert candidate.roc_auc > 0.68 and candidate.tp + candidate.fn == incumbent.tp + incumbent.fn
+
+    jobs.restore_previous_model(spark, model_dir)
+    assert run("20201201", forest) == ([candidate, incumbent], 0)

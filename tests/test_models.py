@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.builders import column, write_tables
 from tillwatch import plans
-from tillwatch.models import challengers, reasons, search
+from tillwatch.models import challengers, permutation, reasons, search
 from tillwatch.models.forest import ChurnModel, ForestSettings
 from tillwatch.models.training_set import TrainingSet, repeatable_layout
 from tillwatch.models.tree_paths import ForestNodes
@@ -109,18 +110,45 @@ def test_one_label_gives_a_forest_without_splits_but_is_refused_for_training(pla
         training.require_both_labels()
 
 
-def test_sharing_one_deep_fit_gives_the_same_scores_as_fitting_each_candidate(with_splits):
-    candidates = search.candidate_grid(depths=[5, 2, 8], max_features=["sqrt", "log2"], trees=[10])
-    shared = search.score_candidates(with_splits, candidates, splits=1)
-    for number, forest in enumerate(candidates):
-        alone = column(held_out_scores(with_splits, F.col("held_out")[0], forest), "result")
-        found = column(shared.where(F.col("candidate") == number), "result")
-        assert sorted(found) == pytest.approx(sorted(alone), abs=1e-12)
+def test_each_candidate_is_judged_by_a_fit_of_its_own(with_splits):
+    candidates = search.candidate_grid(depths=[5, 2], max_features=["sqrt", "log2"], trees=[10])
+    found = search.evaluate_candidates(with_splits, candidates, splits=1)
+    for forest, metrics in zip(candidates, sorted(found.metrics.collect()), strict=True):
+        alone = held_out_scores(with_splits, F.col("held_out")[0], forest).collect()
+        assert sorted(found.scores[metrics.candidate, 0].collect()) == sorted(alone)
+        assert metrics.accuracy == np.mean([(row.result > 0.5) == row.label for row in alone])
+
+
+def test_a_shuffle_permutes_one_feature_and_leaves_the_others(spark, as_if_large):
+    values = F.array("id", F.col("id") + 1000, F.col("id") + 2000).cast("array<double>")
+    rows = spark.range(60).select(F.col("id").alias("label"), array_to_vector(values).alias("features"))
+    altered = sorted(permutation.with_one_feature_shuffled(rows, 3, 2, seed=1).collect())
+    origins = np.reshape([row.features.toArray() % 1000 for row in altered], (3, 2, 60, 3))
+    assert (np.sort(origins, axis=2) == np.arange(60)[:, None]).all()
+    assert ((origins != np.arange(60)[:, None]).any(axis=2) == np.eye(3)[:, None]).all()
+    assert (origins[0, 0] != origins[0, 1]).any()
+
+
+def test_only_shuffling_the_planted_signal_costs_much(planted):
+    training = TrainingSet.with_holdout(planted.withColumn("sd_amt", F.lit(1.0)), seed=1)
+    rows = permutation.shuffle_losses(training, SMALL_FOREST, shuffles=3).orderBy("place").collect()
+    assert rows == sorted(rows, key=lambda row: (-row.auc_loss, row.feature)) and len(rows) == 56
+    assert rows[0].feature == SIGNAL and rows[0].auc_loss > 0.3 > 0.05 > rows[1].auc_loss
+    assert {row.feature: row.auc_loss for row in rows}["sd_amt"] == 0
+    for row in rows:
+        assert row.test_merchants == 240 and len(row.shuffled_aucs) == 3
+        assert row.auc_loss == pytest.approx(row.base_auc - np.mean(row.shuffled_aucs))
+
+
+def test_a_forest_too_large_to_broadcast_is_not_explained(spark, model, monkeypatch):
+    monkeypatch.setattr("tillwatch.models.tree_paths.MAX_NODES", 10)
+    with pytest.raises(ValueError, match="too large"):
+        ForestNodes.of(spark, model.forest)
 
 
 def test_contributions_add_up_to_the_probability(spark, planted, model):
     nodes = ForestNodes.of(spark, model.forest)
-    rows = model.score(planted).select("result", nodes.contributions(model.encoder.values()))
+    rows = model.score(planted).select("result", nodes.contributions(spark, model.encoder.values()))
     base = nodes.churn_rate[nodes.roots].mean()
     assert all(base + sum(parts) == pytest.approx(result) for result, parts in rows.collect())
 
@@ -174,6 +202,12 @@ def test_segments_are_a_converged_and_repeatable_k_means(spark, sample):
     assert plans.sales_pattern_segments(spark, sample).collect() == rows
 
 
+def test_segments_that_have_not_converged_are_refused(spark, tiny_sample, monkeypatch):
+    monkeypatch.setattr("tillwatch.models.segments.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        plans.sales_pattern_segments(spark, tiny_sample)
+
+
 def test_few_distinct_shapes_are_each_a_segment(spark, tmp_path):
     amounts = [(1, None), (50, 0), (1, 1), (5, -1), (0, 0)]
     profiles = [dict(zip(month_totals("amt"), months)) for months in amounts]

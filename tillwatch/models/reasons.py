@@ -32,7 +32,7 @@ def top_reasons(features: DataFrame, model: ChurnModel, count: int) -> DataFrame
         .select("reg_no", "row.*")
     )
     nodes = ForestNodes.of(features.sparkSession, model.forest)
-    contributions = nodes.contributions(F.col("value"))
+    contributions = nodes.contributions(features.sparkSession, F.col("value"))
     names = F.lit(list(model.encoder.features))
     reasons = F.arrays_zip(contributions.alias("contribution"), names.alias("feature"), "value")
     largest = F.slice(F.sort_array(reasons, asc=False), 1, count)

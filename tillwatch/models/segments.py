@@ -18,6 +18,7 @@ from tillwatch.session import checkpoint
 # reruns agree.
 _CENTRE_DECIMALS = 10
 _ATTEMPTS = 5
+MAX_ITERATIONS = 500
 
 Centres = Sequence[Sequence[float]]
 
@@ -53,17 +54,15 @@ def _centres_by_size(distinct: DataFrame, count: int, seed: int) -> Centres:
         .sortWithinPartitions("shares")
         .withColumn("features", array_to_vector("shares"))
     )
-    # A run of k-means can, rarely, end with an empty segment; it is then started afresh.
+    # A run of k-means can, rarely, not settle or leave a segment empty; it is then started afresh.
+    estimator = KMeans(k=count, weightCol="weight", initSteps=5, maxIter=MAX_ITERATIONS, tol=1e-5)
     for attempt in range(_ATTEMPTS):
-        estimator = KMeans(
-            k=count, seed=seed + attempt, weightCol="weight", initSteps=5, maxIter=500, tol=1e-5
-        )
-        found = estimator.fit(points).clusterCenters()
-        centres = [centre.round(_CENTRE_DECIMALS).tolist() for centre in found]
+        fitted = estimator.setSeed(seed + attempt).fit(points)
+        centres = [centre.round(_CENTRE_DECIMALS).tolist() for centre in fitted.clusterCenters()]
         sizes = points.groupBy(_nearest(centres)).agg(F.sum("weight")).collect()
-        if len(sizes) == count:
-            break
-    return [centres[index] for index, _ in sorted(sizes, key=lambda row: (-row[1], row[0]))]
+        if len(sizes) == count and fitted.summary.numIter < MAX_ITERATIONS:
+            return [centres[index] for index, _ in sorted(sizes, key=lambda row: (-row[1], row[0]))]
+    raise RuntimeError(f"k-means did not converge on {count} segments in {_ATTEMPTS} attempts")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -58,6 +58,14 @@ class TrainingSet:
         stored = checkpoint(features)
         return cls._encode(stored, splits.with_stratified_splits(stored, seed, count))
 
+    @classmethod
+    def with_splits_and_holdout(cls, features: DataFrame, seed: int, count: int) -> TrainingSet:
+        """The rows with both ``held_out`` and ``is_test``, for a study that needs the two."""
+        stored = checkpoint(features)
+        is_test = splits.holdout_rule(checkpoint(splits.merchant_labels(stored)), seed)
+        marked = splits.with_stratified_splits(stored, seed, count).withColumn("is_test", is_test)
+        return cls._encode(stored, marked)
+
     def where(self, condition: Column) -> TrainingSet:
         """Some of the rows, with the same encoding."""
         return replace(self, rows=self.rows.where(condition))

@@ -1,15 +1,13 @@
-"""Reading more out of a fitted forest than its final prediction.
+"""Which features move a forest's prediction for a row, and by how much.
 
-Every node knows the churn rate of the training rows that reached it. Following a row down the
-trees therefore also tells what a shallower forest would have predicted, and which feature moved
-the probability by how much. MLlib has no call for either, so rows walk the saved node table with
-NumPy, a batch at a time. The settings bound that table: a tree has under 2^(depth + 1) nodes.
+Every node knows the churn rate of the training rows that reached it, so following a row down the
+trees tells what each split adds. MLlib has no call for this. Rows therefore walk the forest's node
+table, which is counted and then broadcast, with NumPy and a batch at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.session import new_run_folder
 
-_NEVER = np.iinfo(np.int8).max
+# About 110 MB of nodes. A hundred trees of depth 14 cannot have more.
+MAX_NODES = 4_000_000
 
 
-@dataclass(frozen=True)
-class ForestNodes:
+class ForestNodes(NamedTuple):
     """The nodes of all trees in one set of arrays. ``feature`` is -1 for a leaf."""
 
     roots: np.ndarray
@@ -35,6 +33,8 @@ class ForestNodes:
     @classmethod
     def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> ForestNodes:
         """Read the nodes from the Parquet table that MLlib saves a forest as."""
+        if forest.totalNumNodes > MAX_NODES:
+            raise ValueError(f"a forest of over {MAX_NODES} nodes is too large to be explained")
         folder = new_run_folder(spark, "forest_nodes")
         forest.save(folder)
         stayed, churned = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
@@ -58,70 +58,24 @@ class ForestNodes:
         columns = (nodes[name].to_numpy() for name in ("featureIndex", "threshold"))
         return cls(roots, *columns, children.astype(np.int32), nodes["churn_rate"].to_numpy())
 
-    def probabilities_at_depths(self, values: Column, depths: Sequence[int]) -> Column:
-        """For each depth, the churn probability had the trees been grown only that deep."""
-        kept_from = self._depth_that_keeps_split()
-
-        @F.pandas_udf("array<double>")
-        def at_depths(batch: pd.Series) -> pd.Series:
-            rows, places = self._start(batch)
-            found = {}
-            for depth in sorted(set(depths)):
-                for _ in self._descend(rows, places, kept_from <= depth):
-                    pass
-                found[depth] = self.churn_rate[places].mean(axis=1)
-            return pd.Series(list(np.column_stack([found[depth] for depth in depths])))
-
-        return at_depths(values)
-
-    def contributions(self, values: Column) -> Column:
+    def contributions(self, spark: SparkSession, values: Column) -> Column:
         """Per feature, how much its splits change a row's probability, averaged over the trees.
 
         With the mean churn rate at the roots, they add up to the forest's probability exactly.
         """
+        shared = spark.sparkContext.broadcast(tuple(self))
 
         @F.pandas_udf("array<double>")
         def by_feature(batch: pd.Series) -> pd.Series:
-            rows, places = self._start(batch)
+            roots, feature, threshold, children, churn_rate = shared.value
+            rows = np.stack(batch.to_numpy())
             changes = np.zeros_like(rows)
-            for row, parent, child in self._descend(rows, places, self.feature >= 0):
-                change = self.churn_rate[child] - self.churn_rate[parent]
-                np.add.at(changes, (row, self.feature[parent]), change)
-            return pd.Series(list(changes / len(self.roots)))
+            row, node = np.repeat(np.arange(len(rows)), len(roots)), np.tile(roots, len(rows))
+            while (splits := feature[node] >= 0).any():
+                row, parent = row[splits], node[splits]
+                goes_right = rows[row, feature[parent]] > threshold[parent]
+                node = children[parent, goes_right.astype(np.intp)]
+                np.add.at(changes, (row, feature[parent]), churn_rate[node] - churn_rate[parent])
+            return pd.Series(list(changes / len(roots)))
 
         return by_feature(values)
-
-    def _start(self, batch: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        return np.stack(batch.to_numpy()), np.tile(self.roots, (len(batch), 1))
-
-    def _descend(
-        self, rows: np.ndarray, places: np.ndarray, splits: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Move each row's ``places`` down while the node ``splits``; yields the moves."""
-        row, tree = np.nonzero(splits[places])
-        while len(row):
-            parent = places[row, tree]
-            goes_right = rows[row, self.feature[parent]] > self.threshold[parent]
-            places[row, tree] = child = self.children[parent, goes_right.astype(np.intp)]
-            yield row, parent, child
-            goes_on = splits[child]
-            row, tree = row[goes_on], tree[goes_on]
-
-    def _depth_that_keeps_split(self) -> np.ndarray:
-        """Per node, the smallest depth limit under which it would not be a leaf.
-
-        MLlib turns a subtree into a leaf if all its leaves favour the same class, so a split is
-        kept only once the limit admits a node below it that favours the other class.
-        """
-        levels, level = [], self.roots
-        while len(level := level[self.feature[level] >= 0]):
-            levels.append(level)
-            level = self.children[level].ravel()
-
-        favours_churn = self.churn_rate > 0.5
-        kept_from = np.full(len(self.feature), _NEVER, dtype=np.int8)
-        for depth, parents in reversed(list(enumerate(levels))):
-            children = self.children[parents]
-            differs = (favours_churn[children] != favours_churn[parents, None]).any(axis=1)
-            kept_from[parents] = np.where(differs, depth + 1, kept_from[children].min(axis=1))
-        return kept_from
