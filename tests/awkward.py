@@ -53,6 +53,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         profile_score=_with_repeats(rng, [_profile(rng) for _ in range(110)]),
         profile_export=_export(rng),
         score_log=[_score(rng, number) for number in rng.sample(range(1, 9999), 1500)],
+        retention_contacts=[_contact(rng, number) for number in rng.sample(range(1, 999), 400)],
     )
 
 
@@ -142,6 +143,17 @@ def _score(rng: random.Random, score_id: int) -> dict:
     }
 
 
+def _contact(rng: random.Random, contact_id: int) -> dict:
+    return {
+        "contact_id": contact_id,
+        "reg_no": _key(rng, 1 / 3),
+        "contact_date": _date_text(rng, _day(rng).replace(day=rng.choice([1, 28]))),
+        "offer": rng.choice(["voucher", "Voucher", "check_in", "", None]),
+        "cost": rng.choice([None, 0, -5, 300, 2**36]),
+        "outcome": rng.choice(["retained", "retained", "retained ", "leaving", None]),
+    }
+
+
 def _export(rng: random.Random) -> list[dict]:
     usual = ["레코드 수", *sorted(PROFILE.names)]
     headers = {

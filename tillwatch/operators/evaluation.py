@@ -35,6 +35,12 @@ def confusion_rows(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return cells.select(*keep, F.inline(F.array(*rows)).alias("actual", "predicted", "n"))
 
 
+def highest_percent_reached(result: Column) -> Column:
+    """The largest whole number of hundredths that a probability is at least."""
+    nearest = F.floor(result * 100 + 0.5)
+    return nearest - (result < nearest / 100).cast("int")
+
+
 def sweep_cutoffs(
     outcomes: DataFrame, groups: Sequence[str] = (), percents: Sequence[int] = SWEEP_PERCENTS
 ) -> DataFrame:
@@ -42,9 +48,7 @@ def sweep_cutoffs(
 
     Rows are counted once, by the highest hundredth they reach; only those counts are repeated.
     """
-    result = F.col("result")
-    nearest = F.floor(result * 100 + 0.5)
-    reached = nearest - (result < nearest / 100).cast("int")
+    reached = highest_percent_reached(F.col("result"))
     predicted = (F.col("reached") >= F.col("cutoff_pct")).cast("int")
 
     def cell(actual: int, guess: int) -> Column:
@@ -76,9 +80,11 @@ def mean_metrics(evaluations: DataFrame, keys: Sequence[str], metrics: Sequence[
 
 
 def best_by(
-    means: DataFrame, metrics: Sequence[
-        str
-    ], tie_break: str, count: int, decimals: int | None = None
+    means: DataFrame,
+    metrics: Sequence[str],
+    tie_break: str,
+    count: int,
+    decimals: int | None = None,
 ) -> DataFrame:
     """For each metric in turn, named in ``ranked_by``, the best rows with their ``place``.
 

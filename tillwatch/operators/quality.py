@@ -16,6 +16,7 @@ from tillwatch.functions.risk import churn_label
 from tillwatch.operators.columns import with_column_once
 from tillwatch.operators.features import CATEGORY, UNITS, month_totals
 from tillwatch.operators.skew import lookup_join
+from tillwatch.session import checkpoint
 from tillwatch.sources.schemas import KEY_LENGTH, REAL, WHOLE, profile_columns
 
 
@@ -98,16 +99,21 @@ def measure_gaps(delivered: DataFrame, derived: DataFrame, tolerance: float = 0.
 
     A gap is the difference over the larger of the two magnitudes. ``compared`` counts the rows
     where both have a finite value, ``agreeing`` those within the tolerance, and ``one_sided``
-    those where only one has.
+    those where only one has. On every row, ``only_delivered`` counts the delivered rows without a
+    derived one, and ``only_derived`` the selling merchants for which nothing was delivered.
     """
     measures = profile_columns(WHOLE, REAL)
     values = F.array(*measures).cast("array<double>")
-    pairs = lookup_join(
-        delivered.select("reg_no", values.alias("theirs")),
-        derived.select("reg_no", values.alias("ours")),
-        ["reg_no"],
-        "inner",
-    ).select(F.inline(F.arrays_zip(F.lit(measures).alias("measure"), "theirs", "ours")))
+    derived = checkpoint(derived.select("reg_no", values.alias("ours")))
+    undelivered = derived.join(delivered.select("reg_no").distinct(), "reg_no", "anti")
+    # A left and an anti join rather than a full one, whose hot keys could not be split.
+    rows = delivered.select("reg_no", values.alias("theirs")).join(derived, "reg_no", "left")
+    sides = [F.coalesce(side, F.array()).alias(side) for side in ("theirs", "ours")]
+    pairs = rows.unionByName(undelivered, allowMissingColumns=True).select(
+        F.isnull("ours").alias("only_delivered"),
+        F.isnull("theirs").alias("only_derived"),
+        F.inline(F.arrays_zip(F.lit(measures).alias("measure"), *sides)),
+    )
 
     theirs, ours = finite_or_null(F.col("theirs")), F.col("ours")
     larger = F.greatest(F.abs(theirs), F.abs(ours))
@@ -117,6 +123,7 @@ def measure_gaps(delivered: DataFrame, derived: DataFrame, tolerance: float = 0.
         F.count_if(gap <= tolerance).alias("agreeing"),
         F.count_if(theirs.isNull() != ours.isNull()).alias("one_sided"),
         F.avg(gap).alias("mean_gap"),
+        *(F.count_if(name).alias(name) for name in ("only_delivered", "only_derived")),
     )
 
 

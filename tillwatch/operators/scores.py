@@ -150,17 +150,18 @@ def grade_moves(current: DataFrame, months: Sequence[str]) -> DataFrame:
 def lead_times(current: DataFrame, departures: DataFrame) -> DataFrame:
     """Departed merchants by how many months before ``last_sale_month`` they were first flagged.
 
-    ``months_ahead`` is null for those that were scored up to that month but never flagged.
+    ``months_ahead`` is null for those never flagged, and ``scored`` tells whether they had any
+    score up to that month. ``share`` is of all merchants that left in the month.
     """
     ahead = F.months_between(*(month_start(F.col(m)) for m in ("last_sale_month", "xmit_month")))
-    warned = F.when(F.col("result") >= CHURN_CUTOFF, ahead.cast("int"))
+    in_time = ahead >= 0
+    warned = F.when(in_time & (F.col("result") >= CHURN_CUTOFF), ahead.cast("int"))
     same_month = Window.partitionBy("last_sale_month")
     return (
-        current.join(departures, "reg_no")
-        .where(ahead >= 0)
+        departures.join(current, "reg_no", "left")
         .groupBy("reg_no", "last_sale_month")
-        .agg(F.max(warned).alias("months_ahead"))
-        .groupBy("last_sale_month", "months_ahead")
+        .agg((F.count_if(in_time) > 0).alias("scored"), F.max(warned).alias("months_ahead"))
+        .groupBy("last_sale_month", "scored", "months_ahead")
         .agg(F.count("*").alias("merchants"))
         .withColumn("share", F.col("merchants") / F.sum("merchants").over(same_month))
     )

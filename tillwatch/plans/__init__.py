@@ -4,6 +4,11 @@ A source is a folder of Parquet tables or any :class:`tillwatch.sources.tables.T
 module, ``<module>_sql`` states the same results as plain SQL, which the tests compare them with.
 """
 
+from tillwatch.plans.campaigns import (
+    campaign_cutoff_value,
+    merchant_survival,
+    retention_offer_effect,
+)
 from tillwatch.plans.evaluation import (
     confusion_matrix,
     cutoff_sweep,
@@ -75,6 +80,7 @@ from tillwatch.plans.studies import (
     feature_importance,
     forest_cutoff_selection,
     logistic_baseline,
+    permutation_importance,
     sales_pattern_segments,
     score_reasons,
 )
@@ -85,6 +91,7 @@ __all__ = [
     "approx_active_merchants",
     "approx_frequent_amounts",
     "approx_sales_quantiles",
+    "campaign_cutoff_value",
     "category_encoding",
     "category_join_audit",
     "churn_labels",
@@ -112,12 +119,14 @@ __all__ = [
     "listed_categories",
     "logistic_baseline",
     "merchant_directory",
+    "merchant_survival",
     "metric_confidence_intervals",
     "model_leaderboard",
     "monthly_metrics",
     "monthly_sales",
     "monthly_sales_growth",
     "operating_days",
+    "permutation_importance",
     "profile_daily_measures",
     "profile_drift",
     "profile_export_schema",
@@ -128,6 +137,7 @@ __all__ = [
     "profiles_from_database",
     "profiles_with_category",
     "ranking_auc",
+    "retention_offer_effect",
     "retention_watchlist",
     "risk_grades",
     "sales_arrival_completeness",

@@ -193,12 +193,14 @@ FROM ({CHURN_LABELS}) JOIN linked USING (reg_no)
 PROFILE_RECONCILIATION = f"""
 WITH pairs AS (
     SELECT unnest({_MEASURES}) AS measure, unnest({_finite_measures("p")}) AS a,
-           unnest({_finite_measures("d")}) AS b
-    FROM profile_score p JOIN ({DERIVED_PROFILES}) d USING (reg_no)
+           unnest({_finite_measures("d")}) AS b, p.delivered, d.reg_no AS seller
+    FROM (SELECT *, true AS delivered FROM profile_score) p
+    FULL JOIN ({DERIVED_PROFILES}) d ON p.reg_no = d.reg_no
 ),
 gaps AS (SELECT *, if(a = b, 0, abs(a - b) / greatest(abs(a), abs(b))) AS gap FROM pairs)
 SELECT measure, count(gap) AS compared, count(*) FILTER (gap <= 0.01) AS agreeing,
-       count(*) FILTER ((a IS NULL) <> (b IS NULL)) AS one_sided, avg(gap) AS mean_gap
+       count(*) FILTER ((a IS NULL) <> (b IS NULL)) AS one_sided, avg(gap) AS mean_gap,
+       count(*) - count(seller) AS only_delivered, count(*) - count(delivered) AS only_derived
 FROM gaps
 GROUP BY measure
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import exposure, merchants, scores
+from tillwatch.operators import exposure, merchants, sales, scores
 from tillwatch.operators.profiles import CHURN_HORIZON_MONTHS
 from tillwatch.periods import (
     BATCH_MONTH,
@@ -62,16 +62,18 @@ def warning_lead_time(
 ) -> DataFrame:
     """How many months' warning the production scores gave of the merchants that stopped selling.
 
-    A merchant has stopped if at least three months up to ``last_month`` follow its last sale. A
-    warning in the month of that sale, ``months_ahead`` 0, comes too late for a retention call.
+    A merchant has stopped if its last sale of all lies from ``first_month`` to three months before
+    ``last_month``. Every such merchant is counted, scored or not. A warning in the month of that
+    sale, ``months_ahead`` 0, comes too late for a retention call.
     """
     inputs = Inputs(spark, source)
+    months = month_range(first_month, last_month)[:-CHURN_HORIZON_MONTHS]
     departures = (
-        inputs.sales_in(first_month, last_month)
+        sales.in_real_months(sales.with_merchant(inputs.valid_sales()))
         .groupBy("reg_no")
         .agg(F.max(F.col("xmit_month").cast("int")).alias("latest"))
         .select("reg_no", F.format_string("%06d", "latest").alias("last_sale_month"))
-        .where(F.col("last_sale_month") <= add_months(last_month, -CHURN_HORIZON_MONTHS))
+        .where(F.col("last_sale_month").isin(months))
     )
     return scores.lead_times(_scores_in(inputs, first_month, last_month), departures)
 

@@ -118,18 +118,20 @@ WARNING_LEAD_TIME = f"""
 WITH {SALES}, {SCORES}, {YEAR_MONTHS},
 departures AS (
     SELECT reg_no, max(xmit_month) AS last_sale_month, max(step) AS last_step
-    FROM year_sales JOIN year_months USING (xmit_month)
+    FROM sales LEFT JOIN year_months USING (xmit_month)
+    WHERE reg_no IS NOT NULL
     GROUP BY reg_no
-    HAVING last_sale_month <= '202008'
+    HAVING last_sale_month BETWEEN '201912' AND '202008'
 ),
+issued AS (SELECT reg_no, step, grade FROM current_scores JOIN year_months USING (xmit_month)),
 warnings AS (
-    SELECT last_sale_month, last_step - min(step) FILTER (grade >= 3) AS months_ahead
-    FROM departures JOIN current_scores USING (reg_no) JOIN year_months USING (xmit_month)
-    WHERE step <= last_step
-    GROUP BY reg_no, last_sale_month, last_step
+    SELECT last_sale_month, count(step) > 0 AS scored,
+           last_step - min(step) FILTER (grade >= 3) AS months_ahead
+    FROM departures d LEFT JOIN issued i ON i.reg_no = d.reg_no AND step <= last_step
+    GROUP BY d.reg_no, last_sale_month, last_step
 )
-SELECT last_sale_month, months_ahead, count(*) AS merchants,
+SELECT last_sale_month, scored, months_ahead, count(*) AS merchants,
        count(*) / sum(count(*)) OVER (PARTITION BY last_sale_month) AS share
 FROM warnings
-GROUP BY last_sale_month, months_ahead
+GROUP BY last_sale_month, scored, months_ahead
 """
