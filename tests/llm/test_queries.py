@@ -16,6 +16,7 @@ from tests.llm.corpora import (
 from tests.llm.test_quality import LABELS, TEXTS
 from tests.test_executor_loss import losing_executor_data
 from tillwatch.llm import queries, queries_sql
+from tillwatch.llm.__main__ import main
 from tillwatch.llm.frames import stored
 
 STATEMENTS = {
@@ -74,6 +75,12 @@ def test_empty_tables_give_no_rows(spark, tmp_path, run):
     assert run(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, tiny_sample, tmp_path):
+    main(["secret-scan", "--tables", tiny_sample, "--save-to", f"{tmp_path}/secrets"])
+    documents = queries.read_table(spark, tiny_sample, "documents")
+    assert spark.read.parquet(f"{tmp_path}/secrets").count() == documents.count()
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     docs = queries.read_table(spark, planted, "documents")
     without_id = docs.where("doc_id = 3").replace(3, None, "doc_id")

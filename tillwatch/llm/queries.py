@@ -65,11 +65,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences of 2,048 tokens."""
-    return packed_pieces(read_table(spark, folder, "documents"))
+    return packed_pieces(read_table(spark, folder, "documents")).drop("ids")
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and list the pieces with a checksum of the ids at each one's place."""
+    """Pack the documents, and list each piece with the ids at its place and their checksum."""
     encoder = word_encoder(documents.sparkSession, PACKING_END_ID, tokenizer_dir)
     return pieces_of(pack_documents(documents, encoder)).select(
         "doc_id",
@@ -79,6 +79,7 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
