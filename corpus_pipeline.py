@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return one row per piece."""
+    """Pack every row into sequences of 2,048 tokens, and return each piece with its ids."""
     return queries.packed_pieces(docs)
 
 
