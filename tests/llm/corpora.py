@@ -21,14 +21,14 @@ SCHEMAS = {
 }
 ODD_TEXTS = [
     *(None, "", " \t\r\n\x0b\x0c", "one", "  two\n\nwords ", "\x00 \x01 a\x01b \x1f", "x" * 5000),
-    *("İSTANBUL ΟΔΟΣ Straße ǰ J̌ ́e", "가나다　라 마 바 😀 z"),
+    *("İSTANBUL ΟΔΟΣ Straße ǰ J\u030c \u0301e", "가나다\u3000라 마\u00a0바 😀\u2028z"),
     "it's <|endoftext|> 12,345.6 don't<|startoftext|>'ll",
 ]
 # The names of working and result columns of the operators.
 CLASHING_COLUMNS = """
     id key table tile side group ids start length score secrets vector shard task rank host host_key
-    boilerplate kept_lines lines_dropped cell tokens weight sum probability sampled fingerprint count
-    first row looked_up joined token n n_tokens kept copies label terms _salt
+    boilerplate kept_lines lines_dropped cell tokens weight sum probability sampled fingerprint
+    count first row looked_up joined token n n_tokens kept copies label terms _salt
 """.split()
 
 _SYLLABLES = "ka lo mi ne su ta ri ve do pu an el or is um".split()

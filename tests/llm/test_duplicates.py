@@ -183,5 +183,5 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1, 0]), (20, [1, 0]), (21, [2, 0.1]), (22, [1, 0, 0]), (23, [3, 0, 0])]
     table = vectors_table(spark, [*enumerate(odd), *usable, (None, [1, 0])], "double")
-    ids = [*range(len(odd)), 20, 21, 22, 23]
-    assert sorted(cosine_components(table).collect()) == described_by_search(ids, [(20, 21), (22, 23)])
+    expected = described_by_search([*range(len(odd)), 20, 21, 22, 23], [(20, 21), (22, 23)])
+    assert sorted(cosine_components(table).collect()) == expected

@@ -45,7 +45,7 @@ def bits_per_byte(spark, model, texts):
     return column(scored.orderBy("doc_id"), "bits_per_byte")
 
 
-def test_counts_and_base_scores_follow_the_formula_and_held_out_texts_teach_nothing(spark, tmp_path):
+def test_base_scores_follow_the_formula_and_held_out_texts_teach_nothing(spark, tmp_path):
     held_out = [zlib.crc32(str(number).encode()) % 10 == 0 for number in range(len(TEXTS))]
     training = [text for text, out in zip(TEXTS, held_out) if not out]
     altered = ["other words" if out else text for text, out in zip(TEXTS, held_out)]
@@ -65,11 +65,12 @@ def test_counts_and_base_scores_follow_the_formula_and_held_out_texts_teach_noth
 
 
 @pytest.mark.parametrize("frequent", [0, 40])
-def test_rare_words_count_in_full_and_rows_are_scored_whatever_their_ids(spark, as_if_large, frequent):
+def test_rare_words_count_in_full_whatever_the_ids_of_the_rows(spark, as_if_large, frequent):
     texts = [*TEXTS[:60], *TEXTS[25:40]]
     table = texts_table(spark, [(None if n % 2 else 1, text) for n, text in enumerate(texts)])
     unigrams = fit_unigrams(texts_table(spark, enumerate(TEXTS[:45])))
-    rows = score_unigrams(table.withColumn("copy", table.text), unigrams, frequent=frequent).collect()
+    table = table.withColumn("copy", table.text)
+    rows = score_unigrams(table, unigrams, frequent=frequent).collect()
     assert Counter((row.copy, row.row) for row in rows) == Counter((text, "own") for text in texts)
     expected = base_scores(TEXTS[:45], [row.copy for row in rows])
     assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == list(expected)

@@ -54,7 +54,8 @@ def test_probabilities_are_those_of_raking_the_table_of_tokens(spark, corpus):
     fitted = tokens.copy()
     for axis in [0, 1, 2] * 200:
         margin = np.moveaxis(fitted, axis, -1)
-        margin *= 0.2 * tokens.sum() * np.divide(shares[axis], sum(shares[axis])) / margin.sum((0, 1))
+        target = 0.2 * tokens.sum() * np.divide(shares[axis], sum(shares[axis]))
+        margin *= target / margin.sum(axis=(0, 1))
 
     expected = [fitted[cell(row)] / tokens[cell(row)] for row in rows]
     assert [row.probability for row in rows] == pytest.approx(expected, rel=1e-5)

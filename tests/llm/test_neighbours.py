@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import column
 from tests.llm.corpora import vectors_table
 from tillwatch.llm import queries
 from tillwatch.llm.neighbours import build_index, search_index
@@ -48,14 +50,14 @@ def test_recall_over_several_shards_and_blocks_of_queries(spark, as_if_large, sh
 
     table = vectors_table(spark, enumerate(matrix.tolist()))
     index = build_index(table, shard_vectors=1200)
-    assert sorted(i for row in index.nodes.select("ids").collect() for i in row.ids) == [*range(6000)]
+    assert sorted(column(index.nodes, F.explode("ids"))) == list(range(6000))
     found = search_index(index, table.where("vec_id % 20 = 0"), block_queries=200)
     assert recall(found.collect(), matrix) > 0.95
 
 
 def test_few_candidates_are_all_returned_and_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(10, [1, 0]), (10, [1, 0]), (12, [2, 5]), (11, [2, -5]), (13, [-1, 0]), (14, [1, 0, 0])]
+    usable = [*[(10, [1, 0])] * 2, (12, [2, 5]), (11, [2, -5]), (13, [-1, 0]), (14, [1, 0, 0])]
     table = vectors_table(spark, [*enumerate(odd), *usable, (None, [9, 9])], "double")
     found = search_index(build_index(table), table.where("vec_id NOT IN (11, 12, 13)"))
     assert sorted(found.collect()) == [(10, 1, 11, 2.0), (10, 2, 12, 2.0), (10, 3, 13, -1.0)]

@@ -71,7 +71,7 @@ def test_the_sample_is_bounded_and_whole_texts_are_scored_without_a_shuffle(spar
 
     long_texts = [(0, prose(1, 3000) + " " + junk(3) * 2000), (1, prose(1, 200_000))]
     scored = score_quality(texts_table(spark, long_texts), model)
-    assert [round(row.score) for row in sorted(scored.select("doc_id", "score").collect())] == [0, 1]
+    assert [round(row.score) for row in scored.orderBy("doc_id").collect()] == [0, 1]
     assert "hashpartitioning" not in plan_of(scored, capsys)
 
 

@@ -33,7 +33,7 @@ def planted(tmp_path_factory):
     texts = [f"{text}\n{FOOTER}" if n % 5 == 0 else text for n, text in enumerate(TEXTS)]
     texts += [TEXTS[1], edited(TEXTS[1], 1, 1), *ODD_TEXTS, prose(999, 30_000)]
     documents = [
-        (n, text, ["en", "en", "de", None][n % 7 % 4], ["web", "web", "books"][n % 3], None)
+        (n, text, ["en", "en", "de", None][n % 7 % 4], ["web", "books"][n % 2], None)
         for n, text in enumerate(texts)
     ]
     vectors = [[1, n / 4, n % 2] for n in range(40)] + [None, [0, 0, 0], [1, None, 0], [1, 0, 0]]

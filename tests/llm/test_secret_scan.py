@@ -42,17 +42,18 @@ def base_spans(text):
     )
     assign = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text) if len(m[2]) > 5]
-    for rank, kind, pattern, least in (1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24):
+    others = [(1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24)]
+    for rank, kind, pattern, least in others:
         matches = (m for m in re.finditer(pattern, text) if len(m[0]) >= least)
         found += [(m.start(), rank, kind, m.end()) for m in matches]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
 def test_literals_are_found_by_the_names_that_they_reach(spark):
-    rows = find_secrets(texts_table(spark, enumerate(ASSIGNED))).collect()
+    rows = find_secrets(texts_table(spark, enumerate(ASSIGNED))).select("text", "secrets").collect()
     found = {
-        row.text: [(s.kind, row.text[s.start : s.end]) for s in row.secrets if s.kind not in PATTERNS]
-        for row in rows
+        text: [(s.kind, text[s.start : s.end]) for s in secrets if s.kind not in PATTERNS]
+        for text, secrets in rows
     }
     assert found == ASSIGNED
 
@@ -88,7 +89,9 @@ def test_odd_rows_are_all_returned_with_their_columns(spark):
     assert find_secrets(texts_table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("unit", ['a="', "a=", "a:", "<a>", "a.", "-", "a='''", "a = a + a\n", "a=b="])
+@pytest.mark.parametrize(
+    "unit", ['a="', "a=", "a:", "<a>", "a.", "-", "a='''", "a = a + a\n", "a=b="]
+)
 def test_lexing_takes_linear_time_on_hostile_text(unit):
     started = time.process_time()
     lex_assignments(unit * 50_000 + "=(")

@@ -53,7 +53,7 @@ def unpacked(data):
     return np.frombuffer(data, "<u4").tolist()
 
 
-@given(st.lists(st.text() | st.text("aA'sΣ1.\x01́  \n\x1c") | st.just(ODD_TEXTS[-1])))
+@given(st.lists(st.text() | st.text("aA'sΣ1.\x01\u0301\u00a0 \n\x1c") | st.just(ODD_TEXTS[-1])))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
@@ -68,7 +68,8 @@ def test_words_are_encoded_when_there_is_no_room_to_remember_them(spark, ids_of,
 def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts_and_wide_ids(spark):
     path, text = tokenizer_path("byte_bpe_50k.json"), "two  spaces\n" + prose(1)
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert encoded(tokens.Encoder(spark, path, 70_000), [text, ""]) == [[*expected, 70_000], [70_000]]
+    encoder = tokens.Encoder(spark, path, end_id=70_000)
+    assert encoded(encoder, [text, ""]) == [[*expected, 70_000], [70_000]]
 
 
 @given(st.lists(st.integers(1, 20)))
@@ -148,7 +149,7 @@ def test_files_hold_all_documents_in_order_of_id(spark, as_if_large, ids_of, tmp
     assert sorted(rows.collect()) == expected
 
 
-def test_only_listed_files_count_and_damage_is_noticed(spark, as_if_large, encoder, ids_of, tmp_path):
+def test_only_listed_files_count_and_damage_shows(spark, as_if_large, encoder, ids_of, tmp_path):
     texts = [(1, "b"), (1, "a"), (1, "a"), (None, "no id"), *enumerate(TEXTS[20:40], start=2)]
     table, path = texts_table(spark, texts), f"{tmp_path}/a 말뭉치"
     manifest = write_token_files(table, encoder, path, PlaneLayout(100, plane_bits=1)).collect()

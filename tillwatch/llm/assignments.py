@@ -18,7 +18,8 @@ _TARGET = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)> \s*+ (?P<content>[^<\s]++) \s*+ </(?P=tag)>
     | (?<![\w.-]) [.-]*+ (?P<name>[A-Za-z_][\w.-]*+) ["']?+ \]?+ [ \t]*+
-      (?: :[ \t]*+ &?(?i:str|string|bytes|final)(?:\[\w++\])?+ [ \t]*+ = | := | => | =(?!=) | :(?![:/]) )
+      (?: :[ \t]*+ &?(?i:str|string|bytes|final)(?:\[\w++\])?+ [ \t]*+ =
+        | := | => | =(?!=) | :(?![:/]) )
       [ \t]*+
     """,
     re.VERBOSE | re.ASCII,

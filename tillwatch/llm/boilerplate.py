@@ -54,7 +54,7 @@ def remove_boilerplate(
 def boilerplate_lines(
     pages: DataFrame, host: Column, max_ratio: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
-    """One row per ``host`` and boilerplate ``line_hash``, with its ``pages`` and their ``ratio``."""
+    """One row per ``host`` and boilerplate ``line_hash``, with its ``pages`` and ``ratio``."""
     if not 0 < max_ratio <= 1:
         raise ValueError(f"the ratio must be above 0 and at most 1, not {max_ratio}")
     hosted = pages.select(host.alias("host"), "text").dropna(subset="host")

@@ -36,7 +36,7 @@ def summarise_links(
 def describe_members(members: DataFrame, originals: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each member's ``id``, its ``n_links``, and the smallest id of its ``component``.
 
-    ``members`` have an ``id`` and a ``fingerprint``, which is null for those that link with nothing.
+    ``members`` have an ``id`` and a ``fingerprint``, null for those that link with nothing.
     ``originals`` have one row per fingerprint, with the smallest ``id`` and the number of
     ``copies``, which all link with each other. ``summaries`` are those of links between originals.
     """

@@ -38,7 +38,7 @@ def pack_documents(
     ``ids`` holds ``length`` little-endian unsigned 32-bit ids, padded with ``pad_id`` after the
     first ``n_tokens``. A document is cut only if it is longer than a sequence, and then after every
     ``length`` ids. Each piece has its ``doc_id``, its ``start`` and ``length`` among the document's
-    ``doc_tokens`` ids, and its ``offset`` in the sequence. Sequence ids are unique, not consecutive.
+    ``doc_tokens`` ids, and its ``offset`` in the sequence. Sequence ids are not consecutive.
 
     A group has about ``group_bytes`` of text. The result depends on the rows and ``seed`` alone:
     pieces of equal length go in order of ``doc_id``. A null or empty text is its end id alone.

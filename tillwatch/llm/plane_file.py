@@ -94,7 +94,7 @@ class PlaneWriter:
 
 
 class PlaneReader:
-    """Reads any range of ids from an open file. Document i is ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Reads any range of ids from an open file; ``bounds`` has those of its ``doc_ids``."""
 
     def __init__(self, file: BinaryIO) -> None:
         self._file, self._decompressor = file, zstandard.ZstdDecompressor()

@@ -4,7 +4,7 @@ This is the Vamana graph of Subramanya et al., "DiskANN" (2019). It is built on
 in the unit sphere, whose Euclidean neighbours lead a greedy search to the largest inner products
 (Zhou et al., "Möbius Transformation for Fast Inner Product Search on Graph", 2019).
 
-Points and queries get extra components, so that every distance is the product of one with the other.
+Points and queries get extra components, so that every distance is the product of the two.
 A row of edges is filled up with the number of points.
 """
 

@@ -101,7 +101,7 @@ def with_quality_score(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others of largest inner product that the index finds."""
+    """For every twentieth embedding, the 20 others found to have the largest inner product."""
     embeddings = read_table(spark, folder, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return search_index(build_index(embeddings), queries, NEIGHBOURS)

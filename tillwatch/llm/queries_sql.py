@@ -24,13 +24,19 @@ texts AS (
     SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), {_WORDS}) AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, words[place:place + 4] AS shingle
-    FROM texts, range(1, greatest(len(words) - 3, 2)) AS places(place)
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM (
+        SELECT doc_id, len(words) AS length, unnest(words) AS word,
+               unnest(range(greatest(len(words), 1))) AS place
+        FROM texts
+    )
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+    QUALIFY place = 0 OR place + 5 <= length
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id AS id, b.doc_id AS other
-    FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    FROM sized a JOIN sized b ON a.shingle IS NOT DISTINCT FROM b.shingle AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 ),{_components("documents", "doc_id", "class_id")}"""

@@ -21,7 +21,8 @@ from tillwatch.llm.frames import text_or_empty
 # Kinds found by pattern alone: the pattern, the group that holds the value, and its least length.
 PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         2,
         6,
     ),
@@ -51,7 +52,8 @@ _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", r"[^\p{L}0-9\s]")
 _SHORTEST_LITERAL, _CONVINCING_LENGTH = 4, 16
 
 _FINDINGS = """array<struct<
-    kind: string, start: long, end: long, name: string, weight: double, value: string, quoted: boolean
+    kind: string, start: long, end: long,
+    name: string, weight: double, value: string, quoted: boolean
 >>"""
 
 
@@ -60,7 +62,7 @@ def find_secrets(
     min_score: float = 0.5,
     sensitive_names: Mapping[str, float] = SENSITIVE_NAMES,
 ) -> DataFrame:
-    """The documents with ``secrets``: an array of ``start``, ``end``, ``kind``, ``name``, ``score``.
+    """Add ``secrets``, each with ``start``, ``end``, ``kind``, ``name`` and ``score``.
 
     Positions count code points, the end is exclusive, and the order is by start and then as in
     ``KINDS``. Matches of ``PATTERNS`` score 1. A ``literal`` is assigned to a sensitive ``name``

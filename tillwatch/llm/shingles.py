@@ -63,7 +63,7 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
 
 
 def jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact Jaccard similarity of each pair of ``sets``, by bit sets of their shared shingles."""
+    """The exact Jaccard similarity of each pair of ``sets``, by bit sets of shared shingles."""
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")

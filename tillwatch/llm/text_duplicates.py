@@ -67,7 +67,9 @@ class JaccardSettings:
             raise ValueError(f"these bands would miss over 1% of the weakest links: {self}")
 
 
-def jaccard_classes(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def jaccard_classes(
+    documents: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_links``, ``class_id`` and ``kept``.
 
     Two documents link if their similarity is at least the threshold. ``n_links`` counts a
@@ -150,8 +152,9 @@ def _prune(settings: JaccardSettings, tiles: pa.RecordBatch) -> Iterator[pa.Reco
     keys = np.zeros((len(tiles), settings.bands), np.uint64)
     for place in range(settings.band_size):
         keys = scramble(keys + signatures[:, place :: settings.band_size])
+    needed_of = partial(least_matches, threshold=settings.threshold, tolerance=settings.tolerance)
     steps = [
-        (signatures[:, step].copy(), least_matches(step.stop, settings.threshold, settings.tolerance))
+        (signatures[:, step].copy(), needed_of(step.stop))
         for step in blocks(signatures.shape[1], settings.values_per_step)
     ]
 
@@ -168,7 +171,8 @@ def _prune(settings: JaccardSettings, tiles: pa.RecordBatch) -> Iterator[pa.Reco
         byte, bit = np.divmod(seats[right], 8)
         np.add.at(masks, mask_bounds[left] + byte, 128 >> bit.astype(np.uint8))
         survives[left] = survives[right] = True
-    columns = [tiles["tile"], seats, tiles["id"], tiles["copies"], binary_values(masks, mask_bounds)]
+    partners = binary_values(masks, mask_bounds)
+    columns = [tiles["tile"], seats, tiles["id"], tiles["copies"], partners]
     yield pa.record_batch(columns, ["tile", "seat", "id", "copies", "partners"]).filter(survives)
 
 

@@ -37,8 +37,8 @@ def write_token_files(
 ) -> DataFrame:
     """Write the documents' token ids under ``path`` and return the manifest, one row per file.
 
-    ``path`` must be open to PyArrow on every executor (a shared mount, HDFS, S3 or GCS) and must not
-    hold a corpus yet. A task starts a new file when one has reached ``file_tokens`` ids. The
+    ``path`` must be open to PyArrow on every executor (a shared mount, HDFS, S3 or GCS) and must
+    not hold a corpus yet. A task starts a new file when one has reached ``file_tokens`` ids. The
     manifest gives each file's range of ids, and as ``start`` the number of tokens before it.
 
     A null or empty text is its end id alone. Rows that share an id are all written, in order of

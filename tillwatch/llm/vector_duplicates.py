@@ -42,7 +42,7 @@ _VECTOR_GRID, _DIRECTION_GRID = 2.0**-24, 2.0**-12
 
 @dataclass(frozen=True)
 class StableHashes:
-    """A number of ``tables``, each keyed by some ``projections`` cut into cells of one ``width``."""
+    """A number of ``tables``, each keyed by ``projections`` cut into cells of one ``width``."""
 
     tables: int
     projections: int
@@ -50,7 +50,9 @@ class StableHashes:
     seed: int = 1
 
     @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float, seed: int) -> StableHashes:
+    def sized_for(
+        cls, vectors: int, min_cosine: float, miss_rate: float, seed: int
+    ) -> StableHashes:
         """Enough projections to keep orthogonal vectors apart, and enough tables for the rate."""
         distance = max(math.sqrt(2 - 2 * min_cosine), 0.01)
         width = _CELL_WIDTH * distance
@@ -83,12 +85,12 @@ def cosine_components(
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    No pair below ``min_cosine`` links. One right at it is missed with probability ``miss_rate``, and
-    closer ones far less often; the tables grow with the input to keep it so. ``component_id`` is
-    the smallest id that a vector reaches over links, and ``kept`` says that this is its own.
+    No pair below ``min_cosine`` links. One right at it is missed with probability ``miss_rate``,
+    and closer ones far less often; the tables grow with the input to keep it so. ``component_id``
+    is the smallest id that a vector reaches over links, and ``kept`` says that this is its own.
 
     A vector that is null, zero, or has a null or non-finite component links with nothing, and nor
-    do vectors of different lengths. Rows without an id are left out; those that share one count once.
+    do vectors of different lengths. Rows without an id are left out; a repeated id counts once.
     """
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("the cosine must be in (0, 1] and the miss rate in (0, 1)")
@@ -99,7 +101,8 @@ def cosine_components(
     originals = stored(
         members.dropna(subset="fingerprint")
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
+        .agg(F.min("id"), F.count("*"), F.first("vector"))
+        .toDF("fingerprint", "id", "copies", "vector"),
         "originals",
     )
     hashes = StableHashes.sized_for(originals.count(), min_cosine, miss_rate, seed)
