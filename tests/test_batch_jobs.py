@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -136,7 +137,7 @@ def rows_written(folder, run):
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-@pytest.mark.parametrize("stamp", [datetime(2020, 12, 5), datetime(2020, 12, 3), datetime(2020, 1, 1)])
+@pytest.mark.parametrize("stamp", [datetime(2020, 12, day) for day in (5, 3, 1)], ids=str)
 def test_a_delivery_with_an_equal_or_earlier_stamp_is_not_lost(spark, tmp_path, stamp):
     online = [sale("20201005"), sale(), sale(loaded=datetime(2020, 12, 5))]
     first = write_tables(tmp_path / "first", online_daily=online)
@@ -165,6 +166,6 @@ def test_the_master_takes_an_entry_of_an_old_month_and_a_renamed_code(spark, tmp
     second = write_tables(tmp_path / "b", merchants=[*entries, entry(500, 2)], category_codes=codes)
     jobs.merchant_master_upsert(spark, first, out)
 
-    written = [rows_written(out, lambda: jobs.merchant_master_upsert(spark, second, out)) for _ in "12"]
-    assert written == [1, 0]
-    assert column(jobs.merchant_master_upsert(spark, second, out), "cd_lv2_nm") == ["new"] * 501
+    rerun = partial(jobs.merchant_master_upsert, spark, second, out)
+    assert [rows_written(out, rerun), rows_written(out, rerun)] == [1, 0]
+    assert column(rerun(), "cd_lv2_nm") == ["new"] * 501

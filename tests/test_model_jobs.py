@@ -272,7 +272,7 @@ def test_a_backtest_cannot_train_on_labels_from_its_test_future(spark, sample):
         jobs.out_of_time_backtest(spark, sample, train_month="202006", test_month="202008")
 
 
-def test_a_model_is_promoted_only_if_it_is_better_and_only_once(spark, sample, tmp_path, monkeypatch):
+def test_only_a_better_model_is_promoted_and_only_once(spark, sample, tmp_path, monkeypatch):
     model_dir = f"{tmp_path}/model"
     stump, forest = ForestSettings(trees=1, max_depth=0), ForestSettings(trees=20, max_depth=6)
     jobs.refit_model(spark, sample, model_dir, stump)

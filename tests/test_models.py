@@ -121,7 +121,7 @@ def test_each_candidate_is_judged_by_a_fit_of_its_own(with_splits):
 
 def test_a_shuffle_permutes_one_feature_and_leaves_the_others(spark, as_if_large):
     values = F.array("id", F.col("id") + 1000, F.col("id") + 2000).cast("array<double>")
-    rows = spark.range(60).select(F.col("id").alias("label"), array_to_vector(values).alias("features"))
+    rows = spark.range(60).select("id", array_to_vector(values)).toDF("label", "features")
     altered = sorted(permutation.with_one_feature_shuffled(rows, 3, 2, seed=1).collect())
     origins = np.reshape([row.features.toArray() % 1000 for row in altered], (3, 2, 60, 3))
     assert (np.sort(origins, axis=2) == np.arange(60)[:, None]).all()

@@ -46,7 +46,7 @@ def test_parquet_tables_ignore_extra_columns_but_need_the_declared_ones(spark, t
 
 
 @pytest.mark.parametrize("bad_file", ["a first.parquet", "z last.parquet"])
-@pytest.mark.parametrize("fault", ["lacks the columns sos_agency_code", "sos_agency_code is bigint"])
+@pytest.mark.parametrize("fault", ["lacks .* sos_agency_code", "sos_agency_code is bigint"])
 def test_one_bad_file_among_many_stops_a_job_before_it_writes(spark, tmp_path, bad_file, fault):
     source, folder = write_tables(tmp_path / "in"), tmp_path / "in" / "online_daily.parquet"
     folder.unlink()

@@ -52,7 +52,7 @@ def test_other_readers_see_exactly_the_latest_version(spark, rows, path, partiti
     assert duckdb.sql(f"SELECT sum(n) FROM '{replaced}/**/*.parquet'").fetchall() == [(5,)]
 
 
-def test_the_old_version_comes_back_if_the_new_one_cannot_be_moved_in(spark, rows, path, monkeypatch):
+def test_the_old_version_comes_back_if_the_last_rename_fails(spark, rows, path, monkeypatch):
     move = Folder.move
 
     def failing_move(self, old, new):

@@ -189,8 +189,9 @@ def test_a_batch_of_one_row_writes_one_row(feed, start):
     assert [deliver(range(2000), "20201105"), deliver([7], "20201106")] == [2000, 1]
 
 
-def test_only_the_stored_rows_that_a_small_batch_repeats_are_shuffled(spark, feed, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.maxMetadataStringLength": "999"})
+def test_a_small_batch_shuffles_only_the_stored_rows_it_repeats(spark, feed, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    configure({"spark.sql.maxMetadataStringLength": "999"})
     feed.deliver(online_daily=[sale(f"202011{1 + n % 30:02d}", str(n)) for n in range(3000)])
     feed.run(streaming.start_distinct_sales)
     stored = UpsertTable(spark, feed.table_dir, None).changes()
@@ -198,8 +199,8 @@ def test_only_the_stored_rows_that_a_small_batch_repeats_are_shuffled(spark, fee
 
     unseen = unseen_sales(stored, batch)
     unseen.explain()
-    below_last_shuffle = capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
-    assert "LeftSemi" in below_last_shuffle and "EqualTo(sale_date,2020-11-05)" in below_last_shuffle
+    stored_side = capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in stored_side and "EqualTo(sale_date,2020-11-05)" in stored_side
     assert unseen.collect() == []
 
 

@@ -45,7 +45,7 @@ def merchant_master_upsert(
     taken = master.notes()
     arrived = entries.groupBy("load_month").agg(fingerprint(*merchants.ENTRY_COLUMNS)).collect()
     if pending := {month: mark for month, mark in sorted(arrived) if taken.get(month) != mark}:
-        # Sorted into months in one pass, so that the register is not scanned again for each of them.
+        # Sorted into months in one pass, so that the register is not scanned again for each.
         due = entries.where(F.col("load_month").isin(*pending))
         by_month = publish(due, new_run_folder(spark, "arrivals"), partition_by="load_month")
         for month, mark in pending.items():

@@ -25,24 +25,21 @@ def shuffle_losses(training: TrainingSet, forest: ForestSettings, shuffles: int)
     # Stored, because ranking reads its input twice and the forest is the costly part.
     scored = checkpoint(with_probability(altered, model.forest).drop("features"))
     areas = F.sort_array(F.collect_list(F.struct("shuffle", "roc_auc")))["roc_auc"]
-    losses = (
-        ranking_metrics(scored, ["position", "shuffle"])
-        .groupBy("position")
-        .agg(areas.alias("areas"))
-        .withColumn("loss", F.aggregate("areas", F.lit(0.0), lambda sum_, area: sum_ + (base - area)))
-    )
+    per_shuffle = ranking_metrics(scored, ["position", "shuffle"])
+    per_feature = per_shuffle.groupBy("position").agg(areas.alias("areas"))
+    loss = F.aggregate("areas", F.lit(0.0), lambda total, area: total + (base - area)) / shuffles
     features = small_table(
         spark,
         ((position, name, importance[name]) for position, name in enumerate(names)),
         "position int, feature string, impurity_importance double",
     )
-    return features.join(losses, "position", "left").select(
+    return features.join(per_feature, "position", "left").select(
         "feature",
         merchants.cast("bigint").alias("test_merchants"),
         base.cast("double").alias("base_auc"),
         F.when(base.isNotNull(), F.col("areas")).alias("shuffled_aucs"),
-        (F.col("loss") / shuffles).alias("auc_loss"),
-        F.row_number().over(Window.orderBy(F.desc(F.col("loss") / shuffles), "feature")).alias("place"),
+        loss.alias("auc_loss"),
+        F.row_number().over(Window.orderBy(F.desc(loss), "feature")).alias("place"),
         "impurity_importance",
     )
 
@@ -62,10 +59,9 @@ def with_one_feature_shuffled(rows: DataFrame, width: int, shuffles: int, seed:
     ranked = with_running_totals(orders, ["shuffle"], ["lot", "row"], ["n"])
     takers = ranked.where(F.col("shuffle") == 0).select("n_so_far", "label", "values")
     givers = ranked.where(F.col("shuffle") > 0).select("n_so_far", "shuffle", "values")
-    position, own = F.col("position"), F.col("values")
-    mixed = F.concat(
-        F.slice(own, 1, position), F.slice("given", position + 1, 1), F.slice(own, position + 2, width)
-    )
+    position = F.col("position")
+    before, after = F.slice("values", 1, position), F.slice("values", position + 2, width)
+    mixed = F.concat(before, F.slice("given", position + 1, 1), after)
     return (
         takers.join(givers.withColumnRenamed("values", "given"), "n_so_far")
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))

@@ -56,9 +56,8 @@ def value_by_cutoff(
     totals. A call, a merchant or a month's sales counts from the highest cutoff that covers it, so
     each is counted once there, and the counts are then added up from the top.
     """
-    called = checkpoint(
-        scored.dropna(subset="calls").withColumn("reached", highest_percent_reached(F.col("result")))
-    )
+    reached = highest_percent_reached(F.col("result"))
+    called = checkpoint(scored.dropna(subset="calls").withColumn("reached", reached))
     highest, agreed = F.max("reached").alias("reached"), called.where("agreed")
     months_after = F.sequence(F.col("call_month") + 1, F.col("call_month") + CHURN_HORIZON_MONTHS)
     sold = monthly.withColumn("month", month_number(month_start(F.col("xmit_month"))))
@@ -92,7 +91,7 @@ def value_by_cutoff(
 
 
 def offer_effects(scored: DataFrame) -> DataFrame:
-    """Per first offer, the churn of called merchants against uncalled ones of their month and grade.
+    """Per offer, the churn of called merchants against uncalled ones of their month and grade.
 
     ``scored`` comes from :func:`scores_with_calls`; scores without a known outcome are left out.
     """
@@ -125,10 +124,10 @@ def offer_effects(scored: DataFrame) -> DataFrame:
 
 def lifetimes(dated_sales: DataFrame, settled: date) -> DataFrame:
     """The ``days`` traded up to ``settled`` by each merchant that had begun, and if it ``left``."""
-    first, last = F.col("first_sale_date"), F.col("last_sale_date")
+    first, last = F.col("first"), F.col("last")
     return (
         dated_sales.groupBy("reg_no")
-        .agg(F.min("sale_date").alias("first_sale_date"), F.max("sale_date").alias("last_sale_date"))
+        .agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
         .where(first <= settled)
         .select(
             "reg_no",

@@ -163,7 +163,7 @@ def tally_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def dropped_rows(tally: DataFrame) -> DataFrame:
-    """The rows that :func:`tally_outcomes` has set aside, as often as they came, with ``reason``."""
+    """The rows that :func:`tally_outcomes` has set aside, repeats included, with ``reason``."""
     copies = tally.dropna(subset="dropped").select("dropped", F.explode(F.sequence(F.lit(1), "n")))
     return copies.select("dropped.*").withColumnRenamed("outcome", "reason")
 

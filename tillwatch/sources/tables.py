@@ -24,7 +24,7 @@ from tillwatch.sources.schemas import REAL, SCHEMAS, TEXT, TIME, WHOLE, require_
 
 # Values that no table holds. Spark is told to fill them in for a column that a file lacks.
 _ABSENT = {
-    TEXT: "'￾ absent'",
+    TEXT: "'\ufffe absent'",
     WHOLE: "-9223372036854775801L",
     REAL: "-1.797693134862301E308D",
     TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
@@ -63,8 +63,8 @@ def read_guarded(reader: DataFrameReader | DataStreamReader, path: str, table: s
     """Parquet rows whose scan fails at the first file that lacks or mistypes a declared column."""
     declared = SCHEMAS[table]
     marked = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
-        for field in declared
+        StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]})
+        for f in declared
     ]
     absent = F.coalesce(
         *(F.when(F.col(f.name) == F.expr(_ABSENT[f.dataType]), f.name) for f in declared)

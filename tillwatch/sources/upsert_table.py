@@ -19,7 +19,7 @@ FOLDERS_PER_COMPACTION = 8
 
 
 class UpsertTable:
-    """Numbered batches under ``<path>/changes``; ``combine`` reduces any of them to current rows."""
+    """Numbered batches under ``<path>/changes``; ``combine`` reduces them to current rows."""
 
     def __init__(
         self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]
@@ -50,12 +50,12 @@ class UpsertTable:
 
     def add(self, changes: DataFrame, notes: dict | None = None) -> None:
         """Take the next batch, entirely or not at all."""
-        number = self.batches()
+        number, notes = self.batches(), notes or {}
         self.declare(changes.schema)
-        self._store(changes, range(number, number + 1), notes or {})
+        self._store(changes, range(number, number + 1), notes)
         while len(due := self._newest_of_equal_length()) >= FOLDERS_PER_COMPACTION:
             due = due[:FOLDERS_PER_COMPACTION]
-            self._store(self._combine(self._rows(due)), range(due[0].start, due[-1].stop), notes or {})
+            self._store(self._combine(self._rows(due)), range(due[0].start, due[-1].stop), notes)
             for span in due:
                 self._folder.retire(_name(span))
 

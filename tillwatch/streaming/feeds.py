@@ -23,10 +23,10 @@ class Landing:
     files_per_batch: int = 1000
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        """The rows of one input table as they arrive. A file that lacks a column fails its batch."""
+        """An input table's rows as they arrive. A file that lacks a column fails its batch."""
         # By default a file is ignored if it is a week older than the newest one; here none ever is.
         reader = spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500000d"
+            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="9999999d"
         )
         return read_guarded(reader, f"{self.folder}/{table}", table)
 
