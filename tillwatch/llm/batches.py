@@ -106,9 +106,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one onto unrelated ones, with SplitMix64's finaliser."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values ^ values >> 30
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ word so far, each look up how often a 0 and a 1 followed. A mixer adds their log
 that a gate selects, and an adaptive map refines the sum (Mahoney, "Adaptive Weighing of Context
 Models for Lossless Data Compression", 2005).
 
-An *event* is a byte with all its contexts in 64 bits: from the top, 24 bits of a hash of the word so
-far, the last four bytes, and the byte. Equal events cost the same, so each is worked out only once.
+An *event* is a byte with all its contexts in 64 bits: from the top, 24 bits of a hash of the word
+so far, the last four bytes, and the byte. Equal events cost the same, so they are handled together.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -47,7 +48,8 @@ _GATES = 2 * _LEVELS**2
 _MAX_LOG_ODDS = 12
 _CELLS = 256 * (2 * _MAX_LOG_ODDS + 1)
 
-_EVENTS_PER_STEP, _EVENTS_AT_A_TIME = 512, 2048
+_EVENTS_AT_A_TIME = 1024
+_REMEMBERED_BITS = 21
 _MIXER_RATE, _MAP_RATE = 0.06, 0.04
 
 
@@ -60,7 +62,8 @@ class Mixer(NamedTuple):
     @classmethod
     def untrained(cls) -> Mixer:
         """A mixer that averages its inputs and corrects nothing."""
-        return cls(np.full((_INPUTS, _GATES), 1 / _INPUTS, np.float32), np.zeros(_CELLS, np.float32))
+        weights = np.full((_INPUTS, _GATES), 1 / _INPUTS, np.float32)
+        return cls(weights, np.zeros(_CELLS, np.float32))
 
 
 class _Bits(NamedTuple):
@@ -97,8 +100,10 @@ def events_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def count_distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, each with the sum of its counts."""
     order = np.argsort(values)
-    starts = group_bounds(values[order])[:-1]
-    return values[order[starts]], np.add.reduceat(counts[order], starts)
+    values, counts = values[order], counts[order]
+    del order
+    starts = group_bounds(values)[:-1]
+    return values[starts], np.add.reduceat(counts, starts)
 
 
 def observations(events: np.ndarray) -> Iterator[np.ndarray]:
@@ -122,7 +127,7 @@ def tally(region: np.ndarray, observed: np.ndarray, counts: np.ndarray) -> None:
 
 def narrow_counts(region: np.ndarray) -> np.ndarray:
     """The counts in 16 bits; larger ones are scaled down together, which keeps their odds."""
-    scale = np.maximum(region.max(axis=1, keepdims=True) / _LARGEST_COUNT, 1)
+    scale = np.maximum(np.maximum(region[:, :1], region[:, 1:]) / _LARGEST_COUNT, 1)
     return np.rint(region / scale).astype(np.uint16)
 
 
@@ -138,7 +143,7 @@ def learn(
     squares, support = (Mixer(*(np.zeros(part.shape) for part in mixer)) for _ in range(2))
     for events, counts in counted_events:
         order = np.argsort(scramble(events))
-        for step in (order[block] for block in blocks(len(order), _EVENTS_PER_STEP)):
+        for step in (order[block] for block in blocks(len(order), _EVENTS_AT_A_TIME)):
             bits, times = _look_up(table, events[step], own_count=1), np.tile(counts[step], 8)
             mixed, cells, refined = _mix(mixer, bits)
             error = times * (bits.values - _squash(mixed))
@@ -162,6 +167,31 @@ def costs(table: np.ndarray, mixer: Mixer, events: np.ndarray) -> np.ndarray:
     return nats / np.log(2)
 
 
+class CostMemory:
+    """Gives :func:`costs`, and remembers the latest event and its cost for each value of a hash."""
+
+    def __init__(self, table: np.ndarray, mixer: Mixer) -> None:
+        self._table, self._mixer = table, mixer
+        self._events = np.zeros(1 << _REMEMBERED_BITS, np.uint64)
+        self._costs = np.zeros(1 << _REMEMBERED_BITS, np.float32)
+        # An unused place looks like event 0, whose own place is the first.
+        self._costs[:1] = costs(table, mixer, self._events[:1])
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """The cost of each event, in single precision."""
+        places = (events * 0x9E3779B97F4A7C15 >> 64 - _REMEMBERED_BITS).view(np.int64)
+        found = self._costs.take(places)
+        missing = np.flatnonzero(self._events.take(places) != events)
+        events, places = events[missing], places[missing]
+        which, distinct = pd.factorize(events)
+        found[missing] = costs(self._table, self._mixer, distinct)[which]
+
+        self._events[places] = events
+        kept = self._events[places] == events
+        self._costs[places[kept]] = found[missing[kept]]
+        return found
+
+
 def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
     """What every context has counted for each bit of the events; ``table`` is regions by slots."""
     values, partial_bytes = _split_bytes(events)
@@ -175,8 +205,8 @@ def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
         zeros, ones = np.maximum(zeros - (1 - values), 0), np.maximum(ones - values, 0)
 
     long_level, word_level = _EVIDENCE.take((zeros[-2:] + ones[-2:]).astype(np.intp), mode="clip")
-    last_bytes = events[:, None] >> np.array([8, 16, 24, 32], np.uint64) & 0xFF
-    beginning = np.tile((last_bytes == _WORD_END).any(axis=1), 8)
+    last_bytes = events >> np.array([[8], [16], [24], [32]], np.uint64) & 0xFF
+    beginning = np.tile((last_bytes == _WORD_END).any(axis=0), 8)
     gates = 2 * (long_level * _LEVELS + word_level) + beginning
     log_odds = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR))
     return _Bits(values, partial_bytes.ravel(), log_odds, gates)

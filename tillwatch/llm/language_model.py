@@ -14,7 +14,6 @@ from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -36,7 +35,8 @@ from tillwatch.llm.frames import text_or_empty
 
 _FEWEST_SLOTS, _SLOTS_PER_BYTE = 1 << 18, 8
 # Distinct events that a task gathers before it passes them on, which bounds its memory.
-_EVENTS_AT_A_TIME = 1 << 21
+_EVENTS_AT_A_TIME = 1_800_000
+_CHUNK_BYTES = 1 << 19
 # A region is first added up for this many input partitions at a time, then over those sums.
 _PARTITIONS_PER_SUM = 1024
 
@@ -77,12 +77,12 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<bits: double, bytes: long>")
     def measure(texts: pa.Array) -> pa.Array:
+        memory = context_mixing.CostMemory(table.value, mixer)
         bits, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for chunk in text_chunks(texts):
+        for chunk in text_chunks(texts, _CHUNK_BYTES):
             events, bounds = context_mixing.events_of(model_words(texts[chunk]))
-            which, distinct = pd.factorize(events, size_hint=len(events) // 8)
-            costs = context_mixing.costs(table.value, mixer, distinct)
-            bits[chunk], sizes[chunk] = np.add.reduceat(costs[which], bounds[:-1]), np.diff(bounds)
+            bits[chunk] = np.add.reduceat(memory.costs(events).astype(float), bounds[:-1])
+            sizes[chunk] = np.diff(bounds)
         return pa.StructArray.from_arrays([bits, sizes], ["bits", "bytes"])
 
     measured = measure(text_or_empty())
@@ -96,18 +96,21 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _counted_events(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     gathered = []
-    for chunk in document_chunks(batches):
+    for chunk in document_chunks(batches, 2 * _CHUNK_BYTES):
         events, _ = context_mixing.events_of(model_words(chunk["text"]))
         events.sort()
         bounds = group_bounds(events)
-        gathered.append((events[bounds[:-1]], np.diff(bounds)))
+        gathered.append((events[bounds[:-1]], np.diff(bounds).astype(np.float32)))
         if sum(len(counts) for _, counts in gathered) >= _EVENTS_AT_A_TIME:
-            yield _merged(gathered)
+            gathered.append(_merged(gathered))
+            if len(gathered[0][0]) >= 0.7 * _EVENTS_AT_A_TIME:
+                yield gathered.pop()
     if gathered:
         yield _merged(gathered)
 
 
 def _merged(gathered: list) -> tuple[np.ndarray, np.ndarray]:
+    """Empty the list of counted events, and add up the counts of equal ones."""
     events, counts = map(np.concatenate, zip(*gathered))
     gathered.clear()
     return context_mixing.count_distinct(events, counts)
@@ -122,7 +125,7 @@ def _count_bits(texts: DataFrame, slots_per_region: int) -> np.ndarray:
                 observed, counts = context_mixing.count_distinct(observed, times)
                 regions = context_mixing.region_of(observed)
                 bounds = group_bounds(regions)
-                arrays = [binary_values(a, bounds) for a in (observed, counts.astype(np.float32))]
+                arrays = [binary_values(a, bounds) for a in (observed, counts)]
                 yield pa.record_batch([regions[bounds[:-1]], *arrays], ["region", "seen", "counts"])
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +149,10 @@ def _count_bits(texts: DataFrame, slots_per_region: int) -> np.ndarray:
     observed = texts.mapInArrow(observe, "region int, seen binary, counts binary")
     observed = observed.withColumn("share", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUM))
     table = np.zeros((REGIONS, slots_per_region, 2), np.uint16)
-    for row in per_region(per_region(observed, tally, F.col("share")), add_up).collect():
-        table[row.region] = np.frombuffer(row.counts, np.uint16).reshape(-1, 2)
+    regions = per_region(per_region(observed, tally, F.col("share")), add_up).collect()
+    while regions:
+        region, counts = regions.pop()
+        table[region] = np.frombuffer(counts, np.uint16).reshape(-1, 2)
     return table
 
 

@@ -25,7 +25,7 @@ from tillwatch.llm.language_model import model_words
 END = ""
 
 _LONGEST_FREQUENT_WORD = 32
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _LOOKED_UP = "struct<tokens: long, known: long, gain: double, rare: array<string>>"
 
 
@@ -108,11 +108,12 @@ def _least_frequent_count(counts: DataFrame, frequent: int) -> int:
 def _look_up(texts: pa.Array, head: pa.Table, smoothing: float) -> pa.Array:
     """Per text: its tokens, those in ``head`` and their gain over unknown ones, and the others."""
     words = model_words(texts)
-    distinct = pa.concat_arrays([words.distinct, pa.array([END])])
-    codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
+    distinct = pa.concat_arrays([pa.array([END]), words.distinct])
+    codes = np.insert(words.codes + 1, words.bounds[1:], 0)
     starts = words.bounds[:-1] + np.arange(len(texts))
 
-    counts = head["n"].take(pc.index_in(distinct, head["token"])).fill_null(0).to_numpy()
+    places, counts = pc.index_in(head["token"], distinct), np.zeros(len(distinct))
+    counts[places.drop_null().to_numpy()] = head["n"].filter(places.is_valid()).to_numpy()
     is_known = (counts > 0)[codes]
     tokens = np.diff(words.bounds).astype(np.int64) + 1
     known = np.add.reduceat(is_known, starts, dtype=np.int64)
