@@ -39,6 +39,7 @@ class TrainingSet:
     rows: DataFrame
     encoder: FeatureEncoder
     labels: frozenset[int]
+    size: int
 
     @classmethod
     def whole(cls, features: DataFrame) -> TrainingSet:
@@ -70,6 +71,11 @@ class TrainingSet:
         """Some of the rows, with the same encoding."""
         return replace(self, rows=self.rows.where(condition))
 
+    def for_many_fits(self) -> TrainingSet:
+        """A small set in one partition, which costs least if other fits fill the cores."""
+        is_small = self.size <= _ROWS_PER_PARTITION
+        return replace(self, rows=self.rows.coalesce(1)) if is_small else self
+
     def narrowed_to(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with only some of the features."""
         positions = [self.encoder.features.index(name) for name in features]
@@ -99,7 +105,7 @@ class TrainingSet:
         size = sum(row["count"] for row in counts)
         rows = repeatable_layout(encoded, ["reg_no", "label", "features"], size)
         vectors = rows.withColumn("features", array_to_vector("features"))
-        return cls(checkpoint(vectors), encoder, frozenset(row.label for row in counts))
+        return cls(checkpoint(vectors), encoder, frozenset(row.label for row in counts), size)
 
 
 def partitions_for(rows: int) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -14,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_STEPS = 6
+CONCURRENT_STEPS = 8
 
 # Results do not depend on these settings; they only make jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -43,7 +45,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then gets a temporary folder, which
+    is made here and removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -51,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
