@@ -7,6 +7,7 @@ import re
 import uuid
 from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -101,3 +102,8 @@ def literal_path(path: str) -> str:
 def path_from_uri(uri: str) -> str:
     """The path by which to read a file that Spark has listed."""
     return literal_path(unquote(uri))
+
+
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches one of Spark's addresses."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -12,14 +12,13 @@ from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from tillwatch.session import small_table
-from tillwatch.sources.files import Folder, path_from_uri
+from tillwatch.sources.files import Folder, open_store, path_from_uri
 from tillwatch.sources.schemas import REAL, SCHEMAS, TEXT, TIME, WHOLE, require_schema
 
 # Values that no table holds. Spark is told to fill them in for a column that a file lacks.
@@ -97,7 +96,7 @@ def _one_file_per_layout(spark: SparkSession, files: list[str]) -> dict[str | No
 
 def _layout(uri: str) -> str | None:
     try:
-        store, path = FileSystem.from_uri(uri)
+        store, path = open_store(uri)
         schema = pq.read_schema(path, filesystem=store)
     except (OSError, pa.ArrowException):
         return None
