@@ -13,7 +13,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from tillwatch.llm.batches import binary_values, runs
 from tillwatch.llm.frames import ids_and_texts
 from tillwatch.llm.plane_file import PlaneLayout, PlaneReader, PlaneWriter
 from tillwatch.llm.tokens import Encoder
-from tillwatch.sources.files import Folder
+from tillwatch.sources.files import Folder, open_store
 
 _FILES = "file string, first_doc_id long, last_doc_id long, documents long, tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -51,7 +50,7 @@ def write_token_files(
     uri = target.uri()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = FileSystem.from_uri(f"{uri}/tokens")
+        store, folder = open_store(f"{uri}/tokens")
         encoded = encoder.encode(batches)
         for number, first in enumerate(encoded):
             first_id = first.doc_ids[0].as_py()
@@ -94,7 +93,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     uri = Folder(spark, path).uri()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = FileSystem.from_uri(f"{uri}/tokens")
+        store, folder = open_store(f"{uri}/tokens")
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with store.open_input_file(f"{folder}/{entry['file']}") as file:
                 yield from _documents_in(PlaneReader(file), entry["start"])
