@@ -91,7 +91,7 @@ def propagate(
 def _add_expression(assignment: Assignment, text: str, position: int, latest: dict) -> int:
     """Read terms for as long as they are concatenated, and return where to go on."""
     while term := _TERM.match(text, position):
-        reference = term["braced"] or term["variable"] or term["bare"]
+        used_name = term["braced"] or term["variable"] or term["bare"]
         if term["string"]:
             start, end = term.span("string")
             quotes = 3 if end - start >= 6 and text.startswith(text[start] * 3, start) else 1
@@ -100,8 +100,8 @@ def _add_expression(assignment: Assignment, text: str, position: int, latest: di
             return term.end()
         elif term["bare"] and _opens_assignment(text, term):
             return term.start()
-        elif reference in latest:
-            assignment.sources.append(latest[reference])
+        elif used_name in latest:
+            assignment.sources.append(latest[used_name])
         elif term["bare"]:
             assignment.literals.append(Literal(*term.span("bare"), quoted=False))
         joint = _CONCATENATION.match(text, term.end())
