@@ -4,16 +4,19 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.builders import column
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, write_corpus
-from tillwatch.llm import context_mixing, queries
-from tillwatch.llm.language_model import fit_language_model, model_words, score_texts
-from tillwatch.llm.unigram import fit_unigrams, score_unigrams
+from tillwatch.llm import context_mixing, queries, vocabulary
+from tillwatch.llm.batches import scramble
+from tillwatch.llm.language_model import fit_language_model, score_texts
 
 TEXTS = [*ODD_TEXTS * 3, *map(prose, range(150)), prose(999, 40_000)]
 PHRASE = "one red fox met two old owls at dusk"
@@ -32,7 +35,9 @@ def base_scores(training, texts):
 
 
 def events_of(*texts):
-    return context_mixing.events_of(model_words(pa.array(texts)))[0]
+    tokens = vocabulary.tokens_of(pa.array([text or "" for text in texts]))
+    inner, _ = context_mixing.inner_events(tokens.distinct.take(tokens.codes))
+    return np.concatenate([context_mixing.opening_events(tokens)[0], inner])
 
 
 @pytest.fixture(scope="module")
@@ -68,25 +73,42 @@ def test_base_scores_follow_the_formula_and_held_out_texts_teach_nothing(spark,
 def test_rare_words_count_in_full_whatever_the_ids_of_the_rows(spark, as_if_large, frequent):
     texts = [*TEXTS[:60], *TEXTS[25:40]]
     table = texts_table(spark, [(None if n % 2 else 1, text) for n, text in enumerate(texts)])
-    unigrams = fit_unigrams(texts_table(spark, enumerate(TEXTS[:45])))
-    table = table.withColumn("copy", table.text)
-    rows = score_unigrams(table, unigrams, frequent=frequent).collect()
+    model = fit_language_model(texts_table(spark, enumerate(TEXTS[:45])))
+    rows = score_texts(table.withColumn("copy", table.text), model, frequent=frequent).collect()
     assert Counter((row.copy, row.row) for row in rows) == Counter((text, "own") for text in texts)
     expected = base_scores(TEXTS[:45], [row.copy for row in rows])
     assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == list(expected)
-
-
-def test_an_event_holds_its_byte_and_those_before_it_in_the_same_text():
-    events = events_of("Ab  cdef", "", "ab")
-    spelled = [b"ab cdef \n", b"\n", b"ab \n"]
-    windows = [text[max(0, at - 4) : at + 1] for text in spelled for at in range(len(text))]
-    assert (events & 0xFFFFFFFFFF).tolist() == [int.from_bytes(window) for window in windows]
-    word_so_far = (events >> 40).tolist()
-    assert word_so_far[:3] == word_so_far[10:13] and len(set(word_so_far)) == 7
+    for row in rows:
+        costs = context_mixing.costs(model.table.value, model.mixer, events_of(row.copy))
+        assert row.score == pytest.approx(costs.sum() * -math.log10(2))
+        assert row.bits_per_byte == pytest.approx(costs.mean())
+
+
+@given(st.lists(st.text("abÉZ \n\x00"), min_size=1))
+def test_each_byte_is_an_event_with_the_bytes_before_it_and_its_word_so_far(texts):
+    expected = []
+    for text in texts:
+        spelled = b" " + b"".join((token or b"") + b" " for token in tokens_of(text))
+        for at in range(1, len(spelled)):
+            so_far = enumerate(spelled[:at].rpartition(b" ")[2], start=1)
+            marks = scramble(np.array([place << 8 | byte for place, byte in so_far], np.uint64))
+            recent = int.from_bytes(spelled[max(0, at - 4) : at + 1])
+            expected.append(sum(marks.tolist()) % 2**24 << 40 | recent)
+    assert sorted(events_of(*texts).tolist()) == sorted(expected)
+
+
+@given(st.lists(st.lists(st.integers(0, 9), min_size=1, unique=True)))
+def test_a_tally_that_overflows_loses_no_count(parts):
+    tally, found = vocabulary.Tally(), Counter()
+    with patch.object(vocabulary, "_ROWS_AT_A_TIME", 6):
+        given_out = [out for keys in parts for out in tally.add(pa.array(keys), np.ones(len(keys)))]
+    for keys, counts in [*given_out, *tally.drain()]:
+        found.update(dict(zip(keys.to_pylist(), counts)))
+    assert found == Counter(sum(parts, []))
 
 
 def test_the_table_counts_every_bit_of_every_text_in_every_context(spark, as_if_large):
-    texts = [text or "" for text in TEXTS[20:60]]
+    texts = TEXTS[20:60]
     table = fit_language_model(texts_table(spark, enumerate(texts))).table.value
     assert table.sum() == 5 * 8 * len(events_of(*texts))
 
@@ -105,8 +127,8 @@ def test_unseen_prose_and_known_word_order_cost_less_than_their_scrambles(spark,
     costs = bits_per_byte(spark, model, [unseen, scrambled, PHRASE, backwards])
     assert costs[0] < 2.4 and costs[1] > 2 * costs[0] and costs[3] > 1.5 * costs[2]
 
-    untrained = model._replace(mixer=context_mixing.Mixer.untrained())
-    assert costs[0] < bits_per_byte(spark, untrained, [unseen])[0]
+    untrained = context_mixing.Mixer.untrained()
+    assert costs[0] < context_mixing.costs(model.table.value, untrained, events_of(unseen)).mean()
 
 
 def test_without_training_texts_every_byte_costs_eight_bits(spark):

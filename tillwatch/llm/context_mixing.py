@@ -7,15 +7,15 @@ Models for Lossless Data Compression", 2005).
 
 An *event* is a byte with all its contexts in 64 bits: from the top, 24 bits of a hash of the word
 so far, the last four bytes, and the byte. Equal events cost the same, so they are handled together.
+Only the first three events of a token, its *opening*, depend on the tokens before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -34,7 +34,9 @@ REGIONS = 256
 
 _CONTEXT_MASKS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF << 40], np.uint64)
 _INPUTS = len(_CONTEXT_MASKS)
-_WORD_END, _TEXT_END = b" \n"
+_SPACE = ord(" ")
+_OPENING_BYTES = 3
+_RECENT_BYTES = 0xFFFFFFFFFF
 _BIT_PLACES = np.arange(7, -1, -1, dtype=np.int32)
 
 _LARGEST_COUNT = np.iinfo(np.uint16).max
@@ -49,7 +51,6 @@ _MAX_LOG_ODDS = 12
 _CELLS = 256 * (2 * _MAX_LOG_ODDS + 1)
 
 _EVENTS_AT_A_TIME = 1024
-_REMEMBERED_BITS = 21
 _MIXER_RATE, _MAP_RATE = 0.06, 0.04
 
 
@@ -73,43 +74,49 @@ class _Bits(NamedTuple):
     gates: np.ndarray
 
 
-def events_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The events of texts written as words, each with a space, and a line end; and their bounds."""
-    spelled = pc.binary_join_element_wise(words.distinct, "", chr(_WORD_END))
-    spelled = pa.concat_arrays([spelled, pa.array([chr(_TEXT_END)])])
-    letters, bounds = joined_bytes(spelled)
-    marks = scramble(ranges(1, np.diff(bounds)).astype(np.uint64) << 8 | letters).astype(np.uint32)
-    before = np.cumsum(marks, dtype=np.uint32) - marks
-    word_so_far = before - np.repeat(before[bounds[:-1]], np.diff(bounds))
-
-    codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
-    in_words = binary_values(word_so_far << 8 | letters, bounds).cast(pa.large_binary())
-    data, token_bounds = joined_bytes(in_words.take(codes))
-    text_bounds = token_bounds[words.bounds + np.arange(len(words.bounds))] // 4
+def opening_events(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The events that open each token of some texts, and the bounds of each text among them.
 
-    # Eight bytes read backwards from each position hold the byte and those before it.
-    text = np.concatenate([np.zeros(7, np.uint8), data.view(np.uint32).astype(np.uint8)])
-    events = np.ndarray(len(text) - 7, ">u8", text, strides=1) & 0xFFFFFFFFFF
-    for place in range(4):
-        opening = text_bounds[:-1][np.diff(text_bounds) > place] + place
-        events[opening] &= (1 << 8 * (place + 1)) - 1
-    events |= (data.view(np.uint32) >> 8).astype(np.uint64) << 40
-    return events, text_bounds
+    Every text must end with the token of code 0.
+    """
+    spelled = _spelled(tokens.distinct)
+    firsts, bounds = _events_after_a_space(pc.binary_slice(spelled, 0, _OPENING_BYTES))
+    in_order = binary_values(firsts, bounds).cast(pa.large_binary()).take(tokens.codes)
+    events, bounds = joined_bytes(in_order)
+    events, bounds = events.view(np.uint64), bounds // firsts.itemsize
+
+    # The three bytes before a token's leading space come from at most two tokens of its text.
+    letters, ends = joined_bytes(spelled)
+    widths = 8 * np.minimum(np.diff(ends), 4).astype(np.uint64)
+    tails = _recent_bytes(letters)[ends[1:] - 1] & (1 << widths) - 1
+    widths[0] = 32
+    previous = np.roll(tokens.codes, 1)
+    before = (np.roll(tails[previous], 1) << widths[previous] | tails[previous]) >> 8
+    shifts = 8 * ranges(2, np.diff(bounds)).view(np.uint64)
+    history = np.repeat(before, np.diff(bounds)) << shifts & _RECENT_BYTES
+    return events | history, bounds[tokens.bounds]
+
+
+def inner_events(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The events of tokens after their openings, and the number of the token that each is in."""
+    events, bounds = _events_after_a_space(_spelled(tokens))
+    lengths = np.maximum(np.diff(bounds) - _OPENING_BYTES, 0)
+    owners = np.repeat(np.arange(len(tokens)), lengths)
+    return events[ranges(bounds[:-1] + _OPENING_BYTES, lengths)], owners
 
 
 def count_distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, each with the sum of its counts."""
     order = np.argsort(values)
     values, counts = values[order], counts[order]
-    del order
     starts = group_bounds(values)[:-1]
     return values[starts], np.add.reduceat(counts, starts)
 
 
-def observations(events: np.ndarray) -> Iterator[np.ndarray]:
-    """For each context, 56 bits of its hash above the byte that followed it in each event."""
-    for number, mask in enumerate(_CONTEXT_MASKS, start=1):
-        yield scramble(events & mask | number) >> 8 << 8 | events & 0xFF
+def observations(events: np.ndarray) -> np.ndarray:
+    """By context and event, 56 bits of the context's hash above the byte that followed it."""
+    contexts = events & _CONTEXT_MASKS[:, None] | np.arange(1, _INPUTS + 1, dtype="u8")[:, None]
+    return scramble(contexts) >> 8 << 8 | events & 0xFF
 
 
 def region_of(observed: np.ndarray) -> np.ndarray:
@@ -158,45 +165,43 @@ def learn(
 
 def costs(table: np.ndarray, mixer: Mixer, events: np.ndarray) -> np.ndarray:
     """Minus the base-2 logarithm of each event's probability."""
-    nats = np.empty(len(events))
-    for block in blocks(len(events), _EVENTS_AT_A_TIME):
-        bits = _look_up(table, events[block], own_count=0)
+    encoded = pa.array(events).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    nats = np.empty(len(distinct))
+    for block in blocks(len(distinct), _EVENTS_AT_A_TIME):
+        bits = _look_up(table, distinct[block], own_count=0)
         _, _, refined = _mix(mixer, bits)
-        losses = np.log1p(np.exp(np.where(bits.values, -refined, refined)))
+        losses = np.log1p(np.exp(refined * (1 - 2 * bits.values)))
         nats[block] = losses.reshape(8, -1).sum(axis=0, dtype=np.float64)
-    return nats / np.log(2)
+    return (nats / np.log(2))[encoded.indices.to_numpy()]
 
 
-class CostMemory:
-    """Gives :func:`costs`, and remembers the latest event and its cost for each value of a hash."""
+def _spelled(tokens: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(tokens, "", chr(_SPACE)).cast(pa.binary())
 
-    def __init__(self, table: np.ndarray, mixer: Mixer) -> None:
-        self._table, self._mixer = table, mixer
-        self._events = np.zeros(1 << _REMEMBERED_BITS, np.uint64)
-        self._costs = np.zeros(1 << _REMEMBERED_BITS, np.float32)
-        # An unused place looks like event 0, whose own place is the first.
-        self._costs[:1] = costs(table, mixer, self._events[:1])
 
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The cost of each event, in single precision."""
-        places = (events * 0x9E3779B97F4A7C15 >> 64 - _REMEMBERED_BITS).view(np.int64)
-        found = self._costs.take(places)
-        missing = np.flatnonzero(self._events.take(places) != events)
-        events, places = events[missing], places[missing]
-        which, distinct = pd.factorize(events)
-        found[missing] = costs(self._table, self._mixer, distinct)[which]
+def _events_after_a_space(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The events of each value's bytes if nothing but a space came before it, and their bounds."""
+    letters, bounds = joined_bytes(spelled)
+    places = ranges(1, np.diff(bounds)).view(np.uint64)
+    marks = scramble(places << 8 | letters)
+    sums = np.cumsum(marks) - marks
+    word_so_far = sums - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    own = 8 * np.minimum(places, 5)
+    recent = _recent_bytes(letters) & (1 << own) - 1 | _SPACE << own
+    return word_so_far << 40 | recent & _RECENT_BYTES, bounds
+
 
-        self._events[places] = events
-        kept = self._events[places] == events
-        self._costs[places[kept]] = found[missing[kept]]
-        return found
+def _recent_bytes(letters: np.ndarray) -> np.ndarray:
+    """For each byte, a number made of it and the seven before it."""
+    return np.ndarray(len(letters), ">u8", np.pad(letters, (7, 0)), strides=1)
 
 
 def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
     """What every context has counted for each bit of the events; ``table`` is regions by slots."""
     values, partial_bytes = _split_bytes(events)
     slots_per_region, walk = table.shape[1], _walk(partial_bytes)
-    observed = np.stack([*observations(events)])[:, None]
+    observed = observations(events)[:, None]
     slots = _slots(observed, walk, slots_per_region) + region_of(observed) * slots_per_region
     found = table.view(np.uint32).take(slots.reshape(_INPUTS, -1)).view(np.uint16)
     zeros, ones = found[:, 0::2].astype(np.float32), found[:, 1::2].astype(np.float32)
@@ -206,7 +211,7 @@ def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
 
     long_level, word_level = _EVIDENCE.take((zeros[-2:] + ones[-2:]).astype(np.intp), mode="clip")
     last_bytes = events >> np.array([[8], [16], [24], [32]], np.uint64) & 0xFF
-    beginning = np.tile((last_bytes == _WORD_END).any(axis=0), 8)
+    beginning = np.tile((last_bytes == _SPACE).any(axis=0), 8)
     gates = 2 * (long_level * _LEVELS + word_level) + beginning
     log_odds = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR))
     return _Bits(values, partial_bytes.ravel(), log_odds, gates)

@@ -1,9 +1,11 @@
-"""Scoring texts with a context-mixing model that Spark learns from a corpus.
+"""Scoring texts with a context-mixing model, and with exact unigrams as its baseline.
 
-Texts are read as words, split at ASCII white space, with A to Z in lower case. Learning takes two
-passes over all training texts. The first counts the bits that follow each hashed context. In the
-second, every task fits the mixer online on its own texts, and the fits are averaged. The table of
-counts grows with the corpus up to a size that is safe to broadcast, so scoring shuffles nothing.
+One pass reduces the training texts to counts of tokens and of the events that open them. Those
+counts hold all that the model can learn, in far fewer rows. Spark then tallies the bits that follow
+each hashed context, every task fits the mixer online on its share, and the fits are averaged.
+
+The vocabulary is a table of any size. Its most frequent tokens, a bounded number, are looked up
+inside the scoring tasks. Only the others are joined with it, so no frequent word is a hot key.
 """
 
 from __future__ import annotations
@@ -15,125 +17,205 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import or_zero
 from tillwatch.llm import context_mixing
 from tillwatch.llm.batches import (
-    Words,
     binary_values,
+    bounds_of,
     document_chunks,
     group_bounds,
     joined_bytes,
-    split_words,
     text_chunks,
 )
 from tillwatch.llm.context_mixing import REGIONS, Mixer
-from tillwatch.llm.frames import text_or_empty
+from tillwatch.llm.frames import stored, text_or_empty, unused_name
+from tillwatch.llm.vocabulary import Tally, frequent_tokens, tokens_of, values_of
 
-_FEWEST_SLOTS, _SLOTS_PER_BYTE = 1 << 18, 8
-# Distinct events that a task gathers before it passes them on, which bounds its memory.
-_EVENTS_AT_A_TIME = 1_800_000
-_CHUNK_BYTES = 1 << 19
+_FEWEST_SLOTS, _SLOTS_PER_COUNT = 1 << 18, 256
 # A region is first added up for this many input partitions at a time, then over those sums.
 _PARTITIONS_PER_SUM = 1024
+_LOOKED_UP = "tokens long, bytes long, known long, gain double, bits double, rare array<string>"
 
 
 class LanguageModel(NamedTuple):
-    """The broadcast table of bit counts, and the mixer that combines them."""
+    """The broadcast table of bit counts and its mixer, and the stored vocabulary with its sizes.
+
+    The vocabulary has every training ``token``, its count ``n``, and the ``bits`` that it costs
+    after its opening.
+    """
 
     table: Broadcast
     mixer: Mixer
-
-
-def model_words(texts: pa.Array) -> Words:
-    """The words of texts as the language models see them."""
-    return split_words(pc.ascii_lower(texts))
+    vocabulary: DataFrame
+    tokens: int
+    distinct_tokens: int
 
 
 def fit_language_model(training: DataFrame, max_slots: int = 1 << 24) -> LanguageModel:
     """Learn from every row's whole ``text``; a null one is empty, and repeated rows count again.
 
-    The table has four bytes per slot and at most ``max_slots`` slots. Contexts that hash alike
-    share a slot. Without any rows, the model gives every bit even odds.
+    The table grows with the corpus up to ``max_slots`` slots of four bytes. Contexts that hash
+    alike share a slot. Without any rows, the model gives every bit even odds.
     """
-    texts = training.select(text_or_empty())
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = max(min(text_bytes * _SLOTS_PER_BYTE, max_slots), _FEWEST_SLOTS)
-    counts = _count_bits(texts, (1 << slots.bit_length() - 1) // REGIONS)
-    table = training.sparkSession.sparkContext.broadcast(counts)
-    return LanguageModel(table, _fit_mixer(texts, table))
-
-
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with ``score``, the log10 probability of the text, and its ``bits_per_byte``.
-
-    The bytes are those of the words, a space after each, and one that ends the text. So a null or
-    empty text has one byte. Every row is returned, and its score depends on its text alone.
+    parts = training.select(text_or_empty()).mapInArrow(_count, "token string, event long, n long")
+    totals = parts.groupBy("token", "event").agg(F.sum("n").alias("n"))
+    # In order, tokens that begin alike lie together and have their common events handled once.
+    counts = stored(totals.orderBy("token", "event"), "counts")
+    vocabulary = counts.dropna(subset="token").drop("event")
+
+    slots = max(min(counts.count() * _SLOTS_PER_COUNT, max_slots), _FEWEST_SLOTS)
+    slots_per_region = (1 << slots.bit_length() - 1) // REGIONS
+    table = training.sparkSession.sparkContext.broadcast(_count_bits(counts, slots_per_region))
+    mixer = _fit_mixer(counts, table)
+    priced = vocabulary.withColumn("bits", _inner_bits(F.col("token"), table, mixer))
+    sizes = vocabulary.agg(or_zero(F.sum("n")), F.count("*")).first()
+    return LanguageModel(table, mixer, stored(priced, "vocabulary"), *sizes)
+
+
+def score_texts(
+    documents: DataFrame, model: LanguageModel, smoothing: float = 0.1, frequent: int = 500_000
+) -> DataFrame:
+    """The documents with their scores in place of ``text``.
+
+    A text is its tokens, each followed by a space: the words, split at ASCII white space and with A
+    to Z in lower case, and an empty one that ends it. ``score`` is the log10 probability of those
+    bytes by context mixing, and ``bits_per_byte`` the same as a rate.
+
+    ``base_score`` is that of the ``n_tokens`` as unigrams: one that was counted c times among N, of
+    V distinct ones, has probability ``(c + smoothing) / (N + smoothing * (V + 1))``, and is among
+    the ``n_known`` if c > 0. No result depends on how many ``frequent`` tokens are broadcast.
+
+    Every row is returned, whatever its id. A null or empty text has its end as its only token.
     """
-    table, mixer = model
-
-    @F.arrow_udf("struct<bits: double, bytes: long>")
-    def measure(texts: pa.Array) -> pa.Array:
-        memory = context_mixing.CostMemory(table.value, mixer)
-        bits, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for chunk in text_chunks(texts, _CHUNK_BYTES):
-            events, bounds = context_mixing.events_of(model_words(texts[chunk]))
-            bits[chunk] = np.add.reduceat(memory.costs(events).astype(float), bounds[:-1])
-            sizes[chunk] = np.diff(bounds)
-        return pa.StructArray.from_arrays([bits, sizes], ["bits", "bytes"])
-
-    measured = measure(text_or_empty())
-    return documents.withColumns(
-        {
-            "score": measured["bits"] * -math.log10(2),
-            "bits_per_byte": measured["bits"] / measured["bytes"],
-        }
+    table, mixer, vocabulary, *_ = model
+    head = documents.sparkSession.sparkContext.broadcast(frequent_tokens(vocabulary, frequent))
+
+    @F.arrow_udf(_LOOKED_UP)
+    def look_up(texts: pa.Array) -> pa.Array:
+        chunks = (texts[chunk] for chunk in text_chunks(texts))
+        arguments = head.value, table.value, mixer, smoothing
+        return pa.concat_arrays([_look_up(chunk, *arguments) for chunk in chunks])
+
+    row, own, rest = (unused_name(documents, name) for name in ("row", "looked_up", "joined"))
+    marks = {row: F.monotonically_increasing_id(), own: look_up(text_or_empty())}
+    looked_up = stored(documents.withColumns(marks).drop("text"), "looked-up")
+    unseen_bits = _inner_bits(F.when(F.isnull("n"), F.col("token")).otherwise(""), table, mixer)
+    sums = F.struct(
+        F.count("n").alias("known"),
+        F.sum(F.log10(1 + F.col("n") / smoothing)).alias("gain"),
+        F.sum("bits").alias("bits"),
+    )
+    joined = (
+        looked_up.select(row, F.explode(f"{own}.rare").alias("token"))
+        .join(vocabulary, "token", "left")
+        .withColumn("bits", F.coalesce("bits", unseen_bits))
+        .groupBy(row)
+        .agg(sums.alias(rest))
     )
 
+    def total(name: str) -> Column:
+        return F.col(own)[name] + or_zero(F.col(rest)[name])
+
+    unknown = math.log10(smoothing / (model.tokens + smoothing * (model.distinct_tokens + 1)))
+    results = {
+        "n_tokens": F.col(own)["tokens"],
+        "n_known": total("known"),
+        "base_score": F.col(own)["tokens"] * unknown + total("gain"),
+        "score": total("bits") * -math.log10(2),
+        "bits_per_byte": total("bits") / F.col(own)["bytes"],
+    }
+    return looked_up.join(joined, row, "left").withColumns(results).drop(row, own, rest)
+
+
+def _look_up(
+    texts: pa.Array, head: pa.Table, table: np.ndarray, mixer: Mixer, smoothing: float
+) -> pa.Array:
+    """Per text, what its openings and its frequent tokens come to, and the list of the others."""
+    tokens = tokens_of(texts)
+    counts, inner_bits = values_of(tokens.distinct, head, ["n", "bits"])
+    events, bounds = context_mixing.opening_events(tokens)
+
+    def per_text(of_distinct: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(of_distinct[tokens.codes], tokens.bounds[:-1])
+
+    known = per_text(np.minimum(counts, 1).astype(np.int64))
+    rare = tokens.distinct.take(tokens.codes[(counts == 0)[tokens.codes]])
+    opening_bits = np.add.reduceat(context_mixing.costs(table, mixer, events), bounds[:-1])
+    fields = {
+        "tokens": np.diff(tokens.bounds),
+        "bytes": per_text(np.diff(joined_bytes(tokens.distinct)[1]) + 1),
+        "known": known,
+        "gain": per_text(np.log10(1 + counts / smoothing)),
+        "bits": opening_bits + per_text(inner_bits),
+        "rare": pa.ListArray.from_arrays(bounds_of(np.diff(tokens.bounds) - known), rare),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _inner_bits(token: Column, table: Broadcast, mixer: Mixer) -> Column:
+    @F.arrow_udf("double")
+    def price(tokens: pa.Array) -> pa.Array:
+        bits = np.zeros(len(tokens))
+        for chunk in text_chunks(tokens):
+            events, owners = context_mixing.inner_events(tokens[chunk])
+            np.add.at(bits[chunk], owners, context_mixing.costs(table.value, mixer, events))
+        return pa.array(bits)
+
+    return price(token)
+
+
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that count either a token or an opening event."""
+    words, openings = Tally(), Tally()
+
+    def rows(counted_words: Iterable, counted_openings: Iterable) -> Iterator[pa.RecordBatch]:
+        for keys, n in counted_words:
+            yield pa.record_batch({"token": keys, "event": pa.nulls(len(n), "int64"), "n": n})
+        for keys, n in counted_openings:
+            yield pa.record_batch({"token": pa.nulls(len(n), "string"), "event": keys, "n": n})
+
+    for chunk in document_chunks(batches):
+        tokens = tokens_of(chunk["text"])
+        events, times = np.unique_counts(context_mixing.opening_events(tokens)[0])
+        yield from rows(
+            words.add(tokens.distinct, np.bincount(tokens.codes, minlength=len(tokens.distinct))),
+            openings.add(pa.array(events.view(np.int64)), times),
+        )
+    yield from rows(words.drain(), openings.drain())
+
 
 def _counted_events(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    gathered = []
-    for chunk in document_chunks(batches, 2 * _CHUNK_BYTES):
-        events, _ = context_mixing.events_of(model_words(chunk["text"]))
-        events.sort()
-        bounds = group_bounds(events)
-        gathered.append((events[bounds[:-1]], np.diff(bounds).astype(np.float32)))
-        if sum(len(counts) for _, counts in gathered) >= _EVENTS_AT_A_TIME:
-            gathered.append(_merged(gathered))
-            if len(gathered[0][0]) >= 0.7 * _EVENTS_AT_A_TIME:
-                yield gathered.pop()
-    if gathered:
-        yield _merged(gathered)
-
-
-def _merged(gathered: list) -> tuple[np.ndarray, np.ndarray]:
-    """Empty the list of counted events, and add up the counts of equal ones."""
-    events, counts = map(np.concatenate, zip(*gathered))
-    gathered.clear()
-    return context_mixing.count_distinct(events, counts)
-
-
-def _count_bits(texts: DataFrame, slots_per_region: int) -> np.ndarray:
+    """All events that rows of counts stand for, each with the number of times that it occurs."""
+    for batch in batches:
+        openings, words = (batch.filter(batch[name].is_valid()) for name in ("event", "token"))
+        yield openings["event"].to_numpy().view(np.uint64), openings["n"].to_numpy()
+        for chunk in (words[chunk] for chunk in text_chunks(words["token"])):
+            events, owners = context_mixing.inner_events(chunk["token"])
+            yield context_mixing.count_distinct(events, chunk["n"].to_numpy()[owners])
+
+
+def _count_bits(counts: DataFrame, slots_per_region: int) -> np.ndarray:
     """The table: how often each bit value fell into each slot of each region."""
 
     def observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for events, times in _counted_events(batches):
-            for observed in context_mixing.observations(events):
-                observed, counts = context_mixing.count_distinct(observed, times)
-                regions = context_mixing.region_of(observed)
-                bounds = group_bounds(regions)
-                arrays = [binary_values(a, bounds) for a in (observed, counts)]
-                yield pa.record_batch([regions[bounds[:-1]], *arrays], ["region", "seen", "counts"])
+            seen = context_mixing.observations(events)
+            seen, times = context_mixing.count_distinct(seen.ravel(), np.tile(times, len(seen)))
+            regions = context_mixing.region_of(seen)
+            bounds = group_bounds(regions)
+            arrays = [binary_values(array, bounds) for array in (seen, times.astype(np.float32))]
+            yield pa.record_batch([regions[bounds[:-1]], *arrays], ["region", "seen", "counts"])
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region, parts in _by_region(batches):
             total = np.zeros((slots_per_region, 2))
             for part in parts:
-                seen, counts = (joined_bytes(part[name])[0] for name in ("seen", "counts"))
-                context_mixing.tally(total, seen.view(np.uint64), counts.view(np.float32))
+                seen, times = (joined_bytes(part[name])[0] for name in ("seen", "counts"))
+                context_mixing.tally(total, seen.view(np.uint64), times.view(np.float32))
             yield _region_row(region, total.astype(np.float32))
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,17 +224,16 @@ def _count_bits(texts: DataFrame, slots_per_region: int) -> np.ndarray:
             total = sum(t.reshape(-1, slots_per_region, 2).sum(axis=0, dtype=float) for t in tables)
             yield _region_row(region, context_mixing.narrow_counts(total))
 
-    def per_region(rows: DataFrame, step, *spread: Column) -> DataFrame:
+    def per_region(rows: DataFrame, step, *spread: str) -> DataFrame:
         grouped = rows.repartition("region", *spread).sortWithinPartitions("region")
         return grouped.mapInArrow(step, "region int, counts binary")
 
-    observed = texts.mapInArrow(observe, "region int, seen binary, counts binary")
+    observed = counts.mapInArrow(observe, "region int, seen binary, counts binary")
     observed = observed.withColumn("share", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUM))
+    regions = stored(per_region(per_region(observed, tally, "share"), add_up), "bit-counts")
     table = np.zeros((REGIONS, slots_per_region, 2), np.uint16)
-    regions = per_region(per_region(observed, tally, F.col("share")), add_up).collect()
-    while regions:
-        region, counts = regions.pop()
-        table[region] = np.frombuffer(counts, np.uint16).reshape(-1, 2)
+    for row in regions.toLocalIterator(prefetchPartitions=True):
+        table[row.region] = np.frombuffer(row.counts, np.uint16).reshape(-1, 2)
     return table
 
 
@@ -169,7 +250,7 @@ def _region_row(region: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"region": pa.array([region], pa.int32()), "counts": [counts.tobytes()]})
 
 
-def _fit_mixer(texts: DataFrame, table: Broadcast) -> Mixer:
+def _fit_mixer(counts: DataFrame, table: Broadcast) -> Mixer:
     """The mean of the tasks' mixers, each parameter weighted by the bits that it was fitted on."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +261,7 @@ def _fit_mixer(texts: DataFrame, table: Broadcast) -> Mixer:
             yield pa.record_batch(columns, ["part", "place", "value", "bits"])
 
     means = (
-        texts.mapInArrow(fit, "part string, place long, value float, bits double")
+        counts.mapInArrow(fit, "part string, place long, value float, bits double")
         .groupBy("part", "place")
         .agg(F.sum(F.col("value") * F.col("bits")) / F.sum("bits"))
     )

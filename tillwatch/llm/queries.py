@@ -17,7 +17,6 @@ from tillwatch.llm.secret_scan import PATTERNS, find_secrets
 from tillwatch.llm.text_duplicates import jaccard_classes
 from tillwatch.llm.token_files import read_token_files, write_token_files
 from tillwatch.llm.tokens import Encoder
-from tillwatch.llm.unigram import fit_unigrams, score_unigrams
 from tillwatch.llm.vector_duplicates import cosine_components
 from tillwatch.session import new_run_folder
 
@@ -145,14 +144,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select(
         "doc_id", "text", is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
     )
-    training = documents.where(~F.col("held_out"))
-    unigrams = fit_unigrams(training)
-    return score_unigrams(score_texts(documents, fit_language_model(training)), unigrams).select(
+    model = fit_language_model(documents.where(~F.col("held_out")))
+    return score_texts(documents, model).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "bits_per_byte",
