@@ -58,6 +58,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of,
     assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
 
+def test_every_latin_character_is_encoded_alike_beside_letters_and_punctuation(encoder, ids_of):
+    forms = ("{}", "{}.", "Ab{}", "{}'s", "é{}!", "a,{}", "a'{}")
+    texts = [" ".join(form.format(chr(code)) for form in forms) for code in range(0x250)]
+    assert encoded(encoder, texts) == [ids_of(text) for text in texts]
+
+
 def test_words_are_encoded_when_there_is_no_room_to_remember_them(spark, ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
     forgetful = queries.word_encoder(spark, end_id=1)
@@ -70,6 +76,8 @@ def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts_and_wide_ids(spark):
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     encoder = tokens.Encoder(spark, path, end_id=70_000)
     assert encoded(encoder, [text, ""]) == [[*expected, 70_000], [70_000]]
+    with pytest.raises(ValueError, match="ends of words"):
+        tokens.WordEncoder(spark, path, end_id=0)
 
 
 @given(st.lists(st.integers(1, 20)))

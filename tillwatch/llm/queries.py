@@ -16,7 +16,7 @@ from tillwatch.llm.quality import fit_quality_model, score_quality
 from tillwatch.llm.secret_scan import PATTERNS, find_secrets
 from tillwatch.llm.text_duplicates import jaccard_classes
 from tillwatch.llm.token_files import read_token_files, write_token_files
-from tillwatch.llm.tokens import Encoder
+from tillwatch.llm.tokens import Encoder, WordEncoder
 from tillwatch.llm.vector_duplicates import cosine_components
 from tillwatch.session import new_run_folder
 
@@ -41,7 +41,7 @@ def is_held_out(folds: int) -> Column:
 def word_encoder(spark: SparkSession, end_id: int, tokenizer_dir: str | None = None) -> Encoder:
     """The production tokenizer, from ``tokenizer_dir`` or the folder named by ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return Encoder(spark, path, end_id, by_word=True)
+    return WordEncoder(spark, path, end_id)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

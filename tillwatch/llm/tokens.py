@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillwatch.llm.batches import (
     binary_values,
@@ -26,6 +27,8 @@ REMEMBERED_BYTES = 48 << 20
 _CHUNK_BYTES = 6 << 20
 _WORDS_PER_CALL = 512
 _MARKER = " \x01 "
+# The letters of Latin-1, which Unicode normalisation leaves as they are.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
@@ -38,68 +41,107 @@ class EncodedDocuments(NamedTuple):
 
 
 class Encoder:
-    """A ``tokenizers`` file, sent to the executors, and the id that ends every document.
+    """Any ``tokenizers`` file, sent to the executors, and the id that ends every document."""
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each distinct
-    word is then encoded once, which gives the same ids many times faster.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         largest_id = max(end_id, *tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        self.end_id, self.by_word = end_id, by_word
-        # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
-        self._tokenizer_and_memory = spark.sparkContext.broadcast((tokenizer, {}))
+        self.end_id, self.id_type = end_id, np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedDocuments]:
         """Encode batches of ``doc_id`` and non-null ``text``, a few megabytes at a time."""
-        encode_texts = self._encode_by_word if self.by_word else self._encode_whole
         for chunk in document_chunks(batches, _CHUNK_BYTES):
-            ids, bounds = encode_texts(chunk["text"])
+            ids, bounds = self._encode_texts(chunk["text"])
             ended = np.insert(ids, bounds[1:], self.end_id)
             yield EncodedDocuments(chunk["doc_id"], ended, bounds + np.arange(len(bounds)))
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text) for text in texts.to_pylist()]
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(self._tokenizer.value, text) for text in texts.to_pylist()]
         return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+
+class WordEncoder(Encoder):
+    """The same ids many times faster, for a byte-level BPE with word ends such as CLIP's.
+
+    Such a tokenizer works in lower case, and merges neither across white space nor between letters
+    and punctuation. Each distinct word therefore needs to be encoded only once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
+        super().__init__(spark, path, end_id)
+        model, ids = self._tokenizer.value.model, self._tokenizer.value.get_vocab()
+        suffix = getattr(model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError(f"the tokenizer at {path} does not mark the ends of words")
+        bare = Tokenizer(model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        self._bare = spark.sparkContext.broadcast(bare)
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
+        # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
+        self._memory = spark.sparkContext.broadcast({"words": _WORD_IDS.empty_table()})
+
+        probe = pa.array([f" {_LETTERS}{string.punctuation}\t\nIt's Word, 42  word."])
+        if not np.array_equal(self._encode_texts(probe)[0], super()._encode_texts(probe)[0]):
+            raise ValueError(f"the tokenizer at {path} cannot be applied word by word")
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        data, word_bounds = joined_bytes(self._ids_of_words(words.distinct).take(words.codes))
+        rest = pc.utf8_ltrim(words.distinct, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(rest, string.punctuation), "")
+        letters = pc.utf8_lower(pc.ascii_rtrim(words.distinct, string.punctuation))
+        halves = [pc.if_else(is_plain, letters, words.distinct), pc.if_else(is_plain, rest, "")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        whole = pc.binary_join_element_wise(ids[: len(rest)], ids[len(rest) :], b"")
+        data, word_bounds = joined_bytes(whole.take(words.codes))
         return data.view(self.id_type), word_bounds[words.bounds] // self.id_type.itemsize
 
-    def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words, as binary values."""
-        _, memory = self._tokenizer_and_memory.value
-        known = memory.setdefault("words", _WORD_IDS.empty_table())
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words as a binary value, from memory where possible."""
+        known = self._memory.value["words"]
         found = pc.index_in(known["word"], words)
-        unseen = np.ones(len(words), bool)
-        unseen[found.drop_null().to_numpy()] = False
-
-        new_words = words.filter(unseen)
-        calls = blocks(len(new_words), _WORDS_PER_CALL)
-        encoded = [self._encode_words(new_words[call].to_pylist()) for call in calls]
-        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
-        if known.nbytes < REMEMBERED_BYTES:
-            learnt = {"word": new_words, "ids": new_ids}
-            memory["words"] = pa.concat_tables([known, pa.table(learnt)])
-
-        ids = pa.concat_arrays([*known["ids"].filter(found.is_valid()).chunks, new_ids])
-        places = np.concatenate([found.drop_null().to_numpy(), np.flatnonzero(unseen)])
-        return ids.cast(pa.large_binary()).take(np.argsort(places))
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
+        places = [found.drop_null().to_numpy()]
+        ids = known["ids"].filter(found.is_valid()).chunks
+
+        is_new = np.bincount(places[0], minlength=len(words)) == 0
+        is_letters = pc.and_(pc.equal(pc.utf8_ltrim(words, _LETTERS), ""), pc.not_equal(words, ""))
+        for kind, encode in ((True, self._encode_letters), (False, self._encode_others)):
+            places.append(np.flatnonzero(is_new & (np.asarray(is_letters) == kind)))
+            ids.append(_in_calls(encode, new_words := words.take(places[-1])))
+            if known.get_total_buffer_size() < REMEMBERED_BYTES and len(new_words):
+                known = pa.concat_tables([known, pa.table({"word": new_words, "ids": ids[-1]})])
+        self._memory.value["words"] = known
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        """Lower-case letters need the merges alone, and their last id shows where they end."""
+        ids = self._ids(self._bare.value, _each_followed_by(words, " "))
+        return binary_values(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_others(self, words: pa.Array) -> pa.Array:
         """One call for all words, with a marker after each; one call each if that is ambiguous."""
-        marker = self._ids(_MARKER)
-        ids = self._ids(_MARKER.join([*words, ""]))
+        marker = self._ids(self._tokenizer.value, _MARKER)
+        ids = self._ids(self._tokenizer.value, _each_followed_by(words, _MARKER))
         ends = np.flatnonzero(ids == marker) if len(marker) == 1 else []
         if len(ends) != len(words):
-            return binary_values(*self._encode_whole(pa.array(words)))
+            return binary_values(*super()._encode_texts(words))
         return binary_values(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def _ids(self, text: str) -> np.ndarray:
-        tokenizer, _ = self._tokenizer_and_memory.value
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+
+def _in_calls(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    encoded = [encode(words[call]) for call in blocks(len(words), _WORDS_PER_CALL)]
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks()
+
+
+def _each_followed_by(words: pa.Array, separator: str) -> str:
+    return joined_bytes(pc.binary_join_element_wise(words, "", separator))[0].tobytes().decode()
