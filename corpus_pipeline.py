@@ -7,6 +7,8 @@ executor never repeats an earlier stage. Every stage gives no rows for no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +22,23 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects, among them all without words."""
     labels = queries.read_table(spark, sf_dir, "labels")
-    scored = queries.with_quality_score(docs.select(COLUMNS), labels)
-    return scored.where(F.col("score") >= queries.QUALITY_CUTOFF).select(COLUMNS)
+    is_good = F.col("score") >= queries.QUALITY_CUTOFF
+    return _keeping_columns(docs, lambda d: queries.with_quality_score(d, labels).where(is_good))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines. Every row stays; a null text or source is unchanged."""
-    return queries.without_boilerplate(docs.select(COLUMNS)).select(COLUMNS)
+    return _keeping_columns(docs, queries.without_boilerplate)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies. Rows without an id go."""
-    return drop_near_duplicates(docs.select(COLUMNS)).select(COLUMNS)
+    return _keeping_columns(docs, drop_near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half the tokens, balanced by source, language and topic; null is a value of each."""
-    return queries.with_mix_decision(docs.select(COLUMNS)).where("sampled").select(COLUMNS)
+    return _keeping_columns(docs, lambda d: queries.with_mix_decision(d).where("sampled"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step, carrying further columns through it under names that it does not use."""
+    safe = [name if name in COLUMNS else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    return step(docs.toDF(*safe)).select(safe).toDF(*docs.columns)
