@@ -28,7 +28,7 @@ ODD_TEXTS = [
 CLASHING_COLUMNS = """
     id key table tile side group ids start length score secrets vector shard task rank host host_key
     boilerplate kept_lines lines_dropped cell tokens weight sum probability sampled fingerprint
-    count first row looked_up joined token n n_tokens kept copies label terms _salt
+    count first row looked_up joined token n n_tokens kept copies label terms topic
 """.split()
 
 _SYLLABLES = "ka lo mi ne su ta ri ve do pu an el or is um".split()

@@ -84,11 +84,12 @@ def test_a_query_runs_from_the_command_line(spark, tiny_sample, tmp_path):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     docs = queries.read_table(spark, planted, "documents")
     without_id = docs.where("doc_id = 3").replace(3, None, "doc_id")
-    docs, results = docs.union(docs.where("doc_id = 2")).union(without_id), []
+    docs = with_clashing_columns(docs.union(docs.where("doc_id = 2")).union(without_id))
+    columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
-        docs = stored(stage(spark, with_clashing_columns(docs), planted), name)
+        docs = stored(stage(spark, docs, planted), name)
         results.append(docs.collect())
-        assert name == "packing" or docs.columns == SCHEMAS["documents"].names
+        assert name == "packing" or docs.dtypes == columns
     good, trimmed, distinct, drawn, packed = ({r.doc_id: r for r in rows} for rows in results)
 
     assert set(good) & set(range(240)) == {doc_id for doc_id, label in LABELS if label}
