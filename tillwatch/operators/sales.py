@@ -155,17 +155,20 @@ def with_outcome(sales: DataFrame) -> DataFrame:
 
 def tally_outcomes(outcomes: DataFrame) -> DataFrame:
     """The kept rows as totals per day of arrival, and each other row whole, as ``dropped``."""
-    dropped = F.when(F.col("outcome") != KEPT, F.struct(outcomes.columns)).alias("dropped")
+    # The serial number keeps copies of a dropped row apart, however many there are.
+    row = F.struct(*outcomes.columns, F.monotonically_increasing_id().alias("serial"))
     load_day = F.col("load_dtm").cast("date").alias("load_day")
-    return outcomes.groupBy("channel", "xmit_month", "outcome", load_day, dropped).agg(
-        F.count("*").alias("n"), F.sum("app_amt").alias("app_amt")
+    return (
+        outcomes.withColumn("dropped", F.when(F.col("outcome") != KEPT, row))
+        .groupBy("channel", "xmit_month", "outcome", load_day, "dropped")
+        .agg(F.count("*").alias("n"), F.sum("app_amt").alias("app_amt"))
     )
 
 
 def dropped_rows(tally: DataFrame) -> DataFrame:
-    """The rows that :func:`tally_outcomes` has set aside, repeats included, with ``reason``."""
-    copies = tally.dropna(subset="dropped").select("dropped", F.explode(F.sequence(F.lit(1), "n")))
-    return copies.select("dropped.*").withColumnRenamed("outcome", "reason")
+    """The rows that :func:`tally_outcomes` has set aside, each with its ``reason``."""
+    rows = tally.dropna(subset="dropped").select("dropped.*")
+    return rows.drop("serial").withColumnRenamed("outcome", "reason")
 
 
 def outcome_totals(tally: DataFrame) -> DataFrame:
