@@ -110,7 +110,8 @@ def test_a_tally_that_overflows_loses_no_count(parts):
 def test_the_table_counts_every_bit_of_every_text_in_every_context(spark, as_if_large):
     texts = TEXTS[20:60]
     table = fit_language_model(texts_table(spark, enumerate(texts))).table.value
-    assert table.sum() == 5 * 8 * len(events_of(*texts))
+    counted = context_mixing.COUNT_OF_BYTE[table].sum(dtype=float)
+    assert counted == pytest.approx(5 * 8 * len(events_of(*texts)), rel=0.005)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):

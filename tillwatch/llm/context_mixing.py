@@ -39,7 +39,8 @@ _OPENING_BYTES = 3
 _RECENT_BYTES = 0xFFFFFFFFFF
 _BIT_PLACES = np.arange(7, -1, -1, dtype=np.int32)
 
-_LARGEST_COUNT = np.iinfo(np.uint16).max
+# The count that each byte of the table stands for: exact up to 32, then in steps of 3.5%.
+COUNT_OF_BYTE = np.concatenate([np.arange(32), np.geomspace(32, 1 << 16, 224)], dtype=np.float32)
 _COUNT_PRIOR = np.float32(0.25)
 # The gate tells how much the two longest contexts have seen, and whether a word is just beginning.
 _EVIDENCE_STEPS = (1, 2, 3, 6, 16, 64, 512)
@@ -133,9 +134,9 @@ def tally(region: np.ndarray, observed: np.ndarray, counts: np.ndarray) -> None:
 
 
 def narrow_counts(region: np.ndarray) -> np.ndarray:
-    """The counts in 16 bits; larger ones are scaled down together, which keeps their odds."""
-    scale = np.maximum(np.maximum(region[:, :1], region[:, 1:]) / _LARGEST_COUNT, 1)
-    return np.rint(region / scale).astype(np.uint16)
+    """The counts as bytes. Two that are too large are scaled down together, keeping their odds."""
+    scale = np.maximum(np.maximum(region[:, :1], region[:, 1:]) / COUNT_OF_BYTE[-1], 1)
+    return np.rint(np.interp(region / scale, COUNT_OF_BYTE, np.arange(256))).astype(np.uint8)
 
 
 def learn(
@@ -203,8 +204,8 @@ def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
     slots_per_region, walk = table.shape[1], _walk(partial_bytes)
     observed = observations(events)[:, None]
     slots = _slots(observed, walk, slots_per_region) + region_of(observed) * slots_per_region
-    found = table.view(np.uint32).take(slots.reshape(_INPUTS, -1)).view(np.uint16)
-    zeros, ones = found[:, 0::2].astype(np.float32), found[:, 1::2].astype(np.float32)
+    found = table.view(np.uint16).take(slots.reshape(_INPUTS, -1)).view(np.uint8)
+    zeros, ones = COUNT_OF_BYTE.take(found[:, 0::2]), COUNT_OF_BYTE.take(found[:, 1::2])
     values = values.ravel().astype(np.float32)
     if own_count:
         zeros, ones = np.maximum(zeros - (1 - values), 0), np.maximum(ones - values, 0)

@@ -10,6 +10,9 @@ from tillwatch.session import new_run_folder
 # Rows of a few numbers each; this many make a hash table of under 100 MB.
 BROADCAST_ROWS = 2_000_000
 
+# The JVM and Python hold a batch several times over, outside the memory that Spark manages.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def text_or_empty() -> Column:
     """The ``text`` column as valid Unicode, with an empty text for a null one."""
@@ -25,10 +28,17 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
+    Python steps get small batches meanwhile, unless the session sets their size.
     """
-    path = new_run_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path, own_size = new_run_folder(spark, name), spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, own_size or _BATCH_BYTES)
+    try:
+        rows.write.parquet(path)
+    finally:
+        if not own_size:
+            spark.conf.unset(_BATCH_SETTING)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class LanguageModel(NamedTuple):
 def fit_language_model(training: DataFrame, max_slots: int = 1 << 24) -> LanguageModel:
     """Learn from every row's whole ``text``; a null one is empty, and repeated rows count again.
 
-    The table grows with the corpus up to ``max_slots`` slots of four bytes. Contexts that hash
+    The table grows with the corpus up to ``max_slots`` slots of two bytes. Contexts that hash
     alike share a slot. Without any rows, the model gives every bit even odds.
     """
     parts = training.select(text_or_empty()).mapInArrow(_count, "token string, event long, n long")
@@ -231,9 +231,9 @@ def _count_bits(counts: DataFrame, slots_per_region: int) -> np.ndarray:
     observed = counts.mapInArrow(observe, "region int, seen binary, counts binary")
     observed = observed.withColumn("share", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUM))
     regions = stored(per_region(per_region(observed, tally, "share"), add_up), "bit-counts")
-    table = np.zeros((REGIONS, slots_per_region, 2), np.uint16)
+    table = np.zeros((REGIONS, slots_per_region, 2), np.uint8)
     for row in regions.toLocalIterator(prefetchPartitions=True):
-        table[row.region] = np.frombuffer(row.counts, np.uint16).reshape(-1, 2)
+        table[row.region] = np.frombuffer(row.counts, np.uint8).reshape(-1, 2)
     return table
 
 
