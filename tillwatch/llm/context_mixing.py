@@ -89,12 +89,12 @@ def opening_events(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     # The three bytes before a token's leading space come from at most two tokens of its text.
     letters, ends = joined_bytes(spelled)
     widths = 8 * np.minimum(np.diff(ends), 4).astype(np.uint64)
-    tails = _recent_bytes(letters)[ends[1:] - 1] & (1 << widths) - 1
+    tails = _recent_bytes(letters)[ends[1:] - 1] & ((1 << widths) - 1)
     widths[0] = 32
     previous = np.roll(tokens.codes, 1)
-    before = (np.roll(tails[previous], 1) << widths[previous] | tails[previous]) >> 8
+    before = ((np.roll(tails[previous], 1) << widths[previous]) | tails[previous]) >> 8
     shifts = 8 * ranges(2, np.diff(bounds)).view(np.uint64)
-    history = np.repeat(before, np.diff(bounds)) << shifts & _RECENT_BYTES
+    history = (np.repeat(before, np.diff(bounds)) << shifts) & _RECENT_BYTES
     return events | history, bounds[tokens.bounds]
 
 
@@ -116,8 +116,8 @@ def count_distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 def observations(events: np.ndarray) -> np.ndarray:
     """By context and event, 56 bits of the context's hash above the byte that followed it."""
-    contexts = events & _CONTEXT_MASKS[:, None] | np.arange(1, _INPUTS + 1, dtype="u8")[:, None]
-    return scramble(contexts) >> 8 << 8 | events & 0xFF
+    contexts = (events & _CONTEXT_MASKS[:, None]) | np.arange(1, _INPUTS + 1, dtype="u8")[:, None]
+    return (scramble(contexts) >> 8 << 8) | (events & 0xFF)
 
 
 def region_of(observed: np.ndarray) -> np.ndarray:
@@ -189,8 +189,8 @@ def _events_after_a_space(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.cumsum(marks) - marks
     word_so_far = sums - np.repeat(sums[bounds[:-1]], np.diff(bounds))
     own = 8 * np.minimum(places, 5)
-    recent = _recent_bytes(letters) & (1 << own) - 1 | _SPACE << own
-    return word_so_far << 40 | recent & _RECENT_BYTES, bounds
+    recent = (_recent_bytes(letters) & ((1 << own) - 1)) | (_SPACE << own)
+    return (word_so_far << 40) | (recent & _RECENT_BYTES), bounds
 
 
 def _recent_bytes(letters: np.ndarray) -> np.ndarray:
@@ -211,7 +211,7 @@ def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
         zeros, ones = np.maximum(zeros - (1 - values), 0), np.maximum(ones - values, 0)
 
     long_level, word_level = _EVIDENCE.take((zeros[-2:] + ones[-2:]).astype(np.intp), mode="clip")
-    last_bytes = events >> np.array([[8], [16], [24], [32]], np.uint64) & 0xFF
+    last_bytes = (events >> np.array([[8], [16], [24], [32]], np.uint64)) & 0xFF
     beginning = np.tile((last_bytes == _SPACE).any(axis=0), 8)
     gates = 2 * (long_level * _LEVELS + word_level) + beginning
     log_odds = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR))
@@ -235,12 +235,13 @@ def _split_bytes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _walk(partial_bytes: np.ndarray) -> np.ndarray:
     """Each bit's distance from its context's first slot; a half byte stays within 16 slots."""
     first_half = partial_bytes[4]
-    second_half = partial_bytes[4:] - (first_half - 1 << _BIT_PLACES[:3:-1, None])
+    second_half = partial_bytes[4:] - ((first_half - 1) << _BIT_PLACES[:3:-1, None])
     return np.vstack([partial_bytes[:4], (first_half - 15) * 16 + second_half])
 
 
 def _slots(observed: np.ndarray, walk: np.ndarray, slots_per_region: int) -> np.ndarray:
-    return (observed >> 8 & slots_per_region - 1).astype(np.int32) + walk & slots_per_region - 1
+    last = slots_per_region - 1
+    return (((observed >> 8) & last).astype(np.int32) + walk) & last
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:
