@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import group_bounds, ranges, runs, whole_groups
-from tillwatch.llm.frames import broadcast_if_few, stored
+from tillwatch.llm.frames import stored
 
 PAIRS_AT_A_TIME = 1 << 19
 
@@ -44,7 +44,7 @@ def compare_in_tiles(
     )
     own, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.col("other")
     seats = (
-        entries.join(broadcast_if_few(shared), "key")
+        entries.join(shared, "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "id",

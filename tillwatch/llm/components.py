@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import broadcast_if_few, stored
+from tillwatch.llm.frames import stored
 from tillwatch.operators.linkage import connected_components
 
 LINK_SUMMARY = "id long, root long, links long"
@@ -43,6 +43,7 @@ def describe_members(members: DataFrame, originals: DataFrame, summaries: DataFr
     summaries = stored(summaries, "links")
     counts = summaries.groupBy("id").agg(F.sum("links").alias("links"))
     roots = component_roots(summaries.select("id", "root"))
+    # Stored, so that adaptive execution can split a large group of copies in the last join.
     linked = stored(
         originals.select("fingerprint", "id", "copies")
         .join(counts.join(roots, "id", "left"), "id", "left")
@@ -54,7 +55,7 @@ def describe_members(members: DataFrame, originals: DataFrame, summaries: DataFr
         .where(F.col("n_links") > 0),
         "linked",
     )
-    return members.join(broadcast_if_few(linked), "fingerprint", "left").select(
+    return members.join(linked, "fingerprint", "left").select(
         "id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component"),
