@@ -22,12 +22,11 @@ from tillwatch.llm.batches import (
     blocks,
     document_chunks,
     hash_strings,
-    joined_bytes,
     scramble,
     split_words,
     text_chunks,
 )
-from tillwatch.llm.frames import ids_and_texts, text_or_empty
+from tillwatch.llm.frames import ids_and_texts, stored, text_or_empty
 
 WORD_TERMS = SHAPE_TERMS = 1024
 TERMS = WORD_TERMS + SHAPE_TERMS
@@ -81,14 +80,13 @@ def fit_quality_model(
         .mapInArrow(describe, "doc_id long, label double, terms binary")
         .groupBy("doc_id", "label")
         .agg(F.max("terms").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
     )
-    data, _ = joined_bytes(sample["terms"].combine_chunks())
-    terms = data.view(np.float16).reshape(-1, TERMS).astype(np.float32)
-    projection = _latent_projection(terms, dimensions, seed)
-    examples = _unit_rows((terms @ projection).astype(np.float64))
-    return QualityModel(projection.astype(np.float64), examples, sample["label"].to_numpy())
+    terms, means = _collect(stored(sample, "examples"))
+    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
+    terms *= rarity.astype(np.float32)
+    directions = _leading_directions(_unit_rows(terms), dimensions, seed)
+    examples = _unit_rows((terms @ directions).astype(np.float64))
+    return QualityModel(rarity[:, None] * directions, examples, means)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 9) -> DataFrame:
@@ -154,18 +152,23 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
     return _unit_rows(np.sqrt(counts).reshape(-1, TERMS))
 
 
-def _latent_projection(terms: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """Inverse document frequencies times the leading singular vectors of the weighted examples.
+def _collect(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and labels of a stored sample in order of id, with no second copy of the terms."""
+    labels = dict(sorted(sample.select("doc_id", "label").collect()))
+    terms = np.zeros((len(labels), TERMS), np.float32)
+    row_of = dict(zip(labels, terms))
+    for example in sample.toLocalIterator():
+        row_of[example.doc_id][:] = np.frombuffer(example.terms, np.float16)
+    return terms, np.array([*labels.values()])
 
-    The vectors are found by subspace iteration from a random start (Halko et al., 2011).
-    """
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32)
-    weighted = _unit_rows(terms * rarity)
+
+def _leading_directions(weighted: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
+    """The leading right singular vectors, by subspace iteration (Halko et al., 2011)."""
     basis = np.random.default_rng(seed).standard_normal((TERMS, 2 * dimensions), np.float32)
     for _ in range(4):
         basis, _ = np.linalg.qr(weighted.T @ (weighted @ basis))
     _, strengths, rotation = np.linalg.svd(weighted @ basis, full_matrices=False)
-    return rarity[:, None] * (basis @ rotation[strengths > 1e-4][:dimensions].T)
+    return basis @ rotation[strengths > 1e-4][:dimensions].T
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:
