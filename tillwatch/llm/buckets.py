@@ -43,8 +43,9 @@ def compare_in_tiles(
         "buckets",
     )
     own, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.col("other")
+    # Few entries are in a shared bucket, so sorting them all for the join would be wasted.
     seats = (
-        entries.join(shared, "key")
+        entries.join(shared.hint("shuffle_hash"), "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "id",
