@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillwatch.sources.schemas import SCHEMAS
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -19,13 +17,11 @@ _SPARK_TYPES = {
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each input table in the folder."""
+    """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
