@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, plan_of, prose, texts_table, write_corpus
 from tillwatch.llm import queries, tokens
+from tillwatch.llm.frames import stored
 from tillwatch.llm.packing import first_fit, pack_documents, pieces_of
 from tillwatch.llm.plane_file import PlaneLayout, PlaneReader, PlaneWriter
 from tillwatch.llm.token_files import read_token_files, write_token_files
@@ -119,7 +120,8 @@ def test_groups_are_packed_alike_in_any_layout_with_one_shuffle(spark, encoder,
 
     found = [i for row in pieces_of(packed).collect() for i in unpacked(row.ids)]
     assert sorted(found) == sorted(i for _, text in texts for i in ids_of(text))
-    assert plan_of(pack_documents(table, encoder), capsys).count("hashpartitioning") == 1
+    of_stored_rows = pack_documents(stored(table, "texts"), encoder, group_bytes=9000)
+    assert plan_of(of_stored_rows, capsys).count("Exchange") == 1
 
 
 @given(

@@ -59,8 +59,11 @@ def pack_documents(
 
     # Rows without an id are dealt by their content, or they would all meet in one group.
     lot = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("ids")))
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", F.pmod(lot, groups))
-    return pieces.groupBy("group").applyInArrow(pack, _SEQUENCES)
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", F.pmod(lot, groups).cast("int"))
+    # Groups go to the tasks in turn; hashing would give some tasks several more than others.
+    tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    grouped = pieces.repartitionById(tasks, F.col("group")).groupBy("group")
+    return grouped.applyInArrow(pack, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
