@@ -96,3 +96,12 @@ def test_lexing_takes_linear_time_on_hostile_text(unit):
     started = time.process_time()
     lex_assignments(unit * 50_000 + "=(")
     assert time.process_time() - started < 10
+
+
+def test_scoring_takes_linear_time_on_long_values(spark):
+    texts = [f"pwd = {unit * 100_000}1" for unit in ("-", "_", "a.", "%", "x")]
+    started = time.monotonic()
+    rows = find_secrets(texts_table(spark, enumerate(texts))).select("text", "secrets").collect()
+    assert time.monotonic() - started < 30
+    for text, secrets in rows:
+        assert [(s.kind, s.start, s.end) for s in secrets] == [("literal", 6, len(text))]

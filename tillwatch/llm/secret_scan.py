@@ -47,7 +47,7 @@ _PLACEHOLDER = (
     r"|change_?me|[x*.]+|your[ _-].*|<.*>|\$?\{.*\}|\$[a-z_]\w*|%.*[%s])$"
 )
 # Without quotes, plain words and dotted names are prose or code rather than values.
-_UNQUOTED_WORD = r"^[\p{L}_.-]+\p{Punct}*$"
+_UNQUOTED_WORD = r"^[\p{L}_.-]++\p{Punct}*+$"
 _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", r"[^\p{L}0-9\s]")
 _SHORTEST_LITERAL, _CONVINCING_LENGTH = 4, 16
 
