@@ -1,6 +1,7 @@
 """Boilerplate removal on hand-worked sites."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,25 @@ def test_a_line_goes_only_on_the_host_where_it_exceeds_the_ratio(spark, request,
     assert_same_rows(found, [case[2:] for case in cases])
 
 
+def test_every_line_is_found_however_many_a_host_repeats(spark):
+    pages, expected = [], []
+    for count in range(35):
+        for page in range(3):
+            own = [f"page {page}, line {n}" for n in range(20)]
+            common = [f"common {n}" for n in range(count)]
+            pages.append((f"http://site{count}.example/", "\n".join(own[:9] + common + own[9:])))
+            expected.append(("\n".join(own), count))
+    assert_same_rows(cleaned(spark, pages), expected)
+
+
+def test_copies_of_a_very_long_page_do_not_take_quadratic_time(spark):
+    copied = "\n".join(map(str, range(300_000)))
+    started = time.monotonic()
+    found = cleaned(spark, [("http://a.example/", f"{copied}\nown {n}") for n in range(3)])
+    assert time.monotonic() - started < 90
+    assert_same_rows(found, [(f"own {n}", 300_000) for n in range(3)])
+
+
 def test_no_pages_give_no_rows_and_a_ratio_of_zero_is_refused(spark):
     assert cleaned(spark, []) == []
     with pytest.raises(ValueError, match="ratio"):

@@ -1,7 +1,7 @@
 """Removing the lines that a site repeats on many of its pages, with built-in functions only.
 
 Only line hashes are shuffled, after partial counts within each task. A site's boilerplate is one
-short array: it cannot have more lines than ``1 / max_ratio`` of its average pages do.
+sorted array, which cannot have more lines than ``1 / max_ratio`` of its average pages do.
 """
 
 from __future__ import annotations
@@ -34,17 +34,18 @@ def remove_boilerplate(
     per_host = (
         boilerplate_lines(pages, host, max_ratio, min_pages)
         .groupBy(F.col("host").alias(key))
-        .agg(F.collect_list("line_hash").alias(common))
+        .agg(F.sort_array(F.collect_list("line_hash")).alias(common))
     )
     lines = F.split("text", "\n")
     kept = unused_name(pages, "kept_lines")
 
-    def is_own(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains(common, _line_hash(line)), F.lit(False))
+    def if_own(line: Column, line_hash: Column) -> Column:
+        return F.when(~_is_among(line_hash, F.col(common)), line)
 
+    own_lines = F.array_compact(F.zip_with(lines, F.transform(lines, _line_hash), if_own))
     return (
         lookup_join(pages.withColumn(key, host), per_host, [key])
-        .withColumn(kept, F.filter(lines, is_own))
+        .withColumn(kept, own_lines)
         .withColumn("lines_dropped", F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)))
         .withColumn("text", F.array_join(kept, "\n"))
         .drop(key, common, kept)
@@ -78,3 +79,15 @@ def _line_hash(line: Column) -> Column:
     """A 64-bit hash of the trimmed line; null for a blank one."""
     trimmed = F.btrim(line, F.lit(" \t\r"))
     return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
+def _is_among(value: Column, ascending: Column) -> Column:
+    """Whether a sorted array holds the value, by binary search; false if either is null."""
+    highest_bit = F.length(F.bin(F.array_size(ascending))) - 1
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+
+    place = F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+    return F.coalesce(F.get(ascending, place) == value, F.lit(False))
