@@ -124,6 +124,25 @@ def test_groups_are_packed_alike_in_any_layout_with_one_shuffle(spark, encoder,
     assert plan_of(of_stored_rows, capsys).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [(7, prose(1, 20))] * 400,
+        [(None, None)] * 4000,
+        [(7, prose(seed, 20)) for seed in range(400)],
+        [(7, prose(1, 8000))],
+    ],
+    ids=["one row repeated", "null rows", "one id", "one long text"],
+)
+def test_no_row_or_id_overfills_a_group(spark, encoder, ids_of, texts):
+    packed = pack_documents(texts_table(spark, texts), encoder, length=64, group_bytes=4000)
+    tokens_of_group = defaultdict(int)
+    for row in packed.collect():
+        tokens_of_group[row.sequence_id >> 32] += row.n_tokens
+    total = sum(len(ids_of(text)) for _, text in texts)
+    assert sum(tokens_of_group.values()) == total and max(tokens_of_group.values()) < total / 5
+
+
 @given(
     documents=st.lists(st.lists(st.integers(0, 2**32 - 1), min_size=1, max_size=30), max_size=6),
     id_type=st.sampled_from(["<u2", "<u4"]),

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import or_zero
 from tillwatch.llm.batches import binary_values, bounds_of, group_bounds, joined_bytes, ranges
 from tillwatch.llm.frames import ids_and_texts
 from tillwatch.llm.tokens import Encoder
@@ -23,6 +24,8 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 _SEQUENCE_ID_TYPE = np.dtype("<u4")
+# Counted for every row on top of its text, so that a group of empty texts is bounded too.
+_ROW_BYTES = 16
 
 
 def pack_documents(
@@ -40,15 +43,17 @@ def pack_documents(
     ``length`` ids. Each piece has its ``doc_id``, its ``start`` and ``length`` among the document's
     ``doc_tokens`` ids, and its ``offset`` in the sequence. Sequence ids are not consecutive.
 
-    A group has about ``group_bytes`` of text. The result depends on the rows and ``seed`` alone:
-    pieces of equal length go in order of ``doc_id``. A null or empty text is its end id alone.
-    Every row is packed, also if its id is null or repeats. No rows give no sequences.
+    A group has about ``group_bytes`` of text, however long a document is and however often an id or
+    a whole row repeats. Pieces of equal length go in order of ``doc_id``. The result depends on the
+    rows and ``seed`` alone, unless the copies of one row would overfill a group: then it depends on
+    their partitions too. A null or empty text is its end id alone. Every row is packed, also if its
+    id is null or repeats. No rows give no sequences.
     """
     if length < 1:
         raise ValueError(f"a sequence must hold at least one token, not {length}")
     texts = ids_and_texts(documents)
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    groups = math.ceil(text_bytes / group_bytes)
+    text_bytes, copied_bytes = _measure(texts)
+    groups = max(1, math.ceil(text_bytes / group_bytes))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in encoder.encode(batches):
@@ -57,9 +62,12 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_group(pieces, key[0].as_py() << 32, encoder.id_type, length, pad_id)
 
-    # Rows without an id are dealt by their content, or they would all meet in one group.
-    lot = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("ids")))
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", F.pmod(lot, groups).cast("int"))
+    pieces = texts.mapInArrow(cut, _PIECES)
+    marks = pieces.columns
+    if copied_bytes > group_bytes:
+        # Only their places tell copies apart. Sorted first, a retried task numbers them alike.
+        pieces, marks = pieces.sortWithinPartitions(marks), [F.monotonically_increasing_id()]
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), *marks), groups).cast("int"))
     # Groups go to the tasks in turn; hashing would give some tasks several more than others.
     tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     grouped = pieces.repartitionById(tasks, F.col("group")).groupBy("group")
@@ -96,6 +104,13 @@ def first_fit(sizes: list[int], capacity: int) -> list[int]:
     return bins
 
 
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and an upper bound on those of the repeats of any one row."""
+    alike = texts.groupBy("doc_id", (F.octet_length("text") + _ROW_BYTES).alias("bytes")).count()
+    together = F.col("bytes") * F.col("count")
+    return alike.agg(or_zero(F.sum(together)), or_zero(F.max(together - F.col("bytes")))).first()
+
+
 def _cut_into_pieces(
     doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, length: int
 ) -> pa.RecordBatch:
