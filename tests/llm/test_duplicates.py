@@ -85,6 +85,16 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark, either_joi
     assert sorted(row[:2] for row in kept.collect()) == [*texts[1:3], (8, "a"), (9, None)]
 
 
+def test_rows_that_share_id_and_text_give_the_same_one_in_any_order(spark):
+    rows = [(1, prose(1), lang) for lang in ("en", None, "de", "fr")]
+    kept = []
+    for order in (rows, rows[::-1]):
+        table = small_table(spark, order, "doc_id long, text string, lang string").coalesce(1)
+        tagged = table.withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+        kept.append(drop_near_duplicates(tagged).collect())
+    assert kept[0] == kept[1] and len(kept[0]) == 1
+
+
 def test_bands_that_cannot_reach_the_threshold_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         JaccardSettings(threshold=0.5)

@@ -52,12 +52,14 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, id_column: str, preference: Column) -> DataFrame:
     """Leave out rows without an id, and keep the row with the least ``preference`` of each id.
 
+    A hash of the whole row settles ties, so the choice does not depend on the order of the rows.
     The ids alone are checked first, so whole rows are shuffled only if some id does repeat.
     """
     rows = rows.where(F.col(id_column).isNotNull())
     if rows.groupBy(id_column).count().where(F.col("count") > 1).count() == 0:
         return rows
-    first = F.min_by(F.struct("*"), F.struct(preference)).alias("first")
+    whole = F.struct("*")
+    first = F.min_by(whole, F.struct(preference, F.xxhash64(F.to_json(whole)))).alias("first")
     return rows.groupBy(id_column).agg(first).select("first.*")
 
 

@@ -86,7 +86,10 @@ def jaccard_classes(
 def drop_near_duplicates(
     documents: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
-    """The document with the smallest id of each class of ``jaccard_classes``, with all columns."""
+    """The document with the smallest id of each class of ``jaccard_classes``, with all columns.
+
+    Of rows that share both id and text, a hash of the whole row picks the one that stays.
+    """
     documents = one_row_per_id(documents, "doc_id", F.col("text"))
     classes = _classes(ids_and_texts(documents), settings)
     surplus = stored(classes.where(~F.col("kept")).select("doc_id"), "surplus")
