@@ -143,6 +143,12 @@ def test_no_row_or_id_overfills_a_group(spark, encoder, ids_of, texts):
     assert sum(tokens_of_group.values()) == total and max(tokens_of_group.values()) < total / 5
 
 
+def test_a_large_corpus_gets_more_tasks_than_the_session_asks_for(spark, encoder, monkeypatch):
+    monkeypatch.setattr("tillwatch.llm.packing._BYTES_PER_TASK", 2000)
+    table = texts_table(spark, [(doc_id, "x" * 984) for doc_id in range(40)])
+    assert pack_documents(table, encoder, group_bytes=1000).rdd.getNumPartitions() == 20
+
+
 @given(
     documents=st.lists(st.lists(st.integers(0, 2**32 - 1), min_size=1, max_size=30), max_size=6),
     id_type=st.sampled_from(["<u2", "<u4"]),

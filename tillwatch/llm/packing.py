@@ -26,6 +26,8 @@ _SEQUENCES = """sequence_id long, n_tokens long, ids binary,
 _SEQUENCE_ID_TYPE = np.dtype("<u4")
 # Counted for every row on top of its text, so that a group of empty texts is bounded too.
 _ROW_BYTES = 16
+# A task gets no more text than this, however few shuffle partitions the session asks for.
+_BYTES_PER_TASK = 1 << 30
 
 
 def pack_documents(
@@ -69,7 +71,8 @@ def pack_documents(
         pieces, marks = pieces.sortWithinPartitions(marks), [F.monotonically_increasing_id()]
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), *marks), groups).cast("int"))
     # Groups go to the tasks in turn; hashing would give some tasks several more than others.
-    tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(groups, partitions), math.ceil(text_bytes / _BYTES_PER_TASK))
     grouped = pieces.repartitionById(tasks, F.col("group")).groupBy("group")
     return grouped.applyInArrow(pack, _SEQUENCES)
 
