@@ -65,8 +65,9 @@ def vectors_table(spark: SparkSession, vectors, kind: str = "float") -> DataFram
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    """The rows in three partitions, with a text column of each of the clashing names."""
-    return rows.repartition(3).withColumns({name: F.lit("own") for name in CLASHING_COLUMNS})
+    """The rows in three partitions, with a text column of each clashing name that they lack."""
+    added = {name: F.lit("own") for name in CLASHING_COLUMNS if name not in rows.columns}
+    return rows.repartition(3).withColumns(added)
 
 
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
