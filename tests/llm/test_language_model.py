@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 
 from tests.builders import column
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, write_corpus
-from tillwatch.llm import context_mixing, queries, vocabulary
-from tillwatch.llm.batches import scramble
+from tillwatch.llm import context_mixing, context_table, queries, vocabulary
+from tillwatch.llm.batches import bounds_of, scramble
 from tillwatch.llm.language_model import fit_language_model, score_texts
 
 TEXTS = [*ODD_TEXTS * 3, *map(prose, range(150)), prose(999, 40_000)]
@@ -37,7 +37,24 @@ def base_scores(training, texts):
 def events_of(*texts):
     tokens = vocabulary.tokens_of(pa.array([text or "" for text in texts]))
     inner, _ = context_mixing.inner_events(tokens.distinct.take(tokens.codes))
-    return np.concatenate([context_mixing.opening_events(tokens)[0], inner])
+    openings = context_mixing.whole_events(context_mixing.opening_events(tokens)[0])
+    return np.concatenate([openings, inner])
+
+
+def counts_of(texts):
+    seen, times = np.unique(context_mixing.observations(events_of(*texts)), return_counts=True)
+    return context_mixing.Counts(seen, bounds_of(times))
+
+
+def whole_table(model):
+    head = model.table.head.value
+    parts = [(head.seen, np.diff(head.sums))]
+    for bucket in model.table.rows.toArrow()["parts"]:
+        counts = context_table.read_bucket(bucket.values, head)[0]
+        own = ~head.has_context(counts.seen)
+        parts.append((counts.seen[own], np.diff(counts.sums)[own]))
+    seen, times = context_mixing.count_distinct(*map(np.concatenate, zip(*parts)))
+    return context_mixing.Counts(seen, bounds_of(times))
 
 
 @pytest.fixture(scope="module")
@@ -78,12 +95,37 @@ def test_rare_words_count_in_full_whatever_the_ids_of_the_rows(spark, as_if_larg
     assert Counter((row.copy, row.row) for row in rows) == Counter((text, "own") for text in texts)
     expected = base_scores(TEXTS[:45], [row.copy for row in rows])
     assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == list(expected)
+    counts = counts_of(TEXTS[:45])
     for row in rows:
-        costs = context_mixing.costs(model.table.value, model.mixer, events_of(row.copy))
+        costs = context_mixing.costs(counts, model.mixer, events_of(row.copy))
         assert row.score == pytest.approx(costs.sum() * -math.log10(2))
         assert row.bits_per_byte == pytest.approx(costs.mean())
 
 
+@pytest.mark.parametrize("frequent, trained", [(0, 60), (2000, 60), (200, 3)])
+def test_many_buckets_price_texts_like_one_table(spark, as_if_large, frequent, trained):
+    training, texts = TEXTS[60 - trained : 60], TEXTS[:90]
+    with patch.multiple(context_table, _EVENTS_PER_BUCKET=500, _EVENTS_PER_CHUNK=700):
+        model = fit_language_model(texts_table(spark, enumerate(training)), frequent)
+        found = bits_per_byte(spark, model, texts)
+    assert model.table.rows.count() > 1 and len(model.table.head.value.seen) <= frequent
+    counts = counts_of(training)
+    expected = [context_mixing.costs(counts, model.mixer, events_of(text)).mean() for text in texts]
+    assert found == pytest.approx(expected)
+
+
+def test_unseen_contexts_read_no_counts_of_others(spark):
+    # Made-up strings of two alphabets that share no letter.
+    draw = random.Random(1).choices
+    training = [" ".join("".join(draw("abcdefghijklm", k=9)) for _ in range(5000))]
+    model = fit_language_model(texts_table(spark, enumerate(training)))
+    model = model._replace(mixer=context_mixing.Mixer.untrained())
+    word = "".join(draw("nopqrstuvwxyz", k=2010))
+    scored = score_texts(texts_table(spark, enumerate([word[:10], word])), model)
+    short, long = column(scored.orderBy("doc_id"), "score")
+    assert (short - long) / math.log10(2) == pytest.approx(8 * 2000)
+
+
 @given(st.lists(st.text("abÉZ \n\x00"), min_size=1))
 def test_each_byte_is_an_event_with_the_bytes_before_it_and_its_word_so_far(texts):
     expected = []
@@ -93,7 +135,7 @@ def test_each_byte_is_an_event_with_the_bytes_before_it_and_its_word_so_far(text
             so_far = enumerate(spelled[:at].rpartition(b" ")[2], start=1)
             marks = scramble(np.array([place << 8 | byte for place, byte in so_far], np.uint64))
             recent = int.from_bytes(spelled[max(0, at - 4) : at + 1])
-            expected.append(sum(marks.tolist()) % 2**24 << 40 | recent)
+            expected.append((sum(marks.tolist()) % 2**64, recent))
     assert sorted(events_of(*texts).tolist()) == sorted(expected)
 
 
@@ -109,15 +151,17 @@ def test_a_tally_that_overflows_loses_no_count(parts):
 
 def test_the_table_counts_every_bit_of_every_text_in_every_context(spark, as_if_large):
     texts = TEXTS[20:60]
-    table = fit_language_model(texts_table(spark, enumerate(texts))).table.value
-    counted = context_mixing.COUNT_OF_BYTE[table].sum(dtype=float)
+    table = whole_table(fit_language_model(texts_table(spark, enumerate(texts))))
+    counted = 8 * table.sums[-1]
     assert counted == pytest.approx(5 * 8 * len(events_of(*texts)), rel=0.005)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+    table = whole_table(model)
     for event in events_of("Kalo unseen mine"):
-        every_byte = event >> 8 << 8 | np.arange(256, dtype=np.uint64)
-        costs = context_mixing.costs(model.table.value, model.mixer, every_byte)
+        every_byte = np.repeat(event, 256)
+        every_byte["recent"] = event["recent"] >> 8 << 8 | np.arange(256, dtype=np.uint64)
+        costs = context_mixing.costs(table, model.mixer, every_byte)
         assert (2.0**-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -129,7 +173,7 @@ def test_unseen_prose_and_known_word_order_cost_less_than_their_scrambles(spark,
     assert costs[0] < 2.4 and costs[1] > 2 * costs[0] and costs[3] > 1.5 * costs[2]
 
     untrained = context_mixing.Mixer.untrained()
-    assert costs[0] < context_mixing.costs(model.table.value, untrained, events_of(unseen)).mean()
+    assert costs[0] < context_mixing.costs(whole_table(model), untrained, events_of(unseen)).mean()
 
 
 def test_without_training_texts_every_byte_costs_eight_bits(spark):

@@ -1,18 +1,18 @@
 """The arithmetic of a bitwise context-mixing model of text.
 
-Every byte is predicted one bit at a time. Five hashed contexts, the last one to four bytes and the
+Every byte is predicted one bit at a time. Five contexts, the last one to four bytes and the
 word so far, each look up how often a 0 and a 1 followed. A mixer adds their log odds with weights
 that a gate selects, and an adaptive map refines the sum (Mahoney, "Adaptive Weighing of Context
 Models for Lossless Data Compression", 2005).
 
-An *event* is a byte with all its contexts in 64 bits: from the top, 24 bits of a hash of the word
-so far, the last four bytes, and the byte. Equal events cost the same, so they are handled together.
-Only the first three events of a token, its *opening*, depend on the tokens before it.
+An *event* is a byte with all its contexts: a 64-bit hash of the ``word`` so far, and the ``recent``
+bytes, which are the last four and the byte. Equal events cost the same, so they are handled
+together. Only the first three events of a token, its *opening*, depend on the tokens before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,24 +23,22 @@ from tillwatch.llm.batches import (
     Words,
     binary_values,
     blocks,
+    bounds_of,
     group_bounds,
     joined_bytes,
     ranges,
     scramble,
 )
 
-# The table of counts has this many regions. All bits that follow a context lie in one of them.
-REGIONS = 256
+EVENT = np.dtype([("word", np.uint64), ("recent", np.uint64)])
 
-_CONTEXT_MASKS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF << 40], np.uint64)
-_INPUTS = len(_CONTEXT_MASKS)
+_BYTE_MASKS = np.array([0xFFFF, 0xFFFFFF, 0xFFFFFFFF, 0xFFFFFFFFFF], np.uint64)
+_INPUTS = len(_BYTE_MASKS) + 1
 _SPACE = ord(" ")
 _OPENING_BYTES = 3
 _RECENT_BYTES = 0xFFFFFFFFFF
 _BIT_PLACES = np.arange(7, -1, -1, dtype=np.int32)
 
-# The count that each byte of the table stands for: exact up to 32, then in steps of 3.5%.
-COUNT_OF_BYTE = np.concatenate([np.arange(32), np.geomspace(32, 1 << 16, 224)], dtype=np.float32)
 _COUNT_PRIOR = np.float32(0.25)
 # The gate tells how much the two longest contexts have seen, and whether a word is just beginning.
 _EVIDENCE_STEPS = (1, 2, 3, 6, 16, 64, 512)
@@ -52,6 +50,7 @@ _MAX_LOG_ODDS = 12
 _CELLS = 256 * (2 * _MAX_LOG_ODDS + 1)
 
 _EVENTS_AT_A_TIME = 1024
+_EVENTS_PER_LOOK_UP = 32 * _EVENTS_AT_A_TIME
 _MIXER_RATE, _MAP_RATE = 0.06, 0.04
 
 
@@ -68,6 +67,40 @@ class Mixer(NamedTuple):
         return cls(weights, np.zeros(_CELLS, np.float32))
 
 
+class Counts(NamedTuple):
+    """Distinct observations in ascending order, and the exact sum of the counts before each."""
+
+    seen: np.ndarray
+    sums: np.ndarray
+
+    def has_context(self, observed: np.ndarray) -> np.ndarray:
+        """Whether any byte was counted after the context of each observation."""
+        if not len(self.seen):
+            return np.zeros(len(observed), bool)
+        nearest = self.seen.take(np.searchsorted(self.seen, observed >> 8 << 8), mode="clip")
+        return nearest >> 8 == observed >> 8
+
+    def with_other_contexts(self, events: np.ndarray, times: np.ndarray) -> Counts:
+        """These counts, and those of the events in all contexts that these lack."""
+        seen, times = count_distinct(observations(events).ravel(), np.tile(times, _INPUTS))
+        is_new = ~self.has_context(seen)
+        places = np.searchsorted(self.seen, seen[is_new])
+        times = np.insert(np.diff(self.sums), places, times[is_new])
+        return Counts(np.insert(self.seen, places, seen[is_new]), bounds_of(times))
+
+    def of_bits(self, observed: np.ndarray) -> np.ndarray:
+        """By bit and observation, how often a 0 and a 1 followed its context and earlier bits."""
+        found = np.empty((2, 8, len(observed)), np.int64)
+        low = self.sums[np.searchsorted(self.seen, observed >> 8 << 8)]
+        high = self.sums[np.searchsorted(self.seen, observed | 0xFF, side="right")]
+        for bit, place in enumerate(_BIT_PLACES.tolist()):
+            middle = self.sums[np.searchsorted(self.seen, (observed >> place | 1) << place)]
+            found[0, bit], found[1, bit] = middle - low, high - middle
+            is_one = (observed >> place & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return found
+
+
 class _Bits(NamedTuple):
     values: np.ndarray
     partial_bytes: np.ndarray
@@ -78,10 +111,11 @@ class _Bits(NamedTuple):
 def opening_events(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     """The events that open each token of some texts, and the bounds of each text among them.
 
-    Every text must end with the token of code 0.
+    They are given by their recent bytes alone. Every text must end with the token of code 0.
     """
     spelled = _spelled(tokens.distinct)
     firsts, bounds = _events_after_a_space(pc.binary_slice(spelled, 0, _OPENING_BYTES))
+    firsts = firsts["recent"]
     in_order = binary_values(firsts, bounds).cast(pa.large_binary()).take(tokens.codes)
     events, bounds = joined_bytes(in_order)
     events, bounds = events.view(np.uint64), bounds // firsts.itemsize
@@ -98,12 +132,30 @@ def opening_events(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     return events | history, bounds[tokens.bounds]
 
 
+def whole_events(openings: np.ndarray) -> np.ndarray:
+    """Opening events from their recent bytes, which hold all of the word so far."""
+    last, before = openings >> 8 & 0xFF, openings >> 16 & 0xFF
+    one, two = scramble(1 << 8 | last), scramble(1 << 8 | before) + scramble(2 << 8 | last)
+    return _events(np.where(last == _SPACE, 0, np.where(before == _SPACE, one, two)), openings)
+
+
 def inner_events(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The events of tokens after their openings, and the number of the token that each is in."""
     events, bounds = _events_after_a_space(_spelled(tokens))
     lengths = np.maximum(np.diff(bounds) - _OPENING_BYTES, 0)
     owners = np.repeat(np.arange(len(tokens)), lengths)
-    return events[ranges(bounds[:-1] + _OPENING_BYTES, lengths)], owners
+    return events.take(ranges(bounds[:-1] + _OPENING_BYTES, lengths)), owners
+
+
+def distinct_events(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events in a scrambled but fixed order, and the place of each event in it."""
+    order = np.argsort(events["word"] ^ scramble(events["recent"]))
+    events, is_first = events.take(order), np.zeros(len(events), bool)
+    for name in EVENT.names:
+        is_first[group_bounds(events[name])[:-1]] = True
+    codes = np.empty(len(events), np.intp)
+    codes[order] = np.cumsum(is_first) - 1
+    return events.compress(is_first), codes
 
 
 def count_distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,33 +167,35 @@ def count_distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 
 def observations(events: np.ndarray) -> np.ndarray:
-    """By context and event, 56 bits of the context's hash above the byte that followed it."""
-    contexts = (events & _CONTEXT_MASKS[:, None]) | np.arange(1, _INPUTS + 1, dtype="u8")[:, None]
-    return (scramble(contexts) >> 8 << 8) | (events & 0xFF)
-
+    """By context and event, a key of the context above the byte that followed it.
 
-def region_of(observed: np.ndarray) -> np.ndarray:
-    """The region of the table that counts each observation."""
-    return (observed >> 56).astype(np.int32)
+    The last bytes, with their number, are their own key. That of a word is its hash behind a 1.
+    """
+    recent, lengths = events["recent"], np.arange(1, _INPUTS, dtype=np.uint64)[:, None]
+    of_word = 1 << 63 | events["word"] >> 8 << 8 | recent & 0xFF
+    return np.vstack([lengths << 40 | recent & _BYTE_MASKS[:, None], of_word])
 
 
-def tally(region: np.ndarray, observed: np.ndarray, counts: np.ndarray) -> None:
-    """Add the bits of observations to their region, an array of slots by bit value."""
-    for block in blocks(len(observed), 8 * _EVENTS_AT_A_TIME):
-        values, partial_bytes = _split_bytes(observed[block])
-        cells = 2 * _slots(observed[block], _walk(partial_bytes), len(region)) + values
-        np.add.at(region.ravel(), cells.ravel(), np.tile(counts[block].astype(region.dtype), 8))
+def short_observations(
+    events: np.ndarray, times: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The counted observations of all contexts that lie within the last four bytes."""
+    *of_bytes, of_word = observations(events)
+    yield from (count_distinct(seen, times) for seen in of_bytes)
+    is_short = _is_beginning(events)
+    yield count_distinct(of_word[is_short], times[is_short])
 
 
-def narrow_counts(region: np.ndarray) -> np.ndarray:
-    """The counts as bytes. Two that are too large are scaled down together, keeping their odds."""
-    scale = np.maximum(np.maximum(region[:, :1], region[:, 1:]) / COUNT_OF_BYTE[-1], 1)
-    return np.rint(np.interp(region / scale, COUNT_OF_BYTE, np.arange(256))).astype(np.uint8)
+def homes(events: np.ndarray, head: Counts) -> np.ndarray:
+    """A hash of each event's shortest context that ``head`` lacks, or else of all its contexts."""
+    keys, lacking = events["word"] ^ events["recent"] >> 8, np.arange(len(events))
+    for seen in observations(events)[-2::-1]:
+        lacking = lacking[~head.has_context(seen[lacking])]
+        keys[lacking] = seen[lacking] >> 8
+    return scramble(keys)
 
 
-def learn(
-    table: np.ndarray, counted_events: Iterable[tuple[np.ndarray, np.ndarray]]
-) -> tuple[Mixer, Mixer]:
+def learn(counted_events: Iterable[tuple[Counts, np.ndarray, np.ndarray]]) -> tuple[Mixer, Mixer]:
     """Fit a mixer online: predict a few events, step against the error, and go on.
 
     Each event is predicted as if the table had not counted it. Also returns the number of bits that
@@ -149,10 +203,11 @@ def learn(
     """
     mixer = Mixer.untrained()
     squares, support = (Mixer(*(np.zeros(part.shape) for part in mixer)) for _ in range(2))
-    for events, counts in counted_events:
-        order = np.argsort(scramble(events))
-        for step in (order[block] for block in blocks(len(order), _EVENTS_AT_A_TIME)):
-            bits, times = _look_up(table, events[step], own_count=1), np.tile(counts[step], 8)
+    for table, events, counts in counted_events:
+        events, codes = distinct_events(events)
+        counts = np.bincount(codes, counts)
+        for step, bits in _in_steps(table, events, own_count=1):
+            times = np.repeat(counts[step], 8)
             mixed, cells, refined = _mix(mixer, bits)
             error = times * (bits.values - _squash(mixed))
             slopes = np.stack([np.bincount(bits.gates, error * x, _GATES) for x in bits.log_odds])
@@ -164,17 +219,18 @@ def learn(
     return mixer, support
 
 
-def costs(table: np.ndarray, mixer: Mixer, events: np.ndarray) -> np.ndarray:
+def costs(table: Counts, mixer: Mixer, events: np.ndarray) -> np.ndarray:
     """Minus the base-2 logarithm of each event's probability."""
-    encoded = pa.array(events).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    nats = np.empty(len(distinct))
-    for block in blocks(len(distinct), _EVENTS_AT_A_TIME):
-        bits = _look_up(table, distinct[block], own_count=0)
+    nats = np.empty(len(events))
+    for step, bits in _in_steps(table, events, own_count=0):
         _, _, refined = _mix(mixer, bits)
         losses = np.log1p(np.exp(refined * (1 - 2 * bits.values)))
-        nats[block] = losses.reshape(8, -1).sum(axis=0, dtype=np.float64)
-    return (nats / np.log(2))[encoded.indices.to_numpy()]
+        nats[step] = losses.reshape(-1, 8).sum(axis=1, dtype=np.float64)
+    return nats / np.log(2)
+
+
+def _events(words: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    return np.stack([words, recent], axis=1, dtype=np.uint64).view(EVENT).ravel()
 
 
 def _spelled(tokens: pa.Array) -> pa.Array:
@@ -190,7 +246,7 @@ def _events_after_a_space(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word_so_far = sums - np.repeat(sums[bounds[:-1]], np.diff(bounds))
     own = 8 * np.minimum(places, 5)
     recent = (_recent_bytes(letters) & ((1 << own) - 1)) | (_SPACE << own)
-    return (word_so_far << 40) | (recent & _RECENT_BYTES), bounds
+    return _events(word_so_far, recent & _RECENT_BYTES), bounds
 
 
 def _recent_bytes(letters: np.ndarray) -> np.ndarray:
@@ -198,24 +254,39 @@ def _recent_bytes(letters: np.ndarray) -> np.ndarray:
     return np.ndarray(len(letters), ">u8", np.pad(letters, (7, 0)), strides=1)
 
 
-def _look_up(table: np.ndarray, events: np.ndarray, own_count: int) -> _Bits:
-    """What every context has counted for each bit of the events; ``table`` is regions by slots."""
-    values, partial_bytes = _split_bytes(events)
-    slots_per_region, walk = table.shape[1], _walk(partial_bytes)
-    observed = observations(events)[:, None]
-    slots = _slots(observed, walk, slots_per_region) + region_of(observed) * slots_per_region
-    found = table.view(np.uint16).take(slots.reshape(_INPUTS, -1)).view(np.uint8)
-    zeros, ones = COUNT_OF_BYTE.take(found[:, 0::2]), COUNT_OF_BYTE.take(found[:, 1::2])
-    values = values.ravel().astype(np.float32)
-    if own_count:
-        zeros, ones = np.maximum(zeros - (1 - values), 0), np.maximum(ones - values, 0)
+def _is_beginning(events: np.ndarray) -> np.ndarray:
+    """Whether the word so far, with the space before it, lies within the last four bytes."""
+    last_bytes = (events["recent"] >> np.array([[8], [16], [24], [32]], np.uint64)) & 0xFF
+    return (last_bytes == _SPACE).any(axis=0)
+
+
+def _in_steps(table: Counts, events: np.ndarray, own_count: int) -> Iterator[tuple[slice, _Bits]]:
+    """The bits of a few events at a time. Many are looked up at once, as they share contexts."""
+    for block in blocks(len(events), _EVENTS_PER_LOOK_UP):
+        bits = _look_up(table, events[block], own_count)
+        for step in blocks(block.stop - block.start, _EVENTS_AT_A_TIME):
+            own = _Bits(*(part[..., 8 * step.start : 8 * step.stop] for part in bits))
+            yield slice(block.start + step.start, block.start + step.stop), own
+
+
+def _look_up(table: Counts, events: np.ndarray, own_count: int) -> _Bits:
+    """What every context has counted for each bit of the events."""
+    log_odds, levels = np.empty((_INPUTS, len(events), 8), np.float32), []
+    for context, observed in enumerate(observations(events)):
+        distinct, codes = np.unique_inverse(observed)
+        (zeros, ones), values = table.of_bits(distinct), _split_bytes(distinct)[0]
+        if own_count:
+            zeros, ones = zeros - (1 - values), ones - values
+        odds = (ones.astype(np.float32) + _COUNT_PRIOR) / (zeros.astype(np.float32) + _COUNT_PRIOR)
+        log_odds[context] = np.log(odds).T.take(codes, axis=0)
+        if context >= _INPUTS - 2:
+            levels.append(_EVIDENCE.take(zeros + ones, mode="clip").T.take(codes, axis=0))
 
-    long_level, word_level = _EVIDENCE.take((zeros[-2:] + ones[-2:]).astype(np.intp), mode="clip")
-    last_bytes = (events >> np.array([[8], [16], [24], [32]], np.uint64)) & 0xFF
-    beginning = np.tile((last_bytes == _SPACE).any(axis=0), 8)
-    gates = 2 * (long_level * _LEVELS + word_level) + beginning
-    log_odds = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR))
-    return _Bits(values, partial_bytes.ravel(), log_odds, gates)
+    long_level, word_level = levels
+    gates = 2 * (long_level * _LEVELS + word_level) + _is_beginning(events)[:, None]
+    values, partial_bytes = (part.T.ravel() for part in _split_bytes(events["recent"]))
+    log_odds = log_odds.reshape(_INPUTS, -1)
+    return _Bits(values.astype(np.float32), partial_bytes, log_odds, gates.ravel())
 
 
 def _mix(mixer: Mixer, bits: _Bits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,18 +303,6 @@ def _split_bytes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return through_bit & 1, through_bit >> 1
 
 
-def _walk(partial_bytes: np.ndarray) -> np.ndarray:
-    """Each bit's distance from its context's first slot; a half byte stays within 16 slots."""
-    first_half = partial_bytes[4]
-    second_half = partial_bytes[4:] - ((first_half - 1) << _BIT_PLACES[:3:-1, None])
-    return np.vstack([partial_bytes[:4], (first_half - 15) * 16 + second_half])
-
-
-def _slots(observed: np.ndarray, walk: np.ndarray, slots_per_region: int) -> np.ndarray:
-    last = slots_per_region - 1
-    return (((observed >> 8) & last).astype(np.int32) + walk) & last
-
-
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 

@@ -1,79 +1,73 @@
 """Scoring texts with a context-mixing model, and with exact unigrams as its baseline.
 
 One pass reduces the training texts to counts of tokens and of the events that open them. Those
-counts hold all that the model can learn, in far fewer rows. Spark then tallies the bits that follow
-each hashed context, every task fits the mixer online on its share, and the fits are averaged.
+counts hold all that the model can learn, in far fewer rows. Spark then stores what follows each
+context, every task fits the mixer online on its share of that table, and the fits are averaged.
 
-The vocabulary is a table of any size. Its most frequent tokens, a bounded number, are looked up
+The vocabulary is a table of any size. Its most frequent rows, a bounded number, are looked up
 inside the scoring tasks. Only the others are joined with it, so no frequent word is a hot key.
+What the vocabulary lacks is priced by a join with the table of contexts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
-from tillwatch.llm import context_mixing
-from tillwatch.llm.batches import (
-    binary_values,
-    bounds_of,
-    document_chunks,
-    group_bounds,
-    joined_bytes,
-    text_chunks,
-)
-from tillwatch.llm.context_mixing import REGIONS, Mixer
+from tillwatch.llm import context_mixing, context_table
+from tillwatch.llm.batches import bounds_of, document_chunks, joined_bytes, text_chunks
+from tillwatch.llm.context_mixing import Mixer
+from tillwatch.llm.context_table import ContextTable
 from tillwatch.llm.frames import stored, text_or_empty, unused_name
-from tillwatch.llm.vocabulary import Tally, frequent_tokens, tokens_of, values_of
+from tillwatch.llm.vocabulary import (
+    Tally,
+    frequent_tokens,
+    least_frequent_count,
+    tokens_of,
+    values_of,
+)
 
-_FEWEST_SLOTS, _SLOTS_PER_COUNT = 1 << 18, 256
-# A region is first added up for this many input partitions at a time, then over those sums.
-_PARTITIONS_PER_SUM = 1024
-_LOOKED_UP = "tokens long, bytes long, known long, gain double, bits double, rare array<string>"
+_OPENINGS_PER_FREQUENT_TOKEN = 2
+_LOOKED_UP = (
+    "tokens long, bytes long, known long, gain double, bits double, "
+    "rare array<string>, rare_openings array<long>"
+)
 
 
 class LanguageModel(NamedTuple):
-    """The broadcast table of bit counts and its mixer, and the stored vocabulary with its sizes.
+    """The stored table of contexts and its mixer, and the stored vocabulary with its sizes.
 
-    The vocabulary has every training ``token``, its count ``n``, and the ``bits`` that it costs
-    after its opening.
+    The vocabulary has a row for every training ``token`` and for every opening ``event``, with its
+    count ``n`` and the ``bits`` that it costs, a token after its opening.
     """
 
-    table: Broadcast
+    table: ContextTable
     mixer: Mixer
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
 
 
-def fit_language_model(training: DataFrame, max_slots: int = 1 << 24) -> LanguageModel:
+def fit_language_model(training: DataFrame, frequent: int = 500_000) -> LanguageModel:
     """Learn from every row's whole ``text``; a null one is empty, and repeated rows count again.
 
-    The table grows with the corpus up to ``max_slots`` slots of two bytes. Contexts that hash
-    alike share a slot. Without any rows, the model gives every bit even odds.
+    Every context has its own exact counts, however many there are; at most ``frequent`` counts are
+    broadcast. Without any rows, the model gives every bit even odds.
     """
     parts = training.select(text_or_empty()).mapInArrow(_count, "token string, event long, n long")
-    totals = parts.groupBy("token", "event").agg(F.sum("n").alias("n"))
-    # In order, tokens that begin alike lie together and have their common events handled once.
-    counts = stored(totals.orderBy("token", "event"), "counts")
-    vocabulary = counts.dropna(subset="token").drop("event")
-
-    slots = max(min(counts.count() * _SLOTS_PER_COUNT, max_slots), _FEWEST_SLOTS)
-    slots_per_region = (1 << slots.bit_length() - 1) // REGIONS
-    table = training.sparkSession.sparkContext.broadcast(_count_bits(counts, slots_per_region))
-    mixer = _fit_mixer(counts, table)
-    priced = vocabulary.withColumn("bits", _inner_bits(F.col("token"), table, mixer))
-    sizes = vocabulary.agg(or_zero(F.sum("n")), F.count("*")).first()
-    return LanguageModel(table, mixer, stored(priced, "vocabulary"), *sizes)
+    chunks = context_table.in_chunks(parts.groupBy("token", "event").agg(F.sum("n").alias("n")))
+    table = context_table.count_contexts(chunks, frequent)
+    mixer = _fit_mixer(table)
+    vocabulary = stored(context_table.price_counted(chunks, table, mixer), "vocabulary")
+    sizes = vocabulary.dropna(subset="token").agg(or_zero(F.sum("n")), F.count("*")).first()
+    return LanguageModel(table, mixer, vocabulary, *sizes)
 
 
 def score_texts(
@@ -91,31 +85,21 @@ def score_texts(
 
     Every row is returned, whatever its id. A null or empty text has its end as its only token.
     """
-    table, mixer, vocabulary, *_ = model
-    head = documents.sparkSession.sparkContext.broadcast(frequent_tokens(vocabulary, frequent))
+    broadcast, vocabulary = documents.sparkSession.sparkContext.broadcast, model.vocabulary
+    head = broadcast(frequent_tokens(vocabulary.dropna(subset="token").drop("event"), frequent))
+    openings = broadcast(_frequent_openings(vocabulary, frequent * _OPENINGS_PER_FREQUENT_TOKEN))
 
     @F.arrow_udf(_LOOKED_UP)
     def look_up(texts: pa.Array) -> pa.Array:
         chunks = (texts[chunk] for chunk in text_chunks(texts))
-        arguments = head.value, table.value, mixer, smoothing
+        arguments = head.value, openings.value, smoothing
         return pa.concat_arrays([_look_up(chunk, *arguments) for chunk in chunks])
 
     row, own, rest = (unused_name(documents, name) for name in ("row", "looked_up", "joined"))
     marks = {row: F.monotonically_increasing_id(), own: look_up(text_or_empty())}
     looked_up = stored(documents.withColumns(marks).drop("text"), "looked-up")
-    unseen_bits = _inner_bits(F.when(F.isnull("n"), F.col("token")).otherwise(""), table, mixer)
-    sums = F.struct(
-        F.count("n").alias("known"),
-        F.sum(F.log10(1 + F.col("n") / smoothing)).alias("gain"),
-        F.sum("bits").alias("bits"),
-    )
-    joined = (
-        looked_up.select(row, F.explode(f"{own}.rare").alias("token"))
-        .join(vocabulary, "token", "left")
-        .withColumn("bits", F.coalesce("bits", unseen_bits))
-        .groupBy(row)
-        .agg(sums.alias(rest))
-    )
+    joined = _sum_rare(looked_up.select(F.col(row).alias("row"), f"{own}.*"), model, smoothing)
+    joined = joined.select(F.col("row").alias(row), F.struct("known", "gain", "bits").alias(rest))
 
     def total(name: str) -> Column:
         return F.col(own)[name] + or_zero(F.col(rest)[name])
@@ -131,20 +115,55 @@ def score_texts(
     return looked_up.join(joined, row, "left").withColumns(results).drop(row, own, rest)
 
 
-def _look_up(
-    texts: pa.Array, head: pa.Table, table: np.ndarray, mixer: Mixer, smoothing: float
-) -> pa.Array:
-    """Per text, what its openings and its frequent tokens come to, and the list of the others."""
+def _frequent_openings(vocabulary: DataFrame, limit: int) -> pa.Table:
+    openings = vocabulary.dropna(subset="event").drop("token")
+    frequent = openings.where(F.col("n") >= least_frequent_count(openings, limit))
+    return frequent.toArrow().combine_chunks()
+
+
+def _sum_rare(looked_up: DataFrame, model: LanguageModel, smoothing: float) -> DataFrame:
+    """Per ``row``, the ``known``, ``gain`` and ``bits`` of its rare tokens and openings."""
+    tokens = looked_up.select("row", F.explode("rare").alias("token"))
+    openings = looked_up.select("row", F.explode("rare_openings").alias("event"))
+    rare = tokens.unionByName(openings, allowMissingColumns=True)
+    n = F.when(F.isnotnull("token"), F.col("n"))
+    sums = (
+        F.count(n).alias("known"),
+        F.sum(F.log10(1 + n / smoothing)).alias("gain"),
+        F.sum("bits").alias("bits"),
+        F.collect_list(F.when(F.isnull("n"), F.struct("token", "event"))).alias("unseen"),
+    )
+    seen = stored(_with_prices(rare, model.vocabulary).groupBy("row").agg(*sums), "rare-sums")
+
+    unseen = seen.select("row", F.inline("unseen"))
+    chunks = context_table.in_chunks(unseen.drop("row").distinct().withColumn("n", F.lit(0)))
+    prices = stored(context_table.price(chunks, model.table, model.mixer), "unseen")
+    more = _with_prices(unseen, prices).groupBy("row").agg(F.sum("bits").alias("more"))
+    bits = or_zero(F.col("bits")) + or_zero(F.col("more"))
+    return seen.join(more, "row", "left").withColumn("bits", bits)
+
+
+def _with_prices(items: DataFrame, prices: DataFrame) -> DataFrame:
+    same = [items[name].eqNullSafe(prices[name]) for name in ("token", "event")]
+    return items.join(prices, same, "left").select(items["*"], "n", "bits")
+
+
+def _look_up(texts: pa.Array, head: pa.Table, openings: pa.Table, smoothing: float) -> pa.Array:
+    """Per text, what its frequent openings and tokens come to, and the lists of the others."""
     tokens = tokens_of(texts)
     counts, inner_bits = values_of(tokens.distinct, head, ["n", "bits"])
     events, bounds = context_mixing.opening_events(tokens)
+    encoded = pa.array(events.view(np.int64)).dictionary_encode()
+    times, costs = values_of(encoded.dictionary, openings, ["n", "bits"], key="event")
+    codes = encoded.indices.to_numpy()
+    unlisted = np.flatnonzero((times == 0)[codes])
 
     def per_text(of_distinct: np.ndarray) -> np.ndarray:
         return np.add.reduceat(of_distinct[tokens.codes], tokens.bounds[:-1])
 
     known = per_text(np.minimum(counts, 1).astype(np.int64))
     rare = tokens.distinct.take(tokens.codes[(counts == 0)[tokens.codes]])
-    opening_bits = np.add.reduceat(context_mixing.costs(table, mixer, events), bounds[:-1])
+    opening_bits = np.add.reduceat(costs[codes], bounds[:-1])
     fields = {
         "tokens": np.diff(tokens.bounds),
         "bytes": per_text(np.diff(joined_bytes(tokens.distinct)[1]) + 1),
@@ -152,22 +171,13 @@ def _look_up(
         "gain": per_text(np.log10(1 + counts / smoothing)),
         "bits": opening_bits + per_text(inner_bits),
         "rare": pa.ListArray.from_arrays(bounds_of(np.diff(tokens.bounds) - known), rare),
+        "rare_openings": pa.ListArray.from_arrays(
+            np.searchsorted(unlisted, bounds), events[unlisted].view(np.int64)
+        ),
     }
     return pa.record_batch(fields).to_struct_array()
 
 
-def _inner_bits(token: Column, table: Broadcast, mixer: Mixer) -> Column:
-    @F.arrow_udf("double")
-    def price(tokens: pa.Array) -> pa.Array:
-        bits = np.zeros(len(tokens))
-        for chunk in text_chunks(tokens):
-            events, owners = context_mixing.inner_events(tokens[chunk])
-            np.add.at(bits[chunk], owners, context_mixing.costs(table.value, mixer, events))
-        return pa.array(bits)
-
-    return price(token)
-
-
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that count either a token or an opening event."""
     words, openings = Tally(), Tally()
@@ -188,80 +198,21 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows(words.drain(), openings.drain())
 
 
-def _counted_events(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All events that rows of counts stand for, each with the number of times that it occurs."""
-    for batch in batches:
-        openings, words = (batch.filter(batch[name].is_valid()) for name in ("event", "token"))
-        yield openings["event"].to_numpy().view(np.uint64), openings["n"].to_numpy()
-        for chunk in (words[chunk] for chunk in text_chunks(words["token"])):
-            events, owners = context_mixing.inner_events(chunk["token"])
-            yield context_mixing.count_distinct(events, chunk["n"].to_numpy()[owners])
-
-
-def _count_bits(counts: DataFrame, slots_per_region: int) -> np.ndarray:
-    """The table: how often each bit value fell into each slot of each region."""
-
-    def observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for events, times in _counted_events(batches):
-            seen = context_mixing.observations(events)
-            seen, times = context_mixing.count_distinct(seen.ravel(), np.tile(times, len(seen)))
-            regions = context_mixing.region_of(seen)
-            bounds = group_bounds(regions)
-            arrays = [binary_values(array, bounds) for array in (seen, times.astype(np.float32))]
-            yield pa.record_batch([regions[bounds[:-1]], *arrays], ["region", "seen", "counts"])
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for region, parts in _by_region(batches):
-            total = np.zeros((slots_per_region, 2))
-            for part in parts:
-                seen, times = (joined_bytes(part[name])[0] for name in ("seen", "counts"))
-                context_mixing.tally(total, seen.view(np.uint64), times.view(np.float32))
-            yield _region_row(region, total.astype(np.float32))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for region, parts in _by_region(batches):
-            tables = (joined_bytes(part["counts"])[0].view(np.float32) for part in parts)
-            total = sum(t.reshape(-1, slots_per_region, 2).sum(axis=0, dtype=float) for t in tables)
-            yield _region_row(region, context_mixing.narrow_counts(total))
-
-    def per_region(rows: DataFrame, step, *spread: str) -> DataFrame:
-        grouped = rows.repartition("region", *spread).sortWithinPartitions("region")
-        return grouped.mapInArrow(step, "region int, counts binary")
-
-    observed = counts.mapInArrow(observe, "region int, seen binary, counts binary")
-    observed = observed.withColumn("share", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUM))
-    regions = stored(per_region(per_region(observed, tally, "share"), add_up), "bit-counts")
-    table = np.zeros((REGIONS, slots_per_region, 2), np.uint8)
-    for row in regions.toLocalIterator(prefetchPartitions=True):
-        table[row.region] = np.frombuffer(row.counts, np.uint8).reshape(-1, 2)
-    return table
-
-
-def _by_region(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    parts = (
-        batch[start:stop]
-        for batch in batches
-        for start, stop in pairwise(group_bounds(batch["region"].to_numpy()))
-    )
-    return groupby(parts, lambda part: part["region"][0].as_py())
-
-
-def _region_row(region: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"region": pa.array([region], pa.int32()), "counts": [counts.tobytes()]})
-
-
-def _fit_mixer(counts: DataFrame, table: Broadcast) -> Mixer:
+def _fit_mixer(table: ContextTable) -> Mixer:
     """The mean of the tasks' mixers, each parameter weighted by the bits that it was fitted on."""
+    head = table.head
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, support = context_mixing.learn(table.value, _counted_events(batches))
+        buckets = (parts.values for batch in batches for parts in batch["parts"])
+        counted = (context_table.read_bucket(parts, head.value) for parts in buckets)
+        fitted, support = context_mixing.learn(counted)
         for name, values, bits in zip(Mixer._fields, fitted, support):
             used = np.flatnonzero(bits)
             columns = [pa.repeat(name, len(used)), used, values.flat[used], bits.flat[used]]
             yield pa.record_batch(columns, ["part", "place", "value", "bits"])
 
     means = (
-        counts.mapInArrow(fit, "part string, place long, value float, bits double")
+        table.rows.mapInArrow(fit, "part string, place long, value float, bits double")
         .groupBy("part", "place")
         .agg(F.sum(F.col("value") * F.col("bits")) / F.sum("bits"))
     )

@@ -29,21 +29,27 @@ def tokens_of(texts: pa.Array) -> Words:
     )
 
 
+def least_frequent_count(counted: DataFrame, limit: int) -> int:
+    """A count that ``n`` reaches in at most ``limit`` rows of a stored table."""
+    magnitudes = counted.groupBy(F.length(F.bin("n")).alias("digits")).count()
+    for digits, rows in sorted(magnitudes.collect(), reverse=True):
+        if (limit := limit - rows) < 0:
+            return 1 << digits
+    return 1
+
+
 def frequent_tokens(vocabulary: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short rows of a stored table of ``token`` and count ``n``, by count."""
-    least = 1
-    magnitudes = vocabulary.groupBy(F.length(F.bin("n")).alias("digits")).count()
-    for digits, tokens in sorted(magnitudes.collect(), reverse=True):
-        if (limit := limit - tokens) < 0:
-            least = 1 << digits
-            break
+    least = least_frequent_count(vocabulary, limit)
     is_short = F.octet_length("token") <= _LONGEST_FREQUENT_TOKEN
     return vocabulary.where(is_short & (F.col("n") >= least)).toArrow().combine_chunks()
 
 
-def values_of(tokens: pa.Array, frequent: pa.Table, columns: list[str]) -> np.ndarray:
+def values_of(
+    tokens: pa.Array, frequent: pa.Table, columns: list[str], key: str = "token"
+) -> np.ndarray:
     """Numeric columns of ``frequent`` for each of some distinct tokens; 0 for those it lacks."""
-    places, values = pc.index_in(frequent["token"], tokens), np.zeros((len(columns), len(tokens)))
+    places, values = pc.index_in(frequent[key], tokens), np.zeros((len(columns), len(tokens)))
     listed = frequent.select(columns).filter(places.is_valid())
     values[:, places.drop_null().to_numpy()] = [column.to_numpy() for column in listed.columns]
     return values
