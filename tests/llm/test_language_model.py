@@ -152,8 +152,15 @@ def test_a_tally_that_overflows_loses_no_count(parts):
 def test_the_table_counts_every_bit_of_every_text_in_every_context(spark, as_if_large):
     texts = TEXTS[20:60]
     table = whole_table(fit_language_model(texts_table(spark, enumerate(texts))))
-    counted = 8 * table.sums[-1]
-    assert counted == pytest.approx(5 * 8 * len(events_of(*texts)), rel=0.005)
+    assert 8 * table.sums[-1] == 5 * 8 * len(events_of(*texts))
+
+
+def test_large_counts_are_not_rounded(spark):
+    untrained = context_mixing.Mixer.untrained()
+    with patch("tillwatch.llm.language_model._fit_mixer", return_value=untrained):
+        model = fit_language_model(texts_table(spark, enumerate([""] * 1000)))
+    expected = 8 * math.log2(1000.5 / 1000.25)
+    assert bits_per_byte(spark, model, [""]) == pytest.approx([expected], rel=1e-4)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
