@@ -119,6 +119,15 @@ def test_each_candidate_is_judged_by_a_fit_of_its_own(with_splits):
         assert metrics.accuracy == np.mean([(row.result > 0.5) == row.label for row in alone])
 
 
+def test_the_grid_fits_the_same_forest_as_a_single_fit(planted, monkeypatch):
+    monkeypatch.setattr("tillwatch.models.training_set._ROWS_PER_SMALL_PARTITION", 200)
+    training = TrainingSet.with_splits(planted, seed=1, count=1)
+    assert training.rows.rdd.getNumPartitions() == 4
+    in_grid = search.evaluate_candidates(training, [SMALL_FOREST], splits=1).scores[0, 0]
+    alone = held_out_scores(training, F.col("held_out")[0], SMALL_FOREST)
+    assert sorted(in_grid.collect()) == sorted(alone.collect())
+
+
 def test_a_shuffle_permutes_one_feature_and_leaves_the_others(spark, as_if_large):
     values = F.array("id", F.col("id") + 1000, F.col("id") + 2000).cast("array<double>")
     rows = spark.range(60).select("id", array_to_vector(values)).toDF("label", "features")

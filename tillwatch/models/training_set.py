@@ -71,11 +71,6 @@ class TrainingSet:
         """Some of the rows, with the same encoding."""
         return replace(self, rows=self.rows.where(condition))
 
-    def for_many_fits(self) -> TrainingSet:
-        """A small set in one partition, which costs least if other fits fill the cores."""
-        is_small = self.size <= _ROWS_PER_PARTITION
-        return replace(self, rows=self.rows.coalesce(1)) if is_small else self
-
     def narrowed_to(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with only some of the features."""
         positions = [self.encoder.features.index(name) for name in features]
