@@ -65,3 +65,8 @@ def test_sales_are_sketched_before_they_are_shuffled(spark, tiny_sample, plan_of
     plan = plan_of(plans.approx_sales_quantiles(spark, tiny_sample))
     above_the_sales = plan[: plan.index("Union")].rpartition("Exchange")[2]
     assert "partial_kll_sketch_agg_bigint" in above_the_sales
+
+
+def test_two_week_reports_are_not_held_in_a_hash_table(spark, tiny_sample, plan_of):
+    plan = plan_of(plans.two_week_sales_change(spark, tiny_sample))
+    assert "Aggregate" not in plan[: plan.index("Generate")]

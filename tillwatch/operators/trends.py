@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_start
-from tillwatch.functions.numbers import growth, or_zero, ratio
+from tillwatch.functions.numbers import growth, or_zero, ratio, row_sum
 from tillwatch.operators.features import PROFILE_MONTHS
 from tillwatch.operators.sales import totals
 
@@ -54,24 +54,36 @@ def two_week_change(dated_sales: DataFrame, first_end: date, last_end: date) ->
     sales_week = F.date_add("sale_date", days_to_week_end).alias("sales_week")
     weekly = dated_sales.groupBy("reg_no", sales_week).agg(*totals(missing_as_zero=True))
 
-    def recent(name: str) -> Column:
-        return F.sum(F.when(F.col("weeks_ago") < 2, F.col(name)).otherwise(0))
-
-    def prior(name: str) -> Column:
-        return F.sum(F.when(F.col("weeks_ago") >= 2, F.col(name)).otherwise(0))
+    # A report covers at most the merchant's four latest weeks with sales.
+    history = Window.partitionBy("reg_no").orderBy("sales_week")
+    latest = {
+        f"{name}_{back}": F.lag(name, back).over(history) if back else F.col(name)
+        for name in ("sales_week", "app_cnt", "app_amt")
+        for back in range(4)
+    }
+
+    def fortnight(name: str, days_ago: int) -> Column:
+        ages = (F.datediff("week_end", f"sales_week_{back}") for back in range(4))
+        return row_sum(
+            F.when(age.isin(days_ago, days_ago + 7), F.col(f"{name}_{back}")).otherwise(0)
+            for back, age in enumerate(ages)
+        )
 
-    # A week counts in four reports. Shuffling before it is copied moves a quarter of the rows.
+    # Each week with sales gives the reports up to the next one, so they need no grouping.
+    week_end, next_week = F.col("week_end"), F.col("next_week")
     return (
-        weekly.repartition("reg_no")
+        weekly.withColumns({**latest, "next_week": F.lead("sales_week").over(history)})
         .withColumn("weeks_ago", F.explode(F.lit([0, 1, 2, 3])))
         .withColumn("week_end", F.date_add("sales_week", F.col("weeks_ago") * 7))
-        .where(F.col("week_end").between(first_end, last_end))
-        .groupBy("week_end", "reg_no")
-        .agg(
-            recent("app_amt").alias("recent_amt"),
-            prior("app_amt").alias("prior_amt"),
-            (recent("app_amt") - prior("app_amt")).alias("wk2_amt_diff"),
-            (recent("app_cnt") - prior("app_cnt")).alias("wk2_cnt_diff"),
+        .where(week_end.between(first_end, last_end))
+        .where(next_week.isNull() | (week_end < next_week))
+        .select(
+            "week_end",
+            "reg_no",
+            fortnight("app_amt", 0).alias("recent_amt"),
+            fortnight("app_amt", 14).alias("prior_amt"),
+            (fortnight("app_amt", 0) - fortnight("app_amt", 14)).alias("wk2_amt_diff"),
+            (fortnight("app_cnt", 0) - fortnight("app_cnt", 14)).alias("wk2_cnt_diff"),
         )
     )
 
