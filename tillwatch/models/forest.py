@@ -8,13 +8,14 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.encoding import FeatureEncoder
-from tillwatch.models.lean_forest import LeanForestClassifier, LeanForestModel
+from tillwatch.models.lean_forest import LeanForestClassifier
+from tillwatch.models.stored_forest import StoredForest
 from tillwatch.models.training_set import TrainingSet
-from tillwatch.sources.files import CommitLog, Folder
+from tillwatch.sources.files import CommitLog
 from tillwatch.sources.schemas import require_columns
 
 DEEPEST = 30
@@ -56,7 +57,8 @@ class ForestSettings:
             # Otherwise the trees grown so far are sent to every task at every level.
             cacheNodeIds=True,
         )
-        return ChurnModel(training.encoder, estimator.fit(training.examples()))
+        fitted = estimator.fit(training.examples())
+        return ChurnModel(training.encoder, StoredForest.of(training.rows.sparkSession, fitted))
 
 
 PRODUCTION_FOREST = ForestSettings()
@@ -68,7 +70,7 @@ class ChurnModel:
     """A fitted forest with the feature order and category codes that it was fitted with."""
 
     encoder: FeatureEncoder
-    forest: LeanForestModel
+    forest: StoredForest
 
     def score(self, features: DataFrame, column: str = "result") -> DataFrame:
         """Add the churn probability to feature rows, of a table or a stream."""
@@ -76,12 +78,11 @@ class ChurnModel:
         if not features.isStreaming:
             # A row costs far more to score than to move, and a join may have left rows bunched.
             features = features.hint("rebalance")
-        vectors = features.withColumn("features", array_to_vector(self.encoder.values()))
-        return with_probability(vectors, self.forest, column).drop("features")
+        return self.forest.with_probability(features, self.encoder.values(), column)
 
     def ranked_importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity, largest first, ties by name."""
-        shares = zip(self.encoder.features, self.forest.featureImportances.toArray().tolist())
+        shares = zip(self.encoder.features, self.forest.importances)
         return sorted(shares, key=lambda pair: (-pair[1], pair[0]))
 
     def save(self, spark: SparkSession, path: str, run_date: str | None = None) -> None:
@@ -102,17 +103,19 @@ class ChurnModel:
         """The model last saved at ``path``."""
         version, record = CommitLog(spark, path).latest()
         folder = (record or {}).get("forest")
-        parts = ("metadata", "treesMetadata", "data")
-        if not folder or not all(Folder(spark, path).exists(f"{folder}/{p}") for p in parts):
+        forest = StoredForest.load(spark, f"{path}/{folder}") if folder else None
+        if forest is None:
             raise FileNotFoundError(f"there is no complete churn model at {path}")
         _log.info("loading version %d of the model at %s", version, path)
         encoder = FeatureEncoder(tuple(record["features"]), tuple(record["categories"]))
-        return cls(encoder, LeanForestModel.load(f"{path}/{folder}"))
+        return cls(encoder, forest)
 
 
 def with_probability(
-    vectors: DataFrame, classifier: Transformer, column: str = "result"
+    vectors: DataFrame, classifier: StoredForest | Transformer, column: str = "result"
 ) -> DataFrame:
     """Add a fitted classifier's probability of churn to rows that have a ``features`` vector."""
+    if isinstance(classifier, StoredForest):
+        return classifier.with_probability(vectors, vector_to_array("features"), column)
     churn = vector_to_array("probability")[1].alias(column)
     return classifier.transform(vectors).select(*vectors.columns, churn)

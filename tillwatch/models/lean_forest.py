@@ -14,6 +14,10 @@ class LeanForestModel(RandomForestClassificationModel):
 
     trees = None
 
+    def java_trees(self) -> list:
+        """The trees as the JVM has them."""
+        return list(self._java_obj.trees())
+
     @classmethod
     def load(cls, path: str) -> LeanForestModel:
         """The forest that was saved at ``path``."""

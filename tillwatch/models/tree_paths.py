@@ -1,62 +1,113 @@
-"""Which features move a forest's prediction for a row, and by how much.
+"""Following rows down a forest's trees: for their votes, and for what each feature adds to them.
 
-Every node knows the churn rate of the training rows that reached it, so following a row down the
-trees tells what each split adds. MLlib has no call for this. Rows therefore walk the forest's node
-table, which is counted and then broadcast, with NumPy and a batch at a time.
+Every node knows the churn rate of the training rows that reached it. Rows walk a part of the node
+table that is counted and then broadcast, with NumPy and a batch at a time.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.session import new_run_folder
+if TYPE_CHECKING:
+    from tillwatch.models.stored_forest import StoredForest
 
-# About 110 MB of nodes. A hundred trees of depth 14 cannot have more.
+# About 140 MB of nodes. A hundred trees of depth 14 cannot have more.
 MAX_NODES = 4_000_000
 
+# This many rows and one tree stay in a processor's cache.
+_ROWS_PER_BLOCK = 2048
+
 
 class ForestNodes(NamedTuple):
-    """The nodes of all trees in one set of arrays. ``feature`` is -1 for a leaf."""
+    """The nodes of some trees in one set of arrays, with the ``rates`` of staying and of churn.
+
+    A leaf has the ``feature`` -1 and is both of its own ``children``.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
-    churn_rate: np.ndarray
+    rates: np.ndarray
 
     @classmethod
-    def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> ForestNodes:
-        """Read the nodes from the Parquet table that MLlib saves a forest as."""
-        if forest.totalNumNodes > MAX_NODES:
+    def of(cls, spark: SparkSession, forest: StoredForest) -> ForestNodes:
+        """All nodes of a forest."""
+        if sum(forest.tree_sizes) > MAX_NODES:
             raise ValueError(f"a forest of over {MAX_NODES} nodes is too large to be explained")
-        folder = new_run_folder(spark, "forest_nodes")
-        forest.save(folder)
-        stayed, churned = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
-        nodes = (
-            spark.read.parquet(f"{folder}/data")
-            .select(
-                "treeID",
-                "nodeData.id",
-                "nodeData.leftChild",
-                "nodeData.rightChild",
-                "nodeData.split.featureIndex",
-                F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-                (churned / (stayed + churned)).alias("churn_rate"),
-            )
-            .toArrow()
-            .to_pandas()
-            .sort_values(["treeID", "id"])
-        )
-        roots = np.flatnonzero(nodes["id"] == 0)
-        children = nodes[["leftChild", "rightChild"]].to_numpy() + roots[nodes["treeID"]][:, None]
-        columns = (nodes[name].to_numpy() for name in ("featureIndex", "threshold"))
-        return cls(roots, *columns, children.astype(np.int32), nodes["churn_rate"].to_numpy())
+        return cls.read(forest.nodes, range(len(forest.tree_sizes)))
+
+    @classmethod
+    def read(cls, nodes: DataFrame, trees: range) -> ForestNodes:
+        """Some of the trees of a node table."""
+        table = nodes.where(F.col("tree").between(trees[0], trees[-1])).toArrow()
+        order = np.lexsort([table[name].to_numpy() for name in ("id", "tree")])
+
+        def column(name: str) -> np.ndarray:
+            return table[name].to_numpy()[order]
+
+        place, feature = np.arange(len(order), dtype=np.int32), column("feature")
+        root = place - column("id")
+        children = [np.where(feature < 0, place, root + column(side)) for side in ("left", "right")]
+        rates = np.column_stack([column("stayed"), column("churned")])
+        reached = rates.sum(axis=1, keepdims=True)
+        np.divide(rates, reached, out=rates, where=reached > 0)
+        return cls(np.unique(root), feature, column("threshold"), np.column_stack(children), rates)
+
+    @property
+    def churn_rate(self) -> np.ndarray:
+        """The share of churners among the training rows that reached each node."""
+        return self.rates[:, 1]
+
+    def child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Where a row goes from each node, given its value of that node's feature."""
+        return self.children.take(2 * node + ~(value <= self.threshold.take(node))).astype(np.intp)
+
+    def leaves(self, root: int, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in one tree."""
+        node, start = np.full(len(rows), root, np.intp), np.arange(0, rows.size, rows.shape[1])
+        while (feature := self.feature.take(node)).max() >= 0:
+            node = self.child(node, rows.take(start + feature))
+        return node
+
+    def swapped_leaves(self, root: int, rows: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """Per row and feature, the leaf reached if only that feature has its ``given`` value.
+
+        That is the row's own leaf, unless the value turns it off its path at some split. Only such
+        detours need a walk of their own.
+        """
+        node, start = np.full(len(rows), root, np.intp), np.arange(0, rows.size, rows.shape[1])
+        turns = []
+        while (feature := self.feature.take(node)).max() >= 0:
+            cell = start + feature
+            node, other = self.child(node, rows.take(cell)), self.child(node, given.take(cell))
+            turned = np.flatnonzero(node != other)
+            turns.append((cell.take(turned), other.take(turned)))
+
+        own = np.repeat(node, rows.shape[1])
+        reached = own.copy()
+        # Of several turns by one feature, the one nearest to the root counts.
+        for cell, other in reversed(turns):
+            reached[cell] = other
+        cell = np.flatnonzero(reached != own)
+        node, start, value = reached.take(cell), cell - cell % rows.shape[1], given.take(cell)
+        while len(cell):
+            feature = self.feature.take(node)
+            if 2 * np.count_nonzero(inner := feature >= 0) <= len(cell):
+                reached[cell] = node
+                going = np.flatnonzero(inner)
+                cell, node, start, value, feature = (
+                    values.take(going) for values in (cell, node, start, value, feature)
+                )
+            asked = start + feature
+            node = self.child(node, np.where(asked == cell, value, rows.take(asked)))
+        return reached.reshape(rows.shape)
 
     def contributions(self, spark: SparkSession, values: Column) -> Column:
         """Per feature, how much its splits change a row's probability, averaged over the trees.
@@ -65,17 +116,62 @@ class ForestNodes(NamedTuple):
         """
         shared = spark.sparkContext.broadcast(tuple(self))
 
-        @F.pandas_udf("array<double>")
-        def by_feature(batch: pd.Series) -> pd.Series:
-            roots, feature, threshold, children, churn_rate = shared.value
-            rows = np.stack(batch.to_numpy())
-            changes = np.zeros_like(rows)
-            row, node = np.repeat(np.arange(len(rows)), len(roots)), np.tile(roots, len(rows))
-            while (splits := feature[node] >= 0).any():
-                row, parent = row[splits], node[splits]
-                goes_right = rows[row, feature[parent]] > threshold[parent]
-                node = children[parent, goes_right.astype(np.intp)]
-                np.add.at(changes, (row, feature[parent]), churn_rate[node] - churn_rate[parent])
-            return pd.Series(list(changes / len(roots)))
+        @F.arrow_udf("array<double>")
+        def by_feature(batch: pa.Array) -> pa.Array:
+            nodes, matrix = ForestNodes(*shared.value), _matrix(batch)
+            roots, feature, rate = nodes.roots, nodes.feature, nodes.churn_rate
+            totals = np.zeros_like(matrix)
+            for rows, changes in _blocks(matrix, totals):
+                start = np.tile(np.arange(0, rows.size, rows.shape[1]), len(roots))
+                node = np.repeat(roots, len(rows))
+                while (splits := feature[node] >= 0).any():
+                    start, parent = start[splits], node[splits]
+                    cell = start + feature[parent]
+                    node = nodes.child(parent, rows.take(cell))
+                    np.add.at(changes.reshape(-1), cell, rate[node] - rate[parent])
+            return _lists(totals / len(roots))
 
         return by_feature(values)
+
+
+def votes(values: Column, shared: Broadcast, so_far: Column) -> Column:
+    """A row's votes for staying and for churn: those ``so_far`` and those of the shared trees."""
+
+    @F.arrow_udf("array<double>")
+    def add_votes(batch: pa.Array, earlier: pa.Array) -> pa.Array:
+        nodes, totals = ForestNodes(*shared.value), _matrix(earlier).copy()
+        for rows, total in _blocks(_matrix(batch), totals):
+            for root in nodes.roots:
+                total += nodes.rates.take(nodes.leaves(root, rows), axis=0)
+        return _lists(totals)
+
+    return add_votes(values, so_far)
+
+
+def swapped_votes(values: Column, given: Column, shared: Broadcast, so_far: Column) -> Column:
+    """One such pair of votes per feature, for the row with that feature's ``given`` value."""
+
+    @F.arrow_udf("array<double>")
+    def add_votes(batch: pa.Array, others: pa.Array, earlier: pa.Array) -> pa.Array:
+        nodes, matrix = ForestNodes(*shared.value), _matrix(batch)
+        totals = np.zeros((*matrix.shape, 2)) + _matrix(earlier).reshape(len(matrix), -1, 2)
+        for rows, other, total in _blocks(matrix, _matrix(others), totals):
+            for root in nodes.roots:
+                total += nodes.rates.take(nodes.swapped_leaves(root, rows, other), axis=0)
+        return _lists(totals)
+
+    return add_votes(values, given, so_far)
+
+
+def _blocks(*arrays: np.ndarray) -> zip:
+    ends = range(_ROWS_PER_BLOCK, len(arrays[0]), _ROWS_PER_BLOCK)
+    return zip(*(np.split(array, ends) for array in arrays))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    bounds = np.arange(0, rows.size + 1, rows[0].size, dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, rows.ravel())
