@@ -6,7 +6,13 @@ from pyspark.ml.functions import array_to_vector
 
 from tests.builders import column
 from tillwatch.models.encoding import FeatureEncoder
-from tillwatch.models.forest import ChurnModel, ForestSettings, with_probability
+from tillwatch.models.forest import (
+    PRODUCTION_FOREST,
+    UNTUNED_FOREST,
+    ChurnModel,
+    ForestSettings,
+    with_probability,
+)
 from tillwatch.models.lean_forest import LeanForestClassifier, LeanForestModel
 from tillwatch.models.stored_forest import StoredForest
 from tillwatch.models.training_set import TrainingSet
@@ -67,3 +73,23 @@ def test_a_forest_saved_by_mllib_is_loaded(spark, training, fitted, tmp_path):
     fitted.save(f"{tmp_path}/forest")
     loaded = StoredForest.load(spark, f"{tmp_path}/forest")
     assert results(training, loaded) == results(training, fitted)
+
+
+def test_only_forests_that_grow_with_the_rows_are_fitted_in_parts():
+    assert PRODUCTION_FOREST.parts(10**9) == [PRODUCTION_FOREST]
+    assert UNTUNED_FOREST.parts(90_000) == [UNTUNED_FOREST]
+    parts = UNTUNED_FOREST.parts(900_000)
+    assert sum(part.trees for part in parts) == 100 and max(part.trees for part in parts) == 10
+    assert len({part.seed for part in parts}) == len(parts)
+    assert {part.max_depth for part in parts} == {30}
+
+
+def test_a_forest_fitted_in_parts_is_the_mean_of_all_their_trees(training, monkeypatch):
+    monkeypatch.setattr("tillwatch.models.forest.NODES_PER_FIT", 3 * 64)
+    forest = FOREST.fit(training).forest
+    parts = [mllib_forest(training, part.trees, part.seed) for part in FOREST.parts(ROWS)]
+    assert len(parts) == 2 and len(forest.tree_sizes) == FOREST.trees
+    expected = np.mean([results(training, part) for part in parts], axis=0)
+    assert results(training, forest) == pytest.approx(expected, abs=1e-12)
+    shares = np.mean([part.featureImportances.toArray() for part in parts], axis=0)
+    assert forest.importances == pytest.approx(shares)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
+import random
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +21,12 @@ from tillwatch.sources.schemas import require_columns
 
 DEEPEST = 30
 
+# MLlib keeps the trees of a fit on the driver. This admits a hundred of depth 14 on any input.
+NODES_PER_FIT = 3_300_000
+
+# A tree without a depth limit grows with the rows, and most if the labels are noise.
+_ROWS_PER_NODE = 3
+
 # How many of n features a node may choose from. MLlib's rules of these names would round up.
 _FEATURES_PER_NODE = {"auto": math.isqrt, "sqrt": math.isqrt, "log2": lambda n: n.bit_length() - 1}
 
@@ -46,9 +53,28 @@ class ForestSettings:
         """How many of that many features are tried at each node."""
         return max(1, _FEATURES_PER_NODE[self.max_features](features))
 
+    def nodes_per_tree(self, rows: int) -> int:
+        """How large a tree may be expected to get at most on that many rows."""
+        return min(2 ** (self.max_depth + 1), 1 + rows // _ROWS_PER_NODE)
+
+    def parts(self, rows: int) -> list[ForestSettings]:
+        """The trees dealt into forests that MLlib can hold, each with a seed of its own."""
+        most = max(1, NODES_PER_FIT // self.nodes_per_tree(rows))
+        count = max(1, math.ceil(self.trees / most))
+        # MLlib adds a partition's number to the seed, so neighbouring seeds would share draws.
+        seeds = [self.seed, *random.Random(self.seed).sample(range(1 << 62), count - 1)]
+        return [
+            replace(self, trees=len(range(number, self.trees, count)), seed=seed)
+            for number, seed in enumerate(seeds)
+        ]
+
     def fit(self, training: TrainingSet) -> ChurnModel:
-        """Fit a forest on all rows of the set."""
+        """Fit a forest on all rows of the set. Every tree draws from all of them, in any part."""
         _log.info("fitting %s", self)
+        parts = [part._grow(training) for part in self.parts(training.size)]
+        return ChurnModel(training.encoder, StoredForest.joined(parts))
+
+    def _grow(self, training: TrainingSet) -> StoredForest:
         estimator = LeanForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -57,8 +83,7 @@ class ForestSettings:
             # Otherwise the trees grown so far are sent to every task at every level.
             cacheNodeIds=True,
         )
-        fitted = estimator.fit(training.examples())
-        return ChurnModel(training.encoder, StoredForest.of(training.rows.sparkSession, fitted))
+        return StoredForest.of(training.rows.sparkSession, estimator.fit(training.examples()))
 
 
 PRODUCTION_FOREST = ForestSettings()
