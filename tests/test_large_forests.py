@@ -1,5 +1,7 @@
 """Forests that are too large to be held or moved whole, against MLlib's own results."""
 
+import weakref
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +18,7 @@ from tillwatch.models.forest import (
 from tillwatch.models.lean_forest import LeanForestClassifier, LeanForestModel
 from tillwatch.models.stored_forest import StoredForest
 from tillwatch.models.training_set import TrainingSet
-from tillwatch.session import checkpoint, small_table
+from tillwatch.session import checkpoint, side_by_side, small_table
 
 FOREST = ForestSettings(trees=6, max_depth=5)
 ROWS = 300
@@ -93,3 +95,22 @@ def test_a_forest_fitted_in_parts_is_the_mean_of_all_their_trees(training, monke
     assert results(training, forest) == pytest.approx(expected, abs=1e-12)
     shares = np.mean([part.featureImportances.toArray() for part in parts], axis=0)
     assert forest.importances == pytest.approx(shares)
+
+
+def test_fits_that_would_fill_the_driver_take_turns_and_leave_nothing_there(
+    spark, training, monkeypatch
+):
+    monkeypatch.setattr("tillwatch.models.forest._BYTES_PER_NODE", 1 << 40)
+    events, handles, fit = [], [], LeanForestClassifier.fit
+
+    def watched_fit(estimator, rows):
+        events.append("start")
+        model = fit(estimator, rows)
+        handles.append(weakref.ref(model._java_obj))
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(LeanForestClassifier, "fit", watched_fit)
+    models = side_by_side(spark, [lambda: FOREST.fit(training)] * 2)
+    assert events == ["start", "end"] * len(models)
+    assert [handle() is None for handle in handles] == [True, True]
