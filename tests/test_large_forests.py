@@ -16,6 +16,7 @@ from tillwatch.models.forest import (
     with_probability,
 )
 from tillwatch.models.lean_forest import LeanForestClassifier, LeanForestModel
+from tillwatch.models.permutation import with_one_feature_shuffled
 from tillwatch.models.stored_forest import StoredForest
 from tillwatch.models.training_set import TrainingSet
 from tillwatch.session import checkpoint, side_by_side, small_table
@@ -114,3 +115,12 @@ def test_fits_that_would_fill_the_driver_take_turns_and_leave_nothing_there(
     models = side_by_side(spark, [lambda: FOREST.fit(training)] * 2)
     assert events == ["start", "end"] * len(models)
     assert [handle() is None for handle in handles] == [True, True]
+
+
+def test_shuffled_rows_scored_together_have_the_results_of_each_alone(
+    spark, training, fitted, monkeypatch
+):
+    monkeypatch.setattr("tillwatch.models.tree_paths.MAX_NODES", 150)
+    together = with_one_feature_shuffled(training.rows, 4, 2, 1, StoredForest.of(spark, fitted))
+    alone = with_probability(with_one_feature_shuffled(training.rows, 4, 2, 1), fitted)
+    assert sorted(together.collect()) == sorted(alone.drop("features").collect())

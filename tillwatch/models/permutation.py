@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models.forest import ForestSettings, with_probability
+from tillwatch.models.stored_forest import StoredForest, churn_share
 from tillwatch.models.training_set import TrainingSet
+from tillwatch.models.tree_paths import swapped_votes
 from tillwatch.operators.evaluation import ranking_metrics
 from tillwatch.operators.ordering import with_running_totals
-from tillwatch.session import checkpoint, small_table
+from tillwatch.session import small_table
 
 
 def shuffle_losses(training: TrainingSet, forest: ForestSettings, shuffles: int) -> DataFrame:
@@ -21,9 +25,7 @@ def shuffle_losses(training: TrainingSet, forest: ForestSettings, shuffles: int)
     base = F.lit(ranking_metrics(with_probability(held_out, model.forest)).first().roc_auc)
     merchants = F.lit(held_out.select("reg_no").distinct().count())
 
-    altered = with_one_feature_shuffled(held_out, len(names), shuffles, forest.seed)
-    # Stored, because ranking reads its input twice and the forest is the costly part.
-    scored = checkpoint(with_probability(altered, model.forest).drop("features"))
+    scored = with_one_feature_shuffled(held_out, len(names), shuffles, forest.seed, model.forest)
     areas = F.sort_array(F.collect_list(F.struct("shuffle", "roc_auc")))["roc_auc"]
     per_shuffle = ranking_metrics(scored, ["position", "shuffle"])
     per_feature = per_shuffle.groupBy("position").agg(areas.alias("areas"))
@@ -44,11 +46,16 @@ def shuffle_losses(training: TrainingSet, forest: ForestSettings, shuffles: int)
     )
 
 
-def with_one_feature_shuffled(rows: DataFrame, width: int, shuffles: int, seed: int) -> DataFrame:
+def with_one_feature_shuffled(
+    rows: DataFrame, width: int, shuffles: int, seed: int, forest: StoredForest | None = None
+) -> DataFrame:
     """Every row once per ``shuffle`` and feature ``position``, with another row's value there.
 
     The rows are put into one random order more than there are shuffles. A row takes its values from
     the rows that have, in the other orders, the rank that it has in the first.
+
+    With a ``forest``, each altered row has its ``result`` in place of its ``features``. The
+    versions of a row are then scored together, since they share most of their way through a tree.
     """
     orders = (
         rows.select("label", vector_to_array("features").alias("values"))
@@ -59,11 +66,15 @@ def with_one_feature_shuffled(rows: DataFrame, width: int, shuffles: int, seed:
     ranked = with_running_totals(orders, ["shuffle"], ["lot", "row"], ["n"])
     takers = ranked.where(F.col("shuffle") == 0).select("n_so_far", "label", "values")
     givers = ranked.where(F.col("shuffle") > 0).select("n_so_far", "shuffle", "values")
-    position = F.col("position")
+    pairs = takers.join(givers.withColumnRenamed("values", "given"), "n_so_far")
+    position, positions = F.col("position"), F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
+    if forest:
+        add_votes = partial(swapped_votes, F.col("values"), F.col("given"))
+        result = churn_share(F.col("votes"), position).alias("result")
+        voted = forest.with_votes(pairs, add_votes, "votes").withColumn("position", positions)
+        return voted.select("position", "shuffle", "label", result)
+
     before, after = F.slice("values", 1, position), F.slice("values", position + 2, width)
     mixed = F.concat(before, F.slice("given", position + 1, 1), after)
-    return (
-        takers.join(givers.withColumnRenamed("values", "given"), "n_so_far")
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-        .select("position", "shuffle", "label", array_to_vector(mixed).alias("features"))
-    )
+    features = array_to_vector(mixed).alias("features")
+    return pairs.withColumn("position", positions).select("position", "shuffle", "label", features)
