@@ -67,6 +67,12 @@ def test_sales_are_sketched_before_they_are_shuffled(spark, tiny_sample, plan_of
     assert "partial_kll_sketch_agg_bigint" in above_the_sales
 
 
+def test_the_campaign_parses_months_only_after_sales_are_totalled(spark, tiny_sample, plan_of):
+    plan = plan_of(plans.campaign_cutoff_value(spark, tiny_sample))
+    on_sales_rows = [line for line in plan.splitlines() if re.search("Filter .*_xmit_date", line)]
+    assert on_sales_rows and not any("add_months" in line for line in on_sales_rows)
+
+
 def test_two_week_reports_are_not_held_in_a_hash_table(spark, tiny_sample, plan_of):
     plan = plan_of(plans.two_week_sales_change(spark, tiny_sample))
     assert "Aggregate" not in plan[: plan.index("Generate")]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import days_spanned, month_number, month_start, parse_date
 from tillwatch.functions.numbers import or_zero
+from tillwatch.operators.columns import with_column_once
 from tillwatch.operators.evaluation import SWEEP_PERCENTS, highest_percent_reached
 from tillwatch.operators.profiles import CHURN_HORIZON_MONTHS
 from tillwatch.operators.scores import with_grade
@@ -28,7 +29,7 @@ _CAMPAIGN_TOTALS = ("calls", "merchants", "retained", "cost", "retained_amt")
 def monthly_calls(contacts: DataFrame) -> DataFrame:
     """Per merchant and ``call_month``: ``calls``, ``cost``, the first ``offer``, and ``agreed``."""
     return (
-        contacts.withColumn("day", parse_date(F.col("contact_date")))
+        with_column_once(contacts, "day", parse_date(F.col("contact_date")))
         .dropna(subset=["reg_no", "day"])
         .groupBy("reg_no", month_number(F.col("day")).alias("call_month"))
         .agg(
@@ -42,8 +43,7 @@ def monthly_calls(contacts: DataFrame) -> DataFrame:
 
 def scores_with_calls(current: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each monthly score with the :func:`monthly_calls` of the month after it, or nulls."""
-    following = month_number(month_start(F.col("xmit_month"))) + 1
-    scores = current.withColumn("call_month", following)
+    scores = _with_month_number(current, "call_month", ahead=1)
     return scores.join(monthly_calls(contacts), ["reg_no", "call_month"], "left")
 
 
@@ -60,7 +60,7 @@ def value_by_cutoff(
     called = checkpoint(scored.dropna(subset="calls").withColumn("reached", reached))
     highest, agreed = F.max("reached").alias("reached"), called.where("agreed")
     months_after = F.sequence(F.col("call_month") + 1, F.col("call_month") + CHURN_HORIZON_MONTHS)
-    sold = monthly.withColumn("month", month_number(month_start(F.col("xmit_month"))))
+    sold = _with_month_number(monthly, "month")
     kept_sales = (
         agreed.withColumn("month", F.explode(months_after))
         .groupBy("reg_no", "month")
@@ -151,3 +151,9 @@ def survival_curves(lives: DataFrame, group: str) -> DataFrame:
         .select(group, "days", at_risk.alias("at_risk"), "departed", "censored")
         .withColumn("survival", F.product(1 - F.col("departed") / F.col("at_risk")).over(in_order))
     )
+
+
+def _with_month_number(monthly: DataFrame, name: str, ahead: int = 0) -> DataFrame:
+    """Number ``xmit_month`` so that a join on it cannot move the parsing to the raw rows."""
+    started = with_column_once(monthly, name, month_start(F.col("xmit_month")))
+    return started.withColumn(name, month_number(F.col(name)) + ahead)
