@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, sale, write_tables
+from tests.builders import arrow_table, sale, table, write_tables
 from tests.comparison import assert_same_rows
 from tests.test_batch_jobs import rows_written
 from tillwatch import jobs, streaming
 from tillwatch.models.forest import ForestSettings
+from tillwatch.operators.sales import align_channel, with_sale_date
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.feeds import Landing
@@ -220,3 +221,19 @@ def test_no_file_is_too_old(feed):
         os.utime(feed.folder / "online_daily" / name, moment)
         feed.run(streaming.start_monthly_totals)
     assert [row.n for row in feed.rows(streaming.read_monthly_totals)] == [2]
+
+
+@pytest.mark.parametrize("limit", ["-1", "48", "10m"])
+def test_repeats_are_found_in_one_shuffle_whatever_is_broadcast(spark, configure, capsys, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    known = [sale(), sale("20200101"), sale("20200101", key="2"), sale(None, key=None)]
+    new = [sale(key="3"), sale(amount=None), sale("20200101", key="4"), sale("20200230")]
+
+    def rows(sales):
+        aligned = align_channel(table(spark, "online_daily", sales), "online")
+        return with_sale_date(aligned.drop("load_dtm"))
+
+    unseen = unseen_sales(rows(known), rows([*known[:2], known[3], *new, *new[:2]]))
+    unseen.explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+    assert sorted(map(str, unseen.collect())) == sorted(map(str, rows(new).collect()))

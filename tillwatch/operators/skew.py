@@ -68,7 +68,7 @@ def fan_out_join(
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a scan finds a stored table to be within the session's limit for broadcasts."""
-    limit = _broadcast_limit(stored.sparkSession)
+    limit = broadcast_limit(stored.sparkSession)
     if limit < 0:
         return False
     lengths = [
@@ -80,7 +80,8 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

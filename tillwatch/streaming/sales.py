@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.dates import days_spanned
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators import merchants, sales
-from tillwatch.operators.skew import fits_broadcast
+from tillwatch.operators.skew import broadcast_limit
 from tillwatch.plans.inputs import Inputs, Source
 from tillwatch.session import checkpoint
 from tillwatch.sources.upsert_table import UpsertTable
@@ -24,6 +26,9 @@ _SAME_SALE = ("channel", "xmit_date", "reg_no", "term_id", "agency_code", "app_c
 _MERCHANT_MONTH = ("xmit_month", "reg_no")
 _DISTRICT_DAY = ("sale_date", *merchants.PLACE_COLUMNS)
 
+# A broadcast row that holds one hash.
+_MARK_BYTES = 16
+
 
 def start_monthly_totals(
     spark: SparkSession, landing: Landing, table_dir: str, every: str | None = None
@@ -92,19 +97,31 @@ def start_distinct_sales(
 
 
 def unseen_sales(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that are not among the stored ones, in order of date.
+    """The distinct rows of a batch that are not among the stored ones, each task's by date.
 
-    If the batch is small enough to broadcast, only the stored rows that it repeats are shuffled.
+    One grouping finds the repeats within the batch and those of stored rows. The days for which the
+    batch has the fewest rows are broadcast as far as they fit, and of those days only the stored
+    rows that it repeats are shuffled.
     """
-    arrived, day = checkpoint(batch.distinct()), F.col("sale_date")
     # The calendar bounds this list. Rows without a real date count as one more day.
-    days = {row.sale_date for row in arrived.select(day).distinct().collect()}
-    stored = stored.where(day.isin(*days - {None}) | (day.isNull() & F.lit(None in days)))
-    marks = arrived.select(F.xxhash64(*_SAME_SALE).alias("mark"))
-    if fits_broadcast(marks):
-        stored = stored.join(F.broadcast(marks), F.xxhash64(*_SAME_SALE) == F.col("mark"), "semi")
-    same_sale = [arrived[name].eqNullSafe(stored[name]) for name in _SAME_SALE]
-    return _in_date_order(arrived.join(stored, same_sale, "anti"))
+    counts = sorted(batch.groupBy("sale_date").count().collect(), key=lambda row: row["count"])
+    days, limit = [row.sale_date for row in counts], broadcast_limit(batch.sparkSession)
+    few = sum(rows * _MARK_BYTES <= limit for rows in accumulate(row["count"] for row in counts))
+
+    known, mark = stored.where(_on_days(days[few:])), F.xxhash64(*_SAME_SALE)
+    if few:
+        sparse = _on_days(days[:few])
+        marks = F.broadcast(batch.where(sparse).select(mark.alias("mark")))
+        known = known.unionByName(stored.where(sparse).join(marks, mark == F.col("mark"), "semi"))
+    return (
+        batch.withColumn("is_new", F.lit(True))
+        .unionByName(known.withColumn("is_new", F.lit(False)))
+        .groupBy(*batch.columns)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+        .sortWithinPartitions("sale_date")
+    )
 
 
 def read_distinct_sales(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -160,6 +177,11 @@ def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
+def _on_days(days: Sequence[date | None]) -> Column:
+    day = F.col("sale_date")
+    return day.isin(*filter(None, days)) | (day.isNull() & F.lit(None in days))
+
+
 def _in_date_order(rows: DataFrame) -> DataFrame:
     """Lets a scan skip to a day by Parquet's statistics. The hash spreads a day over many tasks."""
     return rows.orderBy("sale_date", F.xxhash64(*_SAME_SALE))
