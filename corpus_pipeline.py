@@ -23,7 +23,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the classifier rejects, among them all without words."""
     labels = queries.read_table(spark, sf_dir, "labels")
     is_good = F.col("score") >= queries.QUALITY_CUTOFF
-    return _keeping_columns(docs, lambda d: queries.with_quality_score(d, labels).where(is_good))
+
+    def good(rows: DataFrame) -> DataFrame:
+        return stored(queries.with_quality_score(rows, labels).where(is_good).drop("score"), "good")
+
+    return _keeping_columns(docs, good)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and return each piece with its ids."""
-    return queries.packed_pieces(docs)
+    return stored(queries.packed_pieces(docs), "pieces")
 
 
 STAGES = [
@@ -54,12 +58,16 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# These end in Python. They store their own result, so that its batches are small whoever calls.
+_SELF_STORING = (filter_quality, pack_sequences)
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder, which also holds ``labels``."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        docs = result if stage in _SELF_STORING else stored(result, name)
     return docs
 
 
