@@ -64,3 +64,11 @@ def test_the_export_is_graded(spark, source, model_dir, tmp_path):
     grades = jobs.grade_distribution_job(spark, source, "202010", model_dir, tmp_path)
     assert sum(column(grades, "scored_rows")) == len(CHURNS)
     assert sum(column(grades.where("grade >= 3"), "scored_rows")) == sum(CHURNS.values())
+
+
+def test_a_better_forest_is_promoted(spark, source, tmp_path):
+    jobs.refit_model(spark, source, str(tmp_path), ForestSettings(trees=10, max_depth=0))
+    rows = jobs.model_promotion_job(spark, source, "20201201", str(tmp_path), FOREST).collect()
+    outcome = {row.model: (row.f1_score, row.in_service) for row in rows}
+    assert outcome == {"candidate": (1, True), "incumbent": (0, False)}
+    assert ChurnModel.load(spark, str(tmp_path)).forest.max_depth == FOREST.max_depth
