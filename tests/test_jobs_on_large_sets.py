@@ -72,3 +72,8 @@ def test_a_better_forest_is_promoted(spark, source, tmp_path):
     outcome = {row.model: (row.f1_score, row.in_service) for row in rows}
     assert outcome == {"candidate": (1, True), "incumbent": (0, False)}
     assert ChurnModel.load(spark, str(tmp_path)).forest.max_depth == FOREST.max_depth
+
+
+def test_the_monthly_batch_marks_the_churners(spark, source, model_dir, tmp_path):
+    rows = jobs.monthly_scoring_job(spark, source, "202011", model_dir, tmp_path).collect()
+    assert sorted((row.reg_no, row.grade >= 3) for row in rows) == list(CHURNS.items())
