@@ -77,3 +77,9 @@ def test_a_better_forest_is_promoted(spark, source, tmp_path):
 def test_the_monthly_batch_marks_the_churners(spark, source, model_dir, tmp_path):
     rows = jobs.monthly_scoring_job(spark, source, "202011", model_dir, tmp_path).collect()
     assert sorted((row.reg_no, row.grade >= 3) for row in rows) == list(CHURNS.items())
+
+
+def test_a_forest_without_a_depth_limit_is_right_on_every_split(spark, source, tmp_path):
+    trials = [Trial("deep", ForestSettings(trees=10, max_depth=DEEPEST), cutoff=0.35, splits=2)]
+    rows = jobs.split_stability_check(spark, source, tmp_path, trials).collect()
+    assert sorted((r.idx, r.test_merchants, r.accuracy) for r in rows) == [(0, 20, 1), (1, 20, 1)]
