@@ -83,3 +83,11 @@ def test_a_forest_without_a_depth_limit_is_right_on_every_split(spark, source, t
     trials = [Trial("deep", ForestSettings(trees=10, max_depth=DEEPEST), cutoff=0.35, splits=2)]
     rows = jobs.split_stability_check(spark, source, tmp_path, trials).collect()
     assert sorted((r.idx, r.test_merchants, r.accuracy) for r in rows) == [(0, 20, 1), (1, 20, 1)]
+
+
+def test_a_reloaded_forest_gives_the_same_scores(spark, source, model, model_dir):
+    before = model.score(Inputs(spark, source).scoring_features(), "before")
+    loaded = ChurnModel.load(spark, model_dir)
+    rows = loaded.score(before.select(before.columns[::-1]), "after").collect()
+    assert len(rows) == len(CHURNS) and all(row.before == row.after for row in rows)
+    assert loaded.ranked_importances() == model.ranked_importances()
