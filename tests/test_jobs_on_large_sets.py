@@ -91,3 +91,9 @@ def test_a_reloaded_forest_gives_the_same_scores(spark, source, model, model_dir
     rows = loaded.score(before.select(before.columns[::-1]), "after").collect()
     assert len(rows) == len(CHURNS) and all(row.before == row.after for row in rows)
     assert loaded.ranked_importances() == model.ranked_importances()
+
+
+def test_every_churner_is_explained_by_its_low_measures(spark, source, model_dir):
+    rows = plans.score_reasons(spark, source, model_dir).collect()
+    assert {row.reg_no for row in rows} == set(filter(CHURNS.get, CHURNS))
+    assert all(row.feature in MEASURES and row.value == 1 for row in rows)
