@@ -97,3 +97,11 @@ def test_every_churner_is_explained_by_its_low_measures(spark, source, model_dir
     rows = plans.score_reasons(spark, source, model_dir).collect()
     assert {row.reg_no for row in rows} == set(filter(CHURNS.get, CHURNS))
     assert all(row.feature in MEASURES and row.value == 1 for row in rows)
+
+
+def test_the_stream_marks_the_churners(spark, source, model_dir, tmp_path):
+    Inputs(spark, source).table("profile_score").write.parquet(f"{tmp_path}/profile_score")
+    landing, table_dir = feeds.Landing(str(tmp_path)), f"{tmp_path}/scores"
+    risk.start_profile_scoring(spark, landing, table_dir, source, model_dir).awaitTermination()
+    rows = risk.read_profile_scores(spark, table_dir).collect()
+    assert sorted((row.reg_no, row.grade >= 3) for row in rows) == list(CHURNS.items())
