@@ -105,3 +105,9 @@ def test_the_stream_marks_the_churners(spark, source, model_dir, tmp_path):
     risk.start_profile_scoring(spark, landing, table_dir, source, model_dir).awaitTermination()
     rows = risk.read_profile_scores(spark, table_dir).collect()
     assert sorted((row.reg_no, row.grade >= 3) for row in rows) == list(CHURNS.items())
+
+
+def test_halving_the_features_keeps_those_that_matter(spark, source):
+    rows = plans.feature_elimination(spark, source, FOREST, fits=2).collect()
+    assert len(rows) == 56 + 28 and {row.roc_auc for row in rows} == {1}
+    assert all(row.kept and row.feature in MEASURES for row in rows if row.importance)
