@@ -111,3 +111,18 @@ def test_halving_the_features_keeps_those_that_matter(spark, source):
     rows = plans.feature_elimination(spark, source, FOREST, fits=2).collect()
     assert len(rows) == 56 + 28 and {row.roc_auc for row in rows} == {1}
     assert all(row.kept and row.feature in MEASURES for row in rows if row.importance)
+
+
+def test_the_backtest_ranks_the_merchants_who_stopped_selling_first(spark, tmp_path):
+    stayers = [key for key in CHURNS if not CHURNS[key]]
+    sales = [sale(day, key, 900, 9) for key in stayers for day in ("20200515", "20200815")]
+    sales += [sale("20200515" if CHURNS[key] else "20201105", key) for key in CHURNS]
+    tables = write_tables(
+        tmp_path,
+        online_daily=sales,
+        merchants=[{"reg_no": key, "dbr_new_svr_code": "01"} for key in CHURNS],
+        category_codes=[{"map_cd": "01", "map_gubun": "V", "cd_lv2_nm": "food"}],
+    )
+    rows = jobs.out_of_time_backtest(spark, tables, forest=FOREST).collect()
+    assert sorted((row.reg_no, row.label) for row in rows) == list(CHURNS.items())
+    assert min(r.result for r in rows if r.label) > max(r.result for r in rows if not r.label)
