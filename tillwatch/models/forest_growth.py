@@ -30,6 +30,7 @@ from tillwatch.models.tree_splits import (
     best_splits,
     depths,
     leaves,
+    pick,
     pruned,
     with_splits,
 )
@@ -127,16 +128,20 @@ class _Growth:
         by_tree = branches.union(every_tree).repartition(min(trees, tasks), "tree").groupBy("tree")
         return by_tree.applyInArrow(lambda group: self._node_table(group), schema)
 
-    def _walks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Walk]]:
-        """For each block and tree, the drawn rows at the nodes where the tree's top ends."""
+    def _walks(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray, Walk]]:
+        """For each block's rows and each tree, the drawn ones at the nodes where its top ends."""
         for block in (row for batch in batches for row in batch.to_pylist()):
             rows = np.frombuffer(block["rows"], "u1").reshape(-1, self.draws.width + 1)
+            # A large node reads a few features of many rows, so each feature is kept together.
+            by_column = np.asfortranarray(rows)
             for tree, top in self.tops.value.items():
                 weight = self.draws.times_drawn(tree, block["block"], len(rows))
-                yield tree, top, _through(top, rows, weight)
+                yield rows, tree, top, _through(top, by_column, weight)
 
     def _count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, top, walk in self._walks(batches):
+        for _, tree, top, walk in self._walks(batches):
             large = self.large(top, self.depth)
             features = self.draws.features(tree, top["path"][large])
             cells = walk.within(large).histograms(large, features)
@@ -159,21 +164,20 @@ class _Growth:
 
     def _deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of small nodes, in bundles of whole nodes and under twice ``branch_rows``."""
-        for tree, top, walk in self._walks(batches):
+        for rows, tree, top, walk in self._walks(batches):
             small = self.small(top)
             sizes, walk = top["labels"].sum(axis=1) * small, walk.within(small)
             bundle = ((sizes.cumsum() - sizes) // self.branch_rows).take(walk.node)
             if not len(bundle):
                 continue
-            order = bundle.astype(np.min_scalar_type(bundle.max())).argsort(kind="stable")
-            parts = np.split(order, np.flatnonzero(np.diff(bundle.take(order))) + 1)
-            place = walk.start // walk.rows.shape[1]
+            ends = np.flatnonzero(np.diff(bundle)) + 1
+            dealt = rows.take(walk.start // walk.rows.strides[0], axis=0)
             yield pa.record_batch(
                 {
-                    "tree": [tree] * len(parts),
-                    "bundle": [bundle[part[0]] for part in parts],
-                    "rows": [walk.rows.take(place.take(part), axis=0).tobytes() for part in parts],
-                    "weight": [walk.weight.take(part).tobytes() for part in parts],
+                    "tree": [tree] * (len(ends) + 1),
+                    "bundle": bundle[[0, *ends]],
+                    "rows": [part.tobytes() for part in np.split(dealt, ends)],
+                    "weight": [part.tobytes() for part in np.split(walk.weight, ends)],
                 }
             )
 
@@ -220,7 +224,7 @@ class _Growth:
 
 def _through(top: np.ndarray, rows: np.ndarray, weight: np.ndarray) -> Walk:
     drawn = np.flatnonzero(weight > 0)
-    at_root = Walk(rows, drawn * rows.shape[1], weight.take(drawn), np.zeros(len(drawn), np.intp))
+    at_root = Walk(rows, drawn * rows.strides[0], pick(weight, drawn), np.zeros_like(drawn))
     return at_root.down(top, depths(top).max())
 
 
