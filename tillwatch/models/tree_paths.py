@@ -6,6 +6,7 @@ table that is counted and then broadcast, with NumPy and a batch at a time.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.tree_splits import pick
+
 if TYPE_CHECKING:
     from tillwatch.models.stored_forest import StoredForest
 
@@ -67,14 +70,18 @@ class ForestNodes(NamedTuple):
 
     def child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
         """Where a row goes from each node, given its value of that node's feature."""
-        return self.children.take(2 * node + ~(value <= self.threshold.take(node))).astype(np.intp)
-
-    def leaves(self, root: int, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in one tree."""
-        node, start = np.full(len(rows), root, np.intp), np.arange(0, rows.size, rows.shape[1])
-        while (feature := self.feature.take(node)).max() >= 0:
-            node = self.child(node, rows.take(start + feature))
-        return node
+        side = ~(value <= pick(self.threshold, node))
+        return pick(self.children, 2 * node + side).astype(np.intp)
+
+    def add_votes(self, rows: np.ndarray, totals: np.ndarray) -> None:
+        """Add to each row's ``totals`` the rates of the leaf that it reaches in each tree."""
+        columns = rows.T.copy()
+        for root, end in pairwise([*self.roots, len(self.feature)]):
+            # A node has one place for each side here, so that a row's side is added to its place.
+            feature = self.feature[root:end].astype(np.intp).repeat(2)
+            threshold = self.threshold[root:end].repeat(2)
+            children = 2 * (self.children[root:end].ravel() - np.intp(root))
+            totals += self.rates.take(root + _leaves(feature, threshold, children, columns), axis=0)
 
     def swapped_leaves(self, root: int, rows: np.ndarray, given: np.ndarray) -> np.ndarray:
         """Per row and feature, the leaf reached if only that feature has its ``given`` value.
@@ -139,10 +146,8 @@ def votes(values: Column, shared: Broadcast, so_far: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def add_votes(batch: pa.Array, earlier: pa.Array) -> pa.Array:
-        nodes, totals = ForestNodes(*shared.value), _matrix(earlier).copy()
-        for rows, total in _blocks(_matrix(batch), totals):
-            for root in nodes.roots:
-                total += nodes.rates.take(nodes.leaves(root, rows), axis=0)
+        totals = _matrix(earlier).copy()
+        ForestNodes(*shared.value).add_votes(_matrix(batch), totals)
         return _lists(totals)
 
     return add_votes(values, so_far)
@@ -163,6 +168,25 @@ def swapped_votes(values: Column, given: Column, shared: Broadcast, so_far: Colu
     return add_votes(values, given, so_far)
 
 
+def _leaves(
+    feature: np.ndarray, threshold: np.ndarray, children: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The leaf that each row reaches in one tree. Rows that have arrived do not wait for others."""
+    row = np.arange(columns.shape[1])
+    place, reached = np.zeros_like(row), np.empty_like(row)
+    while len(row):
+        cell = pick(feature, place)
+        if 2 * np.count_nonzero(inner := cell >= 0) <= len(row):
+            reached[row] = place
+            going = np.flatnonzero(inner)
+            row, place, cell = pick(row, going), pick(place, going), pick(cell, going)
+        cell *= columns.shape[1]
+        cell += row
+        place += ~(pick(columns, cell) <= pick(threshold, place))
+        place = pick(children, place)
+    return reached >> 1
+
+
 def _blocks(*arrays: np.ndarray) -> zip:
     ends = range(_ROWS_PER_BLOCK, len(arrays[0]), _ROWS_PER_BLOCK)
     return zip(*(np.split(array, ends) for array in arrays))
