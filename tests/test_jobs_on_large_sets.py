@@ -74,6 +74,21 @@ def test_a_better_forest_is_promoted(spark, source, tmp_path):
     assert ChurnModel.load(spark, str(tmp_path)).forest.max_depth == FOREST.max_depth
 
 
+def test_a_promotion_builds_its_features_once(spark, source, model, tmp_path, monkeypatch):
+    jobs.refit_model(spark, source, str(tmp_path), ForestSettings(trees=10, max_depth=0))
+    built, build = [], Inputs.training_features
+
+    def watched(inputs):
+        built.append(build(inputs))
+        return built[-1]
+
+    monkeypatch.setattr(Inputs, "training_features", watched)
+    jobs.model_promotion_job(spark, source, "20201201", str(tmp_path), FOREST)
+    promoted = ChurnModel.load(spark, str(tmp_path))
+    assert sorted(promoted.forest.nodes.collect()) == sorted(model.forest.nodes.collect())
+    assert len(built) == 1
+
+
 def test_the_monthly_batch_marks_the_churners(spark, source, model_dir, tmp_path):
     rows = jobs.monthly_scoring_job(spark, source, "202011", model_dir, tmp_path).collect()
     assert sorted((row.reg_no, row.grade >= 3) for row in rows) == list(CHURNS.items())

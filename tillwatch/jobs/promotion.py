@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +35,15 @@ def model_promotion_job(
     """
     parse_day(run_date)
     inputs, path = Inputs(spark, source), f"{model_dir}/comparisons/{run_date}"
+    features = cache(lambda: checkpoint(inputs.training_features()))
     if not Folder(spark, path).exists():
         incumbent = ChurnModel.load(spark, model_dir)
-        publish(_compare(checkpoint(inputs.training_features()), incumbent, forest), path)
+        publish(_compare(features(), incumbent, forest), path)
     comparison = read_published(spark, path)
 
     promoted = [record.get("run_date") for record in CommitLog(spark, model_dir).records()]
     if comparison.where("in_service").first().model == "candidate" and run_date not in promoted:
-        forest.fit(TrainingSet.whole(inputs.training_features())).save(spark, model_dir, run_date)
+        forest.fit(TrainingSet.whole(features())).save(spark, model_dir, run_date)
     return comparison
 
 
