@@ -30,7 +30,6 @@ from tillwatch.models.tree_splits import (
     best_splits,
     depths,
     leaves,
-    pick,
     pruned,
     with_splits,
 )
@@ -138,7 +137,7 @@ class _Growth:
             by_column = np.asfortranarray(rows)
             for tree, top in self.tops.value.items():
                 weight = self.draws.times_drawn(tree, block["block"], len(rows))
-                yield rows, tree, top, _through(top, by_column, weight)
+                yield rows, tree, top, Walk.through(top, by_column, weight)
 
     def _count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tree, top, walk in self._walks(batches):
@@ -147,17 +146,17 @@ class _Growth:
             cells = walk.within(large).histograms(large, features)
             firsts = np.arange(0, len(features), self.group_nodes)
             groups = np.split(cells, firsts[1:], axis=-1)
-            packed = [part.astype(np.min_scalar_type(int(part.max()))).tobytes() for part in groups]
+            packed = [_packed(part) for part in groups]
             yield pa.record_batch({"tree": [tree] * len(firsts), "first": firsts, "cells": packed})
 
     def _choose(self, group: pa.Table) -> pa.Table:
         tree, first = group["tree"][0].as_py(), group["first"][0].as_py()
         top = self.tops.value[tree]
         paths = top["path"][self.large(top, self.depth)][first : first + self.group_nodes]
-        cells = np.zeros((self.draws.tried, 2, BINS, len(paths)))
+        cells = np.zeros((self.draws.tried, len(paths), 2, BINS))
         for part in (value.as_buffer() for value in group["cells"]):
             cells += np.frombuffer(part, f"u{part.size // cells.size}").reshape(cells.shape)
-        splits = best_splits(cells, self.draws.features(tree, paths))
+        splits = best_splits(np.moveaxis(cells, 1, -1), self.draws.features(tree, paths))
         if self.depth == self.max_depth:
             splits["feature"] = -1
         return pa.table({"tree": [tree], "first": [first], "splits": [splits.tobytes()]})
@@ -184,7 +183,7 @@ class _Growth:
     def _branches(self, group: pa.Table) -> pa.Table:
         tree = group["tree"][0].as_py()
         top, weight = self.tops.value[tree], _joined(group["weight"], "u1")
-        walk = _through(top, _joined(group["rows"], "u1").reshape(len(weight), -1), weight)
+        walk = Walk.through(top, _joined(group["rows"], "u1").reshape(len(weight), -1), weight)
         reached = np.bincount(walk.node, minlength=len(top)) > 0
         walk = walk._replace(node=(reached.cumsum() - 1).take(walk.node))
         nodes = leaves(top["path"][reached], top["labels"][reached])
@@ -222,10 +221,10 @@ class _Growth:
         )
 
 
-def _through(top: np.ndarray, rows: np.ndarray, weight: np.ndarray) -> Walk:
-    drawn = np.flatnonzero(weight > 0)
-    at_root = Walk(rows, drawn * rows.strides[0], pick(weight, drawn), np.zeros_like(drawn))
-    return at_root.down(top, depths(top).max())
+def _packed(histograms: np.ndarray) -> bytes:
+    """The counts in the narrowest type, and in the order they were made in: a node's together."""
+    cells = np.moveaxis(histograms, -1, 1)
+    return cells.astype(np.min_scalar_type(int(cells.max()))).tobytes()
 
 
 def _mixed(nodes: np.ndarray) -> np.ndarray:

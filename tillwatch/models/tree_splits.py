@@ -22,6 +22,9 @@ SPLIT = np.dtype([("feature", "i4"), ("cut", "u1"), ("sides", "i8", (2, 2))])
 # The histograms of this many nodes stay in a processor's cache while their splits are compared.
 _NODES_PER_PASS = 200
 
+# These levels have so few nodes that comparing a whole column for each beats looking up each row.
+_LEVELS_BY_COLUMN = 5
+
 # Quantiles of how often a row is drawn when as many are drawn as there are: Poisson with mean 1.
 _TIMES_DRAWN = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]),
@@ -39,7 +42,7 @@ class Draws(NamedTuple):
     def times_drawn(self, tree: int, block: int, rows: int) -> np.ndarray:
         """How often each row of a block is in a tree's bootstrap sample."""
         generator = np.random.default_rng([tree, block, self.seed % 2**64])
-        return _TIMES_DRAWN.take(generator.integers(1 << 16, size=rows, dtype="u2"))
+        return pick(_TIMES_DRAWN, generator.integers(1 << 16, size=rows, dtype="u2"))
 
     def features(self, tree: int, paths: np.ndarray) -> np.ndarray:
         """For each node, the distinct features that it may choose from."""
@@ -59,6 +62,15 @@ class Walk(NamedTuple):
     weight: np.ndarray
     node: np.ndarray
 
+    @classmethod
+    def through(cls, top: np.ndarray, rows: np.ndarray, weight: np.ndarray) -> Walk:
+        """The drawn rows at the leaves of a tree whose nodes are in the order of their depths."""
+        drawn, levels = np.flatnonzero(weight > 0), depths(top).max()
+        first = min(levels, _LEVELS_BY_COLUMN) if rows.flags.f_contiguous else 0
+        node = pick(_reached(top, rows, 0, first), drawn) if first else np.zeros_like(drawn)
+        walk = cls(rows, drawn * rows.strides[0], pick(weight, drawn), np.asarray(node, np.intp))
+        return walk.down(top, levels - first)
+
     def down(self, nodes: np.ndarray, levels: int) -> Walk:
         """The rows that many levels further on, or at their leaves."""
         node, column = self.node, nodes["feature"].astype(np.intp) * self.rows.strides[1]
@@ -85,7 +97,7 @@ class Walk(NamedTuple):
         width, stride = self.rows.shape[1] - 1, self.rows.strides[1]
         cells = np.empty((features.shape[1], len(features) * 2 * BINS))
         first = np.arange(0, cells.shape[1], 2 * BINS).repeat(sizes)
-        first += self._bins(np.full(len(first), width * stride)) * BINS
+        first += pick(self.rows.ravel("K")[width * stride :], self.start) * BINS
         weight = self.weight.astype(float)
         for totals, column in zip(cells, features.T * stride):
             cell = column.repeat(sizes)
@@ -166,6 +178,19 @@ def pruned(nodes: np.ndarray) -> np.ndarray:
     return nodes[(depth == 0) | (favoured[path.searchsorted(path // 2)] < 0)]
 
 
+def _reached(nodes: np.ndarray, rows: np.ndarray, node: int, levels: int) -> np.ndarray | np.uint8:
+    """Where every row would be that many levels below a node near the root, as one byte."""
+    feature, cut, left = (nodes[name][node] for name in ("feature", "cut", "left"))
+    if not levels or feature < 0:
+        return np.uint8(node)
+    on_left, on_right = (_reached(nodes, rows, left + side, levels - 1) for side in (0, 1))
+    reached = (rows[:, feature] > cut).view("u1")
+    if levels > 1:
+        reached *= on_right - on_left
+    reached += on_left
+    return reached
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """SplitMix64, which turns neighbouring numbers into unrelated ones, and no two into one."""
     values = values * 0x9E3779B97F4A7C15
