@@ -8,7 +8,7 @@ import pytest
 
 from tillwatch.models.binning import BINS
 from tillwatch.models.forest_growth import _Growth
-from tillwatch.models.tree_splits import SPLIT, Draws, Walk, depths, leaves, with_splits
+from tillwatch.models.tree_splits import NODE, SPLIT, Draws, Walk, depths, leaves, with_splits
 
 DRAWS = Draws(seed=1, width=4, tried=2)
 ROWS = np.random.default_rng(1).integers([BINS] * 4 + [2], size=(2000, 5)).astype("u1")
@@ -59,3 +59,20 @@ def test_a_level_count_does_not_walk_the_first_levels_row_by_row(levels_walked):
     level = _Growth(DRAWS, 14, partitions=1, branch_rows=1, group_nodes=512, tops=tops, depth=8)
     assert len(list(level._count(BLOCKS))) == 1
     assert levels_walked == [3]
+
+
+def test_branches_grow_from_their_nodes_without_walking_the_top_again(levels_walked):
+    top = random_top(8)
+    tops = SimpleNamespace(value={0: top})
+    growth = _Growth(DRAWS, 10, partitions=1, branch_rows=20, group_nodes=512, tops=tops)
+    (dealt,) = growth._deal(BLOCKS)
+    levels_walked.clear()
+    grown = [growth._branches(pa.table(dealt.slice(n, 1))) for n in range(len(dealt))]
+    assert len(grown) > 1 and set(levels_walked) == {1}
+
+    expected = np.zeros((len(top), 2), int)
+    for row, times in zip(ROWS, DRAWS.times_drawn(0, 0, len(ROWS))):
+        expected[node_of(row, top), row[-1]] += times
+    nodes = np.frombuffer(b"".join(pa.concat_tables(grown)["nodes"].to_pylist()), NODE)
+    stems = np.sort(nodes[np.isin(nodes["path"], top["path"])], order="path")
+    assert stems["labels"].tolist() == expected[expected.any(axis=1)].tolist()

@@ -30,6 +30,7 @@ from tillwatch.models.tree_splits import (
     best_splits,
     depths,
     leaves,
+    pick,
     pruned,
     with_splits,
 )
@@ -113,8 +114,9 @@ class _Growth:
 
     def whole_trees(self, blocks: DataFrame, trees: int, tasks: int) -> DataFrame:
         """The node table of the tops and of the branches that grow from their small nodes."""
+        dealt = "tree long, bundle long, rows binary, weight binary, node binary"
         branches = (
-            blocks.mapInArrow(self._deal, "tree long, bundle long, rows binary, weight binary")
+            blocks.mapInArrow(self._deal, dealt)
             .repartition(tasks, "tree", "bundle")
             .groupBy("tree", "bundle")
             .applyInArrow(lambda group: self._branches(group), "tree long, nodes binary")
@@ -162,7 +164,10 @@ class _Growth:
         return pa.table({"tree": [tree], "first": [first], "splits": [splits.tobytes()]})
 
     def _deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows of small nodes, in bundles of whole nodes and under twice ``branch_rows``."""
+        """The rows of small nodes, in bundles of whole nodes and under twice ``branch_rows``.
+
+        Each row's ``node`` goes with it. They are sorted, and so compress to almost nothing.
+        """
         for rows, tree, top, walk in self._walks(batches):
             small = self.small(top)
             sizes, walk = top["labels"].sum(axis=1) * small, walk.within(small)
@@ -175,17 +180,19 @@ class _Growth:
                 {
                     "tree": [tree] * (len(ends) + 1),
                     "bundle": bundle[[0, *ends]],
-                    "rows": [part.tobytes() for part in np.split(dealt, ends)],
-                    "weight": [part.tobytes() for part in np.split(walk.weight, ends)],
+                    "rows": _cut(dealt, ends),
+                    "weight": _cut(walk.weight, ends),
+                    "node": _cut(walk.node.astype("i4"), ends),
                 }
             )
 
     def _branches(self, group: pa.Table) -> pa.Table:
         tree = group["tree"][0].as_py()
         top, weight = self.tops.value[tree], _joined(group["weight"], "u1")
-        walk = Walk.through(top, _joined(group["rows"], "u1").reshape(len(weight), -1), weight)
-        reached = np.bincount(walk.node, minlength=len(top)) > 0
-        walk = walk._replace(node=(reached.cumsum() - 1).take(walk.node))
+        rows = _joined(group["rows"], "u1").reshape(len(weight), -1)
+        start, node = np.arange(0, rows.size, rows.shape[1]), _joined(group["node"], "i4")
+        reached = np.bincount(node, minlength=len(top)) > 0
+        walk = Walk(rows, start, weight, pick(reached.cumsum() - 1, node))
         nodes = leaves(top["path"][reached], top["labels"][reached])
         growing = np.ones(len(nodes), bool)
         while growing.any():
@@ -231,5 +238,12 @@ def _mixed(nodes: np.ndarray) -> np.ndarray:
     return (nodes["labels"][:, 0] > 0) & (nodes["labels"][:, 1] > 0)
 
 
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the values, cut before each of the ``ends``. Nothing is copied."""
+    offsets = np.array([0, *ends, len(values)]) * (values.nbytes // len(values))
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(ends) + 1, buffers)
+
+
 def _joined(parts: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
     return np.frombuffer(b"".join(parts.to_pylist()), dtype)

@@ -66,7 +66,7 @@ class Walk(NamedTuple):
     def through(cls, top: np.ndarray, rows: np.ndarray, weight: np.ndarray) -> Walk:
         """The drawn rows at the leaves of a tree whose nodes are in the order of their depths."""
         drawn, levels = np.flatnonzero(weight > 0), depths(top).max()
-        first = min(levels, _LEVELS_BY_COLUMN) if rows.flags.f_contiguous else 0
+        first = min(levels, _LEVELS_BY_COLUMN)
         node = pick(_reached(top, rows, 0, first), drawn) if first else np.zeros_like(drawn)
         walk = cls(rows, drawn * rows.strides[0], pick(weight, drawn), np.asarray(node, np.intp))
         return walk.down(top, levels - first)
