@@ -133,7 +133,7 @@ class StoredForest:
                 rows = checkpoint(rows)
             if trees not in self._shared:
                 nodes = tree_paths.ForestNodes.read(self.nodes, trees)
-                self._shared[trees] = rows.sparkSession.sparkContext.broadcast(tuple(nodes))
+                self._shared[trees] = rows.sparkSession.sparkContext.broadcast(nodes)
             rows = rows.withColumn(column, add_votes(self._shared[trees], F.col(column)))
         return rows
 

@@ -6,7 +6,7 @@ table that is counted and then broadcast, with NumPy and a batch at a time.
 
 from __future__ import annotations
 
-from itertools import pairwise
+from functools import cached_property
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.tree_routes import Routes
 from tillwatch.models.tree_splits import pick
 
 if TYPE_CHECKING:
@@ -27,18 +28,20 @@ MAX_NODES = 4_000_000
 _ROWS_PER_BLOCK = 2048
 
 
-class ForestNodes(NamedTuple):
-    """The nodes of some trees in one set of arrays, with the ``rates`` of staying and of churn.
-
-    A leaf has the ``feature`` -1 and is both of its own ``children``.
-    """
-
+class _NodeArrays(NamedTuple):
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     rates: np.ndarray
 
+
+class ForestNodes(_NodeArrays):
+    """The nodes of some trees in one set of arrays, with the ``rates`` of staying and of churn.
+
+    A leaf has the ``feature`` -1 and is both of its own ``children``.
+    """
+
     @classmethod
     def of(cls, spark: SparkSession, forest: StoredForest) -> ForestNodes:
         """All nodes of a forest."""
@@ -68,6 +71,11 @@ class ForestNodes(NamedTuple):
         """The share of churners among the training rows that reached each node."""
         return self.rates[:, 1]
 
+    @cached_property
+    def routes(self) -> Routes:
+        """The trees laid out for walking. A worker keeps them for as long as the broadcast."""
+        return Routes.of(self)
+
     def child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
         """Where a row goes from each node, given its value of that node's feature."""
         side = ~(value <= pick(self.threshold, node))
@@ -75,13 +83,10 @@ class ForestNodes(NamedTuple):
 
     def add_votes(self, rows: np.ndarray, totals: np.ndarray) -> None:
         """Add to each row's ``totals`` the rates of the leaf that it reaches in each tree."""
-        columns = rows.T.copy()
-        for root, end in pairwise([*self.roots, len(self.feature)]):
-            # A node has one place for each side here, so that a row's side is added to its place.
-            feature = self.feature[root:end].astype(np.intp).repeat(2)
-            threshold = self.threshold[root:end].repeat(2)
-            children = 2 * (self.children[root:end].ravel() - np.intp(root))
-            totals += self.rates.take(root + _leaves(feature, threshold, children, columns), axis=0)
+        routes = self.routes
+        ranks = routes.ranks(rows)
+        for tree in range(len(self.roots)):
+            totals += routes.rates.take(_leaves(routes, tree, ranks), axis=0, mode="wrap")
 
     def swapped_leaves(self, root: int, rows: np.ndarray, given: np.ndarray) -> np.ndarray:
         """Per row and feature, the leaf reached if only that feature has its ``given`` value.
@@ -121,11 +126,11 @@ class ForestNodes(NamedTuple):
 
         With the mean churn rate at the roots, they add up to the forest's probability exactly.
         """
-        shared = spark.sparkContext.broadcast(tuple(self))
+        shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("array<double>")
         def by_feature(batch: pa.Array) -> pa.Array:
-            nodes, matrix = ForestNodes(*shared.value), _matrix(batch)
+            nodes, matrix = shared.value, _matrix(batch)
             roots, feature, rate = nodes.roots, nodes.feature, nodes.churn_rate
             totals = np.zeros_like(matrix)
             for rows, changes in _blocks(matrix, totals):
@@ -147,7 +152,7 @@ def votes(values: Column, shared: Broadcast, so_far: Column) -> Column:
     @F.arrow_udf("array<double>")
     def add_votes(batch: pa.Array, earlier: pa.Array) -> pa.Array:
         totals = _matrix(earlier).copy()
-        ForestNodes(*shared.value).add_votes(_matrix(batch), totals)
+        shared.value.add_votes(_matrix(batch), totals)
         return _lists(totals)
 
     return add_votes(values, so_far)
@@ -158,7 +163,7 @@ def swapped_votes(values: Column, given: Column, shared: Broadcast, so_far: Colu
 
     @F.arrow_udf("array<double>")
     def add_votes(batch: pa.Array, others: pa.Array, earlier: pa.Array) -> pa.Array:
-        nodes, matrix = ForestNodes(*shared.value), _matrix(batch)
+        nodes, matrix = shared.value, _matrix(batch)
         totals = np.zeros((*matrix.shape, 2)) + _matrix(earlier).reshape(len(matrix), -1, 2)
         for rows, other, total in _blocks(matrix, _matrix(others), totals):
             for root in nodes.roots:
@@ -168,23 +173,25 @@ def swapped_votes(values: Column, given: Column, shared: Broadcast, so_far: Colu
     return add_votes(values, given, so_far)
 
 
-def _leaves(
-    feature: np.ndarray, threshold: np.ndarray, children: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
+def _leaves(routes: Routes, tree: int, ranks: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches in one tree. Rows that have arrived do not wait for others."""
-    row = np.arange(columns.shape[1])
-    place, reached = np.zeros_like(row), np.empty_like(row)
+    row, start = np.arange(len(ranks)), np.arange(0, ranks.size, ranks.shape[1])
+    node, reached = np.full_like(row, tree), np.empty_like(row)
     while len(row):
-        cell = pick(feature, place)
-        if 2 * np.count_nonzero(inner := cell >= 0) <= len(row):
-            reached[row] = place
+        feature = pick(routes.feature, node)
+        if 2 * np.count_nonzero(inner := feature >= 0) <= len(row):
+            reached[row] = node
             going = np.flatnonzero(inner)
-            row, place, cell = pick(row, going), pick(place, going), pick(cell, going)
-        cell *= columns.shape[1]
-        cell += row
-        place += ~(pick(columns, cell) <= pick(threshold, place))
-        place = pick(children, place)
-    return reached >> 1
+            row, start, node, feature = (pick(kept, going) for kept in (row, start, node, feature))
+        node = _next_nodes(routes, node, pick(ranks, start + feature))
+    return reached
+
+
+def _next_nodes(routes: Routes, node: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    turn = pick(routes.turn, node)
+    turn += rank
+    turn >>= routes.rank_bits
+    return turn
 
 
 def _blocks(*arrays: np.ndarray) -> zip:
