@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -63,3 +64,19 @@ def test_a_further_small_batch_copies_no_tree():
     forest, rows, totals = random_forest(2, 15, 31), random_rows(10, 31), np.zeros((10, 2))
     forest.add_votes(rows, totals)
     assert peak_bytes(forest.add_votes, rows, totals) < forest.threshold.nbytes / 4
+
+
+@pytest.mark.parametrize(("depth", "thresholds"), [(0, 1), (8, 31), (10, 900)])
+def test_each_split_on_a_path_adds_its_change_to_its_feature(depth, thresholds):
+    forest, rows = random_forest(6, depth, thresholds), random_rows(200, thresholds)
+    totals, expected = np.zeros_like(rows), np.zeros_like(rows)
+    for row, changes in zip(rows, expected):
+        for parent, node in (step for r in forest.roots for step in pairwise(path(forest, r, row))):
+            changes[forest.feature[parent]] += forest.churn_rate[node] - forest.churn_rate[parent]
+    forest.add_changes(rows, totals)
+    assert totals == pytest.approx(expected, abs=1e-12)
+
+
+def test_explaining_holds_under_three_numbers_per_row_and_tree():
+    forest, rows = random_forest(100, 5, 31), random_rows(2048, 31)
+    assert peak_bytes(forest.add_changes, rows, np.zeros_like(rows)) < 3 * 8 * 100 * len(rows)

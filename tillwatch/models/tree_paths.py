@@ -6,6 +6,7 @@ table that is counted and then broadcast, with NumPy and a batch at a time.
 
 from __future__ import annotations
 
+from collections import deque
 from functools import cached_property
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -88,6 +89,28 @@ class ForestNodes(_NodeArrays):
         for tree in range(len(self.roots)):
             totals += routes.rates.take(_leaves(routes, tree, ranks), axis=0, mode="wrap")
 
+    def add_changes(self, rows: np.ndarray, totals: np.ndarray) -> None:
+        """Add to the ``totals`` of each row and feature how its splits change the churn rate.
+
+        The trees take turns a level at a time, so that a step's arrays stay in the cache.
+        """
+        routes, totals = self.routes, totals.reshape(-1)
+        ranks, start = routes.ranks(rows), np.arange(0, rows.size, rows.shape[1])
+        walks = deque((start, np.full_like(start, tree)) for tree in range(len(self.roots)))
+        while walks:
+            start, parent = walks.popleft()
+            feature = pick(routes.feature, parent)
+            going = np.flatnonzero(feature >= 0)
+            if len(going) < len(start):
+                start, parent, feature = (pick(kept, going) for kept in (start, parent, feature))
+            if len(going):
+                cell = start + feature
+                node = _next_nodes(routes, parent, pick(ranks, cell))
+                before, after = (pick(routes.rates, 2 * place + 1) for place in (parent, node))
+                # No cell occurs twice in one step, which spares the far slower ``np.add.at``.
+                totals[cell] += after - before
+                walks.append((start, node))
+
     def swapped_leaves(self, root: int, rows: np.ndarray, given: np.ndarray) -> np.ndarray:
         """Per row and feature, the leaf reached if only that feature has its ``given`` value.
 
@@ -131,17 +154,10 @@ class ForestNodes(_NodeArrays):
         @F.arrow_udf("array<double>")
         def by_feature(batch: pa.Array) -> pa.Array:
             nodes, matrix = shared.value, _matrix(batch)
-            roots, feature, rate = nodes.roots, nodes.feature, nodes.churn_rate
             totals = np.zeros_like(matrix)
             for rows, changes in _blocks(matrix, totals):
-                start = np.tile(np.arange(0, rows.size, rows.shape[1]), len(roots))
-                node = np.repeat(roots, len(rows))
-                while (splits := feature[node] >= 0).any():
-                    start, parent = start[splits], node[splits]
-                    cell = start + feature[parent]
-                    node = nodes.child(parent, rows.take(cell))
-                    np.add.at(changes.reshape(-1), cell, rate[node] - rate[parent])
-            return _lists(totals / len(roots))
+                nodes.add_changes(rows, changes)
+            return _lists(totals / len(nodes.roots))
 
         return by_feature(values)
 
