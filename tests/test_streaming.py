@@ -1,7 +1,7 @@
 """Streams lose and double nothing across batches, restarts and crashes."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.test_batch_jobs import rows_written
 from tillwatch import jobs, streaming
 from tillwatch.models.forest import ForestSettings
-from tillwatch.operators.sales import align_channel, with_sale_date
+from tillwatch.operators.sales import align_channel, union_channels, with_sale_date
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.upsert_table import UpsertTable
 from tillwatch.streaming.feeds import Landing
@@ -237,3 +237,61 @@ def test_repeats_are_found_in_one_shuffle_whatever_is_broadcast(spark, configure
     unseen.explain()
     assert capsys.readouterr().out.count(" Exchange ") == 1
     assert sorted(map(str, unseen.collect())) == sorted(map(str, rows(new).collect()))
+
+
+def sales_rows(spark, **channels):
+    online, cash = (table(spark, f"{c}_daily", channels.get(c, [])) for c in ("online", "cash"))
+    return with_sale_date(union_channels(online, cash).drop("load_dtm"))
+
+
+def days_from_2020(numbers):
+    return [f"{date(2020, 1, 1) + timedelta(n):%Y%m%d}" for n in numbers]
+
+
+def test_stored_rows_are_scanned_once_for_sparse_and_full_days(spark, configure, capsys, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "48"})
+    full_day, late = [sale(key=str(n)) for n in range(9)], sale("20200101")
+    sales_rows(spark, online=[*full_day[1:], late]).write.parquet(f"{tmp_path}/stored")
+
+    batch = sales_rows(spark, online=[*full_day, late])
+    unseen = unseen_sales(spark.read.parquet(f"{tmp_path}/stored"), batch)
+    unseen.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "LeftSemi" in plan
+    assert [row.reg_no for row in unseen.collect()] == ["0"]
+
+
+def test_a_batch_is_read_once_while_nothing_is_stored(spark, feed):
+    feed.deliver(online_daily=[sale(), sale(), sale(None), sale(None), sale(key=None)])
+    stream = streaming.start_distinct_sales(spark, Landing(str(feed.folder)), feed.table_dir)
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 5
+    assert len(feed.rows(streaming.read_distinct_sales)) == 3
+
+
+def test_stored_pages_between_distant_days_are_skipped(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    year = [sale(day, str(n)) for day in days_from_2020(range(360)) for n in range(10)]
+    writer = sales_rows(spark, online=year).coalesce(1).sortWithinPartitions("sale_date").write
+    writer.option("parquet.page.row.count.limit", 100).parquet(f"{tmp_path}/stored")
+
+    batch = sales_rows(spark, online=[*year[:200], *year[-200:]])
+    unseen = unseen_sales(spark.read.parquet(f"{tmp_path}/stored"), batch)
+    assert unseen.collect() == []
+    stored_scan = unseen._jdf.queryExecution().executedPlan().collectLeaves().last()
+    assert stored_scan.nodeName().startswith("Scan parquet")
+    assert stored_scan.metrics().apply("numOutputRows").value() < len(year) / 4
+
+
+@pytest.mark.parametrize("limit", ["-1", "48", "1k", "10m"])
+def test_odd_and_scattered_rows_repeat_only_within_their_channel(spark, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    days = [None, "", "20200230", "99991231", *days_from_2020(n * n for n in range(40))]
+    rows = [sale(None, None, None, None, None, None)]
+    rows += [sale(day, key) for day in days for key in (None, "", "a")]
+    stored = sales_rows(spark, online=rows[::2], cash=rows[1::3])
+    batch = sales_rows(spark, online=rows * 2, cash=rows[:70])
+
+    expected = set(batch.collect()) - set(stored.collect())
+    assert sorted(map(str, unseen_sales(stored, batch).collect())) == sorted(map(str, expected))
+    assert unseen_sales(stored, sales_rows(spark)).collect() == []

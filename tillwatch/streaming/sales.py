@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
+from heapq import nlargest
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +30,8 @@ _DISTRICT_DAY = ("sale_date", *merchants.PLACE_COLUMNS)
 
 # A broadcast row that holds one hash.
 _MARK_BYTES = 16
+# Keeps the filter on stored days shallow, however scattered a batch's days are.
+_MOST_GAPS = 15
 
 
 def start_monthly_totals(
@@ -93,26 +97,21 @@ def start_distinct_sales(
     table = UpsertTable(spark, table_dir, _in_date_order)
     rows = sales.with_sale_date(landing.sales(spark).select(*_SAME_SALE))
     table.declare(rows.schema)
-    return start_upserting(rows, table, lambda batch: unseen_sales(table.changes(), batch), every)
+
+    def new_rows(batch: DataFrame) -> DataFrame:
+        if not table.batches():
+            return batch.distinct().sortWithinPartitions("sale_date")
+        return unseen_sales(table.changes(), batch)
+
+    return start_upserting(rows, table, new_rows, every)
 
 
 def unseen_sales(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not among the stored ones, each task's by date.
 
-    One grouping finds the repeats within the batch and those of stored rows. The days for which the
-    batch has the fewest rows are broadcast as far as they fit, and of those days only the stored
-    rows that it repeats are shuffled.
+    One grouping finds the repeats within the batch and those of stored rows.
     """
-    # The calendar bounds this list. Rows without a real date count as one more day.
-    counts = sorted(batch.groupBy("sale_date").count().collect(), key=lambda row: row["count"])
-    days, limit = [row.sale_date for row in counts], broadcast_limit(batch.sparkSession)
-    few = sum(rows * _MARK_BYTES <= limit for rows in accumulate(row["count"] for row in counts))
-
-    known, mark = stored.where(_on_days(days[few:])), F.xxhash64(*_SAME_SALE)
-    if few:
-        sparse = _on_days(days[:few])
-        marks = F.broadcast(batch.where(sparse).select(mark.alias("mark")))
-        known = known.unionByName(stored.where(sparse).join(marks, mark == F.col("mark"), "semi"))
+    known = _possible_originals(stored, batch)
     return (
         batch.withColumn("is_new", F.lit(True))
         .unionByName(known.withColumn("is_new", F.lit(False)))
@@ -177,9 +176,43 @@ def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
+def _possible_originals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that a batch may repeat, from one scan of its days in each channel.
+
+    The days for which the batch has the fewest rows are broadcast as far as they fit, and of those
+    days only the stored rows that it repeats are kept.
+    """
+    # The calendar bounds this list. Rows without a real date count as one more day.
+    counts = batch.groupBy("channel", "sale_date").count().collect()
+    days, limit = sorted(counts, key=lambda day: day["count"]), broadcast_limit(batch.sparkSession)
+    few = sum(rows * _MARK_BYTES <= limit for rows in accumulate(day["count"] for day in days))
+
+    known = stored.where(_on_channel_days(days))
+    if not few:
+        return known
+    # All rows of the other days get the mark 0, which is always among those broadcast.
+    is_sparse, row_hash = _on_channel_days(days[:few]), F.xxhash64(*_SAME_SALE)
+    zero = batch.sparkSession.range(1, numPartitions=1)
+    marks = batch.where(is_sparse).select(row_hash.alias("mark")).union(zero)
+    mark = F.when(is_sparse, row_hash).otherwise(0)
+    return known.join(F.broadcast(marks), mark == F.col("mark"), "semi")
+
+
+def _on_channel_days(days: Sequence[Row]) -> Column:
+    wanted = F.lit(False)
+    for channel in sorted({day.channel for day in days}):
+        dates = [day.sale_date for day in days if day.channel == channel]
+        wanted |= (F.col("channel") == channel) & _on_days(dates)
+    return wanted
+
+
 def _on_days(days: Sequence[date | None]) -> Column:
-    day = F.col("sale_date")
-    return day.isin(*filter(None, days)) | (day.isNull() & F.lit(None in days))
+    """Parquet reads all pages between the ends of a list, so the days are split at wide gaps."""
+    day, real = F.col("sale_date"), sorted(filter(None, days))
+    gaps = [n for n in range(1, len(real)) if (real[n] - real[n - 1]).days > 1]
+    cuts = sorted(nlargest(_MOST_GAPS, gaps, key=lambda n: real[n] - real[n - 1]))
+    runs = (day.isin(real[start:end]) for start, end in pairwise([0, *cuts, len(real)]))
+    return reduce(operator.or_, runs, day.isNull() & F.lit(None in days))
 
 
 def _in_date_order(rows: DataFrame) -> DataFrame:
