@@ -13,6 +13,7 @@ import pytest
 import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, plan_of, prose, texts_table, write_corpus
@@ -21,6 +22,7 @@ from tillwatch.llm.frames import stored
 from tillwatch.llm.packing import first_fit, pack_documents, pieces_of
 from tillwatch.llm.plane_file import PlaneLayout, PlaneReader, PlaneWriter
 from tillwatch.llm.token_files import read_token_files, write_token_files
+from tillwatch.session import small_table
 
 TEXTS = [*ODD_TEXTS, *(prose(seed, seed * 7) for seed in range(1, 90)), prose(0, 30_000)]
 
@@ -143,6 +145,43 @@ def test_no_row_or_id_overfills_a_group(spark, encoder, ids_of, texts):
     assert sum(tokens_of_group.values()) == total and max(tokens_of_group.values()) < total / 5
 
 
+def test_long_pieces_are_shuffled_in_fewer_bytes_than_their_ids(spark, encoder, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    packed = pack_documents(texts_table(spark, [(n, prose(n, 3000)) for n in range(9)]), encoder)
+    id_bytes = sum(row.n_tokens for row in packed.collect()) * encoder.id_type.itemsize
+
+    step = packed._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("dataSize").value() < 0.8 * id_bytes
+
+
+def test_plain_ids_decide_the_group_and_order_of_long_and_odd_pieces(spark, encoder, ids_of):
+    texts = [(doc_id, prose(seed, 900)) for doc_id in (7, None) for seed in (1, 1, 2)]
+    texts += [(8, f"{word} " * 700) for word in ("one", "two", "red", "cat", "dog", "sun")]
+    texts += [(None, None), *enumerate(ODD_TEXTS)]
+    pieces = [
+        (doc_id, start, len(part), len(ids), np.array(part, "<u2").tobytes())
+        for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in texts)
+        for start, part in ((n, ids[n : n + 2048]) for n in range(0, len(ids), 2048))
+    ]
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    in_order = (
+        small_table(spark, pieces, schema)
+        .selectExpr("*", "pmod(xxhash64(1, *), 3) AS group")
+        .orderBy(F.desc("length"), F.asc_nulls_last("doc_id"), "start", "doc_tokens", "ids")
+        .collect()
+    )
+    expected = defaultdict(list)
+    for group in range(3):
+        own = [row for row in in_order if row.group == group]
+        for row, number in zip(own, first_fit([row.length for row in own], 2048)):
+            expected[(group << 32) + number] += np.frombuffer(row.ids, "<u2").tolist()
+
+    packed = pack_documents(texts_table(spark, texts), encoder, group_bytes=22_000).collect()
+    assert {row.sequence_id: unpacked(row.ids)[: row.n_tokens] for row in packed} == expected
+
+
 def test_a_large_corpus_gets_more_tasks_than_the_session_asks_for(spark, encoder, monkeypatch):
     monkeypatch.setattr("tillwatch.llm.packing._BYTES_PER_TASK", 2000)
     table = texts_table(spark, [(doc_id, "x" * 984) for doc_id in range(40)])

@@ -1,7 +1,8 @@
 """Packing documents into training sequences of fixed length, by first-fit decreasing.
 
 Documents are dealt at random into groups of bounded size, and each group is packed on its own.
-Token ids cross the network once, in the narrowest type that holds them.
+Token ids cross the network once, in the narrowest type that holds them. Long pieces travel
+compressed with zstandard, because the shuffle's default codec saves little on token ids.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from tillwatch.llm.frames import ids_and_texts
 from tillwatch.llm.tokens import Encoder
 
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens"]
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, compressed binary"
 _SEQUENCES = """sequence_id long, n_tokens long, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 _SEQUENCE_ID_TYPE = np.dtype("<u4")
@@ -28,6 +31,8 @@ _SEQUENCE_ID_TYPE = np.dtype("<u4")
 _ROW_BYTES = 16
 # A task gets no more text than this, however few shuffle partitions the session asks for.
 _BYTES_PER_TASK = 1 << 30
+# Shorter pieces are better left to the shuffle's codec, which also finds matches between rows.
+_LONG_PIECE_BYTES = 1 << 10
 
 
 def pack_documents(
@@ -56,20 +61,25 @@ def pack_documents(
     texts = ids_and_texts(documents)
     text_bytes, copied_bytes = _measure(texts)
     groups = max(1, math.ceil(text_bytes / group_bytes))
+    many_copies = copied_bytes > group_bytes
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in encoder.encode(batches):
-            yield _cut_into_pieces(doc_ids, ids, bounds, length)
+            pieces = _cut_into_pieces(doc_ids, ids, bounds, length)
+            # Many copies are sorted by their plain ids below, and the sort should hold one form.
+            frames = pa.nulls(len(pieces), pa.binary()) if many_copies else _compress_long(pieces)
+            yield pieces.append_column("compressed", frames)
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_group(pieces, key[0].as_py() << 32, encoder.id_type, length, pad_id)
 
     pieces = texts.mapInArrow(cut, _PIECES)
-    marks = pieces.columns
-    if copied_bytes > group_bytes:
+    marks = [*_PIECE_FIELDS, "ids"]
+    if many_copies:
         # Only their places tell copies apart. Sorted first, a retried task numbers them alike.
         pieces, marks = pieces.sortWithinPartitions(marks), [F.monotonically_increasing_id()]
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), *marks), groups).cast("int"))
+    pieces = pieces.withColumn("ids", F.when(F.col("compressed").isNull(), F.col("ids")))
     # Groups go to the tasks in turn; hashing would give some tasks several more than others.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(min(groups, partitions), math.ceil(text_bytes / _BYTES_PER_TASK))
@@ -128,11 +138,25 @@ def _cut_into_pieces(
     )
 
 
+def _compress_long(pieces: pa.RecordBatch) -> pa.Array:
+    """The compressed ids of each long piece, and null for the others."""
+    compress, plain = zstandard.ZstdCompressor(level=2).compress, pieces["ids"].to_pylist()
+    frames = [compress(ids) if len(ids) >= _LONG_PIECE_BYTES else None for ids in plain]
+    return pa.array(frames, pa.binary())
+
+
+def _with_plain_ids(pieces: pa.Table) -> pa.Table:
+    decompress = zstandard.ZstdDecompressor().decompress
+    restored = [decompress(frame) if frame else None for frame in pieces["compressed"].to_pylist()]
+    ids = pc.coalesce(pieces["ids"], pa.array(restored, pieces["ids"].type))
+    return pieces.select(_PIECE_FIELDS).append_column("ids", ids)
+
+
 def _pack_group(
     pieces: pa.Table, first_id: int, id_type: np.dtype, length: int, pad_id: int
 ) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
-    pieces = pieces.sort_by([("length", "descending"), *ties])
+    pieces = _with_plain_ids(pieces).sort_by([("length", "descending"), *ties])
     bins = np.array(first_fit(pieces["length"].to_numpy().tolist(), length))
     order = np.argsort(bins, kind="stable")
     pieces, bins = pieces.take(order), bins[order]
