@@ -5,10 +5,11 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, write_corpus
-from tillwatch.llm import queries
+from tillwatch.llm import queries, secret_scan
 from tillwatch.llm.assignments import lex_assignments
 from tillwatch.llm.secret_scan import PATTERNS, find_secrets
 
@@ -89,6 +90,37 @@ def test_odd_rows_are_all_returned_with_their_columns(spark):
     assert find_secrets(texts_table(spark, [])).collect() == []
 
 
+def test_python_reads_a_text_only_for_what_it_may_hold(monkeypatch):
+    read = []
+    monkeypatch.setattr(secret_scan, "_matches", lambda text, kind: read.append((kind, text)) or [])
+    monkeypatch.setattr(secret_scan, "lex_assignments", lambda t: read.append(("lex", t)) or [])
+    texts = [prose(1), "", "TOKEN=abcdef", "AKIA123", "0f" * 12, "0f" * 11, "a token", "<a>b</a>"]
+    secret_scan._findings(pa.array(texts), [])
+    assert read == [
+        ("assign", "TOKEN=abcdef"),
+        ("access", "AKIA123"),
+        ("hex", "0f" * 12),
+        ("lex", "TOKEN=abcdef"),
+        ("lex", "<a>b</a>"),
+    ]
+
+
+def test_secrets_stay_with_their_rows_among_null_repeated_and_broken_ones(spark):
+    # The last text is corrupted on purpose: it starts with bytes that are not UTF-8.
+    rows = [(None, None), (1, b""), (1, b"pwd: Xk29!fjs"), (1, b"pwd: Xk29!fjs")]
+    rows += [(2, "\u017fecret=abcdefg".encode()), (None, b"\xff\xfe\x00\n" + b"0f" * 12)]
+    table = spark.createDataFrame(rows, "doc_id long, text binary").coalesce(1)
+    found = find_secrets(table.withColumn("text", table.text.cast("string"))).drop("text").collect()
+    assert [(r.doc_id, [(s.kind, s.start, s.end) for s in r.secrets]) for r in found] == [
+        (None, []),
+        (1, []),
+        (1, [("literal", 5, 13)]),
+        (1, [("literal", 5, 13)]),
+        (2, []),
+        (None, [("hex", 4, 28)]),
+    ]
+
+
 @pytest.mark.parametrize(
     "unit", ['a="', "a=", "a:", "<a>", "a.", "-", "a='''", "a = a + a\n", "a=b="]
 )

secret_scan: run Python's patterns only on texts that match

Symptom: Scanning for secrets spent most of its CPU in Python, also on texts that hold none.
Evidence: On 0.51 GB of documents it took 122 CPU s/GB (Python 106, JVM 16, GC 1); a profile put nearly all Python time in the assignment and hex patterns.
Fix: Search each whole batch with Arrow's regex engine first, using the same patterns, and hand Python only the texts with a match or an assignment sign.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 229 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1031 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 158 -> 122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,9 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+# Every assignment has one of these characters.
+SIGNS = "=:<"
+
 _STRING = r"""
     \"\"\"(?s:.*?)\"\"\" | '''(?s:.*?)''' | "(?:[^"\\\n]|\\.)*+" | '(?:[^'\\\n]|\\.)*+' | `[^`\n]*+`
 """
@@ -56,7 +59,7 @@ def lex_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order. A name refers to its latest assignment before the use."""
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
-    if not any(sign in text for sign in "=:<"):
+    if not any(sign in text for sign in SIGNS):
         return assignments
     position = 0
     while target := _TARGET.search(text, position):

@@ -1,27 +1,31 @@
 """Finding credentials in texts, by fixed patterns and by the names that literals are assigned to.
 
-Python lexes each text and follows its constants. Spark expressions then score the literals and
-merge them with the pattern matches. Nothing is shuffled.
+Arrow searches every text for the patterns and for signs of an assignment. Python then locates the
+matches, and lexes and follows constants, in the texts that have any. Spark expressions score the
+literals and merge them with the pattern matches. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillwatch.llm.assignments import lex_assignments, propagate
+from tillwatch.llm.assignments import SIGNS, lex_assignments, propagate
 from tillwatch.llm.frames import text_or_empty
 
 # Kinds found by pattern alone: the pattern, the group that holds the value, and its least length.
+# Both Python and Arrow read these patterns, so they keep to the syntax that RE2 shares with ``re``.
 PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
         2,
         6,
@@ -78,8 +82,7 @@ def find_secrets(
 
     @F.arrow_udf(findings_type)
     def lex(texts: pa.Array) -> pa.Array:
-        strings = (text.as_py() for text in texts)
-        return pa.array([[*_matches(s), *_named_literals(s, rules)] for s in strings], arrow_type)
+        return pa.array(_findings(texts, rules), arrow_type)
 
     def scored(finding: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), finding["kind"]).alias("rank")
@@ -108,11 +111,27 @@ def _score(finding: Column) -> Column:
     )
 
 
-def _matches(text: str) -> Iterator[dict]:
-    for kind, (pattern, group, least) in PATTERNS.items():
-        for match in re.finditer(pattern, text):
-            if len(match[group]) >= least:
-                yield {"kind": kind, "start": match.start(), "end": match.end()}
+def _findings(texts: pa.Array, rules: list[tuple[re.Pattern, float]]) -> list[list[dict]]:
+    findings = [[] for _ in range(len(texts))]
+    for kind, (pattern, _, _) in PATTERNS.items():
+        for row, text in _texts_with_any(texts, pattern):
+            findings[row] += _matches(text, kind)
+    for row, text in _texts_with_any(texts, *SIGNS):
+        findings[row] += _named_literals(text, rules)
+    return findings
+
+
+def _texts_with_any(texts: pa.Array, *patterns: str) -> Iterator[tuple[int, str]]:
+    """Arrow rules a text out many times faster than ``re``, but cannot list its matches."""
+    has_match = reduce(pc.or_, (pc.match_substring_regex(texts, pattern) for pattern in patterns))
+    return ((row, texts[row].as_py()) for row in pc.indices_nonzero(has_match).to_pylist())
+
+
+def _matches(text: str, kind: str) -> Iterator[dict]:
+    pattern, group, least = PATTERNS[kind]
+    for match in re.finditer(pattern, text, re.ASCII):
+        if len(match[group]) >= least:
+            yield {"kind": kind, "start": match.start(), "end": match.end()}
 
 
 def _named_literals(text: str, rules: list[tuple[re.Pattern, float]]) -> Iterator[dict]:
